@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodgrid.defaults import CUTOFF, DAY, HOUR, QUARTER_HOUR
@@ -17,22 +17,10 @@ def rolling_signals(matches: DataFrame, period: timedelta = QUARTER_HOUR) -> Dat
     day = DAY // period
     grid = fill_zero(densify(matches.groupBy("asset", step(period)).agg(*sentiment_totals()), period))
     past = Lookback(grid, period, 2 * day - 1)
-
-    def signals(window: WindowSpec) -> tuple:
-        volume, total, count = (F.sum(name).over(window) for name in SENTIMENT_TOTALS)
-        return volume, F.try_divide(total, count)
-
-    volume, sentiment = signals(past.steps_ago(day - 1))
-    earlier_volume, earlier_sentiment = signals(past.steps_ago(2 * day - 1, day))
-    rolled = past.rows.withColumns(
-        {
-            "volume_24h": volume,
-            "sentiment_24h": sentiment,
-            "volume_change": volume - earlier_volume,
-            "sentiment_change": sentiment - earlier_sentiment,
-        }
-    )
-    return past.own_rows(rolled).drop("sentiment_sum", "sentiment_count")
+    volume, total, count = (F.sum(name).over(past.steps_ago(day - 1)) for name in SENTIMENT_TOTALS)
+    rolled = past.rows.withColumns({"volume_24h": volume, "sentiment_24h": F.try_divide(total, count)})
+    changes = {f"{name}_change": F.col(f"{name}_24h") - past.earlier(f"{name}_24h", day) for name in ("volume", "sentiment")}
+    return past.own_rows(rolled.withColumns(changes)).drop("sentiment_sum", "sentiment_count")
 
 
 def volume_spikes(

@@ -109,5 +109,5 @@ def domain_bias(matches: DataFrame, iterations: int = 10, shrinkage: float = 10)
 
     domains = refit(cells.withColumn("bias", F.lit(0.0)))
     for _ in range(iterations - 1):
-        domains = refit(cells.join(materialize(domains.select("domain", "bias")), "domain"))
+        domains = refit(cells.join(domains.select("domain", "bias"), "domain"))
     return domains

@@ -15,9 +15,18 @@ def finite_scores(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: finite(name) for name, kind in rows.dtypes if kind == "double"})
 
 
+def _has_text_time(rows: DataFrame) -> bool:
+    return dict(rows.dtypes)[TIME] == "string"
+
+
 def utc_time(rows: DataFrame) -> Column:
     """The rows' time, parsed if they hold it as text."""
-    return parse_time(TIME) if dict(rows.dtypes)[TIME] == "string" else F.col(TIME)
+    return parse_time(TIME) if _has_text_time(rows) else F.col(TIME)
+
+
+def unreadable_rows(rows: DataFrame) -> DataFrame:
+    """The rows, unchanged, whose time is text that cannot be read."""
+    return rows.where(parse_time(TIME).isNull() if _has_text_time(rows) else F.lit(False))
 
 
 def readable_rows(rows: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from moodgrid.defaults import CHANNELS, QUARTER_HOUR
 from moodgrid.functions.numbers import weighted_mean
@@ -23,7 +24,7 @@ from moodgrid.operators.channels import (
 from moodgrid.operators.cleaning import finite_scores, readable_rows
 from moodgrid.operators.rollup import step
 from moodgrid.operators.series import densify, fill_zero, interpolate, interpolated, with_known_neighbours
-from moodgrid.schemas import SOURCE, TIME
+from moodgrid.schemas import ROLLUP_KEY, SOURCE, TIME, rollup_schema
 
 
 @dataclass(frozen=True)
@@ -54,6 +55,14 @@ STANDARD = FeatureOptions()
 LEGACY = FeatureOptions(sum_means=True, fan_out=True)
 
 
+def feature_schema(channels: Sequence[str] = CHANNELS, emotion_means: bool = False) -> StructType:
+    """Schema of a wide feature table. With seven channels it has ``asset`` and 184 columns, or 352 with means."""
+    rollup = rollup_schema(emotion_means)
+    metrics = [field for field in rollup if field.name not in ROLLUP_KEY]
+    blocks = [StructField(f"{channel}_{metric.name}", metric.dataType) for channel in channels for metric in metrics]
+    return StructType([rollup["asset"], rollup[TIME], *blocks, StructField("total_volume", LongType())])
+
+
 def is_mean(metric: str) -> bool:
     return metric == "sentiment" or metric.startswith("avg_")
 

@@ -6,13 +6,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from moodgrid.operators.cleaning import only_assets, utc_time
+from moodgrid.operators.cleaning import only_assets, unreadable_rows
 from moodgrid.operators.features import STANDARD, FeatureOptions, build_features
 from moodgrid.plans import extraction
-from moodgrid.schemas import TIME
 from moodgrid.sources.asset_folders import AssetFolder
 from moodgrid.sources.files import Journal
-from moodgrid.sources.writers import Tally
 
 log = logging.getLogger(__name__)
 
@@ -37,12 +35,9 @@ def write_features(
     With an allow-list of ``assets``, only these are rebuilt and all other output stays as it is.
     """
     rollup = only_assets(rollup, assets)
-    if not options.fan_out:
-        rollup = rollup.withColumn(TIME, utc_time(rollup))
-    unreadable = Tally(rollup, utc_time(rollup).isNull())
-    features = build_features(unreadable.rows, channel_rules, options)
+    features = build_features(rollup, channel_rules, options)
     output.write(features, in_time_order=True)
-    run = FeatureRun(output.read(features.schema), unreadable.count())
+    run = FeatureRun(output.read(features.schema), unreadable_rows(rollup).count())
     log.info("Wrote features to %s; left out %d rows with unreadable times", output.path, run.unreadable_rows)
     return run
 

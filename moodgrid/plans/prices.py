@@ -10,7 +10,6 @@ from moodgrid.defaults import CUTOFF, QUARTER_HOUR
 from moodgrid.operators.prices import distinct_prices, is_usable, price_bars, prices_of_assets, usable_prices
 from moodgrid.schemas import TIME
 from moodgrid.sources.asset_folders import AssetFolder
-from moodgrid.sources.writers import Tally
 
 log = logging.getLogger(__name__)
 
@@ -31,10 +30,9 @@ def export_price_bars(
     cutoff: datetime | None = CUTOFF,
 ) -> PriceExport:
     """Write the bars of each asset's token in ascending time. Assets that share a token each get them."""
-    unusable = Tally(prices, ~is_usable(cutoff))
-    bars = price_bars(distinct_prices(prices_of_assets(usable_prices(unusable.rows, cutoff), rules)), period)
+    bars = price_bars(distinct_prices(prices_of_assets(usable_prices(prices, cutoff), rules)), period)
     by_asset = bars.join(rules.select("asset", "token"), "token").select("asset", TIME, *bars.drop(TIME).columns)
     output.write(by_asset, in_time_order=True)
-    export = PriceExport(output.read(by_asset.schema), unusable.count())
+    export = PriceExport(output.read(by_asset.schema), prices.where(~is_usable(cutoff)).count())
     log.info("Wrote price bars to %s; %d price rows were unusable", output.path, export.unusable_rows)
     return export

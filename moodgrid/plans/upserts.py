@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from moodgrid.defaults import CUTOFF, QUARTER_HOUR
 from moodgrid.functions.time import MICROSECOND, within
-from moodgrid.operators.cleaning import finite_scores, readable_rows, utc_time
+from moodgrid.operators.cleaning import finite_scores, readable_rows, unreadable_rows
 from moodgrid.operators.matching import match_posts
 from moodgrid.operators.ranking import greatest_row
 from moodgrid.operators.rollup import ROLLUP_TOTALS, rollup_totals, step, summed, with_mean_sentiment
@@ -65,7 +65,7 @@ def start_archive(table: VersionedTable, saved: DataFrame, quarantine_dir: str)
     """
     if table.exists:
         return
-    unreadable = saved.where(utc_time(saved).isNull()).withColumn("reason", F.lit("bad_time"))
+    unreadable = unreadable_rows(saved).withColumn("reason", F.lit("bad_time"))
     write_partitioned(unreadable, quarantine_dir, ["reason"])
     kept = greatest_row(readable_rows(saved), ROLLUP_KEY, ["volume", "sentiment", *EMOTION_SUMS])
     table.commit(kept.withColumn("outcome", F.lit("kept")))

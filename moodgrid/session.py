@@ -14,10 +14,16 @@ from moodgrid.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# No result depends on these; they cut the fixed cost of wide plans and of jobs with many short stages.
+RECOMMENDED_SETTINGS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def build_session(app_name: str = "moodgrid", settings: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. The master and its resources come from ``spark-submit`` or ``settings``."""
-    return SparkSession.builder.appName(app_name).config(map=settings or {}).getOrCreate()
+    return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS | (settings or {})).getOrCreate()
 
 
 def shared_root(spark: SparkSession) -> str:

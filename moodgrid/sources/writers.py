@@ -1,10 +1,8 @@
-"""Writers for partitioned output, and a row counter that rides along with a write."""
+"""Writers for partitioned output."""
 
 from collections.abc import Mapping, Sequence
 
-from py4j.protocol import Py4JJavaError
-from pyspark.sql import Column, DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 
 def replace_partitions(
@@ -22,22 +20,3 @@ def write_partitioned(rows: DataFrame, path: str, by: Sequence[str]) -> DataFram
     """
     replace_partitions(rows.hint("rebalance", *by), path, by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
-
-
-class Tally:
-    """Counts the rows that meet a condition while another job reads them, to save a second scan.
-
-    Build the job on ``rows``, run it, then call ``count``.
-    """
-
-    def __init__(self, rows: DataFrame, condition: Column):
-        self._matching = rows.where(condition)
-        self._observation = Observation()
-        self.rows = rows.observe(self._observation, F.count_if(condition).alias("n_rows"))
-
-    def count(self) -> int:
-        try:
-            return self._observation.get["n_rows"]
-        except (Py4JJavaError, KeyError):
-            # Spark discards the observation when it finds that a job's result is empty.
-            return self._matching.count()
