@@ -1,9 +1,15 @@
-"""Discover overlapping themes in the keywords of matches, with latent Dirichlet allocation."""
+"""Discover overlapping themes in the keywords of matches, and follow them day by day.
+
+A post has too few keywords to learn from, so a *document* is all posts about one asset in one step. Documents
+are clustered by their telling keywords, and each keyword then belongs to every theme in proportion to its
+mentions there. The cost of clustering is set by the assets and the calendar, not by the number of posts.
+"""
 
 from datetime import timedelta
 
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml import Pipeline
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import IDF, Normalizer
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,69 +19,65 @@ from moodgrid.defaults import FOUR_HOURS
 from moodgrid.functions.text import distinct_keywords
 from moodgrid.functions.time import date_of
 from moodgrid.models.store import ModelStore, require_rows
-from moodgrid.operators.ranking import greatest_row
+from moodgrid.operators.ranking import top_rows
 from moodgrid.operators.rollup import step
 from moodgrid.schemas import TIME
 from moodgrid.session import materialize
 
 
-def _sparse_vector(size: int, entries: Column) -> Column:
-    """An MLlib vector from sorted ``(slot, weight)`` entries. Only JSON can build a sparse one without Python."""
-    stored = F.struct(
-        F.lit(0).alias("type"), F.lit(size).alias("size"), entries["slot"].alias("indices"), entries["weight"].alias("values")
-    )
+def keyword_mentions(matches: DataFrame, rules: DataFrame, period: timedelta = FOUR_HOURS) -> DataFrame:
+    """How often each keyword is held per asset and step. An asset's own rule keywords say nothing new about it."""
+    held = matches.select("asset", step(period), F.explode(distinct_keywords()).alias("keyword"))
+    own_keywords = rules.select("asset", F.explode("keywords").alias("keyword"))
+    counts = held.groupBy("asset", TIME, "keyword").agg(F.count("*").alias("mentions"))
+    return materialize(counts.join(own_keywords, ["asset", "keyword"], "left_anti"))
+
+
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """An MLlib vector from sorted entries. Only the JSON reader can build a sparse one without Python."""
+    stored = F.struct(F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values"))
     return F.from_json(F.to_json(F.struct(stored.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]
 
 
-def _theme_names(model: LDAModel, mentions: DataFrame, n_keywords: int = 5) -> list[str]:
-    """Name each theme by the most frequent keyword of each of its heaviest slots."""
-    heaviest = model.describeTopics(n_keywords).select("topic", F.posexplode("termIndices").alias("place", "slot"))
-    candidates = mentions.join(heaviest, "slot").groupBy("topic", "place", "keyword").agg(F.sum("count").alias("count"))
-    chosen = sorted(greatest_row(candidates, ["topic", "place"], ["count", "keyword"]).collect())
-    return [", ".join(row.keyword for row in chosen if row.topic == theme) for theme in range(model.getK())]
-
-
-def theme_shares(
-    matches: DataFrame,
-    rules: DataFrame,
-    store: ModelStore,
-    k: int = 10,
-    slots: int = 2**15,
-    pool: timedelta = FOUR_HOURS,
-    passes: int = 10,
-    seed: int = 1,
-) -> DataFrame:
-    """Each theme's share of the keyword mentions about each asset on each date. Shares add up to 1.
-
-    A post has too few keywords to learn from, so a document is all posts about one asset in a step of ``pool``.
-    Keywords are hashed into ``slots``, so none is dropped and the model's size is fixed, and their counts are
-    damped so that one flood of copies cannot claim a theme. An asset's own rule keywords say nothing new about
-    it and are not counted. Training costs the same however many posts there are.
+def _documents(mentions: DataFrame, slots: int) -> DataFrame:
+    """A vector per asset and step. Hashing bounds its size without dropping a keyword, and damping the counts
+    keeps one flood of copies from claiming a theme.
     """
-    held = matches.select("asset", step(pool), F.explode(distinct_keywords()).alias("keyword"))
-    own_keywords = rules.select("asset", F.explode("keywords").alias("keyword"))
-    mentions = held.groupBy("asset", TIME, "keyword").count().join(own_keywords, ["asset", "keyword"], "left_anti")
-    mentions = require_rows(materialize(mentions.withColumn("slot", F.pmod(F.hash("keyword"), slots))))
-    per_slot = mentions.groupBy("asset", TIME, "slot").agg(F.sum("count").alias("count"))
-    entries = F.sort_array(F.collect_list(F.struct("slot", F.sqrt("count").alias("weight"))))
-    documents = materialize(
-        per_slot.groupBy("asset", TIME).agg(F.sum("count").alias("count"), _sparse_vector(slots, entries).alias("features"))
-    )
-    model = LDA(k=k, maxIter=passes, subsamplingRate=1.0, learningOffset=1.0, seed=seed).fit(documents)
-    names = _theme_names(model, mentions)
-    store.save(model, {"slots": slots, "themes": names})
+    slot = F.pmod(F.hash("keyword"), slots).alias("slot")
+    per_slot = mentions.groupBy("asset", TIME, slot).agg(F.sqrt(F.sum("mentions")).alias("weight"))
+    entries = F.sort_array(F.collect_list(F.struct("slot", "weight")))
+    return per_slot.groupBy("asset", TIME).agg(_sparse_vector(slots, entries["slot"], entries["weight"]).alias("terms"))
 
-    mixes = model.transform(documents).select(
-        "asset", TIME, "count", F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("theme_id", "share")
-    )
-    days = mixes.groupBy("asset", date_of().alias("post_date"), "theme_id").agg(
-        F.sum(F.col("count") * F.col("share")).alias("mentions")
-    )
-    return days.select(
-        "asset",
-        "post_date",
-        "theme_id",
-        F.lit(names)[F.col("theme_id")].alias("theme_keywords"),
-        "mentions",
-        (F.col("mentions") / F.sum("mentions").over(Window.partitionBy("asset", "post_date"))).alias("theme_share"),
+
+def train_themes(mentions: DataFrame, store: ModelStore, k: int = 12, slots: int = 2**14, seed: int = 1) -> None:
+    """Save up to ``k`` themes as a table of each keyword's ``membership`` in each. A keyword's add up to 1."""
+    documents = require_rows(materialize(_documents(mentions, slots)))
+    stages = [
+        IDF(inputCol="terms", outputCol="weighted"),
+        Normalizer(inputCol="weighted", outputCol="features"),
+        KMeans(k=k, seed=seed, maxIter=10, predictionCol="theme_id"),
+    ]
+    clustering = Pipeline(stages=stages).fit(documents)
+    themed = mentions.join(clustering.transform(documents).select("asset", TIME, "theme_id"), ["asset", TIME])
+    counts = themed.groupBy("keyword", "theme_id").agg(F.sum("mentions").alias("mentions"))
+    membership = F.col("mentions") / F.sum("mentions").over(Window.partitionBy("keyword"))
+    store.save(counts.withColumn("membership", membership), {"cost": clustering.stages[-1].summary.trainingCost})
+
+
+def _theme_names(members: DataFrame, n_keywords: int = 5) -> DataFrame:
+    """Name each theme by the keywords that are both frequent in it and peculiar to it."""
+    telling = top_rows(members, ["theme_id"], [(F.col("mentions") * F.col("membership") ** 2).desc(), "keyword"], n_keywords)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "keyword")))["keyword"]
+    return telling.groupBy("theme_id").agg(F.array_join(in_order, ", ").alias("theme_keywords"))
+
+
+def theme_shares(mentions: DataFrame, store: ModelStore) -> DataFrame:
+    """Each saved theme's share of the keyword mentions about each asset on each date. Shares add up to 1."""
+    members = store.spark.read.parquet(store.location)
+    split = mentions.join(members.drop("mentions"), "keyword")
+    days = split.groupBy("asset", date_of().alias("post_date"), "theme_id").agg(
+        F.sum(F.col("mentions") * F.col("membership")).alias("mentions")
     )
+    share = F.col("mentions") / F.sum("mentions").over(Window.partitionBy("asset", "post_date"))
+    named = days.withColumn("theme_share", share).join(_theme_names(members), "theme_id")
+    return named.select("asset", "post_date", "theme_id", "theme_keywords", "mentions", "theme_share")

@@ -33,8 +33,8 @@ def _current_posts(deliveries: DataFrame) -> DataFrame:
 def apply_deliveries(table: VersionedTable, posts: DataFrame, batch_no: int) -> None:
     """Fold a batch of deliveries into a table with one row per post: the latest, with a count of them all.
 
-    Number batches upwards; one whose number the table has already seen is ignored. A redelivery may change a
-    post's time, so the days to rewrite are found from the stored ids, which is a scan of two columns.
+    Number batches upwards; one whose number the table has already seen is ignored. A redelivery may move a
+    post to another day, so the days to rewrite are found from the stored ids, which is a scan of two columns.
     """
     if table.has_batch(batch_no):
         return

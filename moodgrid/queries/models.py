@@ -58,5 +58,7 @@ def infer_asset_from_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyword_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each keyword theme's daily share of the talk about every asset."""
-    tables = Inputs(spark, data_dir)
-    return themes.theme_shares(tables.matches, tables.asset_rules, _new_store(spark))
+    tables, store = Inputs(spark, data_dir), _new_store(spark)
+    mentions = themes.keyword_mentions(tables.matches, tables.asset_rules)
+    themes.train_themes(mentions, store)
+    return themes.theme_shares(mentions, store)

@@ -38,7 +38,8 @@ def load_rollup_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_post_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all deliveries, in three batches, to a table of current posts."""
-    posts, table = Inputs(spark, data_dir).posts, VersionedTable(spark, scratch_dir(spark, "current-posts"))
+    posts = Inputs(spark, data_dir).posts
+    table = VersionedTable(spark, scratch_dir(spark, "current-posts"), time_column="ingested_at")
     for batch_no, (start, end) in enumerate(_BATCHES):
         upserts.apply_deliveries(table, posts.where(within(start, end, "ingested_at")), batch_no)
     return table.read().select("post_id", TIME, "ingested_at", "domain", "sentiment", "n_deliveries", "first_ingested_at")

@@ -147,7 +147,9 @@ def test_planted_themes_are_found_and_followed(make, store):
         for hour in range(24)
     ]
     rules = make.rules(a=(["1"], ["own"]))
-    shares = themes.theme_shares(match_posts(make.posts(*posts), rules), rules, store, k=2, slots=512).toPandas()
+    mentions = themes.keyword_mentions(match_posts(make.posts(*posts), rules), rules)
+    themes.train_themes(mentions, store, k=2, slots=512)
+    shares = themes.theme_shares(mentions, store).toPandas()
     np.testing.assert_allclose(shares.groupby("post_date").theme_share.sum(), 1)
     assert shares.mentions.sum() == pytest.approx(3 * len(posts))
     leading = shares[shares.theme_share > 0.8].sort_values("post_date").theme_keywords
