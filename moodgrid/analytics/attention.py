@@ -59,3 +59,19 @@ def share_of_voice(matches: DataFrame, rules: DataFrame) -> DataFrame:
     return moved.select(
         "asset", date_of().alias("post_date"), "asset_class", "volume", "volume_share", "place", "places_gained"
     )
+
+
+def source_concentration(matches: DataFrame) -> DataFrame:
+    """How much of each asset's daily talk comes from few domains, which makes its sentiment easy to sway.
+
+    ``effective_domains`` is the number of equally busy domains that would be as concentrated.
+    """
+    known = matches.where(F.col("domain").isNotNull())
+    domains = known.groupBy("asset", date_of().alias("post_date"), "domain").count()
+    volume = F.sum("count")
+    return domains.groupBy("asset", "post_date").agg(
+        volume.alias("volume"),
+        F.count("*").alias("n_domains"),
+        (F.max("count") / volume).alias("top_share"),
+        (volume**2 / F.sum(F.col("count") ** 2)).alias("effective_domains"),
+    )

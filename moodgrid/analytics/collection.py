@@ -1,16 +1,19 @@
-"""How well posts are being collected: outages and arrival delays."""
+"""How well posts are being collected: outages, delays, redeliveries and drifting scores."""
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodgrid.defaults import GRACE, HOUR, QUARTER_HOUR
+from moodgrid.functions.text import text_list
 from moodgrid.functions.time import MICROSECOND, date_of, is_late, micros, steps_between, time_floor
 from moodgrid.operators.channels import channel_rows
+from moodgrid.operators.cleaning import finite_scores
 from moodgrid.operators.quantiles import exact_quantiles
+from moodgrid.operators.rollup import SENTIMENT_TOTALS, sentiment_totals, summed, with_mean_sentiment
 from moodgrid.operators.series import with_next
-from moodgrid.schemas import TIME
+from moodgrid.schemas import SCORES, TIME
 from moodgrid.session import materialize
 
 
@@ -58,3 +61,42 @@ def arrival_delays(
     )
     quantiles = exact_quantiles(counts, by, {"p50_seconds": 0.5, "p95_seconds": 0.95})
     return totals.join(quantiles, by).select(*by, "n_rows", "p50_seconds", "p95_seconds", "max_seconds", "n_late")
+
+
+def redelivery_impact(matches: DataFrame) -> DataFrame:
+    """How far redelivered posts distort each asset's daily volume and sentiment.
+
+    Rollups count every delivery. The ``current`` figures count each post once, as it was last delivered.
+    """
+    posts = matches.groupBy("asset", date_of().alias("post_date"), "post_id").agg(
+        *sentiment_totals(), F.max(F.struct("ingested_at", "sentiment"))["sentiment"].alias("latest")
+    )
+    days = posts.groupBy("asset", "post_date").agg(
+        *summed(SENTIMENT_TOTALS), F.count("*").alias("current_volume"), F.avg("latest").alias("current_sentiment")
+    )
+    return with_mean_sentiment(days)
+
+
+def score_drift(posts: DataFrame, bins_per_unit: int = 10) -> DataFrame:
+    """How far each score's distribution has moved since the day before, to notice a change in the scoring model.
+
+    ``drift`` is the total variation distance of the two days' histograms: the share of posts that would have
+    to change bins to make them equal. It is null if the day before has no values. Scores beyond -1 or 1 share
+    a bin on each side.
+    """
+    scores = finite_scores(posts).select(TIME, F.posexplode(F.array(*SCORES)).alias("score_no", "value")).dropna()
+    clamped = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), "value"))
+    bins = scores.groupBy("score_no", date_of().alias("day"), F.floor(clamped * bins_per_unit).alias("bin")).count()
+    shares = bins.withColumn("share", F.col("count") / F.sum("count").over(Window.partitionBy("score_no", "day")))
+    # Each bin counts for its own day, and against the next.
+    both = shares.withColumn("age", F.explode(F.lit([0, 1])))
+    is_own = F.col("age") == 0
+    moved = both.groupBy("score_no", F.date_add("day", "age").alias("post_date"), "bin").agg(
+        F.sum(F.when(is_own, F.col("count"))).alias("count"),
+        F.sum(F.when(is_own, F.col("share")).otherwise(-F.col("share"))).alias("change"),
+        F.max("age").alias("age"),
+    )
+    days = moved.groupBy(text_list(SCORES)[F.col("score_no")].alias("score_name"), "post_date").agg(
+        F.sum("count").alias("n_values"), F.when(F.max("age") == 1, F.sum(F.abs("change")) / 2).alias("drift")
+    )
+    return days.where(F.col("n_values") > 0)

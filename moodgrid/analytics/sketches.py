@@ -11,6 +11,9 @@ from moodgrid.session import materialize
 
 QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
+# KLL sketches of this size take about 50 kB and place a quantile within 0.15% of its rank, 99 times in 100.
+_KLL_SIZE = 2048
+
 # HyperLogLog sketches with 2 ** 14 registers take 8 kB and have a standard error of 0.8%.
 _HLL_BITS = 14
 _REACHED = ("posts", "domains", "keywords")
@@ -19,17 +22,17 @@ _REACHED = ("posts", "domains", "keywords")
 _FREQUENT_ITEMS_ERROR = 3.5
 
 
-def score_quantiles(matches: DataFrame, accuracy: int = 2000) -> DataFrame:
-    """Count, extremes and approximate quantiles of every score per asset. Ranks are off by about ``1 / accuracy``."""
-    points = ", ".join(map(str, QUANTILES.values()))
+def score_quantiles(matches: DataFrame) -> DataFrame:
+    """The exact count and extremes, and approximate quantiles, of every score per asset."""
     profiles = ", ".join(
         f"struct('{score}' AS score_name, count({score}) AS n_values, min({score}) AS min_value,"
-        f" max({score}) AS max_value, approx_percentile({score}, array({points}), {accuracy}) AS quantiles)"
+        f" max({score}) AS max_value, kll_sketch_agg_double({score}, {_KLL_SIZE}) AS sketch)"
         for score in SCORES
     )
     assets = matches.groupBy("asset").agg(F.expr(f"array({profiles})").alias("profiles"))
     scores = assets.select("asset", F.inline("profiles")).where(F.col("n_values") > 0)
-    return scores.withColumns({name: F.col("quantiles")[n] for n, name in enumerate(QUANTILES)}).drop("quantiles")
+    quantiles = {name: F.kll_sketch_get_quantile_double("sketch", F.lit(rank)) for name, rank in QUANTILES.items()}
+    return scores.withColumns(quantiles).drop("sketch")
 
 
 def daily_reach_sketches(matches: DataFrame) -> DataFrame:

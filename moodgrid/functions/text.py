@@ -38,10 +38,11 @@ def fold_keyword(keyword: Column | str) -> Column:
     """Reduce a keyword to its core spelling: NFKC, lower case, no spaces, ``#`` or ``$`` at the ends.
 
     Spark has no Unicode normalisation, so this runs in Python. Apply it to distinct spellings, not to posts.
+    It is declared non-deterministic only so that Spark cannot push a filter on it down to the posts.
     """
 
     @F.pandas_udf("string")
     def normalized(spellings: pd.Series) -> pd.Series:
         return spellings.str.normalize("NFKC")
 
-    return F.btrim(F.lower(normalized(keyword)), F.lit(" #$"))
+    return F.btrim(F.lower(normalized.asNondeterministic()(keyword)), F.lit(" #$"))

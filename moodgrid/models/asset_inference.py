@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from moodgrid.defaults import CUTOFF
 from moodgrid.functions.text import distinct_keywords
 from moodgrid.functions.time import since
-from moodgrid.models.store import ModelStore, require_rows
+from moodgrid.models.store import ModelStore
 from moodgrid.operators.joins import join_summary
 from moodgrid.operators.matching import topics_only, with_assets
 from moodgrid.schemas import TIME
@@ -40,7 +40,7 @@ def keyword_weights(labelled: DataFrame, smoothing: float = 5.0) -> DataFrame:
     that it was never seen with then all have the weight 0, and need no row.
     """
     examples = _each_keyword(labelled.where(F.col("topic_asset").isNotNull()))
-    counts = require_rows(materialize(examples.groupBy("keyword", F.col("topic_asset").alias("asset")).count()))
+    counts = materialize(examples.groupBy("keyword", F.col("topic_asset").alias("asset")).count())
     sizes = counts.where(F.col("keyword") == _EVERY_POST)
     priors = sizes.select("asset", (F.col("count") / sizes.select(F.sum("count")).scalar()).alias("prior"))
     evidence = F.log1p(F.col("count") / (smoothing * F.col("prior")))
@@ -62,11 +62,15 @@ def predict_assets(rows: DataFrame, weights: DataFrame) -> DataFrame:
 
 
 def train_asset_model(labelled: DataFrame, split: datetime, store: ModelStore) -> DataFrame:
-    """Learn from the posts before ``split``, save the weights with their accuracy, and return the later posts' predictions."""
+    """Learn from the posts before ``split`` and save the weights with their accuracy on later posts.
+
+    Returns the predictions for those later posts.
+    """
     weights = materialize(keyword_weights(labelled.where(~since(split))))
     predictions = materialize(predict_assets(labelled.where(since(split)), weights))
     is_right = (F.col("predicted_asset") == F.col("topic_asset")).cast("int")
-    store.save(weights, predictions.select(F.count(is_right).alias("n_rows"), F.avg(is_right).alias("accuracy")).first().asDict())
+    held_out = predictions.select(F.count(is_right).alias("n_rows"), F.avg(is_right).alias("accuracy"))
+    store.save(weights, held_out.first().asDict())
     return predictions
 
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from moodgrid.functions.numbers import varies
 from moodgrid.functions.time import since
-from moodgrid.models.store import ModelStore, require_rows
+from moodgrid.models.examples import examples_or_neutral
+from moodgrid.models.store import ModelStore
 from moodgrid.schemas import EMOTION_SCORES, EMOTIONS, TIME
 from moodgrid.session import literal_table
 
@@ -42,7 +43,7 @@ def is_sentiment_example(split: datetime) -> Column:
 def train_sentiment_model(posts: DataFrame, split: datetime, store: ModelStore) -> None:
     """Fit sentiment as a linear function of the emotions, and save it with its error on later posts."""
     examples = posts.where(is_sentiment_example(split)).select(_emotion_vector(), F.col("sentiment").alias("label"))
-    model = LinearRegression(solver="normal", regParam=1e-6).fit(require_rows(examples))
+    model = LinearRegression(solver="normal", regParam=1e-6).fit(examples_or_neutral(examples, len(EMOTIONS)))
     error = _predicted_sentiment(model) - _valid_sentiment()
     held_out = posts.where(since(split)).select(F.count(error).alias("n_rows"), F.sqrt(F.avg(error**2)).alias("rmse"))
     store.save(model, held_out.first().asDict())
@@ -56,7 +57,9 @@ def impute_sentiment(posts: DataFrame, store: ModelStore) -> DataFrame:
 
 def train_profiles(posts: DataFrame, store: ModelStore, k: int = 6, seed: int = 1) -> None:
     """Find ``k`` emotional profiles by k-means, and save them with each one's centre and size."""
-    model = KMeans(k=k, seed=seed, tol=1e-3).fit(require_rows(posts.select(_emotion_vector())))
+    examples = examples_or_neutral(posts.select(_emotion_vector()), len(EMOTIONS))
+    # The block solver fails on fewer than k distinct posts, and choosing a solver costs a pass over them.
+    model = KMeans(k=k, seed=seed, tol=1e-3, solver="row").fit(examples)
     profiles = [
         {"cluster_id": number, "n_rows": size, "centre": dict(zip(EMOTIONS, centre.tolist()))}
         for number, (centre, size) in enumerate(zip(model.clusterCenters(), model.summary.clusterSizes))
@@ -68,9 +71,24 @@ def assign_profiles(posts: DataFrame, store: ModelStore) -> DataFrame:
     """Each post's nearest saved profile, and its Euclidean distance from that profile's centre."""
     model = KMeansModel.load(store.location).setPredictionCol("cluster_id")
     centres = F.lit([centre.tolist() for centre in model.clusterCenters()])
-    assigned = model.transform(posts.select("*", _emotion_vector())).withColumn("centre", centres[F.col("cluster_id")])
-    squares = " + ".join(f"pow({score} - centre[{place}], 2)" for place, score in enumerate(EMOTION_SCORES))
-    return assigned.select("post_id", TIME, "cluster_id", F.sqrt(F.expr(squares)).alias("distance"))
+    gaps = F.zip_with(F.array(*EMOTION_SCORES), centres[F.col("cluster_id")], lambda score, centre: score - centre)
+    distance = F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap, F.sqrt)
+    assigned = model.transform(posts.select("*", _emotion_vector()))
+    return assigned.select("post_id", TIME, "cluster_id", distance.alias("distance"))
+
+
+def _emotion_covariance(posts: DataFrame) -> np.ndarray | None:
+    """The covariance matrix, with one group per row of it; none if no emotion varies."""
+    scores = posts.select(*EMOTION_SCORES, F.posexplode(F.array(*EMOTION_SCORES)).alias("place", "value"))
+    products = F.array(*(F.expr(f"sum(value * {score}) / count(*)") for score in EMOTION_SCORES))
+    grouped = scores.groupBy("place").agg(
+        F.avg("value").alias("mean"), products.alias("products"), varies("value").alias("varies")
+    )
+    moments = sorted(grouped.collect())
+    if not any(moment.varies for moment in moments):
+        return None
+    means = np.array([moment.mean for moment in moments])
+    return np.array([moment.products for moment in moments]) - np.outer(means, means)
 
 
 def principal_components(posts: DataFrame, k: int = 3) -> DataFrame:
@@ -79,20 +97,14 @@ def principal_components(posts: DataFrame, k: int = 3) -> DataFrame:
     One pass over the posts yields the 24 by 24 covariance matrix, which is all that is collected. A component
     is signed so that its largest loading is positive. Emotions that never vary give no rows.
     """
-    pairs = posts.select(*EMOTION_SCORES, F.posexplode(F.array(*EMOTION_SCORES)).alias("place", "value"))
-    products = F.array(*(F.expr(f"avg(value * {score})") for score in EMOTION_SCORES))
-    moments = pairs.groupBy("place").agg(
-        F.avg("value").alias("mean"), products.alias("products"), varies("value").alias("varies")
-    )
-    moments = sorted(moments.collect())
+    covariance = _emotion_covariance(posts)
     rows = []
-    if any(moment.varies for moment in moments):
-        means = np.array([moment.mean for moment in moments])
-        covariance = np.array([moment.products for moment in moments]) - np.outer(means, means)
+    if covariance is not None:
         variances, directions = np.linalg.eigh(covariance)
         for component in range(1, k + 1):
             direction = directions[:, -component]
             direction = direction * np.sign(direction[np.abs(direction).argmax()])
             share = float(variances[-component] / variances.sum())
             rows += [(component, emotion, loading, share) for emotion, loading in zip(EMOTIONS, direction.tolist())]
-    return literal_table(posts.sparkSession, rows, "component int, emotion string, loading double, variance_share double")
+    schema = "component int, emotion string, loading double, variance_share double"
+    return literal_table(posts.sparkSession, rows, schema)

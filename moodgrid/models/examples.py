@@ -1,0 +1,21 @@
+"""Training input for MLlib, whose estimators refuse to fit an empty table."""
+
+import logging
+from collections.abc import Sequence
+
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from moodgrid.session import literal_table
+
+log = logging.getLogger(__name__)
+
+
+def examples_or_neutral(examples: DataFrame, n_features: int, labels: Sequence[float] = (0.0,)) -> DataFrame:
+    """The examples or, if there are none, one without any signal per label, which gives a neutral model."""
+    if not examples.isEmpty():
+        return examples
+    log.warning("There are no rows to train on, so the model will be neutral")
+    neutral = literal_table(examples.sparkSession, zip(labels), "label double")
+    return neutral.withColumns({"features": array_to_vector(F.array_repeat(F.lit(0.0), n_features)), "weight": F.lit(1.0)})

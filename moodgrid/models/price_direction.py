@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from moodgrid.analytics.market import with_asset_prices
 from moodgrid.defaults import FOUR_HOURS, HOUR
 from moodgrid.functions.time import since, timestamp
-from moodgrid.models.store import ModelStore, require_rows
+from moodgrid.models.examples import examples_or_neutral
+from moodgrid.models.store import ModelStore
 from moodgrid.operators.rollup import sentiment_totals, step
 from moodgrid.operators.series import Lookback
 from moodgrid.schemas import TIME
@@ -50,7 +51,7 @@ def direction_examples(
 
 def train_direction_model(examples: DataFrame, split: datetime, store: ModelStore) -> None:
     """Fit a logistic regression on the outcomes known at ``split``, and save it with its ROC area on later hours."""
-    known = require_rows(examples.where(F.col("known_at") <= timestamp(split)))
+    known = examples_or_neutral(examples.where(F.col("known_at") <= timestamp(split)), len(MEMORY_HOURS), [0.0, 1.0])
     model = LogisticRegression(regParam=0.01, tol=1e-4).fit(known)
     held_out = examples.where(since(split))
     n_rows = held_out.count()

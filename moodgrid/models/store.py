@@ -44,10 +44,3 @@ class ModelStore:
         if not self._versions.latest:
             raise FileNotFoundError(f"No model has been saved in {self._path}")
         return self._versions.latest
-
-
-def require_rows(training: DataFrame) -> DataFrame:
-    """Pass training rows through, failing plainly if there are none."""
-    if training.isEmpty():
-        raise ValueError("There are no rows to train on")
-    return training

@@ -18,7 +18,8 @@ from pyspark.sql.types import StructType
 from moodgrid.defaults import FOUR_HOURS
 from moodgrid.functions.text import distinct_keywords
 from moodgrid.functions.time import date_of
-from moodgrid.models.store import ModelStore, require_rows
+from moodgrid.models.examples import examples_or_neutral
+from moodgrid.models.store import ModelStore
 from moodgrid.operators.ranking import top_rows
 from moodgrid.operators.rollup import step
 from moodgrid.schemas import TIME
@@ -35,29 +36,32 @@ def keyword_mentions(matches: DataFrame, rules: DataFrame, period: timedelta = F
 
 def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
     """An MLlib vector from sorted entries. Only the JSON reader can build a sparse one without Python."""
-    stored = F.struct(F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values"))
-    return F.from_json(F.to_json(F.struct(stored.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    vector = F.struct(*(field.alias(name) for name, field in fields.items())).alias("vector")
+    return F.from_json(F.to_json(F.struct(vector)), StructType().add("vector", VectorUDT()))["vector"]
 
 
 def _documents(mentions: DataFrame, slots: int) -> DataFrame:
-    """A vector per asset and step. Hashing bounds its size without dropping a keyword, and damping the counts
-    keeps one flood of copies from claiming a theme.
+    """A vector per asset and step.
+
+    Hashing bounds its size without dropping a keyword. Damping keeps one flood of copies from claiming a theme.
     """
     slot = F.pmod(F.hash("keyword"), slots).alias("slot")
     per_slot = mentions.groupBy("asset", TIME, slot).agg(F.sqrt(F.sum("mentions")).alias("weight"))
     entries = F.sort_array(F.collect_list(F.struct("slot", "weight")))
-    return per_slot.groupBy("asset", TIME).agg(_sparse_vector(slots, entries["slot"], entries["weight"]).alias("terms"))
+    vector = _sparse_vector(slots, entries["slot"], entries["weight"])
+    return per_slot.groupBy("asset", TIME).agg(vector.alias("features"))
 
 
 def train_themes(mentions: DataFrame, store: ModelStore, k: int = 12, slots: int = 2**14, seed: int = 1) -> None:
     """Save up to ``k`` themes as a table of each keyword's ``membership`` in each. A keyword's add up to 1."""
-    documents = require_rows(materialize(_documents(mentions, slots)))
+    documents = materialize(_documents(mentions, slots))
     stages = [
-        IDF(inputCol="terms", outputCol="weighted"),
-        Normalizer(inputCol="weighted", outputCol="features"),
-        KMeans(k=k, seed=seed, maxIter=10, predictionCol="theme_id"),
+        IDF(inputCol="features", outputCol="weighted"),
+        Normalizer(inputCol="weighted", outputCol="direction"),
+        KMeans(featuresCol="direction", predictionCol="theme_id", k=k, maxIter=10, seed=seed, solver="row"),
     ]
-    clustering = Pipeline(stages=stages).fit(documents)
+    clustering = Pipeline(stages=stages).fit(examples_or_neutral(documents, slots))
     themed = mentions.join(clustering.transform(documents).select("asset", TIME, "theme_id"), ["asset", TIME])
     counts = themed.groupBy("keyword", "theme_id").agg(F.sum("mentions").alias("mentions"))
     membership = F.col("mentions") / F.sum("mentions").over(Window.partitionBy("keyword"))
@@ -66,7 +70,8 @@ def train_themes(mentions: DataFrame, store: ModelStore, k: int = 12, slots: int
 
 def _theme_names(members: DataFrame, n_keywords: int = 5) -> DataFrame:
     """Name each theme by the keywords that are both frequent in it and peculiar to it."""
-    telling = top_rows(members, ["theme_id"], [(F.col("mentions") * F.col("membership") ** 2).desc(), "keyword"], n_keywords)
+    relevance = F.col("mentions") * F.col("membership") ** 2
+    telling = top_rows(members, ["theme_id"], [relevance.desc(), "keyword"], n_keywords)
     in_order = F.sort_array(F.collect_list(F.struct("place", "keyword")))["keyword"]
     return telling.groupBy("theme_id").agg(F.array_join(in_order, ", ").alias("theme_keywords"))
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from moodgrid.defaults import HOUR
 from moodgrid.functions.time import since, timestamp
-from moodgrid.models.store import ModelStore, require_rows
+from moodgrid.models.examples import examples_or_neutral
+from moodgrid.models.store import ModelStore
 from moodgrid.operators.cleaning import only_assets
 from moodgrid.operators.rollup import step
 from moodgrid.operators.series import Lookback, densify, fill_zero
@@ -19,6 +20,8 @@ from moodgrid.session import materialize
 
 # The levels that a forecast is made from: the mean volume over each of these numbers of past hours.
 LEVEL_HOURS = (1, 2, 6, 24, 168)
+# The daily cycle is drawn with waves that repeat this many times a day.
+HARMONICS = (1, 2)
 
 
 def _hourly_volumes(matches: DataFrame, split: datetime, end: datetime) -> DataFrame:
@@ -40,13 +43,14 @@ def forecast_examples(matches: DataFrame, split: datetime, end: datetime) -> Dat
     known = fill_zero(past.own_rows(past.rows.withColumns(levels | {"naive_volume": past.earlier("volume", 24)})))
     usual = F.col(f"level_{max(LEVEL_HOURS)}")
     angle = F.hour(TIME) * (2 * math.pi / 24)
-    daily_cycle = [usual * wave(angle * harmonic) for harmonic in (1, 2) for wave in (F.sin, F.cos)]
+    daily_cycle = [usual * wave(angle * harmonic) for harmonic in HARMONICS for wave in (F.sin, F.cos)]
     examples = known.select(
         "asset",
         TIME,
         "volume",
         "naive_volume",
         F.array(*levels, *daily_cycle).alias("inputs"),
+        F.col("volume").alias("label"),
         (1 / (usual + 1)).alias("weight"),
     )
     return materialize(examples).withColumn("features", array_to_vector(F.col("inputs")))
@@ -62,8 +66,8 @@ def train_volume_model(examples: DataFrame, split: datetime, store: ModelStore)
 
     The noise of a count grows with its level, so hours are weighted by the inverse of the asset's usual level.
     """
-    regression = LinearRegression(solver="normal", regParam=1e-6, labelCol="volume", weightCol="weight")
-    model = regression.fit(require_rows(examples.where(~since(split))))
+    regression = LinearRegression(solver="normal", regParam=1e-6, weightCol="weight")
+    model = regression.fit(examples_or_neutral(examples.where(~since(split)), len(LEVEL_HOURS) + 2 * len(HARMONICS)))
     held_out = _with_forecast(examples.where(since(split)), model).select(
         F.count("*").alias("n_rows"),
         F.sqrt(F.avg((F.col("forecast_volume") - F.col("volume")) ** 2)).alias("rmse"),

@@ -4,7 +4,7 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodgrid.defaults import CUTOFF, QUARTER_HOUR
@@ -13,6 +13,7 @@ from moodgrid.operators.matching import match_posts, tracked
 from moodgrid.operators.rollup import roll_up
 from moodgrid.operators.series import fill_zero
 from moodgrid.schemas import rollup_schema
+from moodgrid.session import literal_table
 from moodgrid.sources.asset_folders import AssetFolder
 
 
@@ -43,11 +44,13 @@ def extract_rollups(posts: DataFrame, rules: DataFrame, options: ExtractionOptio
     return roll_up(matches, options.period, options.emotion_means)
 
 
-def pending_rules(rules: DataFrame, finished: Collection[str] | DataFrame) -> DataFrame:
-    """The rules of the tracked assets that are not among ``finished``: names, or a table with ``asset``."""
-    if isinstance(finished, DataFrame):
-        return tracked(rules).join(finished.select("asset").distinct(), "asset", "left_anti")
-    return tracked(rules).where(~F.col("asset").isin(sorted(finished)))
+def pending_rules(rules: DataFrame, finished: DataFrame) -> DataFrame:
+    """The rules of the tracked assets that ``finished`` does not name in its ``asset`` column."""
+    return tracked(rules).join(finished.select("asset").distinct(), "asset", "left_anti")
+
+
+def _asset_table(spark: SparkSession, assets: Collection[str]) -> DataFrame:
+    return literal_table(spark, zip(assets), "asset string")
 
 
 def run_extraction(
@@ -63,11 +66,12 @@ def run_extraction(
     stopped run can simply be started again. Without ``skip_existing``, output is overwritten.
     """
     finished = output.finished_assets() if skip_existing else set()
-    pending = pending_rules(rules, finished)
-    if finished and pending.isEmpty():
-        return finished
+    if finished:
+        rules = pending_rules(rules, _asset_table(output.spark, finished))
+        if rules.isEmpty():
+            return finished
     with output.guarded_run(finished):
-        output.write(extract_rollups(posts, pending, options))
+        output.write(extract_rollups(posts, rules, options))
     return finished
 
 
@@ -77,12 +81,11 @@ def read_rollups(folder: AssetFolder, emotion_means: bool = False) -> DataFrame:
 
 
 def extraction_status(rules: DataFrame, rollups: DataFrame, skipped: Collection[str]) -> DataFrame:
-    """For each tracked asset, whether a run ``skipped`` it, has ``written`` it or found it ``empty``, and its size."""
+    """Each tracked asset's size, and whether a run ``skipped`` it, has ``written`` it or found it ``empty``."""
     assets = tracked(rules).select("asset")
-    sizes = (
-        only_assets(rollups, assets).groupBy("asset").agg(F.count("*").alias("n_rows"), F.sum("volume").alias("volume"))
-    )
-    status = (
-        F.when(F.col("asset").isin(sorted(skipped)), "skipped").when(F.col("n_rows") > 0, "written").otherwise("empty")
-    )
-    return fill_zero(assets.join(sizes, "asset", "left").select("asset", status.alias("status"), "n_rows", "volume"))
+    held = only_assets(rollups, assets).groupBy("asset")
+    sizes = held.agg(F.count("*").alias("n_rows"), F.sum("volume").alias("volume"))
+    left_alone = _asset_table(rules.sparkSession, skipped).withColumn("skipped", F.lit(True))
+    status = F.when(F.col("skipped"), "skipped").when(F.col("n_rows") > 0, "written").otherwise("empty")
+    report = assets.join(sizes, "asset", "left").join(left_alone, "asset", "left")
+    return fill_zero(report.select("asset", status.alias("status"), "n_rows", "volume"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from moodgrid.analytics import profile
-from moodgrid.defaults import CHANNELS, FOUR_HOURS
+from moodgrid.defaults import CHANNELS, FOUR_HOURS, HOUR
 from moodgrid.operators.channels import stack_channels
 from moodgrid.operators.features import (
     LEGACY,
@@ -54,6 +54,12 @@ def build_four_hour_feature_tables(spark: SparkSession, data_dir: str) -> DataFr
     return _written(tables, tables.saved_rollups, "features-4h", FOUR_HOURLY)
 
 
+def build_interpolated_feature_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build hourly features in which a silent channel's sentiment is interpolated instead of 0."""
+    tables, options = Inputs(spark, data_dir), FeatureOptions(period=HOUR, interpolate_means=True)
+    return _written(tables, tables.saved_rollups, "features-interpolated", options)
+
+
 def rebuild_selected_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the features of only those assets that have a rule."""
     tables = Inputs(spark, data_dir)

@@ -86,6 +86,15 @@ FEATURE_TABLES = f"WITH {SAVED_FEATURES} SELECT * FROM features"
 
 FOUR_HOUR_FEATURE_TABLES = f"WITH {SAVED_ROLLUP}, {features('saved', '4 hours')} SELECT * FROM features"
 
+INTERPOLATED_FEATURE_TABLES = f"""WITH {SAVED_ROLLUP}, {features("saved", "1 hour")},
+known AS (SELECT * FROM steps WHERE sentiment IS NOT NULL)
+SELECT f.* REPLACE (coalesce(
+    b.sentiment + (a.sentiment - b.sentiment) * (epoch(f.__time - b.__time) / nullif(epoch(a.__time - b.__time), 0)),
+    b.sentiment, 0) AS sentiment)
+FROM features f
+ASOF LEFT JOIN known b ON f.asset = b.asset AND f.channel = b.channel AND f.__time >= b.__time
+ASOF LEFT JOIN known a ON f.asset = a.asset AND f.channel = a.channel AND f.__time <= a.__time"""
+
 SELECTED_FEATURES = f"{FEATURE_TABLES} WHERE asset IN (SELECT asset FROM asset_rules)"
 
 FEATURES_OF_POSTS = f"WITH {FRESH_ROLLUP}, {features('fresh')} SELECT * FROM features"

@@ -79,3 +79,13 @@ def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how late each channel's posts arrive."""
     tables = Inputs(spark, data_dir)
     return collection.arrival_delays(tables.recent_posts, tables.channel_rules)
+
+
+def redelivery_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far redelivered posts distort each asset's daily volume and sentiment."""
+    return collection.redelivery_impact(Inputs(spark, data_dir).matches)
+
+
+def daily_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far each score's distribution moves from day to day."""
+    return collection.score_drift(Inputs(spark, data_dir).recent_posts)

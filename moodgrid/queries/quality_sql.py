@@ -1,6 +1,7 @@
 """The results of the quality queries, in DuckDB SQL."""
 
 from moodgrid.queries.inputs_sql import CUTOFF, IS_LATE, MATCHES, SAVED_ROLLUP, STEP, USABLE_PRICES, fed
+from moodgrid.schemas import SCORES
 
 FAULT_COUNTS = f"""WITH {SAVED_ROLLUP}
 SELECT asset, count(*) AS n_rows, count(*) - count(__time) AS n_bad_time,
@@ -93,3 +94,23 @@ SELECT channel, __time::DATE AS post_date, count(*) AS n_rows, quantile_cont(del
     quantile_cont(delay, 0.95) AS p95_seconds, max(delay) AS max_seconds, count(*) FILTER ({IS_LATE}) AS n_late
 FROM (SELECT *, (epoch_us(ingested_at) - epoch_us(__time)) / 1e6 AS delay FROM fed WHERE __time >= {CUTOFF})
 GROUP BY 1, 2"""
+
+REDELIVERY_IMPACT = f"""WITH {MATCHES}
+SELECT asset, __time::DATE AS post_date, count(*) AS volume, avg(sentiment) AS sentiment,
+    count(*) FILTER (age = 1) AS current_volume, avg(sentiment) FILTER (age = 1) AS current_sentiment
+FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY asset, __time::DATE, post_id ORDER BY ingested_at DESC, sentiment DESC NULLS LAST) AS age
+    FROM matches)
+GROUP BY 1, 2"""
+
+SCORE_DRIFT = f"""WITH scores AS (
+    SELECT __time::DATE AS post_date, unnest({list(SCORES)}) AS score_name, unnest([{", ".join(SCORES)}]) AS value
+    FROM posts WHERE __time >= {CUTOFF}),
+shares AS (
+    SELECT score_name, post_date, bin, count(*) AS n_values,
+        avg((floor(greatest(-1, least(1, value)) * 10) = bin)::INT) AS share
+    FROM scores, range(-10, 11) bins(bin) WHERE isfinite(value) GROUP BY 1, 2, 3)
+SELECT t.score_name, t.post_date, t.n_values, sum(abs(t.share - y.share)) / 2 AS drift
+FROM shares t LEFT JOIN shares y ON t.score_name = y.score_name AND t.bin = y.bin AND t.post_date = y.post_date + 1
+GROUP BY 1, 2, 3"""

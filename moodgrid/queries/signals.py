@@ -25,6 +25,11 @@ def daily_share_of_voice(spark: SparkSession, data_dir: str) -> DataFrame:
     return attention.share_of_voice(tables.matches, tables.asset_rules)
 
 
+def daily_source_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much of each asset's daily talk comes from few sources."""
+    return attention.source_concentration(Inputs(spark, data_dir).matches)
+
+
 def asset_class_sentiment_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give hourly sentiment and fear for each asset class and for the whole market."""
     tables = Inputs(spark, data_dir)

@@ -41,6 +41,14 @@ ranked AS (
 SELECT today.*, yesterday.place - today.place AS places_gained
 FROM ranked today LEFT JOIN ranked yesterday ON today.asset = yesterday.asset AND today.post_date = yesterday.post_date + 1"""
 
+SOURCE_CONCENTRATION = f"""WITH {MATCHES},
+shares AS (
+    SELECT asset, __time::DATE AS post_date, count(*) AS n, n / sum(n) OVER (PARTITION BY asset, post_date) AS share
+    FROM matches WHERE domain IS NOT NULL GROUP BY asset, post_date, domain)
+SELECT asset, post_date, sum(n)::BIGINT AS volume, count(*) AS n_domains, max(share) AS top_share,
+    1 / sum(share * share) AS effective_domains
+FROM shares GROUP BY 1, 2"""
+
 CLASS_INDEX = f"""WITH {MATCHES},
 scoped AS (SELECT * REPLACE (unnest([asset_class, NULL]) AS asset_class, {bucket("1 hour")} AS __time) FROM matches),
 once AS (SELECT DISTINCT asset_class, __time, row_id, sentiment, emotion_fear, emotion_optimism FROM scoped)

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from moodgrid.queries.inputs import BATCH_STARTS, Inputs
+from moodgrid.schemas import SOURCE, TIME
 from moodgrid.session import scratch_dir
+from moodgrid.streaming.arrivals import ArrivalStream
 from moodgrid.streaming.closing import ClosedStepStream, SentimentAlertStream
 from moodgrid.streaming.episodes import EpisodeStream
 from moodgrid.streaming.job import PostStreamJob
@@ -73,3 +75,11 @@ def stream_channel_features(spark: SparkSession, data_dir: str) -> DataFrame:
     job = ChannelFeatureStream(tables.channel_rules, scratch_dir(spark, "stream"))
     replay(job, _unordered_feed(tables.saved_rollups))
     return job.result()
+
+
+def stream_source_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each source's arriving posts, and the late ones, hour by hour."""
+    job = ArrivalStream(spark, scratch_dir(spark, "stream"))
+    posts = Inputs(spark, data_dir).posts.select(TIME, "ingested_at", *SOURCE)
+    replay(job, Feed(posts, by_time("ingested_at", BATCH_STARTS)))
+    return job.result()

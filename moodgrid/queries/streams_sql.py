@@ -47,3 +47,7 @@ HOURLY_CHANNEL_FEATURES = f"""WITH {SAVED_ROLLUP}, {features("saved", "1 hour")}
 SELECT asset, __time, {side_by_side(["volume", "sentiment"], "coalesce(@, 0)")},
     coalesce(sum(volume), 0)::BIGINT AS total_volume
 FROM steps GROUP BY 1, 2"""
+
+SOURCE_ARRIVALS = f"""SELECT {bucket("1 hour", "ingested_at")} AS arrived_from, domain, source_type, count(*) AS n_rows,
+    count(*) FILTER ({IS_LATE}) AS n_late, avg(epoch_us(ingested_at) - epoch_us(__time)) / 1e6 AS mean_delay_seconds
+FROM posts GROUP BY 1, 2, 3"""

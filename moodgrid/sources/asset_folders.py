@@ -13,7 +13,7 @@ from moodgrid.functions.text import asset_from_path, source_path
 from moodgrid.operators.series import order_by_time
 from moodgrid.session import literal_table
 from moodgrid.sources.files import Folder, Journal
-from moodgrid.sources.writers import replace_partitions
+from moodgrid.sources.writers import replace_partitions, restore_empty_names
 
 _PARTITION_PREFIX = "asset="
 
@@ -21,7 +21,7 @@ _CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignore
 CSV_WRITE_OPTIONS = _CSV | {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 # Null is written as an empty field and empty text as "". Spark reads both as null unless its null marker
 # is something else, so it is given one that no field holds.
-CSV_READ_OPTIONS = _CSV | {"nullValue": "\0null", "enforceSchema": False}
+CSV_READ_OPTIONS = _CSV | {"nullValue": "\0null", "enforceSchema": False, "mode": "FAILFAST"}
 
 
 class AssetFolder:
@@ -49,7 +49,7 @@ class AssetFolder:
     def read(self, schema: StructType) -> DataFrame:
         """All assets' rows as ``schema``, which includes ``asset``. A missing folder has no rows.
 
-        A CSV file whose header differs from the schema is an error, not a source of shifted columns.
+        A CSV file with another header or a malformed line is an error; ``sources.exports`` loads such files.
         """
         partitioned, single = self._layout()
         reader_options = CSV_READ_OPTIONS if self.file_format == "csv" else {}
@@ -64,12 +64,12 @@ class AssetFolder:
                 multiLine=True,
                 **reader_options,
             )
-            parts.append(rows.withColumn("asset", F.coalesce("asset", F.lit(""))))
+            parts.append(restore_empty_names(rows, ["asset"]))
         if single - partitioned:
             files = f"{self.path}/*.{self.file_format}"
             rows = self.spark.read.load(files, self.file_format, in_file, recursiveFileLookup=True, **reader_options)
             rows = rows.withColumn("asset", asset_from_path(source_path(), self.file_format))
-            parts.append(rows.where(F.col("asset").isin(sorted(single - partitioned))))
+            parts.append(rows.where(~F.col("asset").isin(sorted(single & partitioned))))
         return reduce(DataFrame.unionByName, parts, literal_table(self.spark, [], schema))
 
     def finished_assets(self) -> set[str]:

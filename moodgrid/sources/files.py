@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from bisect import bisect_left
 from datetime import datetime
 from typing import Any
 
@@ -67,17 +68,26 @@ class TemporaryFolder(Folder):
 
 
 class Journal:
-    """Numbered JSON entries in a folder, of which the latest is in force."""
+    """JSON entries in a folder, numbered from 1 without gaps, of which the latest is in force."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
-        names = self._folder.names()
-        self.number = int(names[-1].removesuffix(".json")) if names else 0
-        self.latest = self._folder.read_json(names[-1]) if names else {}
+        self.number = self._count_entries()
+        self.latest = self._folder.read_json(f"{self.number}.json") if self.number else {}
 
     def add(self, entry: dict) -> None:
         """Put ``entry`` in force. Fails if someone else has added an entry since this journal was opened."""
-        name = f"{self.number + 1:012d}.json"
-        self._folder.publish_json(name, entry)
+        self._folder.publish_json(f"{self.number + 1}.json", entry)
         self.number += 1
-        self.latest = self._folder.read_json(name)
+        self.latest = self._folder.read_json(f"{self.number}.json")
+
+    def _count_entries(self) -> int:
+        """Bisect instead of listing, as a stream adds an entry with every batch."""
+
+        def is_enough(count: int) -> bool:
+            return not self._folder.exists(f"{count + 1}.json")
+
+        bound = 0
+        while not is_enough(bound):
+            bound = 2 * bound + 1
+        return bisect_left(range(bound), True, key=is_enough)

@@ -15,6 +15,9 @@ from moodgrid.sources.files import Folder, Journal
 
 _DAY = "stored_day"
 
+# A day that appends have spread over this many folders is rewritten as one by the next change.
+MAX_FOLDERS_PER_DAY = 32
+
 
 class VersionedTable:
     """Each change writes the days it touches to a new folder, then publishes a list of the current folders.
@@ -106,7 +109,10 @@ class VersionedTable:
 
     def commit(self, rows: DataFrame, replacing: Collection[str] = (), progress: dict | None = None) -> None:
         """In one step, retire the stored days in ``replacing``, add ``rows`` and record ``progress``."""
-        attempt = f"{self._versions.number + 1}-{uuid.uuid4().hex[:12]}"
+        crowded = {day for day, names in self._folders.items() if len(names) >= MAX_FOLDERS_PER_DAY} - set(replacing)
+        if crowded:
+            rows, replacing = rows.unionByName(self.read(crowded)), {*replacing, *crowded}
+        attempt = f"{self.version + 1}-{uuid.uuid4().hex[:12]}"
         by_day = rows.withColumn(_DAY, date_of(self.time_column)).hint("rebalance", _DAY)
         by_day.write.parquet(f"{self._data.path}/{attempt}", partitionBy=_DAY)
         folders = {day: list(names) for day, names in self._folders.items() if day not in replacing}

@@ -14,9 +14,14 @@ def replace_partitions(
 
 
 def write_partitioned(rows: DataFrame, path: str, by: Sequence[str]) -> DataFrame:
-    """Store ``rows`` as Parquet laid out by the columns ``by``, and return the stored table.
+    """Store ``rows`` as Parquet laid out by the non-null columns ``by``, and return the stored table.
 
     Rebalancing gives small partitions one file each and splits a large one over many tasks.
     """
     replace_partitions(rows.hint("rebalance", *by), path, by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return restore_empty_names(rows.sparkSession.read.schema(rows.schema).parquet(path), by).select(*rows.columns)
+
+
+def restore_empty_names(stored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Spark reads a partition that is named by the empty text as null; undo that."""
+    return stored.fillna("", list(by))

@@ -29,6 +29,7 @@ EXPECTED_SQL = {
     features.build_feature_tables: features_sql.FEATURE_TABLES,
     features.build_legacy_feature_tables: features_sql.LEGACY_FEATURE_TABLES,
     features.build_four_hour_feature_tables: features_sql.FOUR_HOUR_FEATURE_TABLES,
+    features.build_interpolated_feature_tables: features_sql.INTERPOLATED_FEATURE_TABLES,
     features.rebuild_selected_features: features_sql.SELECTED_FEATURES,
     features.posts_to_features: features_sql.FEATURES_OF_POSTS,
     features.full_emotion_features: features_sql.FULL_EMOTION_FEATURES,
@@ -57,9 +58,12 @@ EXPECTED_SQL = {
     quality.unassigned_domains: quality_sql.UNASSIGNED_SOURCES,
     quality.source_outages: quality_sql.SOURCE_OUTAGES,
     quality.arrival_delay_profile: quality_sql.ARRIVAL_DELAYS,
+    quality.redelivery_impact: quality_sql.REDELIVERY_IMPACT,
+    quality.daily_score_drift: quality_sql.SCORE_DRIFT,
     signals.rolling_asset_signals: signals_sql.ROLLING_SIGNALS,
     signals.volume_spikes: signals_sql.VOLUME_SPIKES,
     signals.daily_share_of_voice: signals_sql.SHARE_OF_VOICE,
+    signals.daily_source_concentration: signals_sql.SOURCE_CONCENTRATION,
     signals.asset_class_sentiment_index: signals_sql.CLASS_INDEX,
     signals.asset_co_mentions: signals_sql.CO_MENTIONS,
     signals.cross_asset_sentiment_correlation: signals_sql.SENTIMENT_CORRELATIONS,
@@ -87,6 +91,7 @@ EXPECTED_SQL = {
     streams.stream_sentiment_with_prices: streams_sql.SENTIMENT_WITH_PRICES,
     streams.stream_price_bars: streams_sql.HOURLY_PRICE_BARS,
     streams.stream_channel_features: streams_sql.HOURLY_CHANNEL_FEATURES,
+    streams.stream_source_arrivals: streams_sql.SOURCE_ARRIVALS,
     stages.checked_posts: stages_sql.CHECKED_POSTS,
     stages.checked_prices: stages_sql.CHECKED_PRICES,
     stages.asset_price_series: stages_sql.ASSET_PRICE_SERIES,

@@ -44,10 +44,11 @@ def test_imputed_sentiment_beats_the_mean(spark, medium_dir, scored, store):
     assert store.report == {"n_rows": found.sentiment.count(), "rmse": pytest.approx(error)}
 
 
-def test_training_needs_rows(make, store):
+def test_without_training_rows_the_prediction_is_neutral(make, store):
     posts = make.posts(post(sentiment=NAN, **dict.fromkeys(SCORES, 0.5)), post(**dict.fromkeys(SCORES, NAN)))
-    with pytest.raises(ValueError, match="no rows to train on"):
-        emotions.train_sentiment_model(emotions.fully_scored(posts), TRAINING_END, store)
+    emotions.train_sentiment_model(emotions.fully_scored(posts), TRAINING_END, store)
+    assert values(emotions.impute_sentiment(emotions.fully_scored(posts), store)) == [(1, at("00:00"), None, 0.0)]
+    assert store.report == {"n_rows": 0, "rmse": None}
 
 
 def test_posts_belong_to_their_nearest_profile(spark, medium_dir, scored, store):

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from moodgrid.operators.joins import join_summary
 from moodgrid.queries import market, quality, signals, stages
 
 
@@ -41,6 +42,22 @@ def test_a_preview_is_cut_before_the_shuffle(spark, awkward_dir):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(quality.preview_asset_rollups(spark, awkward_dir)))
 
 
+def test_a_hot_key_is_split_when_joined_to_its_summary(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    rows = spark.range(50_000).selectExpr("if(id % 10 = 0, id, 0) AS key", "xxhash64(id) AS payload")
+    joined = join_summary(rows, rows.groupBy("key").count(), "key")
+    assert len(joined.collect()) == 50_000
+    assert "skew=true" in plan_of(joined)
+
+
+def test_keywords_are_folded_only_after_they_are_counted(spark, awkward_dir):
+    plan = plan_of(quality.keyword_near_misses(spark, awkward_dir))
+    below_the_count = plan[plan.index("partial_count") : plan.index("posts.parquet")]
+    assert "Python" in plan and "Python" not in below_the_count
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -117,6 +117,15 @@ def test_an_upsert_rewrites_only_the_days_it_touches(make, table):
     assert [Path(folder).name for folder in table.superseded_folders()] == ["stored_day=2023-10-17"]
 
 
+def test_many_appends_to_a_day_are_compacted(spark, make, table, tmp_path, monkeypatch):
+    monkeypatch.setattr("moodgrid.sources.versioned.MAX_FOLDERS_PER_DAY", 3)
+    for n in range(4, 8):
+        table.commit(make.table(EVENTS, (at("00:00"), "k", n)))
+        assert VersionedTable(spark, str(tmp_path)).version == table.version
+    assert values(table.read(), "n") == list(range(1, 8))
+    assert len(table.read(["2023-10-17"]).inputFiles()) == 2
+
+
 def test_a_failed_change_leaves_rows_and_progress_as_they_were(spark, table, tmp_path):
     with pytest.raises(Exception, match="out of disk"):
         table.commit(table.read().withColumn("n", F.raise_error("out of disk").cast("bigint")), table.days, {"batch": 5})
