@@ -19,12 +19,18 @@ def rolling_signals(matches: DataFrame, period: timedelta = QUARTER_HOUR) -> Dat
     past = Lookback(grid, period, 2 * day - 1)
     volume, total, count = (F.sum(name).over(past.steps_ago(day - 1)) for name in SENTIMENT_TOTALS)
     rolled = past.rows.withColumns({"volume_24h": volume, "sentiment_24h": F.try_divide(total, count)})
-    changes = {f"{name}_change": F.col(f"{name}_24h") - past.earlier(f"{name}_24h", day) for name in ("volume", "sentiment")}
+    changes = {
+        f"{name}_change": F.col(f"{name}_24h") - past.earlier(f"{name}_24h", day) for name in ("volume", "sentiment")
+    }
     return past.own_rows(rolled.withColumns(changes)).drop("sentiment_sum", "sentiment_count")
 
 
 def volume_spikes(
-    matches: DataFrame, history_start: datetime = CUTOFF, min_volume: int = 5, times_baseline: float = 3, hours: int = 24
+    matches: DataFrame,
+    history_start: datetime = CUTOFF,
+    min_volume: int = 5,
+    times_baseline: float = 3,
+    hours: int = 24,
 ) -> DataFrame:
     """The hours in which an asset has more than ``times_baseline`` times its mean volume of the ``hours`` before.
 
@@ -41,7 +47,8 @@ def volume_spikes(
         & (F.col("volume") >= min_volume)
         & (F.col("volume") * hours > F.col("recent") * times_baseline)
     )
-    return spikes.select("asset", TIME, "volume", (F.col("recent") / hours).alias("baseline"), "sentiment", "top_domain")
+    baseline = (F.col("recent") / hours).alias("baseline")
+    return spikes.select("asset", TIME, "volume", baseline, "sentiment", "top_domain")
 
 
 def share_of_voice(matches: DataFrame, rules: DataFrame) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodgrid.defaults import GRACE, HOUR, QUARTER_HOUR
+from moodgrid.functions.numbers import share_within
 from moodgrid.functions.text import text_list
 from moodgrid.functions.time import MICROSECOND, date_of, is_late, micros, steps_between, time_floor
 from moodgrid.operators.channels import channel_rows
@@ -87,7 +88,7 @@ def score_drift(posts: DataFrame, bins_per_unit: int = 10) -> DataFrame:
     scores = finite_scores(posts).select(TIME, F.posexplode(F.array(*SCORES)).alias("score_no", "value")).dropna()
     clamped = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), "value"))
     bins = scores.groupBy("score_no", date_of().alias("day"), F.floor(clamped * bins_per_unit).alias("bin")).count()
-    shares = bins.withColumn("share", F.col("count") / F.sum("count").over(Window.partitionBy("score_no", "day")))
+    shares = bins.withColumn("share", share_within("count", "score_no", "day"))
     # Each bin counts for its own day, and against the next.
     both = shares.withColumn("age", F.explode(F.lit([0, 1])))
     is_own = F.col("age") == 0

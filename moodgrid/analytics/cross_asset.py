@@ -12,12 +12,21 @@ from pyspark.sql import functions as F
 from moodgrid.defaults import CUTOFF, FOUR_HOURS, HOUR
 from moodgrid.functions.numbers import correlation
 from moodgrid.operators.matching import tracked, with_assets
-from moodgrid.operators.rollup import SENTIMENT_TOTALS, sentiment_series, sentiment_totals, step, summed, with_mean_sentiment
+from moodgrid.operators.rollup import (
+    SENTIMENT_TOTALS,
+    sentiment_series,
+    sentiment_totals,
+    step,
+    summed,
+    with_mean_sentiment,
+)
 from moodgrid.schemas import TIME
 from moodgrid.session import materialize
 
 
-def class_index(posts: DataFrame, rules: DataFrame, cutoff: datetime | None = CUTOFF, period: timedelta = HOUR) -> DataFrame:
+def class_index(
+    posts: DataFrame, rules: DataFrame, cutoff: datetime | None = CUTOFF, period: timedelta = HOUR
+) -> DataFrame:
     """Volume, sentiment and fear per step for each asset class and, with a null class, for the whole market.
 
     A post counts once in a row however many of its assets it matches. ``fear_share`` sets fear against
@@ -33,7 +42,8 @@ def class_index(posts: DataFrame, rules: DataFrame, cutoff: datetime | None = CU
             F.sum(outlook).alias("outlook"),
         )
     )
-    members = asset_sets.withColumn("asset", F.explode_outer("assets")).join(rules.select("asset", "asset_class"), "asset")
+    classes = rules.select("asset", "asset_class")
+    members = asset_sets.withColumn("asset", F.explode_outer("assets")).join(classes, "asset")
     members = members.withColumn("asset_class", F.explode(F.array("asset_class", F.lit(None))))
     stands_for_set = F.col("asset") == F.min("asset").over(Window.partitionBy(TIME, "assets", "asset_class"))
     once = {name: F.sum(F.when(F.col("counts"), F.col(name))) for name in (*SENTIMENT_TOTALS, "fear", "outlook")}

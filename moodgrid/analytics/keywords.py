@@ -15,7 +15,9 @@ from moodgrid.operators.ranking import top_rows
 from moodgrid.session import materialize
 
 
-def trending_keywords(matches: DataFrame, history_start: datetime = CUTOFF, n: int = 5, min_posts: int = 3) -> DataFrame:
+def trending_keywords(
+    matches: DataFrame, history_start: datetime = CUTOFF, n: int = 5, min_posts: int = 3
+) -> DataFrame:
     """The ``n`` keywords of each asset and date that grew most since the day before.
 
     The first date of the history has no day before it and is left out.

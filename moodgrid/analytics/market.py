@@ -115,7 +115,9 @@ def event_returns(events: DataFrame, rules: DataFrame, prices: DataFrame) -> Dat
     )
 
 
-def domain_hit_rates(matches: DataFrame, rules: DataFrame, prices: DataFrame, horizon: timedelta = FOUR_HOURS) -> DataFrame:
+def domain_hit_rates(
+    matches: DataFrame, rules: DataFrame, prices: DataFrame, horizon: timedelta = FOUR_HOURS
+) -> DataFrame:
     """How often the tone of each domain's posts agrees with the price move over the ``horizon`` after them.
 
     Neutral posts, and posts after which the price is unknown or unchanged, are not calls.

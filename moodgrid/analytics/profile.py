@@ -1,16 +1,12 @@
-"""Profiles of wide feature tables, and previews of rollups.
-
-Each profile turns the metric columns into rows and aggregates once, so its plan stays small however wide
-the table is.
-"""
+"""Profiles of feature tables, and previews of any table."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodgrid.functions.numbers import finite, weighted_mean
-from moodgrid.functions.text import quoted, text_list
+from moodgrid.functions.text import quoted
+from moodgrid.operators.cells import COLUMN_KEY, FeatureCells
 from moodgrid.operators.quantiles import exact_quantiles
 from moodgrid.operators.ranking import top_rows
 from moodgrid.schemas import TIME
@@ -25,85 +21,73 @@ ALL_ZERO_SHARE = 0.999999999
 FAMILIES = ("emotion_", "avg_", "sum", "sentiment", "volume")
 LISTED_FAMILIES = ("sentiment", "volume")
 
-_CELL_KEY = ["asset", "column_no"]
-
-
-def _metrics(features: DataFrame) -> list[str]:
-    return [name for name in features.columns if name not in ("asset", TIME)]
-
-
-def _cells(features: DataFrame) -> DataFrame:
-    """One row per asset, time and metric, with the metric's ``column_no`` and ``value``."""
-    values = ", ".join(f"double({quoted(name)})" for name in _metrics(features))
-    cells = features.selectExpr("asset", TIME, f"posexplode(array({values})) AS (column_no, value)")
-    return cells.withColumn("value", finite("value"))
-
 
-def _column_name(features: DataFrame) -> Column:
-    return text_list(_metrics(features))[F.col("column_no")].alias("column_name")
+def _moments(features: FeatureCells) -> DataFrame:
+    """Pool the moments of each column's non-zero values with those of its zeros."""
+    columns = features.per_column(
+        F.count("value").alias("n"),
+        F.avg("value").alias("mean"),
+        F.var_pop("value").alias("variance"),
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
+    ).fillna(0, ["n", "mean", "variance"])
+    n, mean, zeros = F.col("n"), F.col("mean"), F.col("zero_count")
+    zero = F.when(zeros > 0, 0.0)
+    low, high = F.least("low", zero), F.greatest("high", zero)
+    squares = F.when(low == high, 0.0).otherwise(n * (F.col("variance") + mean**2 * F.try_divide(zeros, n + zeros)))
+    return columns.select(
+        *COLUMN_KEY,
+        "column_name",
+        "zero_count",
+        (n + zeros).alias("n_rows"),
+        F.try_divide(n * mean, n + zeros).alias("mean_value"),
+        F.sqrt(F.try_divide(squares, n + zeros - 1)).alias("std_value"),
+        low.alias("min_value"),
+        high.alias("max_value"),
+    )
 
 
-def describe_features(features: DataFrame) -> DataFrame:
+def describe_features(features: FeatureCells) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of each asset's metrics, skipping nulls."""
-    counts = materialize(_cells(features).groupBy(*_CELL_KEY, "value").agg(F.count("value").alias("n")))
-    centres = counts.groupBy(*_CELL_KEY).agg(weighted_mean("value", "n").alias("mean_value"))
-    squares = F.sum(F.col("n") * (F.col("value") - F.col("mean_value")) ** 2)
-    spread = F.when(F.min("value") == F.max("value"), 0.0).otherwise(squares)
-    moments = (
-        counts.join(centres, _CELL_KEY)
-        .groupBy(*_CELL_KEY)
-        .agg(
-            F.sum("n").alias("n_rows"),
-            F.max("mean_value").alias("mean_value"),
-            F.sqrt(F.try_divide(spread, F.sum("n") - 1)).alias("std_value"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-        )
-    )
-    described = moments.join(exact_quantiles(counts, _CELL_KEY, QUARTILES), _CELL_KEY, "left")
+    moments = materialize(_moments(features))
+    zeros = moments.select(*COLUMN_KEY, F.lit(0.0).alias("value"), F.col("zero_count").alias("n"))
+    counts = features.cells.dropna().withColumn("n", F.lit(1)).unionByName(zeros)
+    described = moments.join(exact_quantiles(counts, COLUMN_KEY, QUARTILES), list(COLUMN_KEY), "left")
     return described.select(
-        "asset", _column_name(features), "n_rows", "mean_value", "std_value", "min_value", *QUARTILES, "max_value"
+        "asset", "column_name", "n_rows", "mean_value", "std_value", "min_value", *QUARTILES, "max_value"
     )
 
 
-def zero_columns(features: DataFrame, threshold: float = ALL_ZERO_SHARE, count_nulls: bool = False) -> DataFrame:
+def zero_columns(features: FeatureCells, threshold: float = ALL_ZERO_SHARE, count_nulls: bool = False) -> DataFrame:
     """Each asset's metrics that are zero, or with ``count_nulls`` missing, in more than ``threshold`` of its rows."""
-    is_zero = F.coalesce(F.col("value") == 0, F.lit(count_nulls))
-    counts = _cells(features).groupBy(*_CELL_KEY).agg(F.count_if(is_zero).alias("zero_count"), F.count("*").alias("n_rows"))
+    columns = features.per_column(F.count_if(F.col("value").isNull()).alias("n_nulls"))
+    if count_nulls:
+        columns = columns.withColumn("zero_count", F.col("zero_count") + F.coalesce("n_nulls", F.lit(0)))
     share = F.col("zero_count") / F.col("n_rows")
-    return counts.where(share > threshold).select(
-        "asset", _column_name(features), "zero_count", "n_rows", (share > ALL_ZERO_SHARE).alias("all_zero")
+    return columns.where(share > threshold).select(
+        "asset", "column_name", "zero_count", "n_rows", (share > ALL_ZERO_SHARE).alias("all_zero")
     )
 
 
-def family_coverage(features: DataFrame) -> DataFrame:
+def family_coverage(features: FeatureCells) -> DataFrame:
     """Per asset and family of columns: how many it has, how many hold data, and the time that they cover.
 
     The family ``all`` also counts the time column.
     """
-    metrics = _metrics(features)
 
     def summary(family: str) -> Column:
-        members = [name for name in metrics if family == "all" or family in name]
-        is_member = F.lit(True) if family == "all" else F.col("column_name").contains(family)
+        text = "" if family == "all" else family
+        members = [name for name in (TIME, *features.names) if text in name]
         return F.struct(
             F.lit(family).alias("family"),
-            F.lit(len(members) + (family == "all")).alias("n_columns"),
-            F.count_if(F.col("has_data") & is_member).cast("int").alias("n_nonzero_columns"),
-            F.lit(", ".join(members) if family in LISTED_FAMILIES else None).cast("string").alias("column_names"),
+            F.lit(len(members)).alias("n_columns"),
+            F.count_if(F.col("has_data") & F.col("column_name").contains(text)).cast("int").alias("n_nonzero_columns"),
+            F.when(F.lit(family in LISTED_FAMILIES), ", ".join(members)).alias("column_names"),
         )
 
-    columns = (
-        _cells(features)
-        .groupBy(*_CELL_KEY)
-        .agg(F.bool_or(F.col("value") != 0).alias("has_data"), F.min(TIME).alias("first"), F.max(TIME).alias("last"))
-        .select("*", _column_name(features))
-    )
-    assets = columns.groupBy("asset").agg(
-        F.array(*map(summary, ("all", *FAMILIES))).alias("families"),
-        F.min("first").alias("first_time"),
-        F.max("last").alias("last_time"),
-    )
+    columns = features.per_column((F.count("value") > 0).alias("has_data"))
+    families = F.array(*map(summary, ("all", *FAMILIES))).alias("families")
+    assets = columns.groupBy("asset", "first_time", "last_time").agg(families)
     return assets.select("asset", F.inline("families"), "first_time", "last_time")
 
 

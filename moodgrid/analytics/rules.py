@@ -29,7 +29,8 @@ def term_hits(posts: DataFrame, rules: DataFrame, cutoff: datetime | None = CUTO
     held = posts.where(since(cutoff))
     for column in lists:
         held = known.with_labels(held, column, f"known_{column}")
-    combinations = held.groupBy(*(F.sort_array(F.array_distinct(f"known_{name}")).alias(name) for name in lists)).count()
+    term_sets = [F.sort_array(F.array_distinct(f"known_{name}")).alias(name) for name in lists]
+    combinations = held.groupBy(*term_sets).count()
     stacked = combinations.selectExpr("*", "stack(2, 'topics', topics, 'top_keywords', top_keywords) AS (column, held)")
     hits = stacked.withColumn("term", F.explode("held")).join(terms, ["column", "term"])
     is_sole = F.count("*").over(Window.partitionBy(*lists, "asset")) == 1
@@ -58,7 +59,9 @@ def keyword_near_misses(posts: DataFrame, rules: DataFrame, cutoff: datetime | N
     targets = listed.select("asset", fold_keyword("spelling").alias("folded")).distinct()
     near = spellings.withColumn("folded", fold_keyword("spelling")).join(targets, "folded")
     missed = F.when(F.array_contains("assets", F.col("asset")), 0).otherwise(F.col("count"))
-    totals = near.groupBy("asset", "spelling", "folded").agg(F.sum("count").alias("n_rows"), F.sum(missed).alias("n_missed"))
+    totals = near.groupBy("asset", "spelling", "folded").agg(
+        F.sum("count").alias("n_rows"), F.sum(missed).alias("n_missed")
+    )
     return totals.where(F.col("folded") != "").join(listed, ["asset", "spelling"], "left_anti")
 
 
@@ -117,6 +120,7 @@ def assets_without_prices(
     talk = tag_assets(posts, rules, cutoff).groupBy("asset").agg(F.count("*").alias("n_post_rows"))
     saved = rollups.groupBy("asset").agg(F.count("*").alias("n_saved_rows"))
     reason = F.when(F.col("token").isNull(), "no_token").otherwise("no_prices")
-    known = talk.join(saved, "asset", "full").join(rules.select("asset", "token", reason.alias("reason")), "asset", "left")
+    tokens = rules.select("asset", "token", reason.alias("reason"))
+    known = talk.join(saved, "asset", "full").join(tokens, "asset", "left")
     unpriced = known.join(priced, "token", "left_anti").fillna({"reason": "no_rule"})
     return fill_zero(unpriced.select("asset", "token", "reason", "n_post_rows", "n_saved_rows"))

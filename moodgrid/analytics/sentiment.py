@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodgrid.functions.numbers import varies
+from moodgrid.functions.numbers import share_within, varies
 from moodgrid.functions.text import text_list
 from moodgrid.functions.time import MICROSECOND, date_of, micros, steps_between, time_floor
 from moodgrid.operators.cleaning import readable_rows
@@ -15,6 +15,7 @@ from moodgrid.schemas import EMOTION_SUMS, EMOTIONS, TIME
 from moodgrid.session import materialize
 
 HALF_LIFE = timedelta(hours=6)
+_FADING_TOTALS = ("weight", "tone")
 _SLICES_PER_HALF_LIFE = 24
 # Two to this power is far from overflowing a double, and a weight that old is far too small to change one.
 _HALF_LIVES_PER_ERA = 256
@@ -26,7 +27,7 @@ def top_emotions(rollup: DataFrame, n: int = 3) -> DataFrame:
     days = readable_rows(rollup).groupBy("asset", date_of().alias("post_date")).agg(*summed(EMOTION_SUMS))
     named = F.map_from_arrays(text_list(EMOTIONS), F.array(*EMOTION_SUMS))
     felt = days.select(*by, F.explode(named).alias("emotion", "emotion_total")).where(F.col("emotion_total") > 0)
-    shares = felt.withColumn("emotion_share", F.col("emotion_total") / F.sum("emotion_total").over(Window.partitionBy(*by)))
+    shares = felt.withColumn("emotion_share", share_within("emotion_total", *by))
     strongest = top_rows(shares, by, [F.desc("emotion_total"), "emotion"], n)
     return strongest.select(*by, "place", "emotion", "emotion_total", "emotion_share")
 
@@ -48,37 +49,41 @@ def news_divergence(matches: DataFrame) -> DataFrame:
     return days.where(F.col("divergence").isNotNull())
 
 
-def decayed_sentiment(matches: DataFrame, half_life: timedelta = HALF_LIFE) -> DataFrame:
-    """At every instant with a scored match: the faded count of all such matches so far, and their faded mean.
+def _growth(start: str, end: str, half_life: timedelta) -> Column:
+    """How many times more a post at ``end`` weighs than one at ``start``."""
+    return F.pow(2.0, steps_between(start, end, MICROSECOND) / micros(half_life))
 
-    Scaling each weight up by its distance from a fixed origin turns fading into a running sum. That sum is
-    taken inside short slices of time, and a second one over the slices' totals gives what each slice
-    inherits. The origin moves on every era, so that the scaled weights never overflow.
-    """
-    slice_length = half_life / _SLICES_PER_HALF_LIFE
-    era_length = slice_length * _SLICES_PER_HALF_LIFE * _HALF_LIVES_PER_ERA
-    totals = ("weight", "tone")
 
-    def growth(start: str, end: str) -> Column:
-        return F.pow(2.0, steps_between(start, end, MICROSECOND) / micros(half_life))
-
-    scored = matches.where(F.col("sentiment").isNotNull())
-    instants = materialize(scored.groupBy("asset", TIME).agg(F.count("*").alias("weight"), F.sum("sentiment").alias("tone")))
-    instants = instants.withColumn("slice", time_floor(TIME, slice_length)).withColumn("scale", growth("slice", TIME))
-    instants = instants.withColumns({name: F.col(name) * F.col("scale") for name in totals})
+def _inherited_totals(slices: DataFrame, half_life: timedelta) -> DataFrame:
+    """What is left of all earlier slices' totals at the start of each slice.
 
+    Each slice is summed in its own era and in the next, scaled to that era's start so that nothing overflows.
+    """
+    era_length = half_life * _HALF_LIVES_PER_ERA
     own_era = time_floor("slice", era_length)
-    slices = instants.groupBy("asset", "slice").agg(*summed(totals))
-    slices = slices.withColumn("era", F.explode(F.array(own_era, own_era + era_length)))
+    in_eras = slices.withColumn("era", F.explode(F.array(own_era, own_era + era_length)))
     earlier = Window.partitionBy("asset", "era").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    scale = growth("era", "slice")
-    inherited = slices.withColumns(
-        {f"earlier_{name}": F.coalesce(F.sum(F.col(name) * scale).over(earlier) / scale, F.lit(0.0)) for name in totals}
-    )
-    inherited = inherited.where(F.col("slice") >= F.col("era")).drop("era", *totals)
+    scale = _growth("era", "slice", half_life)
+    left = {f"earlier_{name}": F.sum(F.col(name) * scale).over(earlier) / scale for name in _FADING_TOTALS}
+    return in_eras.withColumns(left).where(F.col("slice") >= F.col("era")).select("asset", "slice", *left).fillna(0)
 
-    so_far = Window.partitionBy("asset", "slice").orderBy(TIME).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    weight, tone = (F.col(f"earlier_{name}") + F.sum(name).over(so_far) for name in totals)
+
+def decayed_sentiment(matches: DataFrame, half_life: timedelta = HALF_LIFE) -> DataFrame:
+    """At every instant with a scored match: the faded count of all such matches so far, and their faded mean.
+
+    Scaling each weight up by its distance from a fixed origin turns fading into a running sum. That sum is
+    taken inside short slices of time, and a second one over the slices' totals gives what each slice inherits.
+    """
+    scored = matches.where(F.col("sentiment").isNotNull()).groupBy("asset", TIME)
+    instants = (
+        materialize(scored.agg(F.count("*").alias("weight"), F.sum("sentiment").alias("tone")))
+        .withColumn("slice", time_floor(TIME, half_life / _SLICES_PER_HALF_LIFE))
+        .withColumn("scale", _growth("slice", TIME, half_life))
+        .withColumns({name: F.col(name) * F.col("scale") for name in _FADING_TOTALS})
+    )
+    inherited = _inherited_totals(instants.groupBy("asset", "slice").agg(*summed(_FADING_TOTALS)), half_life)
+    so_far = Window.partitionBy("asset", "slice").orderBy(TIME)
+    weight, tone = (F.col(f"earlier_{name}") + F.sum(name).over(so_far) for name in _FADING_TOTALS)
     return instants.join(inherited, ["asset", "slice"]).select(
         "asset", TIME, (weight / F.col("scale")).alias("attention"), (tone / weight).alias("sentiment")
     )

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from moodgrid import presets, schemas
 from moodgrid.analytics import profile
 from moodgrid.defaults import CHANNELS, CUTOFF, QUARTER_HOUR
+from moodgrid.operators.cells import FeatureCells
 from moodgrid.operators.features import FeatureOptions, feature_schema
 from moodgrid.plans import ingestion, upserts
 from moodgrid.plans.extraction import ExtractionOptions, run_extraction
@@ -110,7 +111,8 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
 def _features(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn a folder of rollups into a folder of gap-free feature tables."""
     rollups, output = (AssetFolder(spark, path, args.folder_format) for path in (args.input, args.output))
-    run_feature_job(rollups, _channel_rules(spark, args), output, _feature_options(args), args.assets, args.emotion_means)
+    rules = _channel_rules(spark, args)
+    run_feature_job(rollups, rules, output, _feature_options(args), args.assets, args.emotion_means)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -124,7 +126,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 def _profile(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write summary statistics, all-zero columns and column families of a folder of features."""
     folder = AssetFolder(spark, args.input, args.folder_format)
-    features = folder.read(feature_schema(_channels(args), args.emotion_means))
+    features = FeatureCells.of_table(folder.read(feature_schema(_channels(args), args.emotion_means)))
     reports = {"summary": profile.describe_features, "zeros": profile.zero_columns, "families": profile.family_coverage}
     for name, report in reports.items():
         AssetFolder(spark, f"{args.output}/{name}").write(report(features))

@@ -4,7 +4,7 @@ Expressions that are applied to every metric of a table are written as SQL snipp
 hundreds of columns, and a snippet costs one call into the JVM where the ``Column`` operators cost dozens.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 from moodgrid.functions.text import quoted
@@ -40,6 +40,11 @@ def correlation(x: str, y: str) -> Column:
     return F.when(varies(x) & varies(y), F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
 
 
+def share_within(name: str, *by: str) -> Column:
+    """A row's share of the column's total over its group. The groups must be small."""
+    return F.col(name) / F.sum(name).over(Window.partitionBy(*by))
+
+
 def relative_change(before: str, after: str) -> Column:
     """``after / before - 1``, null if either is missing."""
     return F.try_divide(after, before) - 1

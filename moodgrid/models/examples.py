@@ -18,4 +18,6 @@ def examples_or_neutral(examples: DataFrame, n_features: int, labels: Sequence[f
         return examples
     log.warning("There are no rows to train on, so the model will be neutral")
     neutral = literal_table(examples.sparkSession, zip(labels), "label double")
-    return neutral.withColumns({"features": array_to_vector(F.array_repeat(F.lit(0.0), n_features)), "weight": F.lit(1.0)})
+    return neutral.withColumns(
+        {"features": array_to_vector(F.array_repeat(F.lit(0.0), n_features)), "weight": F.lit(1.0)}
+    )

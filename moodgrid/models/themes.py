@@ -11,11 +11,12 @@ from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, Normalizer
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from moodgrid.defaults import FOUR_HOURS
+from moodgrid.functions.numbers import share_within
 from moodgrid.functions.text import distinct_keywords
 from moodgrid.functions.time import date_of
 from moodgrid.models.examples import examples_or_neutral
@@ -64,7 +65,7 @@ def train_themes(mentions: DataFrame, store: ModelStore, k: int = 12, slots: int
     clustering = Pipeline(stages=stages).fit(examples_or_neutral(documents, slots))
     themed = mentions.join(clustering.transform(documents).select("asset", TIME, "theme_id"), ["asset", TIME])
     counts = themed.groupBy("keyword", "theme_id").agg(F.sum("mentions").alias("mentions"))
-    membership = F.col("mentions") / F.sum("mentions").over(Window.partitionBy("keyword"))
+    membership = share_within("mentions", "keyword")
     store.save(counts.withColumn("membership", membership), {"cost": clustering.stages[-1].summary.trainingCost})
 
 
@@ -83,6 +84,6 @@ def theme_shares(mentions: DataFrame, store: ModelStore) -> DataFrame:
     days = split.groupBy("asset", date_of().alias("post_date"), "theme_id").agg(
         F.sum(F.col("mentions") * F.col("membership")).alias("mentions")
     )
-    share = F.col("mentions") / F.sum("mentions").over(Window.partitionBy("asset", "post_date"))
+    share = share_within("mentions", "asset", "post_date")
     named = days.withColumn("theme_share", share).join(_theme_names(members), "theme_id")
     return named.select("asset", "post_date", "theme_id", "theme_keywords", "mentions", "theme_share")

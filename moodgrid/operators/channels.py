@@ -17,6 +17,10 @@ from moodgrid.schemas import TIME
 SERIES_KEY = ("asset", TIME)
 
 
+def feature_name(channel: str, metric: str) -> str:
+    return f"{channel}_{metric}"
+
+
 def metric_columns(rows: DataFrame) -> list[str]:
     """The metrics that a table holds: ``volume``, ``sentiment`` and whichever emotion columns it has."""
     core = [name for name in ("volume", "sentiment") if name in rows.columns]
@@ -30,7 +34,7 @@ def select_metrics(rollup: DataFrame) -> DataFrame:
 
 def prefix_metrics(rollup: DataFrame, channel: str) -> DataFrame:
     """Rename each metric to ``<channel>_<metric>``."""
-    return rollup.withColumnsRenamed({metric: f"{channel}_{metric}" for metric in metric_columns(rollup)})
+    return rollup.withColumnsRenamed({metric: feature_name(channel, metric) for metric in metric_columns(rollup)})
 
 
 def all_channels(rules: DataFrame) -> Column:
@@ -74,10 +78,12 @@ def unnest_channels(nested: DataFrame, channels: Sequence[str]) -> DataFrame:
     """Spread ``blocks`` into ``<channel>_<metric>`` columns, null where a channel has no block."""
     metrics = nested.schema["blocks"].dataType.valueType.names
     blocks = nested.select(*SERIES_KEY, *(F.col("blocks")[name].alias(f"block_{n}") for n, name in enumerate(channels)))
-    return blocks.selectExpr(
-        *SERIES_KEY,
-        *(f"block_{n}.{metric} AS {quoted(f'{name}_{metric}')}" for n, name in enumerate(channels) for metric in metrics),
-    )
+    columns = [
+        f"block_{n}.{metric} AS {quoted(feature_name(channel, metric))}"
+        for n, channel in enumerate(channels)
+        for metric in metrics
+    ]
+    return blocks.selectExpr(*SERIES_KEY, *columns)
 
 
 def widen_channels(rows: DataFrame, channels: Sequence[str]) -> DataFrame:
@@ -87,7 +93,7 @@ def widen_channels(rows: DataFrame, channels: Sequence[str]) -> DataFrame:
 
 def with_total_volume(wide: DataFrame, channels: Sequence[str]) -> DataFrame:
     """Add ``total_volume``, the sum of the channels' volumes. A post in two channels counts twice."""
-    total = " + ".join(f"coalesce({quoted(f'{channel}_volume')}, 0)" for channel in channels)
+    total = " + ".join(f"coalesce({quoted(feature_name(channel, 'volume'))}, 0)" for channel in channels)
     return wide.selectExpr("*", f"{total} AS total_volume")
 
 
@@ -96,7 +102,7 @@ def stack_channels(features: DataFrame, channels: Sequence[str]) -> DataFrame:
     columns = [name for name in features.columns if name not in (*SERIES_KEY, "total_volume")]
     metrics = [name.removeprefix(f"{channels[0]}_") for name in columns[: len(columns) // len(channels)]]
     blocks = ", ".join(
-        "struct(" + ", ".join(f"{quoted(f'{channel}_{metric}')} AS {metric}" for metric in metrics) + ")"
+        "struct(" + ", ".join(f"{quoted(feature_name(channel, metric))} AS {metric}" for metric in metrics) + ")"
         for channel in channels
     )
     stacked = features.selectExpr(*SERIES_KEY, f"posexplode(array({blocks})) AS (place, block)", "total_volume")

@@ -15,6 +15,7 @@ from moodgrid.operators.channels import (
     all_channels,
     channel_rows,
     fan_out_factor,
+    feature_name,
     metric_columns,
     nest_channels,
     unnest_channels,
@@ -23,8 +24,16 @@ from moodgrid.operators.channels import (
 )
 from moodgrid.operators.cleaning import finite_scores, readable_rows
 from moodgrid.operators.rollup import step
-from moodgrid.operators.series import densify, fill_zero, interpolate, interpolated, with_known_neighbours
+from moodgrid.operators.series import (
+    densify,
+    fill_zero,
+    interpolate,
+    interpolated,
+    repeat_until_next,
+    with_known_neighbours,
+)
 from moodgrid.schemas import ROLLUP_KEY, SOURCE, TIME, rollup_schema
+from moodgrid.session import materialize
 
 
 @dataclass(frozen=True)
@@ -58,8 +67,8 @@ LEGACY = FeatureOptions(sum_means=True, fan_out=True)
 def feature_schema(channels: Sequence[str] = CHANNELS, emotion_means: bool = False) -> StructType:
     """Schema of a wide feature table. With seven channels it has ``asset`` and 184 columns, or 352 with means."""
     rollup = rollup_schema(emotion_means)
-    metrics = [field for field in rollup if field.name not in ROLLUP_KEY]
-    blocks = [StructField(f"{channel}_{metric.name}", metric.dataType) for channel in channels for metric in metrics]
+    metrics = [(field.name, field.dataType) for field in rollup if field.name not in ROLLUP_KEY]
+    blocks = [StructField(feature_name(channel, name), kind) for channel in channels for name, kind in metrics]
     return StructType([rollup["asset"], rollup[TIME], *blocks, StructField("total_volume", LongType())])
 
 
@@ -68,9 +77,8 @@ def is_mean(metric: str) -> bool:
 
 
 def _combined(metrics: Sequence[str], sum_means: bool = False) -> list[Column]:
-    return [
-        (weighted_mean(name) if is_mean(name) and not sum_means else F.sum(name)).alias(name) for name in metrics
-    ]
+    means = [] if sum_means else [name for name in metrics if is_mean(name)]
+    return [(weighted_mean(name) if name in means else F.sum(name)).alias(name) for name in metrics]
 
 
 def without_emotions(rollup: DataFrame) -> DataFrame:
@@ -115,7 +123,8 @@ def build_features(rollup: DataFrame, rules: DataFrame, options: FeatureOptions
     wide = unnest_channels(grid, options.channels)
     if options.interpolate_means:
         means = [name for name in metric_columns(rollup) if is_mean(name)]
-        wide = interpolate(wide, [f"{channel}_{name}" for channel in options.channels for name in means], options.period)
+        columns = [feature_name(channel, name) for channel in options.channels for name in means]
+        wide = interpolate(wide, columns, options.period)
     return with_total_volume(fill_zero(wide), options.channels)
 
 
@@ -126,23 +135,38 @@ def observed_features(rollup: DataFrame, rules: DataFrame, channels: Sequence[st
     return with_total_volume(widen_channels(instants, channels), channels)
 
 
+def _grid_ends(steps: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each asset's first and last step, once for every channel."""
+    ends = steps.groupBy("asset").agg(F.array_distinct(F.array(F.min(TIME), F.max(TIME))).alias(TIME))
+    ends = ends.withColumn(TIME, F.explode(TIME)).withColumn("channel", all_channels(rules))
+    return ends.withColumn("channel", F.explode("channel"))
+
+
 def interpolate_channel_sentiment(rollup: DataFrame, rules: DataFrame, period: timedelta = QUARTER_HOUR) -> DataFrame:
     """Every channel's sentiment on its asset's grid with gaps filled forward, and how each value came about.
 
     ``fill_kind`` is ``observed``, ``interpolated`` between two observations, ``carried`` after the last,
-    or ``zero`` before the first.
+    or ``zero`` before the first. Neighbours are found among the steps that have rows, and the far larger grid
+    is only made at the very end.
     """
-    steps = resample(channel_rows(readable_rows(without_emotions(rollup)), rules), period, ("asset", "channel"))
-    grid = densify(nest_channels(steps), period).withColumn("channels", all_channels(rules))
-    grid = grid.withColumn("channel", F.explode("channels")).withColumn("block", F.col("blocks")[F.col("channel")])
-    series = grid.select("asset", "channel", TIME, "block.*")
+    by = ("asset", "channel")
+    steps = materialize(resample(channel_rows(readable_rows(without_emotions(rollup)), rules), period, by))
+    anchored = steps.join(_grid_ends(steps, rules), [*by, TIME], "full")
+    known = with_known_neighbours(anchored, ["sentiment"], period, by)
+    grid = repeat_until_next(known, by, period, ["sentiment_after"])
+    is_own = F.col("offset") == 0
+    after = F.when(is_own, F.col("sentiment_after")).otherwise(F.col("next.sentiment_after"))
     fill_kind = (
-        F.when(F.col("sentiment").isNotNull(), "observed")
+        F.when(is_own & F.col("sentiment").isNotNull(), "observed")
         .when(F.col("sentiment_before").isNull(), "zero")
         .when(F.col("sentiment_after").isNull(), "carried")
         .otherwise("interpolated")
     )
-    filled = with_known_neighbours(series, ["sentiment"], period, ("asset", "channel")).select(
-        "asset", "channel", TIME, "volume", interpolated("sentiment").alias("sentiment"), fill_kind.alias("fill_kind")
+    filled = grid.withColumn("sentiment_after", after).select(
+        *by,
+        TIME,
+        F.when(is_own, F.col("volume")).alias("volume"),
+        interpolated("sentiment").alias("sentiment"),
+        fill_kind.alias("fill_kind"),
     )
     return fill_zero(filled)

@@ -1,12 +1,12 @@
 """Apply a table of rules to rows: which labels do a row's terms lead to?"""
 
-import json
 from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from moodgrid.functions.text import text_literal
 from moodgrid.operators.joins import join_summary
 
 INLINE_LIMIT_SETTING = "spark.moodgrid.rules.inlineLimit"
@@ -39,15 +39,16 @@ class RuleIndex:
         labels_by_term = defaultdict(list)
         for entry_column, term, label in sorted(set(self._inline)):
             if entry_column == column:
-                labels_by_term[term].append(label)
+                labels_by_term[text_literal(term)].append(text_literal(label))
         if not labels_by_term:
             return F.lit(None)
         # A literal map is searched entry by entry, so the many terms without a rule meet a hash set first.
-        known = list(labels_by_term)
-        table = F.from_json(F.lit(json.dumps(labels_by_term)), "map<string, array<string>>")
+        known = ", ".join(labels_by_term)
+        table = ", ".join(f"{term}, array({', '.join(labels)})" for term, labels in labels_by_term.items())
         if is_list:
-            return F.flatten(F.transform(F.filter(column, lambda term: term.isin(known)), lambda term: table[term]))
-        return F.when(F.col(column).isin(known), table[F.col(column)])
+            hits = f"filter({column}, term -> term IN ({known}))"
+            return F.expr(f"flatten(transform({hits}, term -> map({table})[term]))")
+        return F.expr(f"if({column} IN ({known}), map({table})[{column}], null)")
 
     def _join(self, rows: DataFrame, column: str, is_list: bool, into: str) -> DataFrame:
         """Label each distinct value once and join it back."""

@@ -10,7 +10,7 @@ from moodgrid.defaults import CUTOFF, DAY, QUARTER_HOUR
 from moodgrid.functions.numbers import finite
 from moodgrid.functions.time import since, steps_between, time_ceil, time_floor
 from moodgrid.operators.rollup import step
-from moodgrid.operators.series import repeat_rows, with_next
+from moodgrid.operators.series import repeat_until_next
 from moodgrid.schemas import TIME
 
 # A price older than this no longer stands for the present one.
@@ -67,25 +67,18 @@ def price_bars(distinct: DataFrame, period: timedelta) -> DataFrame:
 def interpolate_prices(prices: DataFrame, period: timedelta = QUARTER_HOUR) -> DataFrame:
     """Each token's closing price on a gap-free grid. Steps that are not ``observed`` are filled linearly."""
     closes = prices.groupBy("token", step(period)).agg(latest_price()["value"].alias("value"))
-    spans = with_next(closes, ["token"], period, ["value"]).withColumn("span", steps_between(TIME, f"next.{TIME}", period))
-    offset = F.col("offset")
-    on_line = F.col("value") + (F.col("next.value") - F.col("value")) * (offset / F.col("span"))
-    return repeat_rows(spans, F.col("span"), "offset").select(
-        "token",
-        (F.col(TIME) + F.lit(period) * offset).alias(TIME),
-        F.when(offset == 0, F.col("value")).otherwise(on_line).alias("value"),
-        (offset == 0).alias("observed"),
-    )
+    steps = repeat_until_next(closes, ["token"], period, ["value"])
+    offset, value = F.col("offset"), F.col("value")
+    share = offset / (offset + steps_between(TIME, f"next.{TIME}", period))
+    on_line = F.when(offset == 0, value).otherwise(value + (F.col("next.value") - value) * share)
+    return steps.select("token", TIME, on_line.alias("value"), (offset == 0).alias("observed"))
 
 
 def standing_prices(prices: DataFrame, period: timedelta, max_age: timedelta = MAX_PRICE_AGE) -> DataFrame:
     """The ``quote`` (time and value) that stands for each token at each step boundary, unless it is too old."""
-    latest = prices.groupBy("token", time_ceil(TIME, period).alias("boundary")).agg(latest_price().alias("quote"))
-    spans = with_next(latest.withColumnRenamed("boundary", TIME), ["token"], period)
-    expiry = F.col(f"quote.{TIME}") + max_age
-    copies = F.least(steps_between(TIME, f"next.{TIME}", period), steps_between(TIME, expiry, period) + 1)
-    standing = repeat_rows(spans, copies, "offset").withColumn(TIME, F.col(TIME) + F.lit(period) * F.col("offset"))
-    return standing.where(F.col(TIME) <= expiry).select("token", TIME, "quote")
+    latest = prices.groupBy("token", time_ceil(TIME, period).alias(TIME)).agg(latest_price().alias("quote"))
+    standing = repeat_until_next(latest, ["token"], period, at_most=max_age // period + 1)
+    return standing.where(F.col(TIME) <= F.col(f"quote.{TIME}") + max_age).select("token", TIME, "quote")
 
 
 def _shifted(quotes: DataFrame, offsets: Mapping[str, timedelta], period: timedelta) -> DataFrame:

@@ -1,6 +1,9 @@
 """Exact quantiles of groups of any size."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from itertools import chain
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,32 +19,33 @@ def _band(value: Column) -> Column:
 
 
 def exact_quantiles(counts: DataFrame, by: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
-    """One column per named quantile and one row per group, from rows of ``by``, a finite ``value`` and its count ``n``.
+    """A column per named quantile for each group, from rows of ``by``, a finite ``value`` and its count ``n``.
 
     Quantile p lies at the zero-based place ``p * (size - 1)`` of the sorted values, interpolated linearly.
 
     Spark's ``percentile`` gathers all values of a group in one task's memory. Here a histogram finds the few
     bands that hold the wanted places, and only those bands are sorted. ``counts`` is read twice, so it should
-    be materialised, and its keys must not be null.
+    be cheap to read, and its keys must not be null.
     """
-    banded = counts.where(F.col("n") > 0).withColumn("band", _band(F.col("value")))
-    group = Window.partitionBy(*by)
-    histogram = banded.groupBy(*by, "band").agg(F.sum("n").alias("n"))
-    histogram = histogram.withColumns(
-        {"size": F.sum("n").over(group), "first": F.sum("n").over(group.orderBy("band")) - F.col("n")}
-    )
+    n = F.col("n")
     places = {name: (F.col("size") - 1) * p for name, p in quantiles.items()}
 
+    def count_before(order: str, *within: str) -> Column:
+        window = Window.partitionBy(*within).orderBy(order)
+        return F.sum(n).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - n
+
     def holds(place: Column) -> Column:
-        return (F.col("first") <= place) & (place < F.col("first") + F.col("n"))
+        return place.between(F.col("first"), F.col("first") + n - 1)
 
-    near = [holds(F.floor(place)) | holds(F.ceil(place)) for place in places.values()]
-    wanted = histogram.where(F.array_contains(F.array(*near), True)).drop("n")
-    in_band = Window.partitionBy(*by, "band").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = banded.join(wanted, [*by, "band"]).withColumn("first", F.col("first") + F.sum("n").over(in_band) - F.col("n"))
+    neighbours = {name: (holds(F.floor(place)), holds(F.ceil(place))) for name, place in places.items()}
 
-    def value_at(place: Column) -> Column:
-        below, above = (F.max(F.when(holds(whole(place)), F.col("value"))) for whole in (F.floor, F.ceil))
-        return below + (above - below) * F.max(place - F.floor(place))
+    def quantile(name: str) -> Column:
+        below, above = (F.max(F.when(is_neighbour, F.col("value"))) for is_neighbour in neighbours[name])
+        return (below + (above - below) * F.max(places[name] - F.floor(places[name]))).alias(name)
 
-    return ranked.groupBy(*by).agg(*(value_at(place).alias(name) for name, place in places.items()))
+    banded = counts.where(n > 0).withColumn("band", _band(F.col("value")))
+    histogram = banded.groupBy(*by, "band").agg(F.sum(n).alias("n"))
+    placed = histogram.withColumns({"size": F.sum(n).over(Window.partitionBy(*by)), "first": count_before("band", *by)})
+    wanted = placed.where(reduce(or_, chain(*neighbours.values()))).drop("n")
+    first_place = F.col("first") + count_before("value", *by, "band")
+    return banded.join(wanted, [*by, "band"]).withColumn("first", first_place).groupBy(*by).agg(*map(quantile, places))

@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def top_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], n: int, place: str = "place") -> DataFrame:
+def top_rows(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], n: int, place: str = "place"
+) -> DataFrame:
     """The first ``n`` rows of each group, numbered from 1 in the column ``place``."""
     numbered = rows.withColumn(place, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
     return numbered.where(F.col(place) <= n)

@@ -47,28 +47,30 @@ def with_next(rows: DataFrame, by: Sequence[str], period: timedelta, columns: Se
     return local.withColumn("next", F.coalesce("next", following.over(across.orderBy(TIME)))).drop("_chunk", "_inner")
 
 
-def repeat_rows(rows: DataFrame, copies: Column, number: str) -> DataFrame:
-    """Repeat each row ``copies`` times, at least once, counting from 0 in the column ``number``.
+def repeat_until_next(
+    rows: DataFrame, by: Sequence[str], period: timedelta, columns: Sequence[str] = (), at_most: int | None = None
+) -> DataFrame:
+    """Repeat each row at every step before the series' next row.
 
-    Copies are made a chunk at a time, so a gap of many years never becomes one huge array.
+    ``at_most`` limits the number of copies, and gives a series' last row that many instead of one. Each copy has
+    its own time, counts its distance from the original in ``offset``, and holds ``next`` as ``with_next`` gives
+    it. Copies are made a chunk at a time, so a gap of years never becomes one huge array.
     """
-    blocks = rows.withColumn("_last", F.greatest(copies - 1, F.lit(0))).withColumn(
-        "_block", F.expr(f"explode(sequence(0, _last, {STEPS_PER_CHUNK}))")
+    last_offset = F.greatest(F.least(steps_between(TIME, f"next.{TIME}", period), F.lit(at_most)) - 1, F.lit(0))
+    copies = (
+        with_next(rows, by, period, columns)
+        .withColumn("_last", last_offset)
+        .selectExpr("*", f"explode(sequence(0, _last, {STEPS_PER_CHUNK})) AS _block")
+        .selectExpr("*", f"explode(sequence(_block, least(_block + {STEPS_PER_CHUNK - 1}, _last))) AS offset")
     )
-    counted = F.expr(f"explode(sequence(_block, least(_block + {STEPS_PER_CHUNK - 1}, _last)))")
-    return blocks.withColumn(number, counted).drop("_last", "_block")
+    return copies.withColumn(TIME, F.col(TIME) + F.lit(period) * F.col("offset")).drop("_last", "_block")
 
 
 def densify(rows: DataFrame, period: timedelta, by: Sequence[str] = ("asset",)) -> DataFrame:
     """Add a row of nulls for each step that is missing between a series' first and last row."""
-    values = [quoted(name) for name in rows.columns if name not in (*by, TIME)]
-    packed = with_next(rows.select(*by, TIME, F.struct(*values).alias("values")), by, period)
-    steps = repeat_rows(packed, steps_between(TIME, f"next.{TIME}", period), "offset")
-    return steps.select(
-        *by,
-        (F.col(TIME) + F.lit(period) * F.col("offset")).alias(TIME),
-        F.when(F.col("offset") == 0, F.col("values")).alias("values"),
-    ).select(*by, TIME, "values.*")
+    values = F.struct(*(quoted(name) for name in rows.columns if name not in (*by, TIME)))
+    copies = repeat_until_next(rows.select(*by, TIME, values.alias("values")), by, period)
+    return copies.withColumn("values", F.when(F.col("offset") == 0, F.col("values"))).select(*by, TIME, "values.*")
 
 
 def with_known_neighbours(
@@ -84,13 +86,8 @@ def with_known_neighbours(
     edges, and from the edges back into the chunks.
     """
     chunked, inside, across = _chunks(rows, by, period)
-    chunked = chunked.withColumns(
-        {
-            f"{name}_{side}": F.expr(f"if({quoted(name)} IS NULL, null, struct({TIME} AS time, {quoted(name)} AS value))")
-            for name in columns
-            for side in sides
-        }
-    )
+    points = {name: f"if({quoted(name)} IS NULL, null, ({TIME} AS time, {quoted(name)} AS value))" for name in columns}
+    chunked = chunked.withColumns({f"{name}_{side}": F.expr(points[name]) for name in columns for side in sides})
     for partition in (inside, across, inside):
         for side in sides:
             order = F.asc(TIME) if side == "before" else F.desc(TIME)
@@ -109,13 +106,15 @@ def interpolated(column: str) -> Column:
     return F.coalesce(before["value"] + (after["value"] - before["value"]) * share, before["value"])
 
 
-def interpolate(rows: DataFrame, columns: Sequence[str], period: timedelta, by: Sequence[str] = ("asset",)) -> DataFrame:
+def interpolate(
+    rows: DataFrame, columns: Sequence[str], period: timedelta, by: Sequence[str] = ("asset",)
+) -> DataFrame:
     """Fill nulls forward: linearly between known values, and with the last one after it.
 
     Nulls before a series' first known value stay.
     """
-    filled = with_known_neighbours(rows, columns, period, by).withColumns({name: interpolated(name) for name in columns})
-    return filled.select(*map(quoted, rows.columns))
+    known = with_known_neighbours(rows, columns, period, by)
+    return known.withColumns({name: interpolated(name) for name in columns}).selectExpr(*map(quoted, rows.columns))
 
 
 def fill_zero(rows: DataFrame) -> DataFrame:

@@ -38,6 +38,7 @@ def write_features(
     features = build_features(rollup, channel_rules, options)
     output.write(features, in_time_order=True)
     run = FeatureRun(output.read(features.schema), unreadable_rows(rollup).count())
+    output.reports().add({"unreadable_rows": run.unreadable_rows})
     log.info("Wrote features to %s; left out %d rows with unreadable times", output.path, run.unreadable_rows)
     return run
 

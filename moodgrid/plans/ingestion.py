@@ -73,8 +73,9 @@ def ingest_responses(responses: DataFrame, output_dir: str, load: str) -> Load:
 def ingest_exports(files: DataFrame, output_dir: str, load: str) -> Load:
     """Store the good lines of exported CSV files by asset in ``rollups``, and the other lines in ``quarantine``."""
     lines = parse_export_lines(files)
-    good = F.col("reason").isNull()
+    good = lines.where(F.col("reason").isNull()).drop("line", "reason")
+    bad = lines.where(F.col("reason").isNotNull()).select("file_path", "line_no", "line", "reason")
     return Load(
-        _store(lines.where(good).drop("line", "reason"), f"{output_dir}/rollups", ["asset"], load),
-        _store(lines.where(~good).select("file_path", "line_no", "line", "reason"), f"{output_dir}/quarantine", [], load),
+        _store(good, f"{output_dir}/rollups", ["asset"], load),
+        _store(bad, f"{output_dir}/quarantine", [], load),
     )

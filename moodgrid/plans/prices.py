@@ -34,5 +34,6 @@ def export_price_bars(
     by_asset = bars.join(rules.select("asset", "token"), "token").select("asset", TIME, *bars.drop(TIME).columns)
     output.write(by_asset, in_time_order=True)
     export = PriceExport(output.read(by_asset.schema), prices.where(~is_usable(cutoff)).count())
+    output.reports().add({"unusable_rows": export.unusable_rows})
     log.info("Wrote price bars to %s; %d price rows were unusable", output.path, export.unusable_rows)
     return export

@@ -5,51 +5,45 @@ from pyspark.sql import DataFrame, SparkSession
 from moodgrid.schemas import ASSET_RULES, CHANNEL_RULES
 from moodgrid.session import literal_table
 
-# The topic ids that the post classifier gives each asset, by asset class.
+# The topic ids that the post classifier gives each asset.
 TOPIC_IDS = {
-    "coin": {
-        "btc": ["366"],
-        "eth": ["1143"],
-        "xrp": ["3812", "2883"],
-        "matic": ["2606"],
-        "aave": ["17", "3942"],
-        "ada": ["525"],
-        "sol": ["3940"],
-        "link": ["576"],
-        "uni": ["3545"],
-        "iotx": ["4098"],
-        "akt": ["82"],
-        "ape": ["156"],
-        "skl": ["4205"],
-        "btt": ["3983"],
-        "avax": ["248"],
-        "chia": ["3999"],
-    },
-    "meme": {
-        "doge": ["1003", "1007"],
-        "shib": ["4201"],
-        "pepe": ["2500", "4164"],
-        "floki": ["1248"],
-        "bonk": ["1005", "430"],
-        "algo": ["95"],
-    },
-    "stock": {
-        "bac": ["4353"],
-        "baba": ["98"],
-        "goog": ["1391", "109"],
-        "aapl": ["163"],
-        "amzn": ["4383"],
-        "ibm": ["1568", "1651"],
-        "msft": ["4498"],
-        "tsla": ["3504", "3369"],
-        "nvda": ["2336"],
-        "amd": ["51"],
-        "2222": ["494"],
-        "paxg": ["4161"],
-    },
+    "btc": ["366"],
+    "eth": ["1143"],
+    "xrp": ["3812", "2883"],
+    "matic": ["2606"],
+    "aave": ["17", "3942"],
+    "ada": ["525"],
+    "sol": ["3940"],
+    "link": ["576"],
+    "uni": ["3545"],
+    "iotx": ["4098"],
+    "akt": ["82"],
+    "ape": ["156"],
+    "skl": ["4205"],
+    "btt": ["3983"],
+    "avax": ["248"],
+    "chia": ["3999"],
+    "doge": ["1003", "1007"],
+    "shib": ["4201"],
+    "pepe": ["2500", "4164"],
+    "floki": ["1248"],
+    "bonk": ["1005", "430"],
+    "algo": ["95"],
+    "bac": ["4353"],
+    "baba": ["98"],
+    "goog": ["1391", "109"],
+    "aapl": ["163"],
+    "amzn": ["4383"],
+    "ibm": ["1568", "1651"],
+    "msft": ["4498"],
+    "tsla": ["3504", "3369"],
+    "nvda": ["2336"],
+    "amd": ["51"],
+    "2222": ["494"],
+    "paxg": ["4161"],
 }
 
-# Keywords that also tie a post to an asset.
+# Keywords that also tie a post to an asset. An asset that has no topic id yet is not extracted.
 KEYWORDS = {
     "pepe": ["pepe", "pepecoin", "$pepe", "pepe token"],
     "wif": ["wif", "$wif", "wif token", "wif coin", "wif finance"],
@@ -75,8 +69,9 @@ KEYWORDS = {
     ],
 }
 
-# Assets that have keywords but no topic yet, with their class. Extraction passes them over.
-UNTRACKED = {"wif": "meme"}
+# The meme coins and the stocks; every other asset is a coin.
+MEMES = ("doge", "shib", "pepe", "floki", "bonk", "wif")
+STOCKS = ("bac", "baba", "goog", "aapl", "amzn", "ibm", "msft", "tsla", "nvda", "amd", "2222")
 
 # An asset's name in the price table, where it is known.
 TOKENS = {"shib": "shiba-inu"}
@@ -114,9 +109,11 @@ LEGACY_MISSING_HOSTS = ("decrypt.co", "newsbtc.com")
 
 def watchlist_asset_rules(spark: SparkSession) -> DataFrame:
     """The watchlist as an asset rule table: 34 tracked assets and one that has only keywords."""
-    assets = [(asset, kind, ids) for kind, members in TOPIC_IDS.items() for asset, ids in members.items()]
-    assets += [(asset, kind, None) for asset, kind in UNTRACKED.items()]
-    rows = [(asset, kind, TOKENS.get(asset), ids, KEYWORDS.get(asset)) for asset, kind, ids in assets]
+    classes = dict.fromkeys(MEMES, "meme") | dict.fromkeys(STOCKS, "stock")
+    rows = [
+        (asset, classes.get(asset, "coin"), TOKENS.get(asset), TOPIC_IDS.get(asset), KEYWORDS.get(asset))
+        for asset in TOPIC_IDS | KEYWORDS
+    ]
     return literal_table(spark, rows, ASSET_RULES)
 
 

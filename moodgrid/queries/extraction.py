@@ -10,7 +10,14 @@ from moodgrid.functions.time import parse_time
 from moodgrid.operators.cleaning import finite_scores
 from moodgrid.operators.matching import matches_asset
 from moodgrid.operators.rollup import roll_up, roll_up_periods
-from moodgrid.plans.extraction import LEGACY, STANDARD, ExtractionOptions, extraction_status, read_rollups, run_extraction
+from moodgrid.plans.extraction import (
+    LEGACY,
+    STANDARD,
+    ExtractionOptions,
+    extraction_status,
+    read_rollups,
+    run_extraction,
+)
 from moodgrid.queries.inputs import FOCUS_TOPIC, Inputs, new_asset_folder
 from moodgrid.schemas import TIME
 from moodgrid.session import scratch_dir

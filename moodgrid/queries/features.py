@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moodgrid.analytics import profile
 from moodgrid.defaults import CHANNELS, FOUR_HOURS, HOUR
+from moodgrid.operators.cells import FeatureCells
 from moodgrid.operators.channels import stack_channels
 from moodgrid.operators.features import (
     LEGACY,
     STANDARD,
     FeatureOptions,
-    build_features,
     interpolate_channel_sentiment,
     observed_features,
     without_emotions,
@@ -29,9 +29,9 @@ def _written(
     return stack_channels(run.features, options.channels)
 
 
-def _saved_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def _saved_features(spark: SparkSession, data_dir: str) -> FeatureCells:
     tables = Inputs(spark, data_dir)
-    return build_features(tables.saved_rollups, tables.channel_rules)
+    return FeatureCells.of_rollup(tables.saved_rollups, tables.channel_rules)
 
 
 def build_feature_tables(spark: SparkSession, data_dir: str) -> DataFrame:

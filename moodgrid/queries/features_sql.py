@@ -102,14 +102,17 @@ FEATURES_OF_POSTS = f"WITH {FRESH_ROLLUP}, {features('fresh')} SELECT * FROM fea
 FULL_EMOTION_FEATURES = f"WITH {FULL_ROLLUP}, {features('fresh', '4 hours', FULL_METRICS)} SELECT * FROM features"
 
 # The channels are really joined here, so this checks the operator's closed form independently.
-_CHANNEL_ROWS = f"(SELECT asset, time_text, __time, struct_pack({', '.join(METRICS)}) AS @ FROM fed WHERE channel = '@')"
+_CHANNEL_ROWS = f"""(
+    SELECT asset, time_text, __time, struct_pack({", ".join(METRICS)}) AS @ FROM fed WHERE channel = '@')"""
 LEGACY_FEATURE_TABLES = f"""WITH {SAVED_ROLLUP}, {fed("saved")},
 joined AS (
     SELECT * FROM {each(_CHANNEL_ROWS, CHANNELS[:1])}
     {each(f"FULL JOIN {_CHANNEL_ROWS} USING (asset, time_text, __time)", CHANNELS[1:], " ")}),
 steps AS (
-    SELECT asset, {STEP} AS __time, channel, sum(block.volume)::BIGINT AS volume, {each("sum(block.@) AS @", METRICS[1:])}
-    FROM (SELECT asset, __time, unnest({list(CHANNELS)}) AS channel, unnest([{", ".join(CHANNELS)}]) AS block FROM joined)
+    SELECT asset, {STEP} AS __time, channel, sum(block.volume)::BIGINT AS volume,
+        {each("sum(block.@) AS @", METRICS[1:])}
+    FROM (SELECT asset, __time, unnest({list(CHANNELS)}) AS channel, unnest([{", ".join(CHANNELS)}]) AS block
+        FROM joined)
     GROUP BY 1, 2, 3),
 {_filled("15 minutes", METRICS)}
 SELECT * FROM features"""

@@ -44,7 +44,8 @@ ROLLUP_AGGREGATES = f"count(*) AS volume, avg(sentiment) AS sentiment, {each('su
 EMOTION_MEANS = each("avg(@) AS avg_@", EMOTION_SCORES)
 OUTPUT_CHANNELS = f"(SELECT unnest({list(CHANNELS)}) AS channel)"
 
-SCORED_POSTS = f"scored AS MATERIALIZED (SELECT row_number() OVER () AS row_id, * REPLACE ({each(FINITE, SCORES)}) FROM posts)"
+SCORED_POSTS = f"""scored AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_id, * REPLACE ({each(FINITE, SCORES)}) FROM posts)"""
 
 MATCHES = f"""{SCORED_POSTS},
 tagged AS (

@@ -26,7 +26,8 @@ SELECT asset, {STEP} AS __time, token, {BAR} FROM usable JOIN asset_rules USING
 PRICE_GRID = f"""WITH {USABLE_PRICES},
 closes AS (SELECT token, {STEP} AS __time, arg_max(value, __time) AS value FROM usable GROUP BY 1, 2)
 SELECT g.token, g.__time, b.__time = g.__time AS observed,
-    if(observed, b.value, b.value + (a.value - b.value) * (epoch(g.__time - b.__time) / epoch(a.__time - b.__time))) AS value
+    if(observed, b.value,
+        b.value + (a.value - b.value) * (epoch(g.__time - b.__time) / epoch(a.__time - b.__time))) AS value
 FROM {grid("closes", key="token")} g
 ASOF JOIN closes b ON g.token = b.token AND g.__time >= b.__time
 ASOF JOIN closes a ON g.token = a.token AND g.__time <= a.__time"""
@@ -61,7 +62,8 @@ SELECT asset, __time, volume, {_price(0)} / {_price(-240)} - 1 AS return_before,
 FROM spikes r"""
 
 DOMAIN_HIT_RATES = f"""WITH {MATCHES}, {USABLE_PRICES},
-calls AS (SELECT domain, sign(sentiment) AS tone, {_price(0)} AS p0, {_price(240)} AS p1 FROM matches r WHERE sentiment <> 0)
+calls AS (
+    SELECT domain, sign(sentiment) AS tone, {_price(0)} AS p0, {_price(240)} AS p1 FROM matches r WHERE sentiment <> 0)
 SELECT domain, count(*) AS n_calls, count(*) FILTER (tone = sign(p1 - p0)) AS n_hits, n_hits / n_calls AS hit_rate,
     avg(tone * (p1 / p0 - 1)) AS mean_signed_return
 FROM calls WHERE p0 <> p1 GROUP BY 1"""
@@ -70,7 +72,8 @@ FROM calls WHERE p0 <> p1 GROUP BY 1"""
 RETURN_REGRESSIONS = f"""WITH {_SCORED_HOURS},
 examples AS (
     SELECT * FROM (
-        SELECT asset, mood AS s, {_price(60)} / {_price(0)} - 1 AS x, {_price(120)} / {_price(60)} - 1 AS y FROM hours r)
+        SELECT asset, mood AS s, {_price(60)} / {_price(0)} - 1 AS x, {_price(120)} / {_price(60)} - 1 AS y
+        FROM hours r)
     WHERE x IS NOT NULL AND y IS NOT NULL),
 residuals AS (
     SELECT *, s - x * nullif(regr_slope(s, x) OVER same, 'NaN') AS own_s,
@@ -79,7 +82,8 @@ residuals AS (
 SELECT * EXCLUDE (solvable) FROM (
     SELECT asset, count(*) AS n_hours,
         least(count(DISTINCT s), count(DISTINCT x), count(DISTINCT y)) > 1 AND regr_r2(s, x) < 1 - 1e-12 AS solvable,
-        if(solvable, regr_slope(y, own_s), NULL) AS sentiment_beta, if(solvable, regr_slope(y, own_x), NULL) AS return_beta,
+        if(solvable, regr_slope(y, own_s), NULL) AS sentiment_beta,
+        if(solvable, regr_slope(y, own_x), NULL) AS return_beta,
         avg(y) - sentiment_beta * avg(s) - return_beta * avg(x) AS intercept,
         (sentiment_beta * covar_pop(s, y) + return_beta * covar_pop(x, y)) / var_pop(y) AS r_squared
     FROM residuals GROUP BY 1 HAVING n_hours >= 20)"""

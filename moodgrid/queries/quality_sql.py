@@ -12,8 +12,8 @@ SELECT asset, count(*) AS n_rows, count(*) - count(__time) AS n_bad_time,
 FROM timed GROUP BY 1"""
 
 ROLLUP_PREVIEW = f"""WITH {SAVED_ROLLUP}
-SELECT asset, row_number() OVER (PARTITION BY asset ORDER BY __time, domain, source_type, volume, sentiment)::INT AS row_no,
-    __time, volume, domain, source_type, sentiment
+SELECT asset, __time, volume, domain, source_type, sentiment,
+    row_number() OVER (PARTITION BY asset ORDER BY __time, domain, source_type, volume, sentiment)::INT AS row_no
 FROM saved QUALIFY row_no <= 5"""
 
 CHANNEL_ROW_COUNTS = f"""WITH {fed("saved_rollups")}
@@ -37,21 +37,23 @@ spellings AS (
     SELECT asset, channel, coalesce(sum(volume), 0) AS posts,
         product(count(*)) OVER (PARTITION BY asset, time_text) / count(*) AS factor
     FROM fed GROUP BY asset, time_text, channel)
-SELECT asset, channel, sum(posts)::BIGINT AS volume, sum(posts * factor) AS as_written_volume, max(factor) AS max_factor,
-    as_written_volume / nullif(volume, 0) AS inflation
+SELECT asset, channel, sum(posts)::BIGINT AS volume, sum(posts * factor) AS as_written_volume,
+    max(factor) AS max_factor, as_written_volume / nullif(volume, 0) AS inflation
 FROM spellings GROUP BY 1, 2"""
 
 ASSETS_WITHOUT_PRICES = f"""WITH {MATCHES}, {USABLE_PRICES},
 counts AS (
     SELECT asset, count(*) FILTER (is_post) AS n_post_rows, count(*) FILTER (NOT is_post) AS n_saved_rows
-    FROM (SELECT asset, true AS is_post FROM tagged WHERE __time >= {CUTOFF} UNION ALL SELECT asset, false FROM saved_rollups)
+    FROM (SELECT asset, true AS is_post FROM tagged WHERE __time >= {CUTOFF}
+        UNION ALL SELECT asset, false FROM saved_rollups)
     GROUP BY 1)
 SELECT c.*, r.token,
     CASE WHEN r.asset IS NULL THEN 'no_rule' WHEN r.token IS NULL THEN 'no_token' ELSE 'no_prices' END AS reason
 FROM counts c LEFT JOIN asset_rules r ON c.asset = r.asset
 WHERE NOT EXISTS (SELECT 1 FROM usable WHERE usable.token = r.token)"""
 
-TERM_HITS = f"""WITH recent AS MATERIALIZED (SELECT row_number() OVER () AS row_id, * FROM posts WHERE __time >= {CUTOFF}),
+TERM_HITS = f"""WITH recent AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_id, * FROM posts WHERE __time >= {CUTOFF}),
 terms AS (
     SELECT asset, 'topic' AS term_kind, unnest(topic_ids) AS term FROM asset_rules
     UNION SELECT asset, 'keyword', unnest(keywords) FROM asset_rules),
@@ -76,8 +78,8 @@ SELECT *, row_number() OVER (PARTITION BY asset ORDER BY score DESC, keyword)::I
 FROM candidates QUALIFY place <= 10"""
 
 UNASSIGNED_SOURCES = f"""WITH {MATCHES}, {fed("matches")}
-SELECT domain, source_type, count(DISTINCT row_id) AS n_rows, count(DISTINCT asset) AS n_assets, max(__time) AS last_time,
-    n_rows / (SELECT count(DISTINCT row_id) FROM matches) AS row_share
+SELECT domain, source_type, count(DISTINCT row_id) AS n_rows, count(DISTINCT asset) AS n_assets,
+    max(__time) AS last_time, n_rows / (SELECT count(DISTINCT row_id) FROM matches) AS row_share
 FROM matches WHERE row_id NOT IN (SELECT row_id FROM fed) GROUP BY 1, 2"""
 
 SOURCE_OUTAGES = f"""WITH gaps AS (

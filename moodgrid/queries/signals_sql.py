@@ -29,7 +29,8 @@ spikes AS (
 VOLUME_SPIKES = f"""WITH {SPIKES},
 leaders AS (
     SELECT asset, __time, first(domain ORDER BY n DESC, domain) AS top_domain
-    FROM (SELECT asset, __time, domain, count(*) AS n FROM hourly WHERE domain IS NOT NULL GROUP BY 1, 2, 3) GROUP BY 1, 2)
+    FROM (SELECT asset, __time, domain, count(*) AS n FROM hourly WHERE domain IS NOT NULL GROUP BY 1, 2, 3)
+    GROUP BY 1, 2)
 SELECT asset, __time, volume, recent / 24 AS baseline, sentiment, top_domain
 FROM spikes LEFT JOIN leaders USING (asset, __time)"""
 
@@ -39,7 +40,8 @@ ranked AS (
         rank() OVER (PARTITION BY asset_class, post_date ORDER BY volume DESC)::INT AS place
     FROM (SELECT asset, __time::DATE AS post_date, asset_class, count(*) AS volume FROM matches GROUP BY 1, 2, 3))
 SELECT today.*, yesterday.place - today.place AS places_gained
-FROM ranked today LEFT JOIN ranked yesterday ON today.asset = yesterday.asset AND today.post_date = yesterday.post_date + 1"""
+FROM ranked today
+LEFT JOIN ranked yesterday ON today.asset = yesterday.asset AND today.post_date = yesterday.post_date + 1"""
 
 SOURCE_CONCENTRATION = f"""WITH {MATCHES},
 shares AS (
@@ -56,7 +58,8 @@ SELECT asset_class, __time, count(*) AS volume,
     (SELECT count(DISTINCT asset) FROM scoped s
         WHERE s.asset_class IS NOT DISTINCT FROM once.asset_class AND s.__time = once.__time) AS n_assets,
     avg(sentiment) AS sentiment,
-    sum(emotion_fear) FILTER (emotion_optimism IS NOT NULL) / nullif(sum(emotion_fear + emotion_optimism), 0) AS fear_share
+    sum(emotion_fear) FILTER (emotion_optimism IS NOT NULL)
+        / nullif(sum(emotion_fear + emotion_optimism), 0) AS fear_share
 FROM once GROUP BY 1, 2"""
 
 CO_MENTIONS = f"""WITH {MATCHES},
@@ -67,7 +70,8 @@ FROM sized a JOIN sized b ON a.row_id = b.row_id AND a.asset < b.asset GROUP BY
 
 SENTIMENT_CORRELATIONS = f"""WITH {MATCHES},
 series AS (
-    SELECT asset, {bucket("4 hours")} AS __time, avg(sentiment) AS mood FROM matches WHERE sentiment IS NOT NULL GROUP BY 1, 2)
+    SELECT asset, {bucket("4 hours")} AS __time, avg(sentiment) AS mood FROM matches WHERE sentiment IS NOT NULL
+    GROUP BY 1, 2)
 SELECT a.asset AS asset_a, b.asset AS asset_b, count(*) AS n_steps,
     if(count(DISTINCT a.mood) > 1 AND count(DISTINCT b.mood) > 1, corr(a.mood, b.mood), NULL) AS correlation
 FROM series a JOIN series b ON a.__time = b.__time AND a.asset < b.asset GROUP BY 1, 2 HAVING n_steps >= 6"""
@@ -75,7 +79,8 @@ FROM series a JOIN series b ON a.__time = b.__time AND a.asset < b.asset GROUP B
 TOP_EMOTIONS = f"""WITH {SAVED_ROLLUP},
 totals AS (
     SELECT asset, __time::DATE AS post_date, emotion, sum(value) AS emotion_total
-    FROM (SELECT asset, __time, unnest({list(EMOTIONS)}) AS emotion, unnest([{", ".join(EMOTION_SUMS)}]) AS value FROM saved)
+    FROM (SELECT asset, __time, unnest({list(EMOTIONS)}) AS emotion, unnest([{", ".join(EMOTION_SUMS)}]) AS value
+        FROM saved)
     GROUP BY 1, 2, 3 HAVING emotion_total > 0)
 SELECT *, emotion_total / sum(emotion_total) OVER (PARTITION BY asset, post_date) AS emotion_share,
     row_number() OVER (PARTITION BY asset, post_date ORDER BY emotion_total DESC, emotion)::INT AS place
@@ -86,8 +91,8 @@ kinds AS (
     SELECT asset, __time::DATE AS post_date, source_type IS NOT DISTINCT FROM 'news' AS is_news, count(*) AS n,
         avg(sentiment) AS mean, var_samp(sentiment) AS variance
     FROM matches WHERE sentiment IS NOT NULL GROUP BY 1, 2, 3)
-SELECT asset, post_date, news.n AS n_news, crowd.n AS n_crowd, news.mean AS news_sentiment, crowd.mean AS crowd_sentiment,
-    news.mean - crowd.mean AS divergence,
+SELECT asset, post_date, news.n AS n_news, crowd.n AS n_crowd, news.mean AS news_sentiment,
+    crowd.mean AS crowd_sentiment, news.mean - crowd.mean AS divergence,
     divergence / nullif(sqrt(news.variance / news.n + crowd.variance / crowd.n), 0) AS t_value
 FROM kinds news JOIN kinds crowd USING (asset, post_date) WHERE news.is_news AND NOT crowd.is_news"""
 
@@ -103,12 +108,15 @@ _BIAS_ITERATIONS = ", ".join(
     f"""mood_{n} AS (
     SELECT asset, day, avg(sentiment - bias) AS mood FROM kept JOIN bias_{n - 1} USING (domain) GROUP BY 1, 2),
 bias_{n} AS MATERIALIZED (
-    SELECT domain, count(*) AS n_matches, avg(sentiment) AS raw_sentiment, sum(sentiment - mood) / (count(*) + 10) AS bias
+    SELECT domain, count(*) AS n_matches, avg(sentiment) AS raw_sentiment,
+        sum(sentiment - mood) / (count(*) + 10) AS bias
     FROM kept JOIN mood_{n} USING (asset, day) GROUP BY 1)"""
     for n in range(1, 11)
 )
 DOMAIN_BIAS = f"""WITH {MATCHES},
-kept AS (SELECT asset, __time::DATE AS day, domain, sentiment FROM matches WHERE sentiment IS NOT NULL AND domain IS NOT NULL),
+kept AS (
+    SELECT asset, __time::DATE AS day, domain, sentiment FROM matches
+    WHERE sentiment IS NOT NULL AND domain IS NOT NULL),
 bias_0 AS (SELECT DISTINCT domain, 0 AS bias FROM kept), {_BIAS_ITERATIONS}
 SELECT * FROM bias_10"""
 
@@ -124,10 +132,12 @@ FROM compared WHERE post_date >= '2023-10-18' AND n_rows >= 3 AND n_rows > n_pre
 
 _KEYWORD_LINKS = f"""held AS (
     SELECT *, count(*) OVER (PARTITION BY keyword) AS n_posts
-    FROM (SELECT DISTINCT post_id, unnest(top_keywords) AS keyword FROM posts WHERE __time >= {CUTOFF}) WHERE keyword <> ''),
+    FROM (SELECT DISTINCT post_id, unnest(top_keywords) AS keyword FROM posts WHERE __time >= {CUTOFF})
+    WHERE keyword <> ''),
 links AS MATERIALIZED (
     SELECT a.keyword AS a, b.keyword AS b, a.n_posts AS n_a, b.n_posts AS n_b, count(*) AS weight
-    FROM held a JOIN held b ON a.post_id = b.post_id AND a.keyword <> b.keyword GROUP BY 1, 2, 3, 4 HAVING weight >= 2)"""
+    FROM held a JOIN held b ON a.post_id = b.post_id AND a.keyword <> b.keyword GROUP BY 1, 2, 3, 4
+    HAVING weight >= 2)"""
 
 STORYLINES = f"""WITH RECURSIVE {_KEYWORD_LINKS},
 strong AS MATERIALIZED (SELECT * FROM links WHERE weight * 10 >= n_a + n_b - weight),

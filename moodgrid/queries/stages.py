@@ -12,6 +12,7 @@ from moodgrid.defaults import CHANNELS, CUTOFF, DAY, FOUR_HOURS, HOUR, MINUTE, Q
 from moodgrid.functions.text import asset_from_path
 from moodgrid.functions.time import parse_time, since, time_floor
 from moodgrid.operators import channels, series
+from moodgrid.operators.cells import FeatureCells
 from moodgrid.operators.cleaning import finite_scores, only_assets, readable_rows
 from moodgrid.operators.features import FeatureOptions, build_features, channel_steps, resample, without_emotions
 from moodgrid.operators.matching import has_keyword, has_topic, matches_asset, tag_assets
@@ -44,9 +45,10 @@ def _rows_of(spark: SparkSession, data_dir: str, names: tuple[str, ...]) -> Data
     return channels.channel_rows(readable_rows(tables.saved_rollups), tables.channel_rules, names)
 
 
-def _daily_features_with_means(spark: SparkSession, data_dir: str) -> DataFrame:
+def _daily_features_with_means(spark: SparkSession, data_dir: str) -> FeatureCells:
     tables = Inputs(spark, data_dir)
-    return build_features(extract_rollups(tables.posts, tables.asset_rules, _WITH_MEANS), tables.channel_rules, _DAILY)
+    rollup = extract_rollups(tables.posts, tables.asset_rules, _WITH_MEANS)
+    return FeatureCells.of_rollup(rollup, tables.channel_rules, _DAILY)
 
 
 def checked_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,7 +198,8 @@ def news_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_beside_fresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each asset's saved and freshly extracted volume and sentiment, outer-joined on the step."""
     rollups = {"saved": readable_rows(Inputs(spark, data_dir).saved_rollups), "fresh": asset_rollups(spark, data_dir)}
-    return channels.align_on_time({name: resample(without_emotions(rows), QUARTER_HOUR) for name, rows in rollups.items()})
+    steps = {name: resample(without_emotions(rows), QUARTER_HOUR) for name, rows in rollups.items()}
+    return channels.align_on_time(steps)
 
 
 def four_hour_sums(spark: SparkSession, data_dir: str) -> DataFrame:

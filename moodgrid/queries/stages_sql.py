@@ -80,7 +80,8 @@ SAVED_ROLLUPS_AS_SPELLED = f"WITH {SAVED_ROLLUP} SELECT * EXCLUDE (time_text) RE
 
 PARSED_ROLLUP_TIMES = f"WITH {SAVED_ROLLUP} SELECT asset, time_text, __time FROM timed"
 
-ROLLUPS_OF_RULED_ASSETS = f"WITH {SAVED_ROLLUP} SELECT * EXCLUDE (time_text) FROM saved SEMI JOIN asset_rules USING (asset)"
+ROLLUPS_OF_RULED_ASSETS = f"""WITH {SAVED_ROLLUP}
+SELECT * EXCLUDE (time_text) FROM saved SEMI JOIN asset_rules USING (asset)"""
 
 PLATFORM_ROWS = f"{_CHANNEL_ROWS} WHERE channel IN ('microblog', 'linkboard', 'video', 'imageboard')"
 
@@ -116,7 +117,8 @@ ORDERED_STEP_VOLUMES = f"{STEP_VOLUMES} ORDER BY 1, 2"
 GAP_FREE_SERIES = f"""WITH {SAVED_ROLLUP}, steps AS (SELECT {_OVERALL} FROM saved GROUP BY 1, 2)
 SELECT * FROM {grid("steps")} LEFT JOIN steps USING (asset, __time)"""
 
-INTERPOLATED_SERIES = f"""WITH series AS ({GAP_FREE_SERIES}), known AS (SELECT * FROM series WHERE sentiment IS NOT NULL)
+INTERPOLATED_SERIES = f"""WITH series AS ({GAP_FREE_SERIES}),
+known AS (SELECT * FROM series WHERE sentiment IS NOT NULL)
 SELECT s.asset, s.__time, s.volume, coalesce(
     s.sentiment,
     b.sentiment + (a.sentiment - b.sentiment) * (epoch(s.__time - b.__time) / epoch(a.__time - b.__time)),

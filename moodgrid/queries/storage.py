@@ -42,7 +42,9 @@ def upsert_post_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     table = VersionedTable(spark, scratch_dir(spark, "current-posts"), time_column="ingested_at")
     for batch_no, (start, end) in enumerate(_BATCHES):
         upserts.apply_deliveries(table, posts.where(within(start, end, "ingested_at")), batch_no)
-    return table.read().select("post_id", TIME, "ingested_at", "domain", "sentiment", "n_deliveries", "first_ingested_at")
+    return table.read().select(
+        "post_id", TIME, "ingested_at", "domain", "sentiment", "n_deliveries", "first_ingested_at"
+    )
 
 
 def upsert_fetched_rollups(spark: SparkSession, data_dir: str) -> DataFrame:

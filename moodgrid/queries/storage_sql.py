@@ -27,15 +27,18 @@ VERDICT_COUNTS = f"""SELECT __time::DATE AS post_date,
 FROM posts GROUP BY 1, 2"""
 
 _TEXT_FIELD = "if(json_type(record, '$.@') = 'VARCHAR', record ->> '$.@', NULL) AS @"
-_NUMBER_FIELD = "if(json_type(record, '$.@') IN ('BIGINT', 'UBIGINT', 'DOUBLE'), try_cast(record ->> '$.@' AS DOUBLE), NULL) AS @"
-DECODED_RECORDS = f"""answers AS (SELECT *, if(json_valid(body), body, NULL) AS doc FROM query_responses WHERE status_code = 200),
+_NUMBER_FIELD = """if(json_type(record, '$.@') IN ('BIGINT', 'UBIGINT', 'DOUBLE'),
+    try_cast(record ->> '$.@' AS DOUBLE), NULL) AS @"""
+DECODED_RECORDS = f"""answers AS (
+    SELECT *, if(json_valid(body), body, NULL) AS doc FROM query_responses WHERE status_code = 200),
 records AS (
     SELECT response_id, asset, fetched_at, unnest(items) AS record, generate_subscripts(items, 1)::INT AS record_no
     FROM (SELECT *, json_extract(doc, '$.data[*]') AS items FROM answers
         WHERE json_type(doc, '$.columns') = 'ARRAY' AND json_type(doc, '$.data') = 'ARRAY')),
 fields AS (
     SELECT * EXCLUDE (record), {each(_TEXT_FIELD, ["__time", *SOURCE])}, {each(_NUMBER_FIELD, ROLLUP_SCORES)},
-        if(json_type(record, '$.volume') IN ('BIGINT', 'UBIGINT'), try_cast(record ->> '$.volume' AS BIGINT), NULL) AS volume
+        if(json_type(record, '$.volume') IN ('BIGINT', 'UBIGINT'),
+            try_cast(record ->> '$.volume' AS BIGINT), NULL) AS volume
     FROM records),
 decoded AS (SELECT * REPLACE ({readable("f.__time")} AS __time, {each(FINITE, ROLLUP_SCORES)}) FROM fields f)"""
 
@@ -54,7 +57,8 @@ split AS (
     FROM lines WHERE regexp_full_match(line || ',', '({_FIELD})+')),
 named AS (
     SELECT file_path, line_no, split_part(file_path, '/', -1)[:-5] AS asset,
-        {each(f"{_CELL} AS @", ["__time", "volume", *SOURCE])}, {each(f"try_cast({_CELL} AS DOUBLE) AS @", _EXPORT_SCORES)}
+        {each(f"{_CELL} AS @", ["__time", "volume", *SOURCE])},
+        {each(f"try_cast({_CELL} AS DOUBLE) AS @", _EXPORT_SCORES)}
     FROM split JOIN (SELECT file_path, cells AS header FROM split WHERE line_no = 1) USING (file_path)
     WHERE line_no > 1 AND len(cells) = len(header))
 SELECT * REPLACE ({readable("n.__time")} AS __time, try_cast(split_part(volume, '.', 1) AS BIGINT) AS volume,
@@ -66,7 +70,8 @@ SELECT post_id, __time, ingested_at, domain, sentiment, count(*) OVER post AS n_
     min(ingested_at) OVER post AS first_ingested_at
 FROM scored WINDOW post AS (PARTITION BY post_id)
 QUALIFY row_number() OVER (
-    PARTITION BY post_id ORDER BY ingested_at DESC, sentiment DESC NULLS LAST, __time DESC, domain DESC NULLS LAST) = 1"""
+    PARTITION BY post_id
+    ORDER BY ingested_at DESC, sentiment DESC NULLS LAST, __time DESC, domain DESC NULLS LAST) = 1"""
 
 LATEST_FETCHED_ROLLUPS = f"""WITH {DECODED_RECORDS}
 SELECT * EXCLUDE (record_no) FROM decoded WHERE __time IS NOT NULL
@@ -74,7 +79,8 @@ QUALIFY row_number() OVER (
     PARTITION BY asset, __time, domain, source_type ORDER BY fetched_at DESC, response_id DESC, record_no DESC) = 1"""
 
 MERGED_ARCHIVE = f"""WITH {FRESH_ROLLUP}, {SAVED_ROLLUP},
-sides AS (SELECT *, true AS is_fresh FROM fresh UNION ALL BY NAME SELECT * EXCLUDE (time_text), false AS is_fresh FROM saved)
+sides AS (
+    SELECT *, true AS is_fresh FROM fresh UNION ALL BY NAME SELECT * EXCLUDE (time_text), false AS is_fresh FROM saved)
 SELECT * EXCLUDE (is_fresh),
     CASE WHEN NOT is_fresh THEN 'kept'
         WHEN bool_and(is_fresh) OVER (PARTITION BY asset, __time, domain, source_type) THEN 'inserted'

@@ -13,8 +13,10 @@ ATTENTION_EPISODES = f"""WITH {MATCHES},
 marked AS (
     SELECT *, __time - lag(__time) OVER (PARTITION BY asset, domain ORDER BY __time) > INTERVAL 30 MINUTE AS starts
     FROM matches),
-numbered AS (SELECT *, count(*) FILTER (starts) OVER (PARTITION BY asset, domain ORDER BY __time) AS episode FROM marked)
-SELECT asset, domain, min(__time) AS first_time, max(__time) AS last_time, count(*) AS volume, avg(sentiment) AS sentiment
+numbered AS (
+    SELECT *, count(*) FILTER (starts) OVER (PARTITION BY asset, domain ORDER BY __time) AS episode FROM marked)
+SELECT asset, domain, min(__time) AS first_time, max(__time) AS last_time, count(*) AS volume,
+    avg(sentiment) AS sentiment
 FROM numbered GROUP BY asset, domain, episode"""
 
 CLOSED_STEPS = f"""WITH {MATCHES}

@@ -90,6 +90,10 @@ class AssetFolder:
         yield
         runs.add({"finished_before": None})
 
+    def reports(self) -> Journal:
+        """The figures that runs have recorded about their input, kept in ``_reports`` beside the tables."""
+        return Journal(self.spark, f"{self.path}/_reports")
+
     def _runs(self) -> Journal:
         return Journal(self.spark, f"{self.path}/_runs")
 

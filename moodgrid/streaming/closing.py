@@ -18,9 +18,9 @@ from moodgrid.streaming.job import PostStreamJob
 class ClosingStreamJob(PostStreamJob):
     """Totals each asset's open steps, and publishes a step once arrivals have passed its end plus ``grace``.
 
-    The clock is the latest ``ingested_at``. A watermark on the publication time would not do, as one post that
-    is dated ahead would close steps early. Posts should arrive in ``ingested_at`` order; one that turns up for
-    a step which has been published is treated as late.
+    The clock is the latest ``ingested_at`` of a match that is on time. A watermark on the publication time would
+    not do, as one post that is dated ahead would close steps early. Posts should arrive in ``ingested_at`` order;
+    one that turns up for a step which has been published is treated as late.
     """
 
     def __init__(self, rules: DataFrame, output_dir: str, cutoff: datetime | None, period: timedelta, grace: timedelta):
@@ -50,30 +50,31 @@ class ClosingStreamJob(PostStreamJob):
         matches = self.matches(batch)
         on_time = ~is_late(self.period, self.grace) & self._unpublished()
         self.divert(matches.where(~on_time), batch_no)
-        steps = matches.where(on_time).groupBy("asset", step(self.period)).agg(*self.totals())
+        totals = [*self.totals(), F.max("ingested_at").alias("ingested_at")]
+        steps = matches.where(on_time).groupBy("asset", step(self.period)).agg(*totals)
         if waiting.days:
-            earlier = waiting.read().where(self._unpublished())
-            steps = earlier.unionByName(steps).groupBy("asset", TIME).agg(*summed(steps.columns[2:]))
-        clock = batch.select(F.max("ingested_at")).first()[0]
-        self._advance(steps, clock or EPOCH, {"batch": batch_no})
+            both = waiting.read().where(self._unpublished()).unionByName(steps)
+            steps = both.groupBy("asset", TIME).agg(*summed(steps.columns[2:-1]), totals[-1])
+        self._advance(steps, F.max("ingested_at"), {"batch": batch_no})
 
     def finish(self) -> None:
         """Close every open step. Call this when the stream has stopped and no more input will come."""
-        steps = self.table("open_steps").read().where(self._unpublished())
-        last_deadline = steps.select(F.max(step_deadline(self.period, self.grace))).first()[0]
-        if last_deadline:
-            self._advance(steps, last_deadline + MICROSECOND, {})
+        waiting = self.table("open_steps")
+        if waiting.days:
+            after_last_deadline = F.max(step_deadline(self.period, self.grace)) + MICROSECOND
+            self._advance(waiting.read().where(self._unpublished()), after_last_deadline, {})
 
     def _unpublished(self) -> Column:
         return since(self.output().progress_time("clock"), step_deadline(self.period, self.grace))
 
-    def _advance(self, steps: DataFrame, clock: datetime, progress: dict) -> None:
+    def _advance(self, steps: DataFrame, new_clock: Column, progress: dict) -> None:
         """Publish first and store the open steps last, so that a replayed batch finds what it found before."""
-        published_at = self.output().progress_time("clock")
-        still_open = since(clock, step_deadline(self.period, self.grace))
         with cached(steps):
+            clock = steps.select(new_clock).first()[0] or EPOCH
+            still_open = since(clock, step_deadline(self.period, self.grace))
+            published_at = self.output().progress_time("clock")
             if published_at is None or published_at < clock:
-                self.publish(steps.where(~still_open), {"clock": clock})
+                self.publish(steps.where(~still_open).drop("ingested_at"), {"clock": clock})
             waiting = self.table("open_steps")
             waiting.commit(steps.where(still_open), waiting.days, progress)
 

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from moodgrid.defaults import CUTOFF
+from moodgrid.functions.time import since
 from moodgrid.operators.matching import match_posts
 from moodgrid.schemas import TIME
 from moodgrid.sources.asset_folders import CSV_READ_OPTIONS
@@ -74,7 +75,7 @@ class PostStreamJob(StreamJob):
         return (TIME, "topics", "top_keywords", *self.columns)
 
     def prepare(self, posts: DataFrame) -> DataFrame:
-        return posts.select(*self.post_columns)
+        return posts.where(since(self.cutoff)).select(*self.post_columns)
 
     def matches(self, batch: DataFrame) -> DataFrame:
         return match_posts(batch, self.rules, self.cutoff)

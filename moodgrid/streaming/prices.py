@@ -19,7 +19,9 @@ class PriceBarStream(StreamJob):
     count alone. Bars therefore cannot be added up, and those of touched days are rebuilt from stored prices.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str, cutoff: datetime | None = CUTOFF, period: timedelta = HOUR):
+    def __init__(
+        self, spark: SparkSession, output_dir: str, cutoff: datetime | None = CUTOFF, period: timedelta = HOUR
+    ):
         if timedelta(days=1) % period:
             raise ValueError("The period must divide a day")
         super().__init__(spark, output_dir)

@@ -16,8 +16,20 @@ from tests.rows import INF, NAN
 
 ODD_ASSET = "o'dd/as set=%41+é"
 ASSET_RULES = [
-    {"asset": ODD_ASSET, "asset_class": "coin", "token": "shared", "topic_ids": ["7", "7", None], "keywords": ["${x}", "it's"]},
-    {"asset": "twin", "asset_class": "meme", "token": "shared", "topic_ids": ["8", "7"], "keywords": [None, "7", "a\\b", ""]},
+    {
+        "asset": ODD_ASSET,
+        "asset_class": "coin",
+        "token": "shared",
+        "topic_ids": ["7", "7", None],
+        "keywords": ["${x}", "it's"],
+    },
+    {
+        "asset": "twin",
+        "asset_class": "meme",
+        "token": "shared",
+        "topic_ids": ["8", "7"],
+        "keywords": [None, "7", "a\\b", ""],
+    },
     {"asset": "1e3", "asset_class": "stock", "token": "flat", "topic_ids": ["9"], "keywords": None},
     {"asset": "null-topic", "asset_class": "stock", "token": "unpriced", "topic_ids": [None], "keywords": ["w1"]},
 ]
@@ -27,11 +39,23 @@ CHANNEL_RULES = [
     {"channel": "news", "match_column": "domain", "match_value": 'q"uote,d.example'},
     {"channel": "video", "match_column": "domain", "match_value": ""},
 ]
-DOMAINS = ["chirvel.example"] * 4 + ["vajadi-markets.example", None, "", " lead.example", 'q"uote,d.example', "two\nlines"]
+DOMAINS = ["chirvel.example"] * 4 + [
+    "vajadi-markets.example",
+    None,
+    "",
+    " lead.example",
+    'q"uote,d.example',
+    "two\nlines",
+]
 SOURCE_TYPES = ["social", "news", "news", "blog", None, "", "News"]
 KEYWORDS = ["${x}", "it's", "a\\b", "", None, "7", "\U0001f680", "￮", "#SNORFL ", "ｓｎｏｒｆｌ", "w1", "w2", "w3"]
 # Around the cutoff, both batch boundaries and a change from daylight saving.
-BUSY_SPELLS = [datetime(2023, 10, 16, 20), datetime(2023, 10, 23, 16), datetime(2023, 10, 28, 20), datetime(2023, 10, 30, 16)]
+BUSY_SPELLS = [
+    datetime(2023, 10, 16, 20),
+    datetime(2023, 10, 23, 16),
+    datetime(2023, 10, 28, 20),
+    datetime(2023, 10, 30, 16),
+]
 TIME_TEXTS = [
     "2023-10-18T00:00:00.000Z",
     "2023-10-18 00:00:00",
@@ -60,7 +84,9 @@ def _score(rng: random.Random, low: int = 0) -> float | None:
 def _posts(rng: random.Random) -> list[dict]:
     posts = []
     for _ in range(1500):
-        time = rng.choice(BUSY_SPELLS) + timedelta(minutes=5 * rng.randrange(200), microseconds=rng.choice([0, 0, 1, -1]))
+        time = rng.choice(BUSY_SPELLS) + timedelta(
+            minutes=5 * rng.randrange(200), microseconds=rng.choice([0, 0, 1, -1])
+        )
         post = {
             "post_id": rng.choice([1, rng.randrange(1200), rng.randrange(1200)]),
             "__time": time,
@@ -73,7 +99,9 @@ def _posts(rng: random.Random) -> list[dict]:
         }
         posts.append(post | {name: _score(rng) for name in EMOTION_SCORES})
     usual = posts[0] | {"__time": datetime(2023, 10, 25), "ingested_at": datetime(2023, 10, 25)}
-    stuffed = [[f"s{n}" for n in range(start, start + length)] for start, length in [(0, 90), (60, 40), (60, 40), (85, 150)]]
+    stuffed = [
+        [f"s{n}" for n in range(start, start + length)] for start, length in [(0, 90), (60, 40), (60, 40), (85, 150)]
+    ]
     lists = [*stuffed, ["s1", "s2"], ["s1", "s200"], ["s95", "s230"], ["s61", "s86"]]
     return posts + posts[:40] + [usual | {"post_id": 5000 + n, "top_keywords": words} for n, words in enumerate(lists)]
 
@@ -109,13 +137,25 @@ def _responses(rng: random.Random) -> list[dict]:
     def record() -> dict:
         return {name: "NaN" if value in (NAN, INF, -INF) else value for name, value in _rollup_row(rng).items()}
 
-    mistyped = {"__time": 5, "volume": 3.0, "domain": 7, "source_type": {"a": 1}, "sentiment": "0.5", "sum_emotion_joy": True}
+    mistyped = {
+        "__time": 5,
+        "volume": 3.0,
+        "domain": 7,
+        "source_type": {"a": 1},
+        "sentiment": "0.5",
+        "sum_emotion_joy": True,
+    }
     lists = [[record() for _ in range(15)] for _ in range(12)] + [[mistyped, 5, None, [record()], {}, {"volume": "3"}]]
     bodies = [json.dumps({"data": records, "columns": []}) for records in lists]
     bodies += [bodies[0] + " x", bodies[0] * 2, f"[{bodies[0]}]", bodies[0][:-1], f"\n {bodies[0]} \n", "", "null"]
     bodies += [json.dumps({"columns": {}, "data": lists[0]}), json.dumps({"columns": [], "data": lists[0][0]})]
     return [
-        {"response_id": -n, "asset": ODD_ASSET, "fetched_at": rng.choice(BUSY_SPELLS) + timedelta(hours=8), "status_code": 200}
+        {
+            "response_id": -n,
+            "asset": ODD_ASSET,
+            "fetched_at": rng.choice(BUSY_SPELLS) + timedelta(hours=8),
+            "status_code": 200,
+        }
         | {"body": body}
         for n, body in enumerate(bodies, 1)
     ]
@@ -138,7 +178,12 @@ def _rollup_files() -> list[dict]:
         "",
         f"0.5,a,x,1,{time}",
     ]
-    texts = {"odd/a.b.csv": "\r\n".join(lines), "bare.csv": "\n".join(lines), "odd/x.CSV": "\n".join(lines), "odd/y.csv": "\n\n"}
+    texts = {
+        "odd/a.b.csv": "\r\n".join(lines),
+        "bare.csv": "\n".join(lines),
+        "odd/x.CSV": "\n".join(lines),
+        "odd/y.csv": "\n\n",
+    }
     return [{"file_path": path, "csv_text": text} for path, text in texts.items()]
 
 
@@ -155,4 +200,6 @@ def write_awkward_tables(source: Path, target: Path) -> None:
     }
     for name, records in added.items():
         given = pq.read_table(source / f"{name}.parquet")
-        pq.write_table(pa.concat_tables([given, pa.Table.from_pylist(records, given.schema)]), target / f"{name}.parquet")
+        pq.write_table(
+            pa.concat_tables([given, pa.Table.from_pylist(records, given.schema)]), target / f"{name}.parquet"
+        )

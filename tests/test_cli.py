@@ -21,7 +21,8 @@ def read_asset(folder, asset: str) -> pd.DataFrame:
 def posts(make, tmp_path_factory) -> str:
     path = str(tmp_path_factory.mktemp("cli") / "posts")
     old = post("10-16 20:00", topics=None, top_keywords=["aramco"], domain="4channel.org")
-    make.posts(old, *(post(time, topics=["494"], domain="4channel.org") for time in ("00:00", "08:00"))).write.parquet(path)
+    recent = [post(time, topics=["494"], domain="4channel.org") for time in ("00:00", "08:00")]
+    make.posts(old, *recent).write.parquet(path)
     return path
 
 

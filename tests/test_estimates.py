@@ -12,9 +12,9 @@ from moodgrid.analytics.regimes import sentiment_regimes
 from moodgrid.analytics.sketches import frequent_keywords
 from moodgrid.defaults import HOUR
 from moodgrid.queries import quality, signals
+from moodgrid.queries.features_sql import features
 from moodgrid.queries.inputs import Inputs
 from moodgrid.queries.inputs_sql import CUTOFF, FRESH_ROLLUP, MATCHES
-from moodgrid.queries.features_sql import features
 from moodgrid.schemas import SCORES
 from tests.compare import run_sql
 from tests.rows import at, values
@@ -47,7 +47,9 @@ def test_weekly_reach_is_within_five_percent(spark, awkward_dir, matches_by_asse
     days = {(asset, match["__time"].date()) for asset, matches in matches_by_asset.items() for match in matches}
     assert sorted(row[:2] for row in found) == sorted(days)
     for asset, day, volume, *estimates in found:
-        week = [match for match in matches_by_asset[asset] if timedelta(0) <= day - match["__time"].date() < timedelta(7)]
+        week = [
+            match for match in matches_by_asset[asset] if timedelta(0) <= day - match["__time"].date() < timedelta(7)
+        ]
         posts, domains = ({match[name] for match in week} - {None} for name in ("post_id", "domain"))
         keywords = set().union(*(match["keywords"] for match in week))
         assert volume == len(week)
@@ -82,12 +84,17 @@ def test_near_misses_agree_with_brute_force(spark, awkward_dir):
                     holding[rule["asset"], spelling, fold(spelling)] += 1
                     missed[rule["asset"], spelling, fold(spelling)] += not (topics & topic_ids or held & keywords)
     assert ("snorfl", "ｓｎｏｒｆｌ", "snorfl") in holding
-    assert values(quality.keyword_near_misses(spark, awkward_dir)) == sorted((*key, holding[key], missed[key]) for key in holding)
+    assert values(quality.keyword_near_misses(spark, awkward_dir)) == sorted(
+        (*key, holding[key], missed[key]) for key in holding
+    )
 
 
 def test_planted_bursts_become_hype_and_panic(make):
     bursts = dict.fromkeys(range(100, 106), 0.75) | dict.fromkeys(range(200, 206), -0.75)
-    hours = [(str(at("00:00") + n * HOUR), 80 if n in bursts else 9 + n % 3, "a.example", "social", bursts.get(n, 0.0)) for n in range(260)]
+    hours = [
+        (str(at("00:00") + n * HOUR), 80 if n in bursts else 9 + n % 3, "a.example", "social", bursts.get(n, 0.0))
+        for n in range(260)
+    ]
     spells = values(sentiment_regimes(make.saved(*hours), make.channel_rules()), "started_at", "regime")
     assert [((start - at("00:00")) // HOUR, regime) for start, regime in spells] == [
         (0, "calm"),

@@ -7,10 +7,12 @@ import pytest
 from moodgrid import presets
 from moodgrid.analytics import profile, rollup_quality
 from moodgrid.defaults import FOUR_HOURS, MINUTE
+from moodgrid.operators.cells import FeatureCells
 from moodgrid.operators.channels import align_on_time, channel_rows
 from moodgrid.operators.cleaning import readable_rows
 from moodgrid.operators.features import LEGACY, STANDARD, FeatureOptions, build_features, feature_schema
 from moodgrid.schemas import ROLLUP_KEY, rollup_schema
+from tests.compare import assert_same_rows
 from tests.rows import NAN, at, values
 
 
@@ -41,7 +43,9 @@ def busy_channels(features) -> list[tuple]:
     for row in sorted(features.collect()):
         metrics = ("volume", "sentiment", "sum_emotion_joy")
         blocks = {name: tuple(row[f"{name}_{metric}"] for metric in metrics) for name in presets.WATCHLIST_CHANNELS}
-        steps.append((row["__time"], {name: block for name, block in blocks.items() if block != (0, 0, 0)}, row.total_volume))
+        steps.append(
+            (row["__time"], {name: block for name, block in blocks.items() if block != (0, 0, 0)}, row.total_volume)
+        )
     return steps
 
 
@@ -76,7 +80,9 @@ def test_outer_joining_the_channels_multiplies_rows_in_the_same_way(spark, rollu
     ]
 
 
-@pytest.mark.parametrize(("options", "expected"), [(STANDARD, (10, 6, 0.0, 0.875, 24)), (LEGACY, (20, 6, 0.75, 1.0, 35))])
+@pytest.mark.parametrize(
+    ("options", "expected"), [(STANDARD, (10, 6, 0.0, 0.875, 24)), (LEGACY, (20, 6, 0.75, 1.0, 35))]
+)
 def test_four_hour_steps(rollup, options, expected):
     columns = ("twitter_volume", "news_volume", "news_sentiment", "crypto_sentiment", "total_volume")
     assert values(features_of(rollup, options, period=FOUR_HOURS), *columns) == [expected]
@@ -104,13 +110,28 @@ def test_channels_need_distinct_column_names(channels):
 
 
 def test_silent_channels_are_the_all_zero_columns(rollup):
-    silent = [f"{channel}_{metric}" for channel in ("4chan", "youtube") for metric in ("sentiment", "sum_emotion_joy", "volume")]
-    assert values(profile.zero_columns(features_of(rollup))) == [("a", name, 4, 4, True) for name in silent]
+    silent = [
+        f"{channel}_{metric}"
+        for channel in ("4chan", "youtube")
+        for metric in ("sentiment", "sum_emotion_joy", "volume")
+    ]
+    assert values(profile.zero_columns(FeatureCells.of_table(features_of(rollup)))) == [
+        ("a", name, 4, 4, True) for name in silent
+    ]
+
+
+def test_a_rollup_is_profiled_like_its_built_features(spark, rollup):
+    options = replace(STANDARD, channels=presets.WATCHLIST_CHANNELS)
+    counted = FeatureCells.of_rollup(rollup, presets.watchlist_channel_rules(spark), options)
+    built = FeatureCells.of_table(features_of(rollup))
+    for report in (profile.describe_features, profile.family_coverage):
+        assert_same_rows(report(counted), report(built))
 
 
 def series(make, *columns: list):
     schema = ", ".join(["asset string", "__time timestamp_ntz", *(f"m{n} double" for n in range(len(columns)))])
-    return make.table(schema, *(("a", at("00:00") + n * MINUTE, *row) for n, row in enumerate(zip(*columns))))
+    rows = [("a", at("00:00") + n * MINUTE, *row) for n, row in enumerate(zip(*columns))]
+    return FeatureCells.of_table(make.table(schema, *rows))
 
 
 def test_the_zero_threshold_is_strict_and_may_count_nulls(make):

@@ -69,6 +69,7 @@ def test_feature_files_are_wide_and_in_time_order(spark, make, tmp_path, setting
     saved = make.saved(("2023-10-19 00:00:00", 1, "a.example"), ("never", 1), ("2023-10-17 00:00:00", 2, "a.example"))
     run = features.write_features(saved, make.channel_rules(), AssetFolder(spark, str(tmp_path)))
     assert run.unreadable_rows == 1
+    assert AssetFolder(spark, str(tmp_path)).reports().latest == {"unreadable_rows": 1}
     parts = [list(csv.reader(path.read_text().splitlines())) for path in csv_files(tmp_path)]
     assert len(parts) > 1 and all(part[0] == feature_schema().names[1:] for part in parts)
     times = [line[0] for part in parts for line in part[1:]]

@@ -31,7 +31,9 @@ CASES = [
 @pytest.mark.parametrize("inline_limit", [0, 1000])
 def test_posts_match_the_watchlist(spark, make, setting, legacy, inline_limit):
     setting(INLINE_LIMIT_SETTING, inline_limit)
-    posts = make.posts(*(post(case[0], post_id=n, topics=case[1], top_keywords=case[2]) for n, case in enumerate(CASES)))
+    posts = make.posts(
+        *(post(case[0], post_id=n, topics=case[1], top_keywords=case[2]) for n, case in enumerate(CASES))
+    )
     found = defaultdict(list)
     matches = match_posts(posts, presets.watchlist_asset_rules(spark), keywords_bypass_cutoff=legacy)
     for post_id, asset in values(matches, "post_id", "asset"):
@@ -72,7 +74,8 @@ def test_a_rollup_counts_every_post_and_skips_missing_scores(make):
     )
     rollup = roll_up(match_posts(posts, make.rules()), emotion_means=True)
     assert len(rollup.columns) == 1 + 53
-    assert values(rollup, "__time", "volume", "sentiment", "avg_emotion_joy", "sum_emotion_joy", "sum_emotion_fear") == [
+    columns = ("__time", "volume", "sentiment", "avg_emotion_joy", "sum_emotion_joy", "sum_emotion_fear")
+    assert values(rollup, *columns) == [
         (at("00:00"), 3, 0.125, 0.5, 1.5, None),
         (at("00:15"), 1, 1.0, 1.0, 1.0, 2.0),
     ]

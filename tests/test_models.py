@@ -83,7 +83,8 @@ def test_price_direction_is_predicted_better_than_by_chance(spark, medium_dir, s
     now, later = (price_at("h.token", f"h.__time + INTERVAL {hours} HOUR") for hours in (1, 5))
     examples = f"""WITH {MATCHES}, {USABLE_PRICES},
         hours AS (SELECT DISTINCT asset, token, {bucket("1 hour")} AS __time FROM matches WHERE sentiment IS NOT NULL)
-        SELECT asset, __time, {later} > {now} AS went_up FROM hours h WHERE {later} <> {now} AND __time >= '{TRAINING_END}'"""
+        SELECT asset, __time, {later} > {now} AS went_up FROM hours h
+        WHERE {later} <> {now} AND __time >= '{TRAINING_END}'"""
     assert_same_rows(predictions.drop("up_probability"), run_sql(examples, medium_dir))
     found = predictions.toPandas()
     ups, downs = (found.up_probability[found.went_up == outcome].to_numpy() for outcome in (True, False))
@@ -143,7 +144,9 @@ def test_planted_themes_are_found_and_followed(make, store):
     rng = random.Random(1)
     vocabularies = [["court", "judge", "ruling", "appeal", "fine"], ["launch", "upgrade", "wallet", "release", "beta"]]
     posts = [
-        post(at("00:00") + day * DAY + hour * HOUR, top_keywords=[*rng.sample(vocabularies[day % 2], 3), "own", None, ""])
+        post(
+            at("00:00") + day * DAY + hour * HOUR, top_keywords=[*rng.sample(vocabularies[day % 2], 3), "own", None, ""]
+        )
         for day in range(6)
         for hour in range(24)
     ]

@@ -28,7 +28,9 @@ def sparse(monkeypatch):
     rng = random.Random(3)
     shapes = {"dense": (280, 0.7), "mostly null": (280, 0.04), "thin": (15, 0.5), "single": (1, 1), None: (40, 0.0)}
     return {
-        asset: {n: float(rng.randrange(100)) if rng.random() < known else None for n in sorted(rng.sample(range(300), size))}
+        asset: {
+            n: float(rng.randrange(100)) if rng.random() < known else None for n in sorted(rng.sample(range(300), size))
+        }
         for asset, (size, known) in shapes.items()
     }
 
@@ -82,7 +84,9 @@ def test_ordering_spreads_one_series_over_tasks(make, sparse, setting):
 @given(st.lists(st.lists(st.tuples(st.floats(-1e9, 1e9), st.integers(1, 9)), min_size=1), min_size=8, max_size=20))
 def test_exact_quantiles_agree_with_numpy(make, groups):
     groups = [*groups, [(1 + n / 1e6, 1) for n in range(50)], [(-5e-324, 1), (0.0, 2), (5e-324, 1), (1e300, 1)]]
-    counts = make.table("g int, value double, n bigint", *((g, *entry) for g, group in enumerate(groups) for entry in group))
+    counts = make.table(
+        "g int, value double, n bigint", *((g, *entry) for g, group in enumerate(groups) for entry in group)
+    )
     points = {"low": 0.0, "quartile": 0.25, "median": 0.5, "tail": 0.95, "high": 1.0}
     for (_, *found), group in zip(values(exact_quantiles(counts, ["g"], points)), groups, strict=True):
         assert found == pytest.approx(np.quantile(np.repeat(*zip(*group)), list(points.values())), abs=1e-6)
@@ -102,7 +106,9 @@ def test_decay_holds_over_spans_that_would_overflow_a_single_scale(make):
 
 @pytest.fixture
 def prices(make):
-    return make.prices(("01:00", "t", 1.0), ("01:00", "t", 2.0), ("01:00", "t", 1.5), ("10-19 00:10", "t", 3.0), ("00:00", "u", 9.0))
+    return make.prices(
+        ("01:00", "t", 1.0), ("01:00", "t", 2.0), ("01:00", "t", 1.5), ("10-19 00:10", "t", 3.0), ("00:00", "u", 9.0)
+    )
 
 
 def test_the_price_as_of_a_time_is_the_latest_and_at_most_a_day_old(make, prices):

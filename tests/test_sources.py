@@ -64,7 +64,11 @@ def test_single_files_are_named_after_their_asset(spark, make, tmp_path):
         (tmp_path / name).write_text("note,n\nsingle,1\n")
     folder, rows = AssetFolder(spark, str(tmp_path)), make.table(NOTES, ("old", "rewritten", 2))
     folder.write(rows)
-    assert values(folder.read(rows.schema)) == [("2222", "single", 1), ("a b+c%41", "single", 1), ("old", "rewritten", 2)]
+    assert values(folder.read(rows.schema)) == [
+        ("2222", "single", 1),
+        ("a b+c%41", "single", 1),
+        ("old", "rewritten", 2),
+    ]
 
 
 def test_a_missing_folder_has_no_rows(spark, tmp_path):
@@ -96,7 +100,9 @@ def test_each_failed_response_has_its_reason(make):
     # The broken answers are made up for the test.
     empty = '{"columns": [], "data": []}'
     answers = [(200, empty), (None, None), (500, empty), (200, None), (200, empty[:-1]), (200, '{"data": []}')]
-    responses = make.table(schemas.QUERY_RESPONSES, *((n, "a", at("00:00"), *answer) for n, answer in enumerate(answers)))
+    responses = make.table(
+        schemas.QUERY_RESPONSES, *((n, "a", at("00:00"), *answer) for n, answer in enumerate(answers))
+    )
     reasons = ["no_answer", "bad_status", "no_body", "not_a_json_object", "not_a_result_set"]
     assert values(failed_responses(responses), "response_id", "reason") == list(enumerate(reasons, 1))
 
@@ -128,7 +134,9 @@ def test_many_appends_to_a_day_are_compacted(spark, make, table, tmp_path, monke
 
 def test_a_failed_change_leaves_rows_and_progress_as_they_were(spark, table, tmp_path):
     with pytest.raises(Exception, match="out of disk"):
-        table.commit(table.read().withColumn("n", F.raise_error("out of disk").cast("bigint")), table.days, {"batch": 5})
+        table.commit(
+            table.read().withColumn("n", F.raise_error("out of disk").cast("bigint")), table.days, {"batch": 5}
+        )
     reopened = VersionedTable(spark, str(tmp_path))
     assert values(reopened.read(), "n") == [1, 2, 3]
     assert not reopened.has_batch(5)

@@ -66,7 +66,9 @@ def test_copies_are_recognised_across_batches(make, tmp_path, stop_after_each_ch
 def test_channel_means_are_weighted_across_batches(make, tmp_path, stop_after_each_change):
     job = ChannelFeatureStream(make.channel_rules(), str(tmp_path))
     for batch_no, (volume, sentiment) in enumerate([(3, 1.0), (1, -1.0), (4, None)]):
-        until_done(job.apply, job.prepare(make.saved(("2023-10-17 00:15:00", volume, "x", "news", sentiment))), batch_no)
+        until_done(
+            job.apply, job.prepare(make.saved(("2023-10-17 00:15:00", volume, "x", "news", sentiment))), batch_no
+        )
     assert values(job.result(), "news_volume", "news_sentiment", "total_volume") == [(8, 0.5, 8)]
 
 
@@ -86,7 +88,9 @@ def test_a_step_is_published_once_and_later_posts_are_diverted(make, tmp_path, s
 
 def test_an_open_alert_survives_restarts(make, tmp_path, stop_after_each_change):
     def hours(first, *moods):
-        return make.posts(*(post(f"{hour:02d}:30", sentiment=mood) for hour, mood in enumerate(moods, first) for _ in range(3)))
+        return make.posts(
+            *(post(f"{hour:02d}:30", sentiment=mood) for hour, mood in enumerate(moods, first) for _ in range(3))
+        )
 
     job = SentimentAlertStream(make.rules(), str(tmp_path))
     until_done(job.apply, hours(0, -0.125, -0.25, -0.125), 0)
@@ -114,7 +118,10 @@ def test_a_greater_repeat_raises_the_low_of_a_bar(spark, make, tmp_path, stop_af
 @pytest.mark.parametrize("order", [1, -1], ids=["posts first", "prices first"])
 def test_either_stream_may_run_ahead(make, tmp_path, stop_after_each_change, order):
     job = SentimentPriceStream(make.rules(), str(tmp_path))
-    batches = [(make.posts(post()), make.prices()), (make.posts(), make.prices(("00:59", "a", 2.0), ("01:00", "a", 3.0)))]
+    batches = [
+        (make.posts(post()), make.prices()),
+        (make.posts(), make.prices(("00:59", "a", 2.0), ("01:00", "a", 3.0))),
+    ]
     for batch_no, streams in enumerate(batches[::order]):
         until_done(job.apply, job.prepare(*streams), batch_no)
     assert values(job.result()) == [("a", at("00:00"), 1, 0.5, 2.0)]
