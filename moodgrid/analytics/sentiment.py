@@ -9,6 +9,7 @@ from moodgrid.functions.numbers import share_within, varies
 from moodgrid.functions.text import text_list
 from moodgrid.functions.time import MICROSECOND, date_of, micros, steps_between, time_floor
 from moodgrid.operators.cleaning import readable_rows
+from moodgrid.operators.joins import join_shuffled
 from moodgrid.operators.ranking import top_rows
 from moodgrid.operators.rollup import summed
 from moodgrid.schemas import EMOTION_SUMS, EMOTIONS, TIME
@@ -84,7 +85,7 @@ def decayed_sentiment(matches: DataFrame, half_life: timedelta = HALF_LIFE) -> D
     inherited = _inherited_totals(instants.groupBy("asset", "slice").agg(*summed(_FADING_TOTALS)), half_life)
     so_far = Window.partitionBy("asset", "slice").orderBy(TIME)
     weight, tone = (F.col(f"earlier_{name}") + F.sum(name).over(so_far) for name in _FADING_TOTALS)
-    return instants.join(inherited, ["asset", "slice"]).select(
+    return join_shuffled(instants, inherited, ["asset", "slice"]).select(
         "asset", TIME, (weight / F.col("scale")).alias("attention"), (tone / weight).alias("sentiment")
     )
 

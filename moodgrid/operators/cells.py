@@ -12,6 +12,7 @@ from moodgrid.functions.text import quoted, text_list
 from moodgrid.functions.time import steps_between
 from moodgrid.operators.channels import SERIES_KEY, feature_name, metric_columns
 from moodgrid.operators.features import STANDARD, FeatureOptions, build_features, channel_steps
+from moodgrid.operators.joins import join_shuffled
 from moodgrid.schemas import TIME
 from moodgrid.session import materialize
 
@@ -76,4 +77,4 @@ class FeatureCells:
         columns = self.spans.select("*", F.posexplode(text_list(self.names)).alias("column_no", "column_name"))
         found = self.cells.groupBy(*COLUMN_KEY).agg(F.count("*").alias("n_cells"), *aggregates)
         zero_count = F.col("n_rows") - F.coalesce("n_cells", F.lit(0))
-        return columns.join(found, list(COLUMN_KEY), "left").withColumn("zero_count", zero_count).drop("n_cells")
+        return join_shuffled(columns, found, COLUMN_KEY, "left").withColumn("zero_count", zero_count).drop("n_cells")

@@ -1,14 +1,22 @@
-"""A join for the case where a few keys hold much of the data."""
+"""Joins of two sides that both grow with the data."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 
+def join_shuffled(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Join without broadcasting either side.
+
+    Spark's size estimates ignore ``explode``, so it may take a large exploded side for a small one.
+    """
+    return left.join(right.hint("merge"), on if isinstance(on, str) else list(on), how)
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to an aggregate that has one row per key, in a way that lets Spark split the hot keys.
 
     Adaptive execution splits a skewed partition only when both sides of the join come straight from a
     shuffle. An aggregate is already partitioned by its key and would skip that shuffle, unless rebalanced.
     """
-    return rows.join(summary.hint("rebalance"), on if isinstance(on, str) else list(on), how)
+    return join_shuffled(rows, summary.hint("rebalance"), on, how)

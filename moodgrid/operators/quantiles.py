@@ -8,6 +8,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from moodgrid.operators.joins import join_shuffled
+
 # Values within about 4% of each other share a band.
 BANDS_PER_DOUBLING = 16
 
@@ -48,4 +50,5 @@ def exact_quantiles(counts: DataFrame, by: Sequence[str], quantiles: Mapping[str
     placed = histogram.withColumns({"size": F.sum(n).over(Window.partitionBy(*by)), "first": count_before("band", *by)})
     wanted = placed.where(reduce(or_, chain(*neighbours.values()))).drop("n")
     first_place = F.col("first") + count_before("value", *by, "band")
-    return banded.join(wanted, [*by, "band"]).withColumn("first", first_place).groupBy(*by).agg(*map(quantile, places))
+    ranked = join_shuffled(banded, wanted, [*by, "band"]).withColumn("first", first_place)
+    return ranked.groupBy(*by).agg(*map(quantile, places))
