@@ -10,14 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from moodgrid import presets, schemas
-from moodgrid.analytics import profile
 from moodgrid.defaults import CHANNELS, CUTOFF, QUARTER_HOUR
-from moodgrid.operators.cells import FeatureCells
-from moodgrid.operators.features import FeatureOptions, feature_schema
+from moodgrid.operators.features import FeatureOptions
 from moodgrid.plans import ingestion, upserts
 from moodgrid.plans.extraction import ExtractionOptions, run_extraction
-from moodgrid.plans.features import run_feature_job, run_posts_to_features
+from moodgrid.plans.features import run_feature_job, run_posts_to_features, write_profiles
 from moodgrid.plans.prices import export_price_bars
+from moodgrid.queries.catalog import QUERIES, describe_queries
 from moodgrid.session import build_session
 from moodgrid.sources.asset_folders import AssetFolder
 from moodgrid.sources.exports import read_export_files
@@ -86,17 +85,14 @@ def _channel_rules(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return presets.watchlist_channel_rules(spark, args.legacy)
 
 
-def _channels(args: argparse.Namespace) -> Sequence[str]:
-    return args.channels or (CHANNELS if args.channel_rules else presets.WATCHLIST_CHANNELS)
-
-
 def _extraction_options(args: argparse.Namespace, step: timedelta) -> ExtractionOptions:
     return ExtractionOptions(args.cutoff, step, args.emotion_means, keywords_bypass_cutoff=args.legacy)
 
 
 def _feature_options(args: argparse.Namespace) -> FeatureOptions:
+    channels = args.channels or (CHANNELS if args.channel_rules else presets.WATCHLIST_CHANNELS)
     return FeatureOptions(
-        args.period, _channels(args), sum_means=args.legacy, fan_out=args.legacy, interpolate_means=args.interpolate
+        args.period, channels, sum_means=args.legacy, fan_out=args.legacy, interpolate_means=args.interpolate
     )
 
 
@@ -111,8 +107,8 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
 def _features(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn a folder of rollups into a folder of gap-free feature tables."""
     rollups, output = (AssetFolder(spark, path, args.folder_format) for path in (args.input, args.output))
-    rules = _channel_rules(spark, args)
-    run_feature_job(rollups, rules, output, _feature_options(args), args.assets, args.emotion_means)
+    emotion_means = any(name.startswith("avg_") for name in rollups.columns())
+    run_feature_job(rollups, _channel_rules(spark, args), output, _feature_options(args), args.assets, emotion_means)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -125,11 +121,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _profile(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write summary statistics, all-zero columns and column families of a folder of features."""
-    folder = AssetFolder(spark, args.input, args.folder_format)
-    features = FeatureCells.of_table(folder.read(feature_schema(_channels(args), args.emotion_means)))
-    reports = {"summary": profile.describe_features, "zeros": profile.zero_columns, "families": profile.family_coverage}
-    for name, report in reports.items():
-        AssetFolder(spark, f"{args.output}/{name}").write(report(features))
+    write_profiles(AssetFolder(spark, args.input, args.folder_format), args.output)
 
 
 def _price_bars(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -171,6 +163,11 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     job.start(watch_folder(spark, args.posts, schemas.POSTS), every=args.every).awaitTermination()
 
 
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a ready-made query on a folder of input tables, and write its result to a new folder as Parquet."""
+    QUERIES[args.name](spark, args.input).write.parquet(args.output)
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="moodgrid", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -183,17 +180,21 @@ def build_parser() -> argparse.ArgumentParser:
         return added
 
     extraction = "posts input-format asset-rules cutoff"
-    channels = "channel-rules channels emotion-means"
+    features = "channel-rules channels period interpolate legacy"
     command("extract", _extract, f"{extraction} output folder-format period emotion-means legacy overwrite")
-    command("features", _features, f"input output folder-format {channels} period assets interpolate legacy")
-    command("run", _run, f"{extraction} output {channels} period interpolate legacy")
-    command("profile", _profile, f"input output folder-format {channels}")
+    command("features", _features, f"input output folder-format {features} assets")
+    command("run", _run, f"{extraction} output {features} emotion-means")
+    command("profile", _profile, "input output folder-format")
     command("price-bars", _price_bars, "prices input-format asset-rules output folder-format cutoff period")
     command("ingest", _ingest, "posts input-format output load")
     command("load-exports", _load_exports, "input output load")
     command("load-responses", _load_responses, "input input-format output load")
     command("refresh", _refresh, f"{extraction} output period until")
     command("stream", _stream, "posts asset-rules output cutoff every").add_argument("job", choices=POST_STREAMS)
+    query = command("query", _query, "input output")
+    query.add_argument("name", choices=QUERIES, metavar="name", help="one of the queries below")
+    query.epilog = f"queries:\n{describe_queries()}"
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
     return parser
 
 

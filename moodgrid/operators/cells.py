@@ -21,7 +21,7 @@ COLUMN_KEY = ("asset", "column_no")
 
 def _unpivot(columns: Sequence[str]) -> Column:
     values = ", ".join(f"double({quoted(name)})" for name in columns)
-    return F.posexplode(F.expr(f"array({values})")).alias("column_no", "value")
+    return F.posexplode(F.expr(f"array({values})").cast("array<double>")).alias("column_no", "value")
 
 
 def _spans(steps: DataFrame, n_rows: Column) -> DataFrame:

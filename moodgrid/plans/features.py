@@ -1,14 +1,18 @@
-"""The feature job, alone or straight after extraction."""
+"""The feature job, alone or straight after extraction, and the profile of its output."""
 
 import logging
 from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
-from moodgrid.operators.cleaning import only_assets, unreadable_rows
+from moodgrid.analytics import profile
+from moodgrid.operators.cells import FeatureCells
+from moodgrid.operators.cleaning import only_assets, unreadable_rows, utc_time
 from moodgrid.operators.features import STANDARD, FeatureOptions, build_features
 from moodgrid.plans import extraction
+from moodgrid.schemas import TIME
 from moodgrid.sources.asset_folders import AssetFolder
 from moodgrid.sources.files import Journal
 
@@ -85,3 +89,25 @@ def run_posts_to_features(
     )
     stages.add({"finished": "features"})
     return run
+
+
+def read_features(folder: AssetFolder) -> DataFrame:
+    """The features in a folder, whatever their channels and metrics.
+
+    Metrics in CSV files are read as doubles and times as text, because that is how legacy files hold them.
+    """
+    as_text = folder.file_format == "csv"
+    schema = StructType().add("asset", "string").add(TIME, "string" if as_text else "timestamp_ntz")
+    for name in folder.columns():
+        if name != TIME:
+            schema.add(name, "long" if name.endswith("_volume") and not as_text else "double")
+    features = folder.read(schema)
+    return features.withColumn(TIME, utc_time(features))
+
+
+def write_profiles(features: AssetFolder, output_dir: str) -> None:
+    """Write each asset's ``summary`` statistics, all-``zeros`` columns and column ``families`` as CSV."""
+    cells = FeatureCells.of_table(read_features(features))
+    reports = {"summary": profile.describe_features, "zeros": profile.zero_columns, "families": profile.family_coverage}
+    for name, report in reports.items():
+        AssetFolder(features.spark, f"{output_dir}/{name}").write(report(cells))

@@ -1,5 +1,7 @@
 """Queries that replay the input tables through the streaming jobs, and return the jobs' final output."""
 
+from typing import TypeVar
+
 from pyspark.sql import DataFrame, SparkSession
 
 from moodgrid.queries.inputs import BATCH_STARTS, Inputs
@@ -13,12 +15,14 @@ from moodgrid.streaming.prices import PriceBarStream, SentimentPriceStream
 from moodgrid.streaming.replay import Feed, by_time, replay, scattered
 from moodgrid.streaming.rollups import ChannelFeatureStream, DistinctPostStream, RollupStream
 
+Job = TypeVar("Job", bound=PostStreamJob)
+
 
 def _unordered_feed(rows: DataFrame) -> Feed:
     return Feed(rows, scattered(rows, len(BATCH_STARTS) + 1))
 
 
-def _replay_posts[Job: PostStreamJob](spark: SparkSession, data_dir: str, job_type: type[Job], *others: Feed) -> Job:
+def _replay_posts(spark: SparkSession, data_dir: str, job_type: type[Job], *others: Feed) -> Job:
     """Run a job over the posts in order of arrival, feeding it only the columns that it reads."""
     tables = Inputs(spark, data_dir)
     job = job_type(tables.asset_rules, scratch_dir(spark, "stream"))

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from fnmatch import fnmatchcase
 from functools import reduce
 from urllib.parse import unquote
 
@@ -52,26 +53,24 @@ class AssetFolder:
         A CSV file with another header or a malformed line is an error; ``sources.exports`` loads such files.
         """
         partitioned, single = self._layout()
-        reader_options = CSV_READ_OPTIONS if self.file_format == "csv" else {}
-        in_file = StructType([field for field in schema if field.name != "asset"])
         parts = []
         if partitioned:
-            rows = self.spark.read.load(
-                f"{self.path}/{_PARTITION_PREFIX}*",
-                self.file_format,
-                schema,
-                basePath=self.path,
-                multiLine=True,
-                **reader_options,
-            )
+            rows = self._load(f"{_PARTITION_PREFIX}*", schema, basePath=self.path, multiLine=True)
             parts.append(restore_empty_names(rows, ["asset"]))
         if single - partitioned:
-            files = f"{self.path}/*.{self.file_format}"
-            rows = self.spark.read.load(files, self.file_format, in_file, recursiveFileLookup=True, **reader_options)
+            in_file = StructType([field for field in schema if field.name != "asset"])
+            rows = self._load(f"*.{self.file_format}", in_file, recursiveFileLookup=True)
             rows = rows.withColumn("asset", asset_from_path(source_path(), self.file_format))
             parts.append(rows.where(~F.col("asset").isin(sorted(single & partitioned))))
         return reduce(DataFrame.unionByName, parts, literal_table(self.spark, [], schema))
 
+    def columns(self) -> list[str]:
+        """The column names that the files declare, going by one of them; none if there are no files."""
+        if not any(self._layout()):
+            return []
+        files = self.spark.read.options(header=True, recursiveFileLookup=True, pathGlobFilter=f"*.{self.file_format}")
+        return files.load(self.path, self.file_format).columns
+
     def finished_assets(self) -> set[str]:
         """The assets whose output is complete, learned from the folder's listing without reading any rows."""
         present = set().union(*self._layout())
@@ -97,6 +96,12 @@ class AssetFolder:
     def _runs(self) -> Journal:
         return Journal(self.spark, f"{self.path}/_runs")
 
+    def _load(self, pattern: str, schema: StructType, **options) -> DataFrame:
+        """Read the entries that match a pattern. Spark warns about patterns, so one is only used if needed."""
+        all_match = all(fnmatchcase(name, pattern) for name in self._folder.names())
+        reader = self.spark.read.options(**options, **(CSV_READ_OPTIONS if self.file_format == "csv" else {}))
+        return reader.load(self.path if all_match else f"{self.path}/{pattern}", self.file_format, schema)
+
     def _layout(self) -> tuple[set[str], set[str]]:
         """The assets that have a folder, and those that have a single file."""
         partitioned, single = set(), set()

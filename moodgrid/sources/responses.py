@@ -21,14 +21,16 @@ _RECORD = ", ".join(
 )
 
 
-def _envelope() -> Column:
-    """The parsed body; null unless it is exactly one JSON object.
+def _with_envelope(responses: DataFrame) -> DataFrame:
+    """Add ``envelope``, the parsed body; null unless the body is exactly one JSON object.
 
     Spark's parser stops at the end of the first value. Parsing the body as the first element of a list makes
     it read on, and so notice anything that trails the object.
     """
     parsed = F.from_json(F.concat(F.lit("["), "body", F.lit(",{}]")), f"array<{_ENVELOPE}>", _STRICT_JSON)
-    return F.get(F.transform(F.array(parsed), lambda found: F.when(F.size(found) == 2, found[0])), 0)
+    # Exploding a list of one parses each body once; as a plain column it would be parsed again by every filter.
+    listed = responses.withColumn("envelope", F.explode(F.array(parsed)))
+    return listed.withColumn("envelope", F.when(F.size("envelope") == 2, F.get("envelope", 0)))
 
 
 def _with_fault(responses: DataFrame) -> DataFrame:
@@ -40,7 +42,7 @@ def _with_fault(responses: DataFrame) -> DataFrame:
         .when(envelope.isNull(), "not_a_json_object")
         .when(envelope["columns"].isNull() | envelope["data"].isNull(), "not_a_result_set")
     )
-    return responses.select("*", F.explode(F.array(_envelope())).alias("envelope")).withColumn("reason", reason)
+    return _with_envelope(responses).withColumn("reason", reason)
 
 
 def _text(name: str) -> Column:

@@ -104,10 +104,14 @@ class ClosedStepStream(ClosingStreamJob):
         self.output().commit(with_mean_sentiment(closed), progress=progress)
 
     def divert(self, late: DataFrame, batch_no: int) -> None:
-        side_table = self.table("late")
+        side_table = self.late()
         if not side_table.has_batch(batch_no):
             side_table.commit(late, progress={"batch": batch_no})
 
+    def late(self) -> VersionedTable:
+        """The matches that came too late for their step, laid out by their day of arrival."""
+        return self.table("late", "ingested_at")
+
     def result(self) -> DataFrame:
         return self.output().read()
 

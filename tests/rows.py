@@ -1,10 +1,12 @@
 """Small tables built by hand."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from moodgrid import schemas
+from moodgrid.defaults import CHANNELS
 from moodgrid.session import literal_table
 
 NAN = float("nan")
@@ -23,6 +25,12 @@ def post(time: str | datetime = "00:00", **fields) -> dict:
     return usual | {"__time": time, "ingested_at": time} | fields
 
 
+def feature_columns(channels: Sequence[str] = CHANNELS, stats: Sequence[str] = ("sum",)) -> list[str]:
+    """The header that a feature file should have."""
+    metrics = ["volume", "sentiment", *(f"{stat}_emotion_{name}" for name in schemas.EMOTIONS for stat in stats)]
+    return ["__time", *(f"{channel}_{metric}" for channel in channels for metric in metrics), "total_volume"]
+
+
 def values(rows: DataFrame, *columns: str) -> list:
     """The given columns, or all, sorted with nulls first: tuples, or plain values for a single column."""
     chosen = rows.select(*columns) if columns else rows

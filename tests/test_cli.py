@@ -64,3 +64,16 @@ def test_price_bars_use_the_watchlist_tokens(spark, tmp_path):
     (tmp_path / "prices.csv").write_text("__time,token,value\n2023-10-17 00:01:00,shiba-inu,2.0\n")
     run("price-bars", prices=tmp_path / "prices.csv", input_format="csv", output=tmp_path / "bars")
     assert list(read_asset(tmp_path / "bars", "shib").close_value) == [2.0]
+
+
+def test_responses_are_loaded(spark, awkward_dir, tmp_path):
+    run("load-responses", input=f"{awkward_dir}/query_responses.parquet", output=tmp_path, load="first")
+    assert "not_a_json_object" in values(spark.read.parquet(str(tmp_path / "quarantine")), "reason")
+
+
+def test_any_query_can_be_listed_and_run(spark, awkward_dir, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        run("query --help")
+    assert "volume_spikes" in capsys.readouterr().out
+    run("query token_price_series", input=awkward_dir, output=tmp_path / "prices")
+    assert spark.read.parquet(str(tmp_path / "prices")).columns == ["__time", "value"]

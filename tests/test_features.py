@@ -10,10 +10,10 @@ from moodgrid.defaults import FOUR_HOURS, MINUTE
 from moodgrid.operators.cells import FeatureCells
 from moodgrid.operators.channels import align_on_time, channel_rows
 from moodgrid.operators.cleaning import readable_rows
-from moodgrid.operators.features import LEGACY, STANDARD, FeatureOptions, build_features, feature_schema
+from moodgrid.operators.features import LEGACY, STANDARD, FeatureOptions, build_features
 from moodgrid.schemas import ROLLUP_KEY, rollup_schema
 from tests.compare import assert_same_rows
-from tests.rows import NAN, at, values
+from tests.rows import NAN, at, feature_columns, values
 
 
 @pytest.fixture(scope="module")
@@ -100,7 +100,9 @@ def test_interpolation_fills_means_but_not_totals(rollup):
 def test_every_channel_has_its_columns_even_without_rows(make, emotion_means, width):
     features = features_of(make.table(rollup_schema(emotion_means)))
     assert len(features.columns) == 1 + width
-    assert features.schema.simpleString() == feature_schema(presets.WATCHLIST_CHANNELS, emotion_means).simpleString()
+    stats = ("avg", "sum") if emotion_means else ("sum",)
+    assert features.columns[1:] == feature_columns(presets.WATCHLIST_CHANNELS, stats)
+    assert all(kind == ("bigint" if name.endswith("volume") else "double") for name, kind in features.dtypes[2:])
 
 
 @pytest.mark.parametrize("channels", [(), ("news", "news"), ("total",)])

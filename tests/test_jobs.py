@@ -6,7 +6,6 @@ from pathlib import Path
 import pytest
 
 from moodgrid.operators.channels import channel_rows
-from moodgrid.operators.features import feature_schema
 from moodgrid.operators.matching import match_posts, topics_only
 from moodgrid.plans import corrections, features, ingestion, upserts
 from moodgrid.plans.extraction import extract_rollups, read_rollups, run_extraction
@@ -16,7 +15,7 @@ from moodgrid.sources.asset_folders import AssetFolder
 from moodgrid.sources.tables import InputTables
 from moodgrid.sources.versioned import VersionedTable
 from tests.compare import assert_same_rows
-from tests.rows import NAN, at, post, values
+from tests.rows import NAN, at, feature_columns, post, values
 
 
 class Stopped(Exception):
@@ -71,7 +70,7 @@ def test_feature_files_are_wide_and_in_time_order(spark, make, tmp_path, setting
     assert run.unreadable_rows == 1
     assert AssetFolder(spark, str(tmp_path)).reports().latest == {"unreadable_rows": 1}
     parts = [list(csv.reader(path.read_text().splitlines())) for path in csv_files(tmp_path)]
-    assert len(parts) > 1 and all(part[0] == feature_schema().names[1:] for part in parts)
+    assert len(parts) > 1 and all(part[0] == feature_columns() for part in parts)
     times = [line[0] for part in parts for line in part[1:]]
     assert times == sorted(set(times)) and len(times) == 2 * 96 + 1
 
@@ -97,6 +96,26 @@ def test_a_missing_rollup_folder_gives_no_features(spark, make, tmp_path):
         features.run_feature_job(rollups, make.channel_rules(), rollups)
 
 
+def test_files_written_by_pandas_are_read(spark, make, tmp_path):
+    (tmp_path / "raw").mkdir()
+    saved = make.saved(("2023-10-17T00:00:00.000Z", 2, "a.example", None, None, 0.5)).drop("asset")
+    saved.toPandas().to_csv(tmp_path / "raw" / "2222.csv", index=False)
+    rollups, output = AssetFolder(spark, str(tmp_path / "raw")), AssetFolder(spark, str(tmp_path / "new"), "parquet")
+    features.run_feature_job(rollups, make.channel_rules(), output)
+    assert values(features.read_features(output), "asset", "microblog_sum_emotion_joy", "total_volume") == [
+        ("2222", 0.5, 2),
+    ]
+
+    (tmp_path / "old").mkdir()
+    (tmp_path / "old" / "a.csv").write_text("__time,4chan_volume\n2023-10-17 00:00:00+00:00,3.0\n")
+    assert values(features.read_features(AssetFolder(spark, str(tmp_path / "old")))) == [("a", at("00:00"), 3.0)]
+
+
+def test_a_missing_feature_folder_has_an_empty_profile(spark, tmp_path):
+    features.write_profiles(AssetFolder(spark, str(tmp_path / "missing")), str(tmp_path / "profile"))
+    assert csv_files(tmp_path) == []
+
+
 def test_a_restart_after_extraction_reuses_the_rollups(make, tmp_path, monkeypatch):
     def run(*posts):
         finished = features.run_posts_to_features(make.posts(*posts), make.rules(), make.channel_rules(), str(tmp_path))

@@ -1,11 +1,15 @@
 """Streaming jobs across batches, stops and restarts."""
 
+from datetime import timedelta
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from moodgrid.sources.asset_folders import CSV_WRITE_OPTIONS
 from moodgrid.sources.files import Journal
 from moodgrid.streaming.closing import ClosedStepStream, SentimentAlertStream
 from moodgrid.streaming.episodes import EpisodeStream
+from moodgrid.streaming.job import watch_folder
 from moodgrid.streaming.prices import PriceBarStream, SentimentPriceStream
 from moodgrid.streaming.replay import Feed, by_time, replay
 from moodgrid.streaming.rollups import ChannelFeatureStream, DistinctPostStream, RollupStream
@@ -49,6 +53,20 @@ def test_a_restarted_stream_counts_a_replayed_batch_once(make, tmp_path, stop_af
     assert values(RollupStream(make.rules(), str(tmp_path)).result(), "volume", "sentiment") == [(2, 0.5)]
 
 
+def test_a_running_stream_picks_up_csv_files(spark, make, tmp_path):
+    inbox = str(tmp_path / "inbox")
+    saved = make.saved(("2023-10-17T02:15:00+02:00", 3, "a.example", "news", 0.5), ("never", 9, "a.example"))
+    saved.write.options(**CSV_WRITE_OPTIONS).csv(inbox)
+    job = ChannelFeatureStream(make.channel_rules(), str(tmp_path / "job"))
+    running = job.start(watch_folder(spark, inbox, saved.schema, "csv"), every=timedelta(seconds=0.5))
+    try:
+        running.processAllAvailable()
+        assert running.isActive
+    finally:
+        running.stop()
+    assert values(job.result(), "__time", "microblog_volume", "total_volume") == [(at("00:00"), 3, 6)]
+
+
 def test_an_empty_stream_has_an_empty_result(make, tmp_path):
     job = ClosedStepStream(make.rules(), str(tmp_path))
     replay(job, Feed(make.posts(), by_time("ingested_at", [])))
@@ -83,7 +101,7 @@ def test_a_step_is_published_once_and_later_posts_are_diverted(make, tmp_path, s
     until_done(job.apply, make.posts(post("00:03", ingested_at=at("00:22")), out_of_order), 2)
     until_done(job.finish)
     assert values(job.result(), "__time", "volume") == [(at("00:00"), 2), (at("00:15"), 1), (at("09:00"), 1)]
-    assert values(job.table("late").read(), "__time") == [at("00:03"), at("00:04")]
+    assert values(job.late().read(), "__time") == [at("00:03"), at("00:04")]
 
 
 def test_an_open_alert_survives_restarts(make, tmp_path, stop_after_each_change):
