@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodgrid.defaults import QUARTER_HOUR
+from moodgrid.functions.evaluation import evaluated_once
 from moodgrid.functions.numbers import finite
 from moodgrid.functions.time import time_floor
 from moodgrid.operators.channels import SERIES_KEY, all_channels, channel_rows, fan_out_factor, with_channels
@@ -47,7 +48,7 @@ def faulty_rows(rollup: DataFrame, period: timedelta = QUARTER_HOUR) -> DataFram
     repeated = timed.groupBy("key").count().where((F.col("count") > 1) & F.col("key.instant").isNotNull())
     faults = _row_faults(period) | {"repeated": F.col("count").isNotNull()}
     names = F.array_compact(F.array(*(F.when(found, name) for name, found in faults.items())))
-    judged = join_summary(timed, repeated, "key", "left").select(*rollup.columns, names.alias("faults"))
+    judged = join_summary(timed, repeated, "key", "left").select(*rollup.columns, evaluated_once(names).alias("faults"))
     return judged.where(F.size("faults") > 0)
 
 

@@ -13,7 +13,7 @@ from moodgrid.operators.joins import join_shuffled
 from moodgrid.operators.ranking import top_rows
 from moodgrid.operators.rollup import summed
 from moodgrid.schemas import EMOTION_SUMS, EMOTIONS, TIME
-from moodgrid.session import materialize
+from moodgrid.session import iterate, materialize
 
 HALF_LIFE = timedelta(hours=6)
 _FADING_TOTALS = ("weight", "tone")
@@ -113,7 +113,5 @@ def domain_bias(matches: DataFrame, iterations: int = 10, shrinkage: float = 10)
         moods = biased_cells.groupBy("asset", "post_date").agg(mood)
         return cells.join(moods, ["asset", "post_date"]).groupBy("domain").agg(*fitted)
 
-    domains = refit(cells.withColumn("bias", F.lit(0.0)))
-    for _ in range(iterations - 1):
-        domains = refit(cells.join(domains.select("domain", "bias"), "domain"))
-    return domains
+    first_fit = refit(cells.withColumn("bias", F.lit(0.0)))
+    return iterate(lambda fit: refit(cells.join(fit.select("domain", "bias"), "domain")), first_fit, iterations - 1)

@@ -6,10 +6,11 @@ applied by a join, so the vocabulary can be of any size.
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodgrid.defaults import CUTOFF
+from moodgrid.functions.evaluation import evaluated_once
 from moodgrid.functions.text import distinct_keywords
 from moodgrid.functions.time import since
 from moodgrid.models.store import ModelStore
@@ -24,23 +25,24 @@ _EVERY_POST = ""
 
 def labelled_posts(posts: DataFrame, rules: DataFrame, cutoff: datetime | None = CUTOFF) -> DataFrame:
     """The posts with ``keywords`` and at most one asset by topic, which is their ``topic_asset``."""
-    rows = with_assets(posts, topics_only(rules), cutoff).withColumn("keywords", F.sort_array(distinct_keywords()))
+    rows = (
+        with_assets(posts, topics_only(rules), cutoff)
+        .withColumn("assets", evaluated_once(F.col("assets")))
+        .withColumn("keywords", evaluated_once(F.sort_array(distinct_keywords())))
+    )
     usable = rows.where((F.size("keywords") > 0) & (F.size("assets") <= 1))
     return usable.select("post_id", TIME, F.get("assets", 0).alias("topic_asset"), "keywords")
 
 
-def _each_keyword(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("keyword", F.explode(F.array_append("keywords", _EVERY_POST)))
-
-
 def keyword_weights(labelled: DataFrame, smoothing: float = 5.0) -> DataFrame:
     """How much each keyword raises the log odds of each asset that it has been seen with.
 
     A keyword's split over the assets is smoothed with ``smoothing`` posts that are split like all posts. Assets
     that it was never seen with then all have the weight 0, and need no row.
     """
-    examples = _each_keyword(labelled.where(F.col("topic_asset").isNotNull()))
-    counts = materialize(examples.groupBy("keyword", F.col("topic_asset").alias("asset")).count())
+    examples = labelled.where(F.col("topic_asset").isNotNull())
+    held = examples.withColumn("keyword", F.explode(F.array_append("keywords", _EVERY_POST)))
+    counts = materialize(held.groupBy("keyword", F.col("topic_asset").alias("asset")).count())
     sizes = counts.where(F.col("keyword") == _EVERY_POST)
     priors = sizes.select("asset", (F.col("count") / sizes.select(F.sum("count")).scalar()).alias("prior"))
     evidence = F.log1p(F.col("count") / (smoothing * F.col("prior")))
@@ -48,16 +50,37 @@ def keyword_weights(labelled: DataFrame, smoothing: float = 5.0) -> DataFrame:
     return counts.join(priors, "asset").select("keyword", "asset", weight.alias("weight"))
 
 
+def _priors(weights: DataFrame) -> Column:
+    """The assets that the model knows, in order, each with its prior. There is one entry per asset rule at most."""
+    entries = F.sort_array(F.collect_list(F.struct("asset", "weight")))
+    return weights.where(F.col("keyword") == _EVERY_POST).select(entries).scalar()
+
+
+def _weight_lists(weights: DataFrame) -> DataFrame:
+    """One row per keyword, with its ``weights`` in the order of the priors."""
+    known = weights.groupBy("keyword").agg(
+        F.map_from_entries(F.collect_list(F.struct("asset", "weight"))).alias("known")
+    )
+    listed = F.transform("priors.asset", lambda asset: F.coalesce(F.col("known")[asset], F.lit(0.0)))
+    return known.withColumn("priors", _priors(weights)).select("keyword", listed.alias("weights"))
+
+
 def predict_assets(rows: DataFrame, weights: DataFrame) -> DataFrame:
     """Replace ``keywords`` by the ``predicted_asset`` and its probability, ``confidence``.
 
-    Each distinct list of keywords is scored once.
+    Each distinct list of keywords is scored once, for all assets together.
     """
-    evidence = _each_keyword(rows.select("keywords").distinct()).join(weights, "keyword")
-    scores = evidence.groupBy("keywords", "asset").agg(F.sum("weight").alias("score"))
-    best = F.max(F.struct("score", "asset"))
-    odds = F.aggregate(F.collect_list("score"), F.lit(0.0), lambda total, score: total + F.exp(score - best["score"]))
-    verdicts = scores.groupBy("keywords").agg(best["asset"].alias("predicted_asset"), (1 / odds).alias("confidence"))
+    held = rows.select("keywords").distinct().withColumn("keyword", F.explode("keywords"))
+    evidence = join_summary(held, _weight_lists(weights), "keyword", "left")
+    lists = evidence.groupBy("keywords").agg(F.collect_list("weights").alias("evidence"))
+    scores = F.aggregate("evidence", "priors.weight", lambda total, more: F.zip_with(total, more, lambda a, b: a + b))
+    scored = lists.withColumn("priors", _priors(weights)).withColumn("scores", scores)
+    odds = F.aggregate("scores", F.lit(0.0), lambda total, score: total + F.exp(score - F.col("best")))
+    verdicts = scored.withColumn("best", F.array_max("scores")).select(
+        "keywords",
+        F.get("priors.asset", F.array_position("scores", F.col("best")).cast("int") - 1).alias("predicted_asset"),
+        F.try_divide(F.lit(1), odds).alias("confidence"),
+    )
     return join_summary(rows, verdicts, "keywords").drop("keywords")
 
 

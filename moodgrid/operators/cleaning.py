@@ -5,6 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodgrid.functions.evaluation import evaluated_once
 from moodgrid.functions.numbers import finite
 from moodgrid.functions.time import parse_time
 from moodgrid.schemas import TIME
@@ -31,7 +32,9 @@ def unreadable_rows(rows: DataFrame) -> DataFrame:
 
 def readable_rows(rows: DataFrame) -> DataFrame:
     """The rows whose time is readable, with that time as UTC and with finite scores."""
-    return finite_scores(rows).withColumn(TIME, utc_time(rows)).where(F.col(TIME).isNotNull())
+    if _has_text_time(rows):
+        rows = rows.withColumn(TIME, evaluated_once(parse_time(TIME)))
+    return finite_scores(rows.where(F.col(TIME).isNotNull()))
 
 
 def only_assets(rows: DataFrame, assets: Collection[str] | DataFrame | None) -> DataFrame:

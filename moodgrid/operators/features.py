@@ -21,7 +21,7 @@ from moodgrid.operators.channels import (
     widen_channels,
     with_total_volume,
 )
-from moodgrid.operators.cleaning import finite_scores, readable_rows
+from moodgrid.operators.cleaning import finite_scores, readable_rows, utc_time
 from moodgrid.operators.rollup import step
 from moodgrid.operators.series import (
     densify,
@@ -89,6 +89,7 @@ def _fanned_out(rollup: DataFrame, rules: DataFrame, options: FeatureOptions) ->
         channel_rows(finite_scores(rollup), rules, options.channels)
         .groupBy(*SERIES_KEY, "channel")
         .agg(F.count("*").alias("n_rows"), *_combined(metrics, options.sum_means))
+        .where(utc_time(rollup).isNotNull())
         .withColumn("factor", fan_out_factor())
     )
     totals = [name for name in metrics if options.sum_means or not is_mean(name)]

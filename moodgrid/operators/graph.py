@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodgrid.operators.joins import join_summary
-from moodgrid.session import materialize
+from moodgrid.session import iterate, materialize
 
 
 def _least_neighbours(links: DataFrame, node: str) -> DataFrame:
@@ -59,8 +59,9 @@ def personalized_pagerank(links: DataFrame, seeds: DataFrame, iterations: int =
     arcs = materialize(arcs.join(nodes, "node"))
     share = (F.col("score") / F.col("strength")).alias("share")
     new_score = (damping * F.sum(F.col("share") * F.col("weight")) + (1 - damping) * base).alias("score")
-    scores = nodes.withColumn("score", base)
-    for _ in range(iterations):
+
+    def spread(scores: DataFrame) -> DataFrame:
         sent = arcs.join(scores.select(F.col("node").alias("source"), share), "source")
-        scores = sent.groupBy("node", "strength", "is_seed").agg(new_score)
-    return scores.drop("strength")
+        return sent.groupBy("node", "strength", "is_seed").agg(new_score)
+
+    return iterate(spread, nodes.withColumn("score", base), iterations).drop("strength")

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -14,10 +14,12 @@ from moodgrid.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# No result depends on these; they cut the fixed cost of wide plans and of jobs with many short stages.
+# No result depends on these. They cut the fixed cost of wide plans and of jobs with many short stages, and keep
+# generated methods small enough for the JVM to compile.
 RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
@@ -58,6 +60,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(table.path)
 
 
+def iterate(step: Callable[[DataFrame], DataFrame], state: DataFrame, times: int, cut_every: int = 5) -> DataFrame:
+    """Apply ``step`` again and again, storing the state now and then so that plans and recovery stay short."""
+    for done in range(times):
+        state = step(materialize(state) if done and done % cut_every == 0 else state)
+    return state
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block. Lost parts are computed again."""

@@ -6,6 +6,7 @@ An answer's body is ``{"columns": [...], "data": [record, ...]}``, and a record
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodgrid.functions.evaluation import evaluated_once
 from moodgrid.functions.numbers import finite
 from moodgrid.functions.time import parse_time
 from moodgrid.schemas import EMOTION_SUMS, SOURCE, TIME
@@ -28,8 +29,7 @@ def _with_envelope(responses: DataFrame) -> DataFrame:
     it read on, and so notice anything that trails the object.
     """
     parsed = F.from_json(F.concat(F.lit("["), "body", F.lit(",{}]")), f"array<{_ENVELOPE}>", _STRICT_JSON)
-    # Exploding a list of one parses each body once; as a plain column it would be parsed again by every filter.
-    listed = responses.withColumn("envelope", F.explode(F.array(parsed)))
+    listed = responses.withColumn("envelope", evaluated_once(parsed))
     return listed.withColumn("envelope", F.when(F.size("envelope") == 2, F.get("envelope", 0)))
 
 
@@ -57,7 +57,7 @@ def decode_responses(responses: DataFrame) -> DataFrame:
     """
     good = _with_fault(responses.where(F.col("status_code") == 200)).where(F.col("reason").isNull())
     records = good.select("response_id", "asset", "fetched_at", F.posexplode("envelope.data").alias("place", "json"))
-    fields = records.select("*", F.inline_outer(F.array(F.from_json("json", _RECORD))))
+    fields = records.withColumn("record", evaluated_once(F.from_json("json", _RECORD))).select("*", "record.*")
     return fields.select(
         "response_id",
         (F.col("place") + 1).alias("record_no"),

@@ -70,6 +70,13 @@ def test_two_news_rows_double_the_other_channels_in_legacy_features(rollup):
     ]
 
 
+def test_a_flood_of_unreadable_rows_cannot_overflow_legacy_features(make):
+    hosts = ("twitter.com", "reddit.com", "youtube.com", "4channel.org", "ft.com", "nulltx.com")
+    flood = make.saved(*((None, 1, host, "news") for host in hosts for _ in range(2000)))
+    saved = flood.union(make.saved(("2023-10-17 00:00:00", 3, "twitter.com")))
+    assert values(features_of(saved, LEGACY), "total_volume") == [3]
+
+
 def test_outer_joining_the_channels_multiplies_rows_in_the_same_way(spark, rollup):
     rows = channel_rows(readable_rows(rollup), presets.watchlist_channel_rules(spark))
     joined = align_on_time({name: rows.where(rows.channel == name) for name in ("twitter", "4chan", "news")})
