@@ -11,13 +11,29 @@ from moodgrid.operators.features import FeatureOptions, channel_steps
 from moodgrid.operators.series import Lookback, densify, fill_zero, with_known_neighbours, with_next
 from moodgrid.schemas import TIME
 
+HOURLY = FeatureOptions(period=HOUR)
+
 # Activity is compared over this many recent steps with the level of the many before them.
 RECENT_STEPS = 4
 BASELINE_STEPS = 72
 
 
+def _all_channels(rollup: DataFrame, channel_rules: DataFrame, options: FeatureOptions) -> DataFrame:
+    """Each asset's gap-free series of totals over its channels' features."""
+    by_step = channel_steps(rollup, channel_rules, options).groupBy("asset", TIME)
+    steps = by_step.agg(
+        F.sum("volume").alias("volume"),
+        weighted_sum("sentiment").alias("tone"),
+        weight_of("sentiment").alias("scored"),
+        F.sum("sum_emotion_excitement").alias("excitement"),
+        F.sum("sum_emotion_fear").alias("fear"),
+        F.count("*").alias("n_channels"),
+    )
+    return fill_zero(densify(steps, options.period))
+
+
 def _with_signals(series: DataFrame, period: timedelta) -> DataFrame:
-    """Add ``surprise``, how many Poisson deviations recent volume lies above its usual level, and recent ``mood``."""
+    """Add the recent ``mood``, and recent against usual volume as a ratio (``lift``) and in Poisson deviations."""
     past = Lookback(series, period, RECENT_STEPS + BASELINE_STEPS - 1)
     recent, baseline = past.steps_ago(RECENT_STEPS - 1), past.steps_ago(RECENT_STEPS + BASELINE_STEPS - 1, RECENT_STEPS)
     volume = F.sum("volume").over(recent)
@@ -36,10 +52,26 @@ def _carried(rows: DataFrame, value: Column, side: str, into: str, period: timed
     return neighbours.withColumn(into, F.col(f"{into}_{side}.value")).drop(f"{into}_{side}")
 
 
+def _spells(judged: DataFrame, period: timedelta) -> DataFrame:
+    """Sum up each run of steps that have the same ``regime``. A run is known by the time at which it ends."""
+    followed = with_next(judged, ["asset"], period, ["regime"])
+    ending = F.when(~F.col("regime").eqNullSafe(F.col("next.regime")), F.col(TIME) + period)
+    figures = {
+        "n_steps": F.count("*"),
+        "total_volume": F.sum("volume"),
+        "sentiment": F.try_divide(F.sum("tone"), F.sum("scored")),
+        "peak_lift": F.max("lift"),
+        "peak_channels": F.max("n_channels"),
+    }
+    runs = _carried(followed, ending, "after", "ended_at", period).groupBy("asset", "regime", "ended_at")
+    spells = runs.agg(F.min(TIME).alias("started_at"), *(figure.alias(name) for name, figure in figures.items()))
+    return spells.select("asset", "started_at", "ended_at", "regime", *figures)
+
+
 def sentiment_regimes(
     rollup: DataFrame,
     channel_rules: DataFrame,
-    options: FeatureOptions = FeatureOptions(period=HOUR),
+    options: FeatureOptions = HOURLY,
     enter_lift: float = 2.0,
     leave_lift: float = 1.25,
     min_surprise: float = 3.0,
@@ -52,29 +84,11 @@ def sentiment_regimes(
     No step's regime depends on later steps.
     """
     period = options.period
-    steps = channel_steps(rollup, channel_rules, options).groupBy("asset", TIME).agg(
-        F.sum("volume").alias("volume"),
-        weighted_sum("sentiment").alias("tone"),
-        weight_of("sentiment").alias("scored"),
-        F.sum("sum_emotion_excitement").alias("excitement"),
-        F.sum("sum_emotion_fear").alias("fear"),
-        F.count("*").alias("n_channels"),
-    )
     stirred = (F.col("lift") >= enter_lift) & (F.col("surprise") >= min_surprise)
     verdict = (
         F.when(stirred & (F.col("mood") >= 0), "hype")
         .when(stirred, "panic")
         .when(F.col("lift").isNull() | (F.col("lift") <= leave_lift), "calm")
     )
-    judged = _carried(_with_signals(fill_zero(densify(steps, period)), period), verdict, "before", "regime", period)
-    followed = with_next(judged, ["asset"], period, ["regime"])
-    ending = F.when(~F.col("regime").eqNullSafe(F.col("next.regime")), F.col(TIME) + period)
-    spells = _carried(followed, ending, "after", "ended_at", period).groupBy("asset", "regime", "ended_at").agg(
-        F.min(TIME).alias("started_at"),
-        F.count("*").alias("n_steps"),
-        F.sum("volume").alias("total_volume"),
-        F.try_divide(F.sum("tone"), F.sum("scored")).alias("sentiment"),
-        F.max("lift").alias("peak_lift"),
-        F.max("n_channels").alias("peak_channels"),
-    )
-    return spells.select("asset", "started_at", "ended_at", *spells.drop("asset", "started_at", "ended_at").columns)
+    signals = _with_signals(_all_channels(rollup, channel_rules, options), period)
+    return _spells(_carried(signals, verdict, "before", "regime", period), period)

@@ -50,12 +50,13 @@ class ClosingStreamJob(PostStreamJob):
         matches = self.matches(batch)
         on_time = ~is_late(self.period, self.grace) & self._unpublished()
         self.divert(matches.where(~on_time), batch_no)
-        totals = [*self.totals(), F.max("ingested_at").alias("ingested_at")]
-        steps = matches.where(on_time).groupBy("asset", step(self.period)).agg(*totals)
+        latest_arrival = F.max("ingested_at").alias("ingested_at")
+        steps = matches.where(on_time).groupBy("asset", step(self.period)).agg(*self.totals(), latest_arrival)
         if waiting.days:
+            totals = steps.drop("asset", TIME, "ingested_at").columns
             both = waiting.read().where(self._unpublished()).unionByName(steps)
-            steps = both.groupBy("asset", TIME).agg(*summed(steps.columns[2:-1]), totals[-1])
-        self._advance(steps, F.max("ingested_at"), {"batch": batch_no})
+            steps = both.groupBy("asset", TIME).agg(*summed(totals), latest_arrival)
+        self._advance(steps, latest_arrival, {"batch": batch_no})
 
     def finish(self) -> None:
         """Close every open step. Call this when the stream has stopped and no more input will come."""
@@ -120,6 +121,7 @@ def sentiment_alerts(series: DataFrame, opens_at: float, clears_at: float) -> Da
     """One row per spell that starts at a sentiment of ``opens_at`` or less and ends at ``clears_at`` or more.
 
     Low steps belong to the same alert exactly if the same step clears them, so grouping replaces a walk.
+    ``series`` has one row per asset and step, however many posts lie behind it.
     """
     backwards = Window.partitionBy("asset").orderBy(F.desc(TIME))
     next_clearing = F.min(F.when(F.col("sentiment") >= clears_at, F.col(TIME))).over(backwards)
@@ -168,7 +170,8 @@ class SentimentAlertStream(ClosingStreamJob):
         if alerts.days:
             # An open alert carries on as if it were one low step at the time that it opened.
             still_open = alerts.read().where(F.col("cleared_at").isNull())
-            series = series.union(still_open.select("asset", "opened_at", "lowest_sentiment"))
+            as_steps = still_open.withColumnsRenamed({"opened_at": TIME, "lowest_sentiment": "sentiment"})
+            series = series.unionByName(as_steps.drop("cleared_at"))
         alerts.upsert(sentiment_alerts(series, self.opens_at, self.clears_at), ["asset", "opened_at"], progress)
 
     def result(self) -> DataFrame:
