@@ -7,13 +7,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodgrid.defaults import CUTOFF, GRACE, HOUR, QUARTER_HOUR
-from moodgrid.functions.time import EPOCH, MICROSECOND, is_late, since, step_deadline
+from moodgrid.functions.time import EPOCH, MICROSECOND, is_late, since, step_deadline, timestamp
 from moodgrid.operators.rollup import rollup_totals, sentiment_totals, step, summed, with_mean_sentiment
 from moodgrid.schemas import SCORES, SOURCE, TIME
 from moodgrid.session import cached
 from moodgrid.sources.versioned import VersionedTable
 from moodgrid.streaming.job import PostStreamJob
 
+# Alerts are filed by the day that they clear, and open ones under this day, so a batch never reads history.
+STILL_OPEN = datetime(9999, 12, 31)
+
 
 class ClosingStreamJob(PostStreamJob):
     """Totals each asset's open steps, and publishes a step once arrivals have passed its end plus ``grace``.
@@ -159,7 +162,7 @@ class SentimentAlertStream(ClosingStreamJob):
         self.min_posts = min_posts
 
     def output(self) -> VersionedTable:
-        return self.table("alerts", "opened_at")
+        return self.table("alerts", "filed_at")
 
     def totals(self) -> list[Column]:
         return sentiment_totals()
@@ -167,12 +170,14 @@ class SentimentAlertStream(ClosingStreamJob):
     def publish(self, closed: DataFrame, progress: dict) -> None:
         alerts = self.output()
         series = with_mean_sentiment(closed.where(F.col("sentiment_count") >= self.min_posts)).drop("volume")
-        if alerts.days:
+        open_day = [STILL_OPEN.date().isoformat()]
+        if alerts.exists:
             # An open alert carries on as if it were one low step at the time that it opened.
-            still_open = alerts.read().where(F.col("cleared_at").isNull())
-            as_steps = still_open.withColumnsRenamed({"opened_at": TIME, "lowest_sentiment": "sentiment"})
-            series = series.unionByName(as_steps.drop("cleared_at"))
-        alerts.upsert(sentiment_alerts(series, self.opens_at, self.clears_at), ["asset", "opened_at"], progress)
+            as_steps = alerts.read(open_day).withColumnsRenamed({"opened_at": TIME, "lowest_sentiment": "sentiment"})
+            series = series.unionByName(as_steps.select(*series.columns))
+        current = sentiment_alerts(series, self.opens_at, self.clears_at)
+        filed_at = F.coalesce("cleared_at", timestamp(STILL_OPEN))
+        alerts.commit(current.withColumn("filed_at", filed_at), open_day, progress)
 
     def result(self) -> DataFrame:
-        return self.output().read()
+        return self.output().read().drop("filed_at")
