@@ -8,8 +8,8 @@ from itertools import pairwise
 
 import pytest
 
+from moodgrid.analytics import sketches
 from moodgrid.analytics.regimes import sentiment_regimes
-from moodgrid.analytics.sketches import frequent_keywords
 from moodgrid.defaults import HOUR
 from moodgrid.queries import quality, signals
 from moodgrid.queries.features_sql import features
@@ -58,7 +58,7 @@ def test_weekly_reach_is_within_five_percent(spark, awkward_dir, matches_by_asse
 
 @pytest.mark.parametrize("capacity", [10_000, 8], ids=["sketched", "overloaded"])
 def test_frequent_keywords_keep_their_promise(spark, awkward_dir, matches_by_asset, capacity):
-    found = frequent_keywords(Inputs(spark, awkward_dir).matches, capacity=capacity).collect()
+    found = sketches.frequent_keywords(Inputs(spark, awkward_dir).matches, capacity=capacity).collect()
     for asset, matches in matches_by_asset.items():
         counts = Counter(keyword for match in matches for keyword in match["keywords"] - {""})
         reported = {row.keyword: row for row in found if row.asset == asset}
@@ -68,6 +68,27 @@ def test_frequent_keywords_keep_their_promise(spark, awkward_dir, matches_by_ass
             assert abs(row.approx_rows - counts[keyword]) <= 0.01 * len(matches)
 
 
+def test_sketches_keep_their_promises_once_they_are_full(spark):
+    """300,000 posts with evenly spread scores; each has a keyword of its own, and some a shared one."""
+    size = 300_000
+    matches = spark.range(size, numPartitions=4).selectExpr(
+        "'a' AS asset",
+        "id AS post_id",
+        "TIMESTAMP_NTZ '2023-10-17' AS __time",
+        "string(id div 3) AS domain",
+        "array(string(id), if(id % 50 = 0, 'common', null), if(id % 101 = 0, 'rare', null)) AS top_keywords",
+        f"id / {size} AS sentiment",
+        *(f"double(null) AS {name}" for name in SCORES[1:]),
+    )
+    (quantiles,) = values(sketches.score_quantiles(matches), *sketches.QUANTILES)
+    assert quantiles == pytest.approx(tuple(sketches.QUANTILES.values()), abs=0.005)
+    (reach,) = values(sketches.trailing_reach(sketches.daily_reach_sketches(matches)))
+    assert reach[2:] == pytest.approx((size, size, size / 3, size + 2), rel=0.05)
+    assert values(sketches.frequent_keywords(matches)) == [
+        ("a", "common", size, pytest.approx(size / 50, abs=size / 100)),
+    ]
+
+
 def test_near_misses_agree_with_brute_force(spark, awkward_dir):
     def fold(keyword):
         return unicodedata.normalize("NFKC", keyword).lower().strip(" #$")
