@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from moodgrid import presets, schemas
+from moodgrid.analytics.reconcile import feature_differences
 from moodgrid.defaults import CHANNELS, CUTOFF, QUARTER_HOUR
 from moodgrid.operators.features import FeatureOptions
 from moodgrid.plans import ingestion, upserts
 from moodgrid.plans.extraction import ExtractionOptions, run_extraction
-from moodgrid.plans.features import run_feature_job, run_posts_to_features, write_profiles
+from moodgrid.plans.features import read_features, run_feature_job, run_posts_to_features, write_profiles
 from moodgrid.plans.prices import export_price_bars
 from moodgrid.queries.catalog import QUERIES, describe_queries
 from moodgrid.session import build_session
@@ -50,6 +51,7 @@ OPTIONS = {
     "posts": {"required": True, "help": "the scored posts"},
     "prices": {"required": True, "help": "the observed prices"},
     "input": {"required": True, "help": "the folder to read"},
+    "rebuilt": {"required": True, "help": "the folder to compare the input with"},
     "output": {"required": True, "help": "the folder to write"},
     "input-format": {"default": "parquet", "help": "a Spark format, or 'table' for a catalog table"},
     "folder-format": {"default": "csv", "choices": ["csv", "parquet"], "help": "format of the per-asset folders"},
@@ -124,6 +126,12 @@ def _profile(spark: SparkSession, args: argparse.Namespace) -> None:
     write_profiles(AssetFolder(spark, args.input, args.folder_format), args.output)
 
 
+def _compare(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write which columns differ between a folder of features and its rebuild."""
+    old, new = (read_features(AssetFolder(spark, path, args.folder_format)) for path in (args.input, args.rebuilt))
+    AssetFolder(spark, args.output).write(feature_differences(old, new))
+
+
 def _price_bars(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write each asset's prices as bars that line up with its features."""
     prices = read_table(spark, args.prices, schemas.PRICES, args.input_format)
@@ -185,6 +193,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("features", _features, f"input output folder-format {features} assets")
     command("run", _run, f"{extraction} output {features} emotion-means")
     command("profile", _profile, "input output folder-format")
+    command("compare", _compare, "input rebuilt output folder-format")
     command("price-bars", _price_bars, "prices input-format asset-rules output folder-format cutoff period")
     command("ingest", _ingest, "posts input-format output load")
     command("load-exports", _load_exports, "input output load")

@@ -63,7 +63,7 @@ def run_extraction(
     """Write the rollup of every tracked asset that has matches, and return the assets that were left alone.
 
     By default an asset that already has complete output is skipped, however stale that output is, so a
-    stopped run can simply be started again. Without ``skip_existing``, output is overwritten.
+    stopped run can simply be started again. Without ``skip_existing``, every asset that has matches is overwritten.
     """
     finished = output.finished_assets() if skip_existing else set()
     if finished:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moodgrid.analytics import profile
+from moodgrid.analytics import profile, reconcile
 from moodgrid.defaults import CHANNELS, FOUR_HOURS, HOUR
 from moodgrid.operators.cells import FeatureCells
 from moodgrid.operators.channels import stack_channels
@@ -10,6 +10,7 @@ from moodgrid.operators.features import (
     LEGACY,
     STANDARD,
     FeatureOptions,
+    build_features,
     interpolate_channel_sentiment,
     observed_features,
     without_emotions,
@@ -106,3 +107,10 @@ def zero_feature_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_family_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each asset's feature columns by family, and those that hold data."""
     return profile.family_coverage(_saved_features(spark, data_dir))
+
+
+def legacy_feature_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the feature columns that change when legacy files are rebuilt the standard way."""
+    tables = Inputs(spark, data_dir)
+    old, new = (build_features(tables.saved_rollups, tables.channel_rules, options) for options in (LEGACY, STANDARD))
+    return reconcile.feature_differences(old, new)

@@ -143,3 +143,9 @@ FEATURE_SUMMARY = f"WITH {SAVED_FEATURES}, {cells()} {SUMMARY_OF_CELLS}"
 ZERO_FEATURE_COLUMNS = f"WITH {SAVED_FEATURES}, {cells()} {ZEROS_OF_CELLS} HAVING zero_count * 10 > n_rows * 9"
 
 FAMILY_COVERAGE = f"WITH {SAVED_FEATURES}, {cells()} {FAMILIES_OF_CELLS}"
+
+LEGACY_FEATURE_DIFFERENCES = f"""SELECT asset, column_name, count(*) AS n_steps,
+    max(abs(rebuilt.value - legacy.value)) AS max_difference, min(__time) AS first_time
+FROM (WITH features AS ({LEGACY_FEATURE_TABLES}), {cells()} SELECT * FROM cells) legacy
+JOIN (WITH {SAVED_FEATURES}, {cells()} SELECT * FROM cells) rebuilt USING (asset, __time, column_name)
+WHERE abs(rebuilt.value - legacy.value) > 1e-9 * greatest(abs(legacy.value), 1) GROUP BY 1, 2"""

@@ -74,8 +74,8 @@ class AssetFolder:
     def finished_assets(self) -> set[str]:
         """The assets whose output is complete, learned from the folder's listing without reading any rows."""
         present = set().union(*self._layout())
-        interrupted = self._runs().latest.get("finished_before")
-        return present if interrupted is None else present & set(interrupted)
+        trusted = self._runs().latest.get("finished_before")
+        return present if trusted is None else present & set(trusted)
 
     @contextmanager
     def guarded_run(self, finished_before: set[str]) -> Iterator[None]:

@@ -38,6 +38,7 @@ EXPECTED_SQL = {
     features.feature_summary_stats: features_sql.FEATURE_SUMMARY,
     features.zero_feature_columns: features_sql.ZERO_FEATURE_COLUMNS,
     features.feature_family_coverage: features_sql.FAMILY_COVERAGE,
+    features.legacy_feature_differences: features_sql.LEGACY_FEATURE_DIFFERENCES,
     storage.ingest_posts: storage_sql.VERDICT_COUNTS,
     storage.decode_query_responses: storage_sql.DECODED_RESPONSES,
     storage.load_rollup_files: storage_sql.LOADED_EXPORTS,

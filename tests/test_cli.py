@@ -77,3 +77,15 @@ def test_any_query_can_be_listed_and_run(spark, awkward_dir, tmp_path, capsys):
     assert "volume_spikes" in capsys.readouterr().out
     run("query token_price_series", input=awkward_dir, output=tmp_path / "prices")
     assert spark.read.parquet(str(tmp_path / "prices")).columns == ["__time", "value"]
+
+
+def test_compare_treats_missing_steps_and_columns_as_zero(spark, tmp_path):
+    files = {
+        "old": "__time,x,y\n2023-10-17 00:00:00+00:00,3.0,0.3\n2023-10-17 00:15:00+00:00,2.0,0.0\n",
+        "new": "__time,silent,y,x\n2023-10-17 00:00:00,0,0.30000000000000004,3\n",
+    }
+    for name, text in files.items():
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "a.csv").write_text(text)
+    run("compare", input=tmp_path / "old", rebuilt=tmp_path / "new", output=tmp_path / "report")
+    assert read_asset(tmp_path / "report", "a").values.tolist() == [["x", 1, 2.0, "2023-10-17 00:15:00.000000"]]
