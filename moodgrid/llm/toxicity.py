@@ -3,7 +3,8 @@
 Toxic examples are few, so two independent models would differ mostly by chance on rare expressions, and that noise
 would drown the handful of words that matter. The models therefore share what they back off to:
 
-1. A class keeps its own discounted count of a bigram only if the classes differ significantly on it.
+1. A class keeps its own discounted count of a bigram only if the classes differ significantly on it. These counts
+   grow with the logarithm of the occurrences, so that a text with thousands of copies cannot take over a context.
 2. The rest of a context's mass goes to continuation counts. Each distinct bigram gives its last word one count,
    split between the classes as its occurrences are, so copies of a document add nothing. Again only significant
    words keep a discounted count of their own.
@@ -128,6 +129,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def _bigram_tables(bigrams: DataFrame, options: ToxicityOptions) -> tuple[Lookup, Lookup]:
     """The discounted probabilities of the significant bigrams, and the mass that their contexts have left."""
+    both = F.col("ordinary") + F.col("toxic")
+    bigrams = bigrams.withColumns({name: F.col(name) * (1 + F.log(both)) / both for name in CLASSES})
     kept = _with_own_counts(bigrams, options).where("is_distinctive").select("context", "word", *_OWN)
     contexts = bigrams.groupBy("context").agg(*(F.sum(name).alias(name) for name in CLASSES))
     shares = ((F.col(own) / F.greatest(name, F.lit(1))).alias(name) for name, own in zip(CLASSES, _OWN))
