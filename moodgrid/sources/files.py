@@ -1,6 +1,7 @@
 """The few file operations that jobs need, on any file system Spark can read."""
 
 import json
+import re
 import uuid
 from bisect import bisect_left
 from datetime import datetime
@@ -20,6 +21,11 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    @property
+    def qualified_path(self) -> str:
+        """The absolute path with its scheme, as Spark reports the paths of files."""
+        return self._fs.makeQualified(self._at("")).toString()
+
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._at(name))
 
@@ -33,6 +39,18 @@ class Folder:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._at(subfolder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def glob(self, pattern: str) -> set[str]:
+        """The relative paths of the entries that match a pattern such as ``*/part-*``."""
+        own_path = re.sub(r"[][*?{}\\]", r"\\\g<0>", self.path)
+        found = self._fs.globStatus(self._hadoop_path(f"{own_path}/{pattern}")) or []
+        return {"/".join(status.getPath().toString().split("/")[-1 - pattern.count("/") :]) for status in found}
+
+    def set_aside(self, name: str) -> None:
+        """Keep an entry below ``_superseded``, where Spark's readers do not look."""
+        target = f"_superseded/{uuid.uuid4().hex[:12]}/{name}"
+        self.create(target.rpartition("/")[0])
+        self.rename(name, target)
+
     def rename(self, source: str, target: str) -> None:
         """Give an entry a name that is not taken yet."""
         if self.exists(target):
@@ -48,11 +66,15 @@ class Folder:
             stream.close()
 
     def publish_json(self, name: str, content: Any) -> None:
-        """Create a small JSON file that readers see either whole or not at all. Times become ISO text."""
+        """Publish ``content`` as JSON. Times become ISO text."""
+        self.publish(name, json.dumps(content, default=datetime.isoformat).encode())
+
+    def publish(self, name: str, content: bytes) -> None:
+        """Create a small file that readers see either whole or not at all."""
         draft = f".{name}.{uuid.uuid4().hex}"
         stream = self._fs.create(self._at(draft), False)
         try:
-            stream.write(json.dumps(content, default=datetime.isoformat).encode())
+            stream.write(content)
         finally:
             stream.close()
         self.rename(draft, name)
