@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from moodgrid.llm.shipping import ship_library
+
 # For each byte of lower-cased UTF-8, whether it belongs to a word. Characters outside ASCII always do.
 NOT_SPACE = bytes(chr(byte) not in string.whitespace for byte in range(256))
 ALPHANUMERIC = bytes(byte > 127 or chr(byte).isalnum() for byte in range(256))
@@ -41,6 +43,7 @@ def text_function(
     def over_slices(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([pa.record_batch(compute(part)).to_struct_array() for part in slices(texts, size)])
 
+    ship_library()
     return F.arrow_udf(over_slices, fields)
 
 

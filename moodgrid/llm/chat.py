@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 from moodgrid.llm.batches import bounds_of
 from moodgrid.llm.columns import text_or_empty
 from moodgrid.llm.frames import join_narrow, with_fields, with_totals_before
+from moodgrid.llm.shipping import ship_library
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 # The usual pattern by which byte-level BPE vocabularies split text before merging.
@@ -189,4 +190,5 @@ def _row_function(rows: DataFrame, chat_format: ChatFormat, compute: Callable[..
     def over_batch(*columns: pa.Array) -> pa.Array:
         return pa.array([compute(shared.value, *values) for values in zip(*columns)], result_type)
 
+    ship_library()
     return F.arrow_udf(over_batch, fields)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from moodgrid.llm.batches import bounds_of, slices, text_function, utf8
 from moodgrid.llm.frames import with_fields
+from moodgrid.llm.shipping import ship_library
 from moodgrid.session import materialize
 
 UNDETERMINED = "und"
@@ -81,6 +82,7 @@ def fit_language_model(examples: DataFrame, smoothing: float = 0.1, max_language
     if len(sizes) > max_languages:
         raise ValueError(f"The examples have more than {max_languages} languages")
     languages = tuple(lang for lang, _ in sizes)
+    ship_library()
     partial = examples.mapInArrow(_count_ngrams, "lang string, bucket bigint, n double")
     totals = materialize(partial.groupBy("lang", "bucket").agg(F.sum("n").alias("n"))).toArrow()
     counts = np.full((len(languages), _N_BUCKETS), smoothing)

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from moodgrid.llm.batches import ALPHANUMERIC, Words, hash_words, scramble, slices, text_function
 from moodgrid.llm.calibration import Calibration, fit_calibration
 from moodgrid.llm.frames import among_strongest, with_fields
+from moodgrid.llm.shipping import ship_library
 from moodgrid.session import materialize
 
 CLASSES = ("ordinary", "toxic")
@@ -99,6 +100,7 @@ def fit_toxicity_model(
     A bigram counts once per row. With one class only, every text is given to it; without examples none is toxic.
     """
     examples = examples.select("text", is_toxic.alias("is_toxic")).where(F.col("is_toxic").isNotNull())
+    ship_library()
     seen = examples.mapInArrow(_distinct_bigrams, "context bigint, word bigint, is_toxic boolean")
     counts = F.count_if(~F.col("is_toxic")).alias("ordinary"), F.count_if("is_toxic").alias("toxic")
     bigrams = materialize(seen.groupBy("context", "word").agg(*counts))
