@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def join_shuffled(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -20,3 +21,9 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: str | Sequence[str], h
     shuffle. An aggregate is already partitioned by its key and would skip that shuffle, unless rebalanced.
     """
     return join_shuffled(rows, summary.hint("rebalance"), on, how)
+
+
+def with_keys_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with some row of ``keys`` in all its columns. Null equals null."""
+    wanted = keys.toDF(*(f"wanted_{name}" for name in keys.columns))
+    return rows.join(wanted, [F.col(name).eqNullSafe(F.col(f"wanted_{name}")) for name in keys.columns], "left_semi")

@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodgrid.defaults import CUTOFF, GRACE, QUARTER_HOUR
-from moodgrid.functions.time import is_late
+from moodgrid.functions.time import is_late, since
+from moodgrid.operators.joins import with_keys_in
 from moodgrid.operators.matching import tag_assets
 from moodgrid.operators.rollup import rollup_totals, step, with_mean_sentiment
 from moodgrid.operators.series import fill_zero
 from moodgrid.schemas import ROLLUP_COLUMNS, ROLLUP_KEY, SOURCE, TIME
+from moodgrid.session import materialize
 from moodgrid.sources.versioned import VersionedTable
 from moodgrid.sources.writers import write_partitioned
 
@@ -48,11 +50,9 @@ def backfill_keywords(
     return _apply_logged(table, grown.select(*ROLLUP_COLUMNS, "old_volume"), ROLLUP_KEY, log_dir)
 
 
-def _channel_features(channel_matches: DataFrame, period: timedelta, grace: timedelta) -> DataFrame:
+def _channel_features(channel_matches: DataFrame, period: timedelta) -> DataFrame:
     features = channel_matches.groupBy("asset", step(period), "channel").agg(
-        F.count("*").alias("volume"),
-        F.avg("sentiment").alias("sentiment"),
-        F.bool_or(is_late(period, grace)).alias("has_late"),
+        F.count("*").alias("volume"), F.avg("sentiment").alias("sentiment")
     )
     return fill_zero(features)
 
@@ -64,8 +64,7 @@ def publish_on_time_features(
 
     ``channel_matches`` are matches split by channel.
     """
-    on_time = _channel_features(channel_matches.where(~is_late(period, grace)), period, grace)
-    table.upsert(on_time.drop("has_late"), FEATURE_KEY)
+    table.upsert(_channel_features(channel_matches.where(~is_late(period, grace)), period), FEATURE_KEY)
 
 
 def restate_features(
@@ -74,10 +73,17 @@ def restate_features(
     log_dir: str,
     period: timedelta = QUARTER_HOUR,
     grace: timedelta = GRACE,
+    arrived_from: datetime | None = None,
 ) -> DataFrame:
-    """Correct the published features of steps with late posts, and return each change beside the old values."""
-    restated = _channel_features(channel_matches, period, grace).where("has_late")
-    published = table.read().withColumnsRenamed({"volume": "old_volume", "sentiment": "old_sentiment"})
+    """Correct the published features of steps with late posts, and return each change beside the old values.
+
+    Only those steps are computed and read. ``arrived_from`` passes over the late posts that an earlier run has seen.
+    """
+    late = channel_matches.where(since(arrived_from, "ingested_at") & is_late(period, grace))
+    keys = materialize(late.select("asset", step(period), "channel").distinct())
+    restated = _channel_features(with_keys_in(channel_matches.withColumn(TIME, step(period)), keys), period)
+    published = table.read(table.days_of(keys), lambda rows: with_keys_in(rows, keys))
+    published = published.withColumnsRenamed({"volume": "old_volume", "sentiment": "old_sentiment"})
     compared = fill_zero(restated.join(published, list(FEATURE_KEY), "left"))
     changes = compared.where(F.col("volume") != F.col("old_volume")).select(
         *FEATURE_KEY, "old_volume", "old_sentiment", "volume", "sentiment"

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from moodgrid.defaults import CUTOFF, QUARTER_HOUR
 from moodgrid.functions.time import MICROSECOND, within
 from moodgrid.operators.cleaning import finite_scores, readable_rows, unreadable_rows
+from moodgrid.operators.joins import with_keys_in
 from moodgrid.operators.matching import match_posts
 from moodgrid.operators.ranking import greatest_row
-from moodgrid.operators.rollup import ROLLUP_TOTALS, rollup_totals, step, summed, with_mean_sentiment
+from moodgrid.operators.rollup import rollup_totals, step, with_mean_sentiment
 from moodgrid.schemas import EMOTION_SUMS, POSTS, ROLLUP_COLUMNS, ROLLUP_KEY, SOURCE, TIME
+from moodgrid.session import cached
 from moodgrid.sources.responses import decode_responses
 from moodgrid.sources.versioned import VersionedTable
 from moodgrid.sources.writers import write_partitioned
@@ -33,19 +35,21 @@ def _current_posts(deliveries: DataFrame) -> DataFrame:
 def apply_deliveries(table: VersionedTable, posts: DataFrame, batch_no: int) -> None:
     """Fold a batch of deliveries into a table with one row per post: the latest, with a count of them all.
 
-    Number batches upwards; one whose number the table has already seen is ignored. A redelivery may move a
-    post to another day, so the days to rewrite are found from the stored ids, which is a scan of two columns.
+    Number batches upwards; one whose number the table has already seen is ignored. Only the posts of the batch are
+    aggregated and written. Their stored rows may lie in any day, so files are skipped by the range of their ids.
     """
     if table.has_batch(batch_no):
         return
     deliveries = finite_scores(posts).withColumns(
         {"n_deliveries": F.lit(1).cast("bigint"), "first_ingested_at": F.col("ingested_at")}
     )
-    days = set()
-    if table.days:
-        days = table.days_of(table.read().join(posts.select("post_id").distinct(), "post_id", "left_semi"))
-        deliveries = table.read(days).unionByName(deliveries)
-    table.commit(_current_posts(deliveries), days, {"batch": batch_no})
+    key, progress = ["post_id", table.time_column], {"batch": batch_no}
+    if not table.days:
+        table.upsert(_current_posts(deliveries), key, progress)
+        return
+    in_range = F.col("post_id").between(*posts.select(F.min("post_id"), F.max("post_id")).first())
+    with cached(table.read(only=lambda rows: with_keys_in(rows.where(in_range), posts.select("post_id")))) as known:
+        table.upsert(_current_posts(known.unionByName(deliveries)), key, progress, removing=known)
 
 
 def apply_responses(table: VersionedTable, responses: DataFrame) -> None:
@@ -55,7 +59,7 @@ def apply_responses(table: VersionedTable, responses: DataFrame) -> None:
         return greatest_row(rows, ROLLUP_KEY, ["fetched_at", "response_id", "record_no"])
 
     records = decode_responses(responses).where(F.col(TIME).isNotNull())
-    table.merge(latest(records), lambda stored, fetched: latest(stored.unionByName(fetched)))
+    table.merge(latest(records), ROLLUP_KEY, lambda stored, fetched: latest(stored.unionByName(fetched)))
 
 
 def start_archive(table: VersionedTable, saved: DataFrame, quarantine_dir: str) -> None:
@@ -83,7 +87,7 @@ def merge_into_archive(table: VersionedTable, fresh: DataFrame) -> None:
         outcome = F.when(F.col("paired"), "updated").otherwise(F.col("outcome"))
         return paired.where(F.col("fresh") | ~F.col("paired")).withColumn("outcome", outcome).drop("fresh", "paired")
 
-    table.merge(fresh.withColumn("outcome", F.lit("inserted")), combine)
+    table.merge(fresh.withColumn("outcome", F.lit("inserted")), ROLLUP_KEY, combine)
 
 
 def refresh_rollups(
@@ -110,12 +114,7 @@ def refresh_rollups(
     totals = matches.groupBy("asset", step(period), *SOURCE).agg(
         *rollup_totals(), F.lit(1).alias("n_batches"), F.max("ingested_at").alias("last_ingested_at")
     )
-    folded = [
-        *summed(ROLLUP_TOTALS),
-        F.sum("n_batches").cast("int").alias("n_batches"),
-        F.max("last_ingested_at").alias("last_ingested_at"),
-    ]
-    table.accumulate(totals, ROLLUP_KEY, folded, {"ingested_before": until})
+    table.accumulate(totals, ROLLUP_KEY, {"ingested_before": until}, greatest=["last_ingested_at"])
 
 
 def refreshed_rollups(table: VersionedTable) -> DataFrame:

@@ -1,27 +1,30 @@
 """A Parquet table laid out by day that can be updated safely while it is being read."""
 
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from moodgrid.functions.time import date_of
+from moodgrid.operators.joins import with_keys_in
+from moodgrid.operators.ranking import greatest_row
 from moodgrid.schemas import TIME
 from moodgrid.session import cached, literal_table
 from moodgrid.sources.files import Folder, Journal
 
-_DAY = "stored_day"
+_DAY, _VERSION, _KEPT = "stored_day", "stored_version", "stored_kept"
 
-# A day that appends have spread over this many folders is rewritten as one by the next change.
+# A day that changes have spread over this many folders is rewritten as one by the next change.
 MAX_FOLDERS_PER_DAY = 32
 
 
 class VersionedTable:
-    """Each change writes the days it touches to a new folder, then publishes a list of the current folders.
+    """Each change writes its own rows to a new folder, then publishes a list of the current folders.
 
+    A change costs what its rows cost: rows with the same key are folded when a day is read or compacted.
     Files are never changed, so a job that stops before publishing leaves the earlier state readable. The
     list also carries the writer's ``progress``, which therefore always agrees with the rows. The table
     takes one writer at a time, and its ``time_column`` must not be null.
@@ -65,65 +68,96 @@ class VersionedTable:
     def _folders(self) -> dict[str, list[str]]:
         return self._versions.latest.get("folders", {})
 
-    def read(self, days: Collection[str] | None = None) -> DataFrame:
-        """The current rows of the given days, or of all. Later changes do not affect the result."""
+    def read(
+        self, days: Collection[str] | None = None, only: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """The current rows of the given days, or of all. Later changes do not affect the result.
+
+        ``only`` picks rows by their key, before any are folded.
+        """
         if not self.exists:
             raise FileNotFoundError(f"Nothing has been stored in {self._data.path}")
-        schema = StructType.fromJson(self._versions.latest["schema"])
-        wanted = self.days if days is None else days
-        paths = [f"{self._data.path}/{folder}" for day in wanted for folder in self._folders.get(day, [])]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else literal_table(self.spark, [], schema)
+        wanted, rule = set(self.days if days is None else days), self._versions.latest.get("rule")
+        changed = {day for day in wanted if rule and len(self._folders.get(day, [])) > 1}
+        rows = only(self._stored(wanted - changed))
+        if changed:
+            rows = rows.unionByName(_folded(only(self._stored(changed)), **rule))
+        return rows.where(_KEPT).drop(_VERSION, _KEPT)
 
     def days_of(self, rows: DataFrame) -> set[str]:
         """The days that ``rows`` belong to."""
         return {day.isoformat() for (day,) in rows.select(date_of(self.time_column)).distinct().collect()}
 
     def merge(
-        self, updates: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], progress: dict | None = None
+        self, updates: DataFrame, key: Sequence[str], combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:
-        """Replace the days that ``updates`` touch by ``combine(stored rows of those days, updates)``.
-
-        ``updates`` hold one row per key, and the key includes the time.
-        """
+        """Upsert ``combine(stored rows with the keys of the updates, updates)``."""
         if not self.days:
-            self.commit(updates, progress=progress)
+            self.upsert(updates, key)
             return
         with cached(updates):
-            days = self.days_of(updates)
-            self.commit(combine(self.read(days), updates), days, progress)
-
-    def upsert(self, updates: DataFrame, key: Sequence[str], progress: dict | None = None) -> None:
-        """Merge ``updates``, each in the place of the stored row with the same ``key``; null equals null."""
+            stored = self.read(self.days_of(updates), lambda rows: with_keys_in(rows, updates.select(*key)))
+            self.upsert(combine(stored, updates), key)
 
-        def replace(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-            same_key = [F.col(f"stored.{name}").eqNullSafe(F.col(f"incoming.{name}")) for name in key]
-            return stored.alias("stored").join(incoming.alias("incoming"), same_key, "left_anti").unionByName(incoming)
+    def upsert(
+        self, updates: DataFrame, key: Sequence[str], progress: dict | None = None, removing: DataFrame | None = None
+    ) -> None:
+        """Take out the stored rows in ``removing``, and put each update in the place of the row with its ``key``.
 
-        self.merge(updates, replace, progress)
+        ``updates`` hold one row per key. The key includes the time, and null equals null.
+        """
+        changes = updates.withColumn(_KEPT, F.lit(True))
+        if removing is not None:
+            changes = changes.unionByName(removing.select(*key, F.lit(False).alias(_KEPT)), allowMissingColumns=True)
+        self._change(changes, {"key": list(key), "totals": None}, progress)
 
     def accumulate(
-        self, updates: DataFrame, key: Sequence[str], aggregates: Sequence[Column], progress: dict | None = None
+        self, updates: DataFrame, key: Sequence[str], progress: dict | None = None, greatest: Collection[str] = ()
     ) -> None:
-        """Merge ``updates`` by aggregating each with the stored row of the same ``key``."""
-        self.merge(updates, lambda stored, new: stored.unionByName(new).groupBy(*key).agg(*aggregates), progress)
+        """Add ``updates``, one row per ``key``, to the stored totals. Columns in ``greatest`` keep their maximum."""
+        totals = {name: "max" if name in greatest else "sum" for name in updates.columns if name not in key}
+        self._change(updates.withColumn(_KEPT, F.lit(True)), {"key": list(key), "totals": totals}, progress)
 
     def commit(self, rows: DataFrame, replacing: Collection[str] = (), progress: dict | None = None) -> None:
         """In one step, retire the stored days in ``replacing``, add ``rows`` and record ``progress``."""
+        self._change(rows.withColumn(_KEPT, F.lit(True)), self._versions.latest.get("rule"), progress, replacing)
+
+    def _stored(self, days: Collection[str]) -> DataFrame:
+        schema = StructType.fromJson(self._versions.latest["schema"]).add(_VERSION, "integer").add(_KEPT, "boolean")
+        paths = [f"{self._data.path}/{folder}" for day in sorted(days) for folder in self._folders.get(day, [])]
+        rows = self.spark.read.schema(schema).parquet(*paths) if paths else literal_table(self.spark, [], schema)
+        return rows.withColumn(_KEPT, F.coalesce(_KEPT, F.lit(True)))
+
+    def _change(
+        self, rows: DataFrame, rule: dict | None, progress: dict | None, replacing: Collection[str] = ()
+    ) -> None:
+        schema = rows.drop(_KEPT).schema.jsonValue()
+        rows = rows.withColumn(_VERSION, F.lit(self.version + 1))
         crowded = {day for day, names in self._folders.items() if len(names) >= MAX_FOLDERS_PER_DAY} - set(replacing)
         if crowded:
-            rows, replacing = rows.unionByName(self.read(crowded)), {*replacing, *crowded}
+            rows, replacing = rows.unionByName(self._stored(crowded)), {*replacing, *crowded}
+            rows = _folded(rows, **rule).where(_KEPT) if rule else rows
         attempt = f"{self.version + 1}-{uuid.uuid4().hex[:12]}"
         by_day = rows.withColumn(_DAY, date_of(self.time_column)).hint("rebalance", _DAY)
         by_day.write.parquet(f"{self._data.path}/{attempt}", partitionBy=_DAY)
         folders = {day: list(names) for day, names in self._folders.items() if day not in replacing}
         for name in self._data.names(attempt):
             folders.setdefault(name.removeprefix(f"{_DAY}="), []).append(f"{attempt}/{name}")
-        self._versions.add(
-            {"schema": rows.schema.jsonValue(), "folders": folders, "progress": self.progress | (progress or {})}
-        )
+        progress = self.progress | (progress or {})
+        self._versions.add({"schema": schema, "rule": rule, "folders": folders, "progress": progress})
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current version does not use, for a retention job to remove once no one reads them."""
         current = {folder for folders in self._folders.values() for folder in folders}
         written = (f"{attempt}/{day}" for attempt in self._data.names() for day in self._data.names(attempt))
         return [f"{self._data.path}/{folder}" for folder in written if folder not in current]
+
+
+def _folded(rows: DataFrame, key: Sequence[str], totals: Mapping[str, str] | None) -> DataFrame:
+    """One row per key: the aggregates that ``totals`` names for each column, or else the latest change."""
+    if totals is None:
+        return greatest_row(rows, key, [_VERSION, _KEPT])
+    types, aggregates = dict(rows.dtypes), {**totals, _VERSION: "max", _KEPT: "max"}
+    return rows.groupBy(*key).agg(
+        *(F.expr(f"CAST({aggregate}({name}) AS {types[name]}) AS {name}") for name, aggregate in aggregates.items())
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodgrid.defaults import GRACE, HOUR, QUARTER_HOUR
-from moodgrid.functions.time import MICROSECOND, epoch_micros, from_epoch, is_late, micros, steps_between
+from moodgrid.functions.time import MICROSECOND, is_late, steps_between, time_floor
 from moodgrid.schemas import SOURCE, TIME
 from moodgrid.streaming.job import StreamJob
 
@@ -14,35 +14,27 @@ from moodgrid.streaming.job import StreamJob
 class ArrivalStream(StreamJob):
     """Counts each source's posts per period of arrival.
 
-    Arrival times, unlike publication times, come in order. So this job can aggregate in Spark's own state and
-    let a watermark release it. ``disorder`` is how far one file's arrivals may lag behind an earlier file's.
+    The totals are additive, so every post counts however long its collector held it back.
     """
 
-    output_mode = "update"
-
-    def __init__(self, spark: SparkSession, output_dir: str, period: timedelta = HOUR, disorder: timedelta = HOUR):
+    def __init__(self, spark: SparkSession, output_dir: str, period: timedelta = HOUR):
         super().__init__(spark, output_dir)
         self.period = period
-        self.disorder = disorder
 
     def prepare(self, posts: DataFrame) -> DataFrame:
-        # A watermark needs an instant, not a time without a zone.
-        arrivals = posts.withColumn("arrival", F.timestamp_micros(epoch_micros("ingested_at")))
-        windows = (
-            arrivals.withWatermark("arrival", f"{micros(self.disorder)} microseconds")
-            .groupBy(F.window("arrival", f"{micros(self.period)} microseconds"), *SOURCE)
-            .agg(
-                F.count("*").alias("n_rows"),
-                F.count_if(is_late(QUARTER_HOUR, GRACE)).alias("n_late"),
-                F.avg(steps_between(TIME, "ingested_at", MICROSECOND) / 1e6).alias("mean_delay_seconds"),
-            )
-        )
-        start = from_epoch(F.unix_micros("window.start"), MICROSECOND)
-        return windows.select(start.alias("arrived_from"), "*").drop("window")
+        return posts.select(TIME, "ingested_at", *SOURCE)
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        """A batch holds the new totals of the changed rows, so applying it twice does no harm."""
-        self.table("arrivals", "arrived_from").upsert(batch, ["arrived_from", *SOURCE])
+        arrivals = self.table("arrivals", "arrived_from")
+        if arrivals.has_batch(batch_no):
+            return
+        totals = batch.groupBy(time_floor("ingested_at", self.period).alias("arrived_from"), *SOURCE).agg(
+            F.count("*").alias("n_rows"),
+            F.count_if(is_late(QUARTER_HOUR, GRACE)).alias("n_late"),
+            F.sum(steps_between(TIME, "ingested_at", MICROSECOND) / 1e6).alias("delay_seconds"),
+        )
+        arrivals.accumulate(totals, ["arrived_from", *SOURCE], {"batch": batch_no})
 
     def result(self) -> DataFrame:
-        return self.table("arrivals", "arrived_from").read()
+        totals = self.table("arrivals", "arrived_from").read()
+        return totals.withColumn("mean_delay_seconds", F.col("delay_seconds") / F.col("n_rows")).drop("delay_seconds")

@@ -23,7 +23,7 @@ class ClosingStreamJob(PostStreamJob):
 
     The clock is the latest ``ingested_at`` of a match that is on time. A watermark on the publication time would
     not do, as one post that is dated ahead would close steps early. Posts should arrive in ``ingested_at`` order;
-    one that turns up for a step which has been published is treated as late.
+    one that turns up for a step which has been published is treated as late. Late matches are kept in ``late``.
     """
 
     def __init__(self, rules: DataFrame, output_dir: str, cutoff: datetime | None, period: timedelta, grace: timedelta):
@@ -43,8 +43,9 @@ class ClosingStreamJob(PostStreamJob):
     def publish(self, closed: DataFrame, progress: dict) -> None:
         """Write what follows from newly closed steps to the output, in one change that records ``progress``."""
 
-    def divert(self, late: DataFrame, batch_no: int) -> None:
-        """Deal with a batch's late matches. By default they are ignored."""
+    def late(self) -> VersionedTable:
+        """The matches that came too late for their step, laid out by their day of arrival."""
+        return self.table("late", "ingested_at")
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         waiting = self.table("open_steps")
@@ -52,7 +53,8 @@ class ClosingStreamJob(PostStreamJob):
             return
         matches = self.matches(batch)
         on_time = ~is_late(self.period, self.grace) & self._unpublished()
-        self.divert(matches.where(~on_time), batch_no)
+        if not self.late().has_batch(batch_no):
+            self.late().commit(matches.where(~on_time), progress={"batch": batch_no})
         latest_arrival = F.max("ingested_at").alias("ingested_at")
         steps = matches.where(on_time).groupBy("asset", step(self.period)).agg(*self.totals(), latest_arrival)
         if waiting.days:
@@ -107,15 +109,6 @@ class ClosedStepStream(ClosingStreamJob):
     def publish(self, closed: DataFrame, progress: dict) -> None:
         self.output().commit(with_mean_sentiment(closed), progress=progress)
 
-    def divert(self, late: DataFrame, batch_no: int) -> None:
-        side_table = self.late()
-        if not side_table.has_batch(batch_no):
-            side_table.commit(late, progress={"batch": batch_no})
-
-    def late(self) -> VersionedTable:
-        """The matches that came too late for their step, laid out by their day of arrival."""
-        return self.table("late", "ingested_at")
-
     def result(self) -> DataFrame:
         return self.output().read()
 
@@ -141,7 +134,7 @@ class SentimentAlertStream(ClosingStreamJob):
     Steps with fewer than ``min_posts`` scored posts say too little and are passed over.
     """
 
-    columns = ("ingested_at", "sentiment")
+    columns = ("post_id", "ingested_at", "sentiment")
 
     def __init__(
         self,

@@ -14,6 +14,8 @@ from moodgrid.streaming.job import PostStreamJob
 
 MAX_PAUSE = timedelta(minutes=30)
 
+_KEY = ("asset", "domain", "first_time", "last_time")
+
 
 def episode_pieces(matches: DataFrame, max_pause: timedelta) -> DataFrame:
     """Reduce matches to one row per asset, domain and slot of ``max_pause``, within which no episode can end.
@@ -53,14 +55,22 @@ class EpisodeStream(PostStreamJob):
             return
         pieces = episode_pieces(self.matches(batch), self.max_pause)
         if not episodes.days:
-            episodes.commit(fuse_episodes(pieces, self.max_pause), progress={"batch": batch_no})
+            episodes.upsert(fuse_episodes(pieces, self.max_pause), _KEY, {"batch": batch_no})
             return
         with cached(pieces):
             # Episodes are stored by their end, so those that ended well before the batch begins stay unread.
             earliest = pieces.select(F.min("first_time") - self.max_pause).first()[0] or datetime.max
             days = [day for day in episodes.days if day >= earliest.date().isoformat()]
-            fused = fuse_episodes(episodes.read(days).unionByName(pieces), self.max_pause)
-            episodes.commit(fused, days, {"batch": batch_no})
+            with cached(episodes.read(days, lambda stored: self._near(stored, pieces))) as near:
+                fused = fuse_episodes(near.unionByName(pieces), self.max_pause)
+                episodes.upsert(fused, _KEY, {"batch": batch_no}, removing=near)
+
+    def _near(self, episodes: DataFrame, pieces: DataFrame) -> DataFrame:
+        """The episodes that one of the pieces lengthens."""
+        old, new = episodes.alias("old"), pieces.alias("new")
+        same_source = (F.col("old.asset") == F.col("new.asset")) & F.col("old.domain").eqNullSafe(F.col("new.domain"))
+        pause = F.greatest("old.first_time", "new.first_time") - F.least("old.last_time", "new.last_time")
+        return old.join(new, same_source & (pause <= self.max_pause), "left_semi")
 
     def result(self) -> DataFrame:
         return with_mean_sentiment(self.table("episodes", "last_time").read())

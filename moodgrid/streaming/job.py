@@ -25,13 +25,11 @@ class StreamJob(ABC):
     """Folds each micro-batch into versioned tables below ``output_dir``.
 
     Posts come days late and none may be dropped, so no watermark on their time could release Spark's own state.
-    Such jobs keep their state in the tables instead, where a batch reads and rewrites only the days it touches.
+    Such jobs keep their state in the tables instead, where a batch writes only the rows that it changes.
     Each table records the batch number with its rows, so a batch that is replayed after a stop counts once.
     The stream's checkpoint lies beside the tables because the batch numbers mean nothing without it.
     """
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, output_dir: str):
         self.spark = spark
         self.output_dir = output_dir
@@ -44,7 +42,7 @@ class StreamJob(ABC):
         """Look for new rows at the interval ``every``; without one, take what has arrived and stop."""
         trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
         writer = self.prepare(*streams).writeStream.foreachBatch(self.apply).trigger(**trigger)
-        return writer.start(outputMode=self.output_mode, checkpointLocation=f"{self.output_dir}/checkpoint")
+        return writer.start(checkpointLocation=f"{self.output_dir}/checkpoint")
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:

@@ -6,17 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodgrid.defaults import CUTOFF, HOUR
+from moodgrid.functions.time import time_floor
+from moodgrid.operators.joins import with_keys_in
 from moodgrid.operators.prices import distinct_prices, latest_price, price_bars, usable_prices
-from moodgrid.operators.rollup import SENTIMENT_TOTALS, sentiment_totals, step, summed, with_mean_sentiment
+from moodgrid.operators.rollup import sentiment_totals, step, with_mean_sentiment
 from moodgrid.schemas import TIME
+from moodgrid.session import cached
 from moodgrid.streaming.job import PostStreamJob, StreamJob
 
+_KEY = ("token", TIME)
+
 
 class PriceBarStream(StreamJob):
     """Bars of every token from a stream with repeated and late prices.
 
     A greater value for a known time replaces the earlier one, which may raise a bar's low and leaves its
-    count alone. Bars therefore cannot be added up, and those of touched days are rebuilt from stored prices.
+    count alone. Bars therefore cannot be added up, and those that a batch touches are rebuilt from stored prices.
     """
 
     def __init__(
@@ -33,12 +38,15 @@ class PriceBarStream(StreamJob):
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         prices, bars = self.table("prices"), self.table("bars")
-        days = prices.days_of(batch)
         if not prices.has_batch(batch_no):
-            known = prices.read(days).unionByName(batch) if prices.exists else batch
-            prices.commit(distinct_prices(known), days, {"batch": batch_no})
-        if not bars.has_batch(batch_no):
-            bars.commit(price_bars(prices.read(days), self.period), days, {"batch": batch_no})
+            prices.accumulate(distinct_prices(batch), _KEY, {"batch": batch_no}, greatest=["value"])
+        if bars.has_batch(batch_no):
+            return
+        bar = time_floor(TIME, self.period)
+        with cached(batch.select("token", bar.alias("bar")).distinct()) as touched:
+            days = prices.days_of(touched.withColumnRenamed("bar", TIME))
+            known = prices.read(days, lambda rows: with_keys_in(rows.withColumn("bar", bar), touched).drop("bar"))
+            bars.upsert(price_bars(known, self.period), _KEY, {"batch": batch_no})
 
     def result(self) -> DataFrame:
         return self.table("bars").read()
@@ -66,9 +74,8 @@ class SentimentPriceStream(PostStreamJob):
         talk = self.matches(batch).groupBy("asset", step(self.period)).agg(*sentiment_totals())
         closes = batch.join(self.rules.select("asset", "token"), "token")
         closes = closes.groupBy("asset", step(self.period)).agg(latest_price().alias("close"))
-        folded = [*summed(SENTIMENT_TOTALS), F.max("close").alias("close")]
         updates = talk.join(closes, ["asset", TIME], "full")
-        steps.accumulate(updates, ["asset", TIME], folded, {"batch": batch_no})
+        steps.accumulate(updates, ["asset", TIME], {"batch": batch_no}, greatest=["close"])
 
     def result(self) -> DataFrame:
         steps = with_mean_sentiment(self.table("steps").read()).where(F.col("volume") > 0)

@@ -11,7 +11,7 @@ from moodgrid.functions.numbers import weight_of, weighted_sum
 from moodgrid.operators.channels import channel_rows, widen_channels, with_total_volume
 from moodgrid.operators.cleaning import readable_rows
 from moodgrid.operators.features import without_emotions
-from moodgrid.operators.rollup import ROLLUP_TOTALS, SENTIMENT_TOTALS, rollup_totals, step, summed, with_mean_sentiment
+from moodgrid.operators.rollup import rollup_totals, step, with_mean_sentiment
 from moodgrid.operators.series import fill_zero
 from moodgrid.schemas import ROLLUP_COLUMNS, ROLLUP_KEY, SCORES, SOURCE, TIME
 from moodgrid.session import cached
@@ -33,7 +33,7 @@ class RollupStream(PostStreamJob):
         rollups = self.table("rollups")
         if not rollups.has_batch(batch_no):
             totals = self.matches(batch).groupBy("asset", step(self.period), *SOURCE).agg(*rollup_totals())
-            rollups.accumulate(totals, ROLLUP_KEY, summed(ROLLUP_TOTALS), {"batch": batch_no})
+            rollups.accumulate(totals, ROLLUP_KEY, {"batch": batch_no})
 
     def result(self) -> DataFrame:
         return with_mean_sentiment(self.table("rollups").read()).select(*ROLLUP_COLUMNS)
@@ -86,7 +86,7 @@ class ChannelFeatureStream(StreamJob):
             weighted_sum("sentiment").alias("sentiment_sum"),
             weight_of("sentiment").alias("sentiment_count"),
         )
-        features.accumulate(totals, ["asset", TIME, "channel"], summed(SENTIMENT_TOTALS), {"batch": batch_no})
+        features.accumulate(totals, ["asset", TIME, "channel"], {"batch": batch_no})
 
     def result(self) -> DataFrame:
         wide = widen_channels(with_mean_sentiment(self.table("features").read()), self.channels)

@@ -5,14 +5,18 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from moodgrid.queries.streams_sql import SOURCE_ARRIVALS
 from moodgrid.sources.asset_folders import CSV_WRITE_OPTIONS
 from moodgrid.sources.files import Journal
+from moodgrid.sources.tables import InputTables
+from moodgrid.streaming.arrivals import ArrivalStream
 from moodgrid.streaming.closing import ClosedStepStream, SentimentAlertStream
 from moodgrid.streaming.episodes import EpisodeStream
 from moodgrid.streaming.job import watch_folder
 from moodgrid.streaming.prices import PriceBarStream, SentimentPriceStream
-from moodgrid.streaming.replay import Feed, by_time, replay
+from moodgrid.streaming.replay import Feed, by_time, replay, scattered
 from moodgrid.streaming.rollups import ChannelFeatureStream, DistinctPostStream, RollupStream
+from tests.compare import assert_same_rows, run_sql
 from tests.rows import at, post, values
 
 
@@ -116,6 +120,21 @@ def test_an_open_alert_survives_restarts(make, tmp_path, stop_after_each_change)
     until_done(job.apply, hours(3, -0.75, 0.0, -0.5), 1)
     until_done(job.finish)
     assert values(job.result()) == [("a", at("01:00"), at("04:00"), -0.75), ("a", at("05:00"), None, -0.5)]
+    until_done(job.apply, hours(2, -1.0), 2)
+    assert values(job.late().read(), "__time", "sentiment") == [(at("02:30"), -1.0)] * 3
+
+
+def test_arrivals_count_every_post_in_any_order_and_across_restarts(
+    spark, awkward_dir, tmp_path, stop_after_each_change
+):
+    posts, job = InputTables(spark, awkward_dir).posts, ArrivalStream(spark, str(tmp_path))
+    feed = Feed(posts, scattered(posts, 3))
+    while feed.waiting:
+        feed.deliver()
+        with pytest.raises(StreamingQueryException, match="Stopped"):
+            job.start(feed.stream).awaitTermination()
+        job.start(feed.stream).awaitTermination()
+    assert_same_rows(job.result(), run_sql(SOURCE_ARRIVALS, awkward_dir))
 
 
 def test_a_late_post_fuses_episodes_across_midnight(make, tmp_path, stop_after_each_change):
