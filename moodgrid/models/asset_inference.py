@@ -93,7 +93,8 @@ def train_asset_model(labelled: DataFrame, split: datetime, store: ModelStore) -
     predictions = materialize(predict_assets(labelled.where(since(split)), weights))
     is_right = (F.col("predicted_asset") == F.col("topic_asset")).cast("int")
     held_out = predictions.select(F.count(is_right).alias("n_rows"), F.avg(is_right).alias("accuracy"))
-    store.save(weights, held_out.first().asDict())
+    if not store.declines(weights):
+        store.save(weights, held_out.first().asDict())
     return predictions
 
 

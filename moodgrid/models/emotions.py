@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from moodgrid.functions.numbers import varies
 from moodgrid.functions.time import since
-from moodgrid.models.examples import examples_or_neutral
 from moodgrid.models.store import ModelStore
 from moodgrid.schemas import EMOTION_SCORES, EMOTIONS, TIME
 from moodgrid.session import literal_table
@@ -43,7 +42,9 @@ def is_sentiment_example(split: datetime) -> Column:
 def train_sentiment_model(posts: DataFrame, split: datetime, store: ModelStore) -> None:
     """Fit sentiment as a linear function of the emotions, and save it with its error on later posts."""
     examples = posts.where(is_sentiment_example(split)).select(_emotion_vector(), F.col("sentiment").alias("label"))
-    model = LinearRegression(solver="normal", regParam=1e-6).fit(examples_or_neutral(examples, len(EMOTIONS)))
+    if store.declines(examples):
+        return
+    model = LinearRegression(solver="normal", regParam=1e-6).fit(examples)
     error = _predicted_sentiment(model) - _valid_sentiment()
     held_out = posts.where(since(split)).select(F.count(error).alias("n_rows"), F.sqrt(F.avg(error**2)).alias("rmse"))
     store.save(model, held_out.first().asDict())
@@ -51,13 +52,15 @@ def train_sentiment_model(posts: DataFrame, split: datetime, store: ModelStore)
 
 def impute_sentiment(posts: DataFrame, store: ModelStore) -> DataFrame:
     """Each post's own sentiment, null unless valid, beside the one that the saved model predicts."""
-    predicted = _predicted_sentiment(LinearRegressionModel.load(store.location))
+    predicted = _predicted_sentiment(LinearRegressionModel.load(store.location)) if store.has_model else F.lit(0.0)
     return posts.select("post_id", TIME, _valid_sentiment().alias("sentiment"), predicted.alias("predicted_sentiment"))
 
 
 def train_profiles(posts: DataFrame, store: ModelStore, k: int = 6, seed: int = 1) -> None:
     """Find ``k`` emotional profiles by k-means, and save them with each one's centre and size."""
-    examples = examples_or_neutral(posts.select(_emotion_vector()), len(EMOTIONS))
+    examples = posts.select(_emotion_vector())
+    if store.declines(examples):
+        return
     # The block solver fails on fewer than k distinct posts, and choosing a solver costs a pass over them.
     model = KMeans(k=k, seed=seed, tol=1e-3, solver="row").fit(examples)
     profiles = [
@@ -69,6 +72,8 @@ def train_profiles(posts: DataFrame, store: ModelStore, k: int = 6, seed: int =
 
 def assign_profiles(posts: DataFrame, store: ModelStore) -> DataFrame:
     """Each post's nearest saved profile, and its Euclidean distance from that profile's centre."""
+    if not store.has_model:
+        return posts.selectExpr("post_id", TIME, "int(null) AS cluster_id", "double(null) AS distance")
     model = KMeansModel.load(store.location).setPredictionCol("cluster_id")
     centres = F.lit([centre.tolist() for centre in model.clusterCenters()])
     gaps = F.zip_with(F.array(*EMOTION_SCORES), centres[F.col("cluster_id")], lambda score, centre: score - centre)

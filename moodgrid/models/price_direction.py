@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from moodgrid.analytics.market import with_asset_prices
 from moodgrid.defaults import FOUR_HOURS, HOUR
 from moodgrid.functions.time import since, timestamp
-from moodgrid.models.examples import examples_or_neutral
 from moodgrid.models.store import ModelStore
 from moodgrid.operators.rollup import sentiment_totals, step
 from moodgrid.operators.series import Lookback
@@ -51,7 +50,9 @@ def direction_examples(
 
 def train_direction_model(examples: DataFrame, split: datetime, store: ModelStore) -> None:
     """Fit a logistic regression on the outcomes known at ``split``, and save it with its ROC area on later hours."""
-    known = examples_or_neutral(examples.where(F.col("known_at") <= timestamp(split)), len(MEMORY_HOURS), [0.0, 1.0])
+    known = examples.where(F.col("known_at") <= timestamp(split))
+    if store.declines(known):
+        return
     model = LogisticRegression(regParam=0.01, tol=1e-4).fit(known)
     held_out = examples.where(since(split))
     n_rows = held_out.count()
@@ -61,6 +62,8 @@ def train_direction_model(examples: DataFrame, split: datetime, store: ModelStor
 
 def predict_direction(examples: DataFrame, store: ModelStore) -> DataFrame:
     """Add the saved model's ``up_probability`` to each example."""
+    if not store.has_model:
+        return examples.select("asset", TIME, "went_up", F.lit(0.5).alias("up_probability"))
     scored = LogisticRegressionModel.load(store.location).transform(examples)
     # A model that has only seen falling prices knows a single class.
     probability = F.coalesce(F.get(vector_to_array(F.col("probability")), 1), F.lit(0.0))

@@ -29,6 +29,18 @@ class ModelStore:
         self._versions.add({"folder": folder, "report": report})
         log.info("Saved a model in %s: %s", self.location, report)
 
+    def declines(self, examples: DataFrame) -> bool:
+        """Whether there are no examples to train on, in which case the current version should stay."""
+        is_empty = examples.isEmpty()
+        if is_empty:
+            log.warning("There are no rows to train on, so no version is added to %s", self._path)
+        return is_empty
+
+    @property
+    def has_model(self) -> bool:
+        """Without a model, predictions are neutral."""
+        return self._versions.number > 0
+
     @property
     def location(self) -> str:
         """Where to load the current version from."""

@@ -1,72 +1,135 @@
 """Discover overlapping themes in the keywords of matches, and follow them day by day.
 
-A post has too few keywords to learn from, so a *document* is all posts about one asset in one step. Documents
-are clustered by their telling keywords, and each keyword then belongs to every theme in proportion to its
-mentions there. The cost of clustering is set by the assets and the calendar, not by the number of posts.
+Each post is taken to draw its keywords from one theme, and a keyword may be likely under several. This mixture is
+fitted by expectation-maximisation on a table with a row per keyword, so the vocabulary can be of any size. Themes
+that end up with the same keywords are merged. Posts with equal keywords are handled once.
 """
 
-from datetime import timedelta
-
-from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, Normalizer
-from pyspark.ml.linalg import VectorUDT
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from moodgrid.defaults import FOUR_HOURS
 from moodgrid.functions.numbers import share_within
 from moodgrid.functions.text import distinct_keywords
 from moodgrid.functions.time import date_of
-from moodgrid.models.examples import examples_or_neutral
 from moodgrid.models.store import ModelStore
+from moodgrid.operators.joins import join_shuffled, join_summary
 from moodgrid.operators.ranking import top_rows
-from moodgrid.operators.rollup import step
-from moodgrid.schemas import TIME
 from moodgrid.session import materialize
 
-
-def keyword_mentions(matches: DataFrame, rules: DataFrame, period: timedelta = FOUR_HOURS) -> DataFrame:
-    """How often each keyword is held per asset and step. An asset's own rule keywords say nothing new about it."""
-    held = matches.select("asset", step(period), F.explode(distinct_keywords()).alias("keyword"))
-    own_keywords = rules.select("asset", F.explode("keywords").alias("keyword"))
-    counts = held.groupBy("asset", TIME, "keyword").agg(F.count("*").alias("mentions"))
-    return materialize(counts.join(own_keywords, ["asset", "keyword"], "left_anti"))
+# Each keyword gets so many mentions that are split like all others, so that a rare one says little.
+_PRIOR_MENTIONS = 5.0
+# Themes whose keywords' memberships correlate this well are one.
+_SAME_THEME = 0.5
 
 
-def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
-    """An MLlib vector from sorted entries. Only the JSON reader can build a sparse one without Python."""
-    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
-    vector = F.struct(*(field.alias(name) for name, field in fields.items())).alias("vector")
-    return F.from_json(F.to_json(F.struct(vector)), StructType().add("vector", VectorUDT()))["vector"]
+def keyword_sets(matches: DataFrame, rules: DataFrame) -> DataFrame:
+    """How many matches hold each set of ``keywords`` per asset and date, without the asset's own rule keywords."""
+    own = rules.select("asset", F.coalesce("keywords", F.array()).alias("own"))
+    keywords = F.sort_array(F.array_except(distinct_keywords(), "own")).alias("keywords")
+    counts = matches.join(own, "asset").groupBy("asset", date_of().alias("post_date"), keywords).count()
+    return materialize(counts.withColumnRenamed("count", "n")).where(F.size("keywords") > 0)
 
 
-def _documents(mentions: DataFrame, slots: int) -> DataFrame:
-    """A vector per asset and step.
+def train_themes(
+    sets: DataFrame, store: ModelStore, k: int = 12, tolerance: float = 0.01, max_iterations: int = 40, seed: int = 1
+) -> None:
+    """Save up to ``k`` themes as a table of each keyword's ``mentions`` and ``membership`` in each.
 
-    Hashing bounds its size without dropping a keyword. Damping keeps one flood of copies from claiming a theme.
+    The fit starts from a random theme per keyword. It ends when the spread of the memberships changes by less than
+    ``tolerance`` of itself and no themes are alike, or after ``max_iterations``; the saved report says which.
+    """
+    if store.declines(sets):
+        return
+    distinct = materialize(sets.groupBy("keywords").agg(F.sum("n").alias("n")))
+    first_theme = F.pmod(F.xxhash64("keyword", F.lit(seed)), F.lit(k))
+    mentions = _mentions(distinct, [(first_theme == theme).cast("double") for theme in range(k)])
+    spread, converged, iterations = 0.0, False, 0
+    while not converged and iterations < max_iterations:
+        shares, covariance = _moments(mentions, k)
+        groups = _alike(covariance, shares)
+        settled, spread = abs(covariance.trace() - spread) <= tolerance * spread + 1e-12, covariance.trace()
+        if settled and len(groups) < k:
+            merged = (sum(F.col("mentions")[theme] for theme in group) for group in groups)
+            mentions, k = mentions.withColumn("mentions", F.array(*merged)), len(groups)
+        elif settled:
+            converged = True
+        else:
+            weighed = _with_theme_weights(distinct, mentions, shares)
+            mentions, iterations = _mentions(weighed, [F.col("weights")[theme] for theme in range(k)]), iterations + 1
+    members = mentions.select("keyword", "total", F.posexplode("mentions").alias("theme_id", "mentions"))
+    report = {"shares": _moments(mentions, k)[0].tolist(), "iterations": iterations, "converged": converged}
+    store.save(members.withColumn("membership", F.col("mentions") / F.col("total")).drop("total"), report)
+
+
+def theme_shares(sets: DataFrame, store: ModelStore) -> DataFrame:
+    """Each saved theme's share of the keyword mentions about each asset on each date. Shares add up to 1.
+
+    A post's mentions are split by how likely each theme is given all its keywords. Without a model there are no rows.
     """
-    slot = F.pmod(F.hash("keyword"), slots).alias("slot")
-    per_slot = mentions.groupBy("asset", TIME, slot).agg(F.sqrt(F.sum("mentions")).alias("weight"))
-    entries = F.sort_array(F.collect_list(F.struct("slot", "weight")))
-    vector = _sparse_vector(slots, entries["slot"], entries["weight"])
-    return per_slot.groupBy("asset", TIME).agg(vector.alias("features"))
-
-
-def train_themes(mentions: DataFrame, store: ModelStore, k: int = 12, slots: int = 2**14, seed: int = 1) -> None:
-    """Save up to ``k`` themes as a table of each keyword's ``membership`` in each. A keyword's add up to 1."""
-    documents = materialize(_documents(mentions, slots))
-    stages = [
-        IDF(inputCol="features", outputCol="weighted"),
-        Normalizer(inputCol="weighted", outputCol="direction"),
-        KMeans(featuresCol="direction", predictionCol="theme_id", k=k, maxIter=10, seed=seed, solver="row"),
-    ]
-    clustering = Pipeline(stages=stages).fit(examples_or_neutral(documents, slots))
-    themed = mentions.join(clustering.transform(documents).select("asset", TIME, "theme_id"), ["asset", TIME])
-    counts = themed.groupBy("keyword", "theme_id").agg(F.sum("mentions").alias("mentions"))
-    membership = share_within("mentions", "keyword")
-    store.save(counts.withColumn("membership", membership), {"cost": clustering.stages[-1].summary.trainingCost})
+    if not store.has_model:
+        columns = "int(null) AS theme_id", "string(null) AS theme_keywords", "0D AS mentions", "0D AS theme_share"
+        return sets.limit(0).selectExpr("asset", "post_date", *columns)
+    members = store.spark.read.parquet(store.location)
+    in_order = F.sort_array(F.collect_list(F.struct("theme_id", "mentions")))["mentions"]
+    mentions = members.groupBy("keyword").agg(F.sum("mentions").alias("total"), in_order.alias("mentions"))
+    weighed = _with_theme_weights(sets, mentions, np.array(store.report["shares"]))
+    split = weighed.select("*", F.posexplode("weights").alias("theme_id", "weight"))
+    days = split.groupBy("asset", "post_date", "theme_id").agg(
+        F.sum(F.col("n") * F.size("keywords") * F.col("weight")).alias("mentions")
+    )
+    shared = days.withColumn("theme_share", share_within("mentions", "asset", "post_date"))
+    named = join_shuffled(shared, _theme_names(members), "theme_id")
+    return named.select("asset", "post_date", "theme_id", "theme_keywords", "mentions", "theme_share")
+
+
+def _mentions(sets: DataFrame, weights: list[Column]) -> DataFrame:
+    """The maximisation step: each keyword's ``total``, and its ``mentions`` under each theme."""
+    held = sets.withColumn("keyword", F.explode("keywords")).groupBy("keyword")
+    by_theme = F.array(*(F.sum(F.col("n") * weight) for weight in weights))
+    return materialize(held.agg(F.sum("n").alias("total"), by_theme.alias("mentions")))
+
+
+def _with_theme_weights(sets: DataFrame, mentions: DataFrame, shares: np.ndarray) -> DataFrame:
+    """The expectation step: add the probability of each theme, given a set's keywords, as ``weights``."""
+    shares = np.maximum(shares, 1e-12).tolist()
+    # A keyword's lift towards each theme, up to a factor that all themes share. An unknown keyword lifts none.
+    lifts = (F.log1p(F.col("mentions")[theme] / (_PRIOR_MENTIONS * share)) for theme, share in enumerate(shares))
+    others = [name for name in sets.columns if name != "keywords"]
+    held = sets.select(*others, F.xxhash64("keywords").alias("set_id"), "keywords")
+    held = held.select(*others, "set_id", F.explode("keywords").alias("keyword"))
+    evidence = join_summary(held, mentions.select("keyword", F.array(*lifts).alias("lifts")), "keyword", "left")
+    scores = (
+        F.coalesce(F.sum(F.col("lifts")[theme]), F.lit(0.0)) + np.log(share) for theme, share in enumerate(shares)
+    )
+    scored = evidence.groupBy(*others, "set_id").agg(
+        F.collect_list("keyword").alias("keywords"), F.array(*scores).alias("scores")
+    )
+    odds = F.array(*(F.exp(F.col("scores")[theme] - F.array_max("scores")) for theme in range(len(shares))))
+    total = sum(F.col("odds")[theme] for theme in range(len(shares)))
+    weights = F.array(*(F.col("odds")[theme] / total for theme in range(len(shares))))
+    return scored.withColumn("odds", odds).select(*sets.columns, weights.alias("weights"))
+
+
+def _moments(mentions: DataFrame, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each theme's share of all mentions, and the covariance of the memberships of a mentioned keyword."""
+    products = F.array(*(F.sum(F.col("own") * F.col("mentions")[other] / F.col("total")) for other in range(k)))
+    by_theme = mentions.select("*", F.posexplode("mentions").alias("theme", "own")).groupBy("theme")
+    _, sizes, second_moments = map(np.array, zip(*sorted(by_theme.agg(F.sum("own"), products).collect())))
+    shares = sizes / sizes.sum()
+    return shares, second_moments / sizes.sum() - np.outer(shares, shares)
+
+
+def _alike(covariance: np.ndarray, shares: np.ndarray) -> list[list[int]]:
+    """Groups of themes, largest first. A theme joins the larger one that it is most like, if enough so or empty."""
+    deviations = np.sqrt(np.maximum(covariance.diagonal(), 0))
+    correlations = (covariance + 1e-12) / (np.outer(deviations, deviations) + 1e-12)
+    groups = {}
+    for theme in np.argsort(-shares).tolist():
+        nearest = max(groups, key=lambda leader: correlations[theme, leader], default=None)
+        is_new = nearest is None or (correlations[theme, nearest] < _SAME_THEME and shares[theme] > 1e-9)
+        groups.setdefault(theme if is_new else nearest, []).append(theme)
+    return list(groups.values())
 
 
 def _theme_names(members: DataFrame, n_keywords: int = 5) -> DataFrame:
@@ -75,15 +138,3 @@ def _theme_names(members: DataFrame, n_keywords: int = 5) -> DataFrame:
     telling = top_rows(members, ["theme_id"], [relevance.desc(), "keyword"], n_keywords)
     in_order = F.sort_array(F.collect_list(F.struct("place", "keyword")))["keyword"]
     return telling.groupBy("theme_id").agg(F.array_join(in_order, ", ").alias("theme_keywords"))
-
-
-def theme_shares(mentions: DataFrame, store: ModelStore) -> DataFrame:
-    """Each saved theme's share of the keyword mentions about each asset on each date. Shares add up to 1."""
-    members = store.spark.read.parquet(store.location)
-    split = mentions.join(members.drop("mentions"), "keyword")
-    days = split.groupBy("asset", date_of().alias("post_date"), "theme_id").agg(
-        F.sum(F.col("mentions") * F.col("membership")).alias("mentions")
-    )
-    share = share_within("mentions", "asset", "post_date")
-    named = days.withColumn("theme_share", share).join(_theme_names(members), "theme_id")
-    return named.select("asset", "post_date", "theme_id", "theme_keywords", "mentions", "theme_share")

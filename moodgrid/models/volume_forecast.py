@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from moodgrid.defaults import HOUR
 from moodgrid.functions.time import since, timestamp
-from moodgrid.models.examples import examples_or_neutral
 from moodgrid.models.store import ModelStore
 from moodgrid.operators.cleaning import only_assets
 from moodgrid.operators.rollup import step
@@ -66,8 +65,10 @@ def train_volume_model(examples: DataFrame, split: datetime, store: ModelStore)
 
     The noise of a count grows with its level, so hours are weighted by the inverse of the asset's usual level.
     """
-    regression = LinearRegression(solver="normal", regParam=1e-6, weightCol="weight")
-    model = regression.fit(examples_or_neutral(examples.where(~since(split)), len(LEVEL_HOURS) + 2 * len(HARMONICS)))
+    known = examples.where(~since(split))
+    if store.declines(known):
+        return
+    model = LinearRegression(solver="normal", regParam=1e-6, weightCol="weight").fit(known)
     held_out = _with_forecast(examples.where(since(split)), model).select(
         F.count("*").alias("n_rows"),
         F.sqrt(F.avg((F.col("forecast_volume") - F.col("volume")) ** 2)).alias("rmse"),
@@ -78,4 +79,6 @@ def train_volume_model(examples: DataFrame, split: datetime, store: ModelStore)
 
 def forecast_volume(examples: DataFrame, store: ModelStore) -> DataFrame:
     """The saved model's ``forecast_volume`` for each example, beside the true and the naive volume."""
+    if not store.has_model:
+        return examples.selectExpr("asset", TIME, "volume", "naive_volume", "double(naive_volume) AS forecast_volume")
     return _with_forecast(examples, LinearRegressionModel.load(store.location))

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moodgrid.defaults import DAY
 from moodgrid.functions.time import since
-from moodgrid.models import asset_inference, emotions, price_direction, themes, volume_forecast
+from moodgrid.models import asset_inference, emotions, feature_selection, price_direction, themes, volume_forecast
 from moodgrid.models.store import ModelStore
+from moodgrid.operators.features import build_features
+from moodgrid.plans.extraction import extract_rollups
 from moodgrid.queries.inputs import TRAINING_END, Inputs
 from moodgrid.session import scratch_dir
 
@@ -59,6 +61,13 @@ def infer_asset_from_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyword_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each keyword theme's daily share of the talk about every asset."""
     tables, store = Inputs(spark, data_dir), _new_store(spark)
-    mentions = themes.keyword_mentions(tables.matches, tables.asset_rules)
-    themes.train_themes(mentions, store)
-    return themes.theme_shares(mentions, store)
+    sets = themes.keyword_sets(tables.matches, tables.asset_rules)
+    themes.train_themes(sets, store)
+    return themes.theme_shares(sets, store)
+
+
+def select_predictive_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choose the ten feature columns that together best explain the next hour's return."""
+    tables = Inputs(spark, data_dir)
+    features = build_features(extract_rollups(tables.posts, tables.asset_rules), tables.channel_rules)
+    return feature_selection.select_features(features, tables.asset_rules, tables.usable_prices, TRAINING_END)

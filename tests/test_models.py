@@ -7,12 +7,12 @@ import pytest
 
 from moodgrid.defaults import DAY, HOUR
 from moodgrid.functions.time import since
-from moodgrid.models import asset_inference, emotions, price_direction, themes, volume_forecast
+from moodgrid.models import asset_inference, emotions, price_direction, volume_forecast
 from moodgrid.models.store import ModelStore
-from moodgrid.operators.matching import match_posts
 from moodgrid.queries import models
+from moodgrid.queries.features_sql import cells, features
 from moodgrid.queries.inputs import TRAINING_END, Inputs
-from moodgrid.queries.inputs_sql import CUTOFF, MATCHES, USABLE_PRICES, bucket, each, price_at
+from moodgrid.queries.inputs_sql import CUTOFF, FRESH_ROLLUP, MATCHES, USABLE_PRICES, bucket, each, price_at
 from moodgrid.schemas import EMOTION_SCORES, EMOTIONS
 from tests.compare import assert_same_rows, run_sql
 from tests.rows import NAN, at, post, values
@@ -20,6 +20,12 @@ from tests.rows import NAN, at, post, values
 SCORES = list(EMOTION_SCORES)
 
 
+def data_folder(tmp_path, **tables) -> str:
+    for name, rows in tables.items():
+        rows.write.parquet(str(tmp_path / "data" / f"{name}.parquet"))
+    return str(tmp_path / "data")
+
+
 @pytest.fixture
 def store(spark, tmp_path, monkeypatch):
     """The store that the query under test saves its model in."""
@@ -48,7 +54,33 @@ def test_without_training_rows_the_prediction_is_neutral(make, store):
     posts = make.posts(post(sentiment=NAN, **dict.fromkeys(SCORES, 0.5)), post(**dict.fromkeys(SCORES, NAN)))
     emotions.train_sentiment_model(emotions.fully_scored(posts), TRAINING_END, store)
     assert values(emotions.impute_sentiment(emotions.fully_scored(posts), store)) == [(1, at("00:00"), None, 0.0)]
-    assert store.report == {"n_rows": 0, "rmse": None}
+    assert not store.has_model
+
+
+def test_a_run_without_training_rows_leaves_the_model_in_place(make, store):
+    posts = make.posts(*(post(sentiment=n / 4, **dict.fromkeys(SCORES, n / 4)) for n in range(3)))
+    emotions.train_sentiment_model(posts, TRAINING_END, store)
+    trained = store.location
+    emotions.train_sentiment_model(make.posts(), TRAINING_END, store)
+    assert store.location == trained
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        models.emotion_profile_clusters,
+        models.predict_price_direction,
+        models.forecast_asset_volume,
+        models.infer_asset_from_keywords,
+        models.keyword_themes,
+        models.select_predictive_features,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_empty_tables_give_no_rows_and_no_model(spark, make, tmp_path, store, query):
+    tables = {"posts": make.posts(), "prices": make.prices(), "channel_rules": make.channel_rules()}
+    assert query(spark, data_folder(tmp_path, asset_rules=make.rules(), **tables)).collect() == []
+    assert not store.has_model
 
 
 def test_posts_belong_to_their_nearest_profile(spark, medium_dir, scored, store):
@@ -140,21 +172,57 @@ def test_assets_are_inferred_from_keywords(spark, make, medium_dir, store):
     assert values(inferred, "post_id", "predicted_asset") == [(1, "snorfl"), (2, found.topic_asset.mode()[0])]
 
 
-def test_planted_themes_are_found_and_followed(make, store):
+@pytest.mark.parametrize("posts_per_hour", [10, 100])
+def test_themes_mixed_within_the_same_hours_are_told_apart(spark, make, tmp_path, store, posts_per_hour):
+    """Two vocabularies that share a keyword are mixed 80 to 20, and swap places each day."""
     rng = random.Random(1)
-    vocabularies = [["court", "judge", "ruling", "appeal", "fine"], ["launch", "upgrade", "wallet", "release", "beta"]]
+    legal, technical = ["court", "judge", "ruling", "appeal", "fine"], [
+        "launch", "upgrade", "wallet", "release", "beta"
+    ]
     posts = [
         post(
-            at("00:00") + day * DAY + hour * HOUR, top_keywords=[*rng.sample(vocabularies[day % 2], 3), "own", None, ""]
+            at("00:00") + hour * HOUR,
+            top_keywords=[
+                *rng.sample([*(legal if (n % 5 > 0) != hour // 24 % 2 else technical), "news"], 3), "own", ""
+            ],
         )
-        for day in range(6)
-        for hour in range(24)
+        for hour in range(96)
+        for n in range(posts_per_hour)
     ]
-    rules = make.rules(a=(["1"], ["own"]))
-    mentions = themes.keyword_mentions(match_posts(make.posts(*posts), rules), rules)
-    themes.train_themes(mentions, store, k=2, slots=512)
-    shares = themes.theme_shares(mentions, store).toPandas()
-    np.testing.assert_allclose(shares.groupby("post_date").theme_share.sum(), 1)
+    folder = data_folder(tmp_path, posts=make.posts(*posts), asset_rules=make.rules(a=(["1"], ["own"])))
+    shares = models.keyword_themes(spark, folder).toPandas().sort_values("post_date")
+    assert sorted(sorted(name.split(", ")) for name in set(shares.theme_keywords)) == [sorted(legal), sorted(technical)]
     assert shares.mentions.sum() == pytest.approx(3 * len(posts))
-    leading = shares[shares.theme_share > 0.8].sort_values("post_date").theme_keywords
-    assert [set(name.split(", ")) for name in leading] == [set(words) for words in vocabularies] * 3
+    assert list(
+        shares.theme_share[shares.theme_keywords.str.contains("court")]
+    ) == pytest.approx([0.8, 0.2] * 2, abs=0.01)
+    shared = spark.read.parquet(store.location).where("keyword = 'news'")
+    assert values(shared, "membership") == pytest.approx([0.5, 0.5], abs=0.1) and store.report["converged"]
+
+
+def test_forward_selection_agrees_with_refitting_every_candidate(spark, awkward_dir):
+    now, later = (price_at("s.token", f"s.__time + INTERVAL {minutes} MINUTE") for minutes in (15, 75))
+    sql = f"""WITH {FRESH_ROLLUP}, {features("fresh")}, {cells()}, {USABLE_PRICES},
+        returns AS (SELECT asset, __time, {later} / {now} - 1 AS outcome
+            FROM (SELECT DISTINCT asset, __time, token FROM features JOIN asset_rules USING (asset)) s)
+        SELECT __time, outcome, list(value ORDER BY column_name) AS inputs,
+            list(column_name ORDER BY column_name) AS names
+        FROM cells JOIN returns USING (asset, __time) WHERE outcome IS NOT NULL GROUP BY asset, __time, outcome"""
+    examples = run_sql(sql, awkward_dir).to_pandas()
+    inputs, outcome = np.column_stack([np.stack(examples.inputs), np.ones(len(examples))]), examples.outcome.to_numpy()
+    parts = [examples["__time"] + 1.25 * HOUR <= TRAINING_END, examples["__time"] >= TRAINING_END]
+    # A rotation leaves every squared error as it is, and leaves only as many rows as there are columns.
+    rotated = [np.linalg.qr(np.column_stack([inputs, outcome - outcome[parts[0]].mean()])[part], "r") for part in parts]
+
+    def r2(columns):
+        weights = np.linalg.lstsq(rotated[0][:, columns], rotated[0][:, -1])[0]
+        return [
+            1 - ((rows[:, columns] @ weights - rows[:, -1]) ** 2).sum() / (rows[:, -1] ** 2).sum() for rows in rotated
+        ]
+
+    picked, expected = [183], []
+    for pick_no in range(1, 11):
+        fits = np.array([r2([*picked, column]) for column in range(183)])
+        picked.append(np.argmax(fits[:, 0] >= fits[:, 0].max() - 1e-9))
+        expected.append((pick_no, examples.names[0][picked[-1]], *map(pytest.approx, fits[picked[-1]])))
+    assert values(models.select_predictive_features(spark, awkward_dir)) == expected
