@@ -9,7 +9,7 @@ from moodgrid.functions.numbers import share_within, varies
 from moodgrid.functions.text import text_list
 from moodgrid.functions.time import MICROSECOND, date_of, micros, steps_between, time_floor
 from moodgrid.operators.cleaning import readable_rows
-from moodgrid.operators.joins import join_shuffled
+from moodgrid.operators.joins import join_shuffled, join_summary
 from moodgrid.operators.ranking import top_rows
 from moodgrid.operators.rollup import summed
 from moodgrid.schemas import EMOTION_SUMS, EMOTIONS, TIME
@@ -18,7 +18,7 @@ from moodgrid.session import iterate, materialize
 HALF_LIFE = timedelta(hours=6)
 _FADING_TOTALS = ("weight", "tone")
 _SLICES_PER_HALF_LIFE = 24
-# Two to this power is far from overflowing a double, and a weight that old is far too small to change one.
+# Two to this power is far from overflowing a double.
 _HALF_LIVES_PER_ERA = 256
 
 
@@ -50,7 +50,7 @@ def news_divergence(matches: DataFrame) -> DataFrame:
     return days.where(F.col("divergence").isNotNull())
 
 
-def _growth(start: str, end: str, half_life: timedelta) -> Column:
+def _growth(start: str, end: Column | str, half_life: timedelta) -> Column:
     """How many times more a post at ``end`` weighs than one at ``start``."""
     return F.pow(2.0, steps_between(start, end, MICROSECOND) / micros(half_life))
 
@@ -58,15 +58,27 @@ def _growth(start: str, end: str, half_life: timedelta) -> Column:
 def _inherited_totals(slices: DataFrame, half_life: timedelta) -> DataFrame:
     """What is left of all earlier slices' totals at the start of each slice.
 
-    Each slice is summed in its own era and in the next, scaled to that era's start so that nothing overflows.
+    Slices are summed within their era, scaled to its start so that nothing overflows. Each era opens with the faded
+    totals of all eras before it, of which an asset has a few per year.
     """
-    era_length = half_life * _HALF_LIVES_PER_ERA
-    own_era = time_floor("slice", era_length)
-    in_eras = slices.withColumn("era", F.explode(F.array(own_era, own_era + era_length)))
-    earlier = Window.partitionBy("asset", "era").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     scale = _growth("era", "slice", half_life)
-    left = {f"earlier_{name}": F.sum(F.col(name) * scale).over(earlier) / scale for name in _FADING_TOTALS}
-    return in_eras.withColumns(left).where(F.col("slice") >= F.col("era")).select("asset", "slice", *left).fillna(0)
+    scaled = slices.withColumn("era", time_floor("slice", half_life * _HALF_LIVES_PER_ERA))
+    scaled = scaled.withColumns({name: F.col(name) * scale for name in _FADING_TOTALS})
+    earlier_eras = Window.partitionBy("asset").orderBy("era").rowsBetween(Window.unboundedPreceding, -1)
+    eras = scaled.groupBy("asset", "era").agg(*summed(_FADING_TOTALS))
+    eras = eras.withColumn("past", F.collect_list(F.struct("era", *_FADING_TOTALS)).over(earlier_eras))
+
+    def opening(name: str) -> Column:
+        faded = F.transform("past", lambda era: era[name] * _growth("era", era["era"], half_life))
+        return F.aggregate(faded, F.lit(0.0), lambda total, more: total + more).alias(f"opening_{name}")
+
+    opened = scaled.join(materialize(eras.select("asset", "era", *map(opening, _FADING_TOTALS))), ["asset", "era"])
+    earlier = Window.partitionBy("asset", "era").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    left = {
+        f"earlier_{name}": (F.col(f"opening_{name}") + F.coalesce(F.sum(name).over(earlier), F.lit(0))) / scale
+        for name in _FADING_TOTALS
+    }
+    return opened.withColumns(left).select("asset", "slice", *left)
 
 
 def decayed_sentiment(matches: DataFrame, half_life: timedelta = HALF_LIFE) -> DataFrame:
@@ -111,7 +123,9 @@ def domain_bias(matches: DataFrame, iterations: int = 10, shrinkage: float = 10)
 
     def refit(biased_cells: DataFrame) -> DataFrame:
         moods = biased_cells.groupBy("asset", "post_date").agg(mood)
-        return cells.join(moods, ["asset", "post_date"]).groupBy("domain").agg(*fitted)
+        return join_summary(cells, moods, ["asset", "post_date"]).groupBy("domain").agg(*fitted)
+
+    def next_fit(fit: DataFrame) -> DataFrame:
+        return refit(join_summary(cells, fit.select("domain", "bias"), "domain"))
 
-    first_fit = refit(cells.withColumn("bias", F.lit(0.0)))
-    return iterate(lambda fit: refit(cells.join(fit.select("domain", "bias"), "domain")), first_fit, iterations - 1)
+    return iterate(next_fit, refit(cells.withColumn("bias", F.lit(0.0))), iterations - 1)

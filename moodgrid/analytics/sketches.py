@@ -1,11 +1,10 @@
-"""Approximate profiles of matches, from summaries whose size does not grow with the number of posts."""
+"""Profiles of matches, from summaries that tasks build on their own and that can be merged."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodgrid.functions.text import distinct_keywords
 from moodgrid.functions.time import date_of
-from moodgrid.operators.cleaning import only_assets
 from moodgrid.schemas import SCORES
 from moodgrid.session import materialize
 
@@ -18,19 +17,30 @@ _KLL_SIZE = 2048
 _HLL_BITS = 14
 _REACHED = ("posts", "domains", "keywords")
 
-# A frequent-items sketch miscounts by at most this many times the items seen, divided by its capacity.
-_FREQUENT_ITEMS_ERROR = 3.5
+# So many tasks share the merging of one asset's sketches.
+MERGE_GROUPS = 64
 
 
-def score_quantiles(matches: DataFrame) -> DataFrame:
-    """The exact count and extremes, and approximate quantiles, of every score per asset."""
+def partial_score_sketches(matches: DataFrame) -> DataFrame:
+    """Count, extremes and a sketch of every score, for each asset and each group of the tasks that read its matches."""
     profiles = ", ".join(
         f"struct('{score}' AS score_name, count({score}) AS n_values, min({score}) AS min_value,"
         f" max({score}) AS max_value, kll_sketch_agg_double({score}, {_KLL_SIZE}) AS sketch)"
         for score in SCORES
     )
-    assets = matches.groupBy("asset").agg(F.expr(f"array({profiles})").alias("profiles"))
-    scores = assets.select("asset", F.inline("profiles")).where(F.col("n_values") > 0)
+    groups = matches.withColumn("task_group", F.spark_partition_id() % MERGE_GROUPS).groupBy("asset", "task_group")
+    return groups.agg(F.expr(f"array({profiles})").alias("profiles")).select("asset", F.inline("profiles"))
+
+
+def score_quantiles(matches: DataFrame) -> DataFrame:
+    """The exact count and extremes, and approximate quantiles, of every score per asset."""
+    partial = partial_score_sketches(matches).where(F.col("n_values") > 0)
+    scores = partial.groupBy("asset", "score_name").agg(
+        F.sum("n_values").alias("n_values"),
+        F.min("min_value").alias("min_value"),
+        F.max("max_value").alias("max_value"),
+        F.kll_merge_agg_double("sketch", _KLL_SIZE).alias("sketch"),
+    )
     quantiles = {name: F.kll_sketch_get_quantile_double("sketch", F.lit(rank)) for name, rank in QUANTILES.items()}
     return scores.withColumns(quantiles).drop("sketch")
 
@@ -66,28 +76,16 @@ def trailing_reach(sketches: DataFrame, days: int = 7) -> DataFrame:
     return spans.where(F.col("newest") == 0).drop("newest")
 
 
-def frequent_keywords(
-    matches: DataFrame, min_share: float = 0.015, tolerance: float = 0.005, capacity: int = 10_000
-) -> DataFrame:
-    """The keywords held by about ``min_share`` or more of an asset's matches, with their approximate counts.
+def frequent_keywords(matches: DataFrame, min_share: float = 0.015) -> DataFrame:
+    """The keywords held by ``min_share`` or more of an asset's matches, with their counts.
 
-    Counts are within ``tolerance`` times the asset's matches. They come from a frequent-items sketch of the
-    given ``capacity`` per asset. An asset whose posts hold so many keywords that the sketch cannot promise
-    this is counted exactly instead.
+    A frequent-items sketch loses its accuracy when posts hold many keywords, so these are plain counts, which are
+    exact. Each task adds up its own before the shuffle, and the keywords spread an asset over all tasks.
     """
-    held = matches.select("asset", F.posexplode_outer(distinct_keywords()).alias("place", "keyword"))
-    summaries = materialize(
-        held.groupBy("asset").agg(
-            F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("n_matches"),
-            F.count("keyword").alias("n_keywords"),
-            F.expr(f"approx_top_k(keyword, {capacity}, {capacity})").alias("top"),
-        )
-    )
-    reliable = _FREQUENT_ITEMS_ERROR * F.col("n_keywords") / capacity <= tolerance * F.col("n_matches")
-    counts = summaries.where(reliable).select("asset", "n_matches", F.inline("top").alias("keyword", "approx_rows"))
-    overloaded = summaries.where(~reliable).select("asset", "n_matches")
-    if not overloaded.isEmpty():
-        exact = only_assets(held, overloaded).groupBy("asset", "keyword").agg(F.count("*").alias("approx_rows"))
-        counts = counts.unionByName(exact.join(overloaded, "asset"))
-    frequent = counts.where(F.col("keyword").isNotNull() & (F.col("approx_rows") >= min_share * F.col("n_matches")))
+    # Every match also holds the null keyword, whose count is thus the number of matches.
+    held = matches.select("asset", F.explode_outer(F.array_append(distinct_keywords(), F.lit(None).cast("string"))))
+    counts = held.toDF("asset", "keyword").groupBy("asset", "keyword").agg(F.count("*").alias("approx_rows"))
+    counts, is_total = materialize(counts), F.col("keyword").isNull()
+    totals = counts.where(is_total).select("asset", F.col("approx_rows").alias("n_matches"))
+    frequent = counts.join(totals, "asset").where(~is_total & (F.col("approx_rows") >= min_share * F.col("n_matches")))
     return frequent.select("asset", "keyword", "n_matches", "approx_rows")

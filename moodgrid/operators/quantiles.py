@@ -8,10 +8,13 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodgrid.operators.joins import join_shuffled
+from moodgrid.session import materialize
 
 # Values within about 4% of each other share a band.
 BANDS_PER_DOUBLING = 16
+# A wanted band with more rows than this is cut into finer ones instead of being sorted.
+MAX_SORTED_ROWS = 100_000
+_FINER_BANDS = 1024
 
 
 def _band(value: Column) -> Column:
@@ -26,8 +29,8 @@ def exact_quantiles(counts: DataFrame, by: Sequence[str], quantiles: Mapping[str
     Quantile p lies at the zero-based place ``p * (size - 1)`` of the sorted values, interpolated linearly.
 
     Spark's ``percentile`` gathers all values of a group in one task's memory. Here a histogram finds the few
-    bands that hold the wanted places, and only those bands are sorted. ``counts`` is read twice, so it should
-    be cheap to read, and its keys must not be null.
+    bands that hold the wanted places, further histograms narrow them while they are large, and only what is left is
+    sorted. ``counts`` is read twice, so it should be cheap to read, and its keys must not be null.
     """
     n = F.col("n")
     places = {name: (F.col("size") - 1) * p for name, p in quantiles.items()}
@@ -45,10 +48,18 @@ def exact_quantiles(counts: DataFrame, by: Sequence[str], quantiles: Mapping[str
         below, above = (F.max(F.when(is_neighbour, F.col("value"))) for is_neighbour in neighbours[name])
         return (below + (above - below) * F.max(places[name] - F.floor(places[name]))).alias(name)
 
-    banded = counts.where(n > 0).withColumn("band", _band(F.col("value")))
-    histogram = banded.groupBy(*by, "band").agg(F.sum(n).alias("n"))
-    placed = histogram.withColumns({"size": F.sum(n).over(Window.partitionBy(*by)), "first": count_before("band", *by)})
-    wanted = placed.where(reduce(or_, chain(*neighbours.values()))).drop("n")
-    first_place = F.col("first") + count_before("value", *by, "band")
-    ranked = join_shuffled(banded, wanted, [*by, "band"]).withColumn("first", first_place)
-    return ranked.groupBy(*by).agg(*map(quantile, places))
+    ends = F.min("value").alias("low"), F.max("value").alias("high")
+    banded, parent = counts.where(n > 0).withColumn("band", _band(F.col("value"))), []
+    while True:
+        histogram = banded.groupBy(*by, *parent, "band").agg(F.sum(n).alias("n"), F.count("*").alias("n_rows"), *ends)
+        if not parent:
+            histogram = histogram.withColumns({"size": F.sum(n).over(Window.partitionBy(*by)), "start": F.lit(0)})
+        placed = histogram.withColumn("first", F.col("start") + count_before("band", *by, *parent))
+        wanted = materialize(placed.where(reduce(or_, chain(*neighbours.values()))).drop("n"))
+        inside = banded.join(wanted, [*by, *parent, "band"]).drop("start").withColumnRenamed("first", "start")
+        inside = inside.groupBy(*by, "size", "start", "low", "high", "value").agg(F.sum(n).alias("n"))
+        if wanted.where((F.col("n_rows") > MAX_SORTED_ROWS) & (F.col("low") < F.col("high"))).isEmpty():
+            ranked = inside.withColumn("first", F.col("start") + count_before("value", *by, "start"))
+            return ranked.groupBy(*by).agg(*map(quantile, places))
+        finer = F.coalesce(F.width_bucket("value", "low", "high", _FINER_BANDS), F.lit(0))
+        banded, parent = materialize(inside.withColumn("band", finer).drop("low", "high")), ["size", "start"]

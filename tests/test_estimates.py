@@ -56,16 +56,15 @@ def test_weekly_reach_is_within_five_percent(spark, awkward_dir, matches_by_asse
         assert estimates == pytest.approx([len(posts), len(domains), len(keywords)], rel=0.05)
 
 
-@pytest.mark.parametrize("capacity", [10_000, 8], ids=["sketched", "overloaded"])
-def test_frequent_keywords_keep_their_promise(spark, awkward_dir, matches_by_asset, capacity):
-    found = sketches.frequent_keywords(Inputs(spark, awkward_dir).matches, capacity=capacity).collect()
+def test_frequent_keywords_keep_their_promise(spark, awkward_dir, matches_by_asset):
+    found = sketches.frequent_keywords(Inputs(spark, awkward_dir).matches).collect()
     for asset, matches in matches_by_asset.items():
         counts = Counter(keyword for match in matches for keyword in match["keywords"] - {""})
         reported = {row.keyword: row for row in found if row.asset == asset}
         assert {keyword for keyword, count in counts.items() if count >= 0.02 * len(matches)} <= set(reported)
         for keyword, row in reported.items():
             assert row.n_matches == len(matches) and counts[keyword] >= 0.01 * len(matches)
-            assert abs(row.approx_rows - counts[keyword]) <= 0.01 * len(matches)
+            assert row.approx_rows == counts[keyword]
 
 
 def test_sketches_keep_their_promises_once_they_are_full(spark):
@@ -80,6 +79,8 @@ def test_sketches_keep_their_promises_once_they_are_full(spark):
         f"id / {size} AS sentiment",
         *(f"double(null) AS {name}" for name in SCORES[1:]),
     )
+    partial = sketches.partial_score_sketches(matches).where("score_name = 'sentiment'")
+    assert values(partial, "n_values") == [size / 4] * 4
     (quantiles,) = values(sketches.score_quantiles(matches), *sketches.QUANTILES)
     assert quantiles == pytest.approx(tuple(sketches.QUANTILES.values()), abs=0.005)
     (reach,) = values(sketches.trailing_reach(sketches.daily_reach_sketches(matches)))

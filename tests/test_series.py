@@ -92,6 +92,23 @@ def test_exact_quantiles_agree_with_numpy(make, groups):
         assert found == pytest.approx(np.quantile(np.repeat(*zip(*group)), list(points.values())), abs=1e-6)
 
 
+def test_a_crowded_band_is_narrowed_before_it_is_sorted(spark, monkeypatch):
+    monkeypatch.setattr("moodgrid.operators.quantiles.MAX_SORTED_ROWS", 20)
+    crowded = spark.range(100_000).selectExpr("0 AS g", "1 + pow(id / 1e5, 4) / 100 AS value", "1 + id % 3 AS n")
+    counts = crowded.union(spark.range(50).selectExpr("1", "7D", "1"))
+    found = exact_quantiles(counts, ["g"], {"quartile": 0.25, "top": 1.0})
+    assert spark.read.parquet(*found.inputFiles()).count() < 25_000
+    expected = np.quantile(np.repeat(*crowded.toPandas()[["value", "n"]].to_dict("series").values()), [0.25, 1.0])
+    assert values(found) == [(0, *(pytest.approx(value, rel=1e-14) for value in expected)), (1, 7.0, 7.0)]
+
+
+def test_decay_never_forgets(make):
+    """A neutral post adds no tone, so all that is left comes from one that is 900 half-lives older."""
+    posts = [("a", START, 1.0), ("a", START + 900 * MINUTE, 0.0)]
+    matches = make.table("asset string, __time timestamp_ntz, sentiment double", *posts)
+    assert values(decayed_sentiment(matches, MINUTE), "sentiment") == pytest.approx([0.5**900, 1.0], rel=1e-9, abs=0)
+
+
 def test_decay_holds_over_spans_that_would_overflow_a_single_scale(make):
     rng = random.Random(5)
     posts = [(START + timedelta(seconds=rng.randrange(200_000)), rng.uniform(-1, 1)) for _ in range(700)]
