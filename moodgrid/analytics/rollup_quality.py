@@ -90,7 +90,7 @@ def legacy_inflation(rollup: DataFrame, rules: DataFrame) -> DataFrame:
         .groupBy(*SERIES_KEY, "channel")
         .agg(F.count("*").alias("n_rows"), F.sum("volume").alias("volume"))
     )
-    factored = readable_rows(fill_zero(groups).withColumn("factor", fan_out_factor("double")))
+    factored = readable_rows(fill_zero(groups).withColumn("factor", fan_out_factor()))
     totals = factored.groupBy("asset", "channel").agg(
         F.sum("volume").alias("volume"),
         F.sum(F.col("volume") * F.col("factor")).alias("as_written_volume"),

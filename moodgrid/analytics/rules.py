@@ -26,9 +26,7 @@ def term_hits(posts: DataFrame, rules: DataFrame, cutoff: datetime | None = CUTO
     terms = rule_terms(rules).distinct()
     lists = ("topics", "top_keywords")
     known = RuleIndex(rule_terms(rules).select("column", "term", F.col("term").alias("label")))
-    held = posts.where(since(cutoff))
-    for column in lists:
-        held = known.with_labels(held, column, f"known_{column}")
+    held = known.with_labels(posts.where(since(cutoff)), {column: f"known_{column}" for column in lists})
     term_sets = [F.sort_array(F.array_distinct(f"known_{name}")).alias(name) for name in lists]
     combinations = held.groupBy(*term_sets).count()
     stacked = combinations.selectExpr("*", "stack(2, 'topics', topics, 'top_keywords', top_keywords) AS (column, held)")

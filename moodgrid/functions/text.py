@@ -14,11 +14,6 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def text_literal(value: str) -> str:
-    """Any text as a SQL literal. As bytes it is safe from quoting rules and from variable substitution."""
-    return f"CAST(X'{value.encode().hex()}' AS string)"
-
-
 def text_list(values: Iterable[str]) -> Column:
     """A literal list of strings, sent to the JVM in one call however long it is."""
     return F.from_json(F.lit(json.dumps(list(values))), "array<string>")

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodgrid.functions.numbers import finite
-from moodgrid.functions.text import quoted, text_list
+from moodgrid.functions.text import text_list
 from moodgrid.functions.time import steps_between
-from moodgrid.operators.channels import SERIES_KEY, feature_name, metric_columns
+from moodgrid.operators.channels import SERIES_KEY, feature_name, metric_columns, packed
 from moodgrid.operators.features import STANDARD, FeatureOptions, build_features, channel_steps
 from moodgrid.operators.joins import join_shuffled
 from moodgrid.schemas import TIME
@@ -20,8 +20,7 @@ COLUMN_KEY = ("asset", "column_no")
 
 
 def _unpivot(columns: Sequence[str]) -> Column:
-    values = ", ".join(f"double({quoted(name)})" for name in columns)
-    return F.posexplode(F.expr(f"array({values})").cast("array<double>")).alias("column_no", "value")
+    return F.posexplode(packed(columns)).alias("column_no", "value")
 
 
 def _spans(steps: DataFrame, n_rows: Column) -> DataFrame:

@@ -27,6 +27,11 @@ def metric_columns(rows: DataFrame) -> list[str]:
     return core + [name for name in rows.columns if "emotion_" in name]
 
 
+def packed(columns: Sequence[str]) -> Column:
+    """Numeric columns as one array of doubles."""
+    return F.expr(f"array({', '.join(f'double({quoted(name)})' for name in columns)})").cast("array<double>")
+
+
 def select_metrics(rollup: DataFrame) -> DataFrame:
     """The asset, the time and the metrics, without the source."""
     return rollup.select(*SERIES_KEY, *metric_columns(rollup))
@@ -47,7 +52,7 @@ def with_channels(rows: DataFrame, rules: DataFrame, only: Collection[str] | Non
     if only is not None:
         rules = rules.where(F.col("channel").isin(list(only)))
     index = RuleIndex(rules.select("match_column", "match_value", "channel"))
-    rows = index.with_labels(index.with_labels(rows, "domain", "by_domain"), "source_type", "by_type")
+    rows = index.with_labels(rows, {"domain": "by_domain", "source_type": "by_type"})
     return rows.withColumn("channels", F.array_union("by_domain", "by_type")).drop("by_domain", "by_type")
 
 
@@ -57,21 +62,22 @@ def channel_rows(rows: DataFrame, rules: DataFrame, only: Collection[str] | None
     return fed.where(F.col("channel").isNotNull()).drop("channels")
 
 
-def fan_out_factor(number_type: str = "bigint") -> Column:
+def fan_out_factor() -> Column:
     """How many copies of a channel's rows an outer join of all channels on the time would make.
 
     That is the product of the other channels' row counts, so the joined rows never have to exist. Use it on
-    a table with one row per asset, time and channel that holds the channel's ``n_rows``.
+    a table with one row per asset, time and channel that holds the channel's ``n_rows``. The product
+    is a double, as it may pass the range of whole numbers.
     """
     counts = F.collect_list(F.struct("channel", "n_rows")).over(Window.partitionBy(*SERIES_KEY))
     others = F.filter(counts, lambda other: other["channel"] != F.col("channel"))
-    return F.aggregate(others, F.lit(1).cast(number_type), lambda product, other: product * other["n_rows"])
+    return F.aggregate(others, F.lit(1.0), lambda product, other: product * other["n_rows"])
 
 
-def nest_channels(rows: DataFrame) -> DataFrame:
-    """Fold one row per asset, time and channel into one per asset and time, with a map of metric ``blocks``."""
-    block = F.struct("channel", F.struct(*metric_columns(rows)))
-    return rows.groupBy(*SERIES_KEY).agg(F.map_from_entries(F.collect_list(block)).alias("blocks"))
+def nest_channels(rows: DataFrame, key: Sequence[str] = SERIES_KEY) -> DataFrame:
+    """Fold one row per key and channel into one per key, with a map of metric ``blocks``. Null is no channel."""
+    block = F.when(F.col("channel").isNotNull(), F.struct("channel", F.struct(*metric_columns(rows))))
+    return rows.groupBy(*key).agg(F.map_from_entries(F.collect_list(block)).alias("blocks"))
 
 
 def unnest_channels(nested: DataFrame, channels: Sequence[str]) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodgrid.defaults import CHANNELS, QUARTER_HOUR
+from moodgrid.functions.evaluation import evaluated_once
 from moodgrid.functions.numbers import weighted_mean
 from moodgrid.operators.channels import (
     SERIES_KEY,
@@ -19,15 +20,18 @@ from moodgrid.operators.channels import (
     nest_channels,
     unnest_channels,
     widen_channels,
+    with_channels,
     with_total_volume,
 )
 from moodgrid.operators.cleaning import finite_scores, readable_rows, utc_time
 from moodgrid.operators.rollup import step
 from moodgrid.operators.series import (
-    densify,
+    fill_chunks,
     fill_zero,
+    in_chunk_order,
     interpolate,
     interpolated,
+    order_by_time,
     repeat_until_next,
     with_known_neighbours,
 )
@@ -44,6 +48,7 @@ class FeatureOptions:
         channels: The channels that get a block of columns, in column order, whether or not they have rows.
         sum_means: Add means up like any other metric, instead of weighting them by volume.
         fan_out: Count a channel's rows once per combination of the other channels' rows at the same time.
+            Volumes are then doubles.
         interpolate_means: Fill a channel's missing means from its neighbouring steps, instead of with 0.
     """
 
@@ -82,44 +87,57 @@ def resample(rows: DataFrame, period: timedelta, by: Sequence[str] = ("asset",),
     return rows.groupBy(*by, step(period)).agg(*_combined(metric_columns(rows), sum_means))
 
 
-def _fanned_out(rollup: DataFrame, rules: DataFrame, options: FeatureOptions) -> DataFrame:
+def _fanned_out(fed: DataFrame, sum_means: bool) -> DataFrame:
     """Each channel's metrics per time as it is spelled, inflated as by joining the channels on that spelling."""
-    metrics = metric_columns(rollup)
-    groups = (
-        channel_rows(finite_scores(rollup), rules, options.channels)
-        .groupBy(*SERIES_KEY, "channel")
-        .agg(F.count("*").alias("n_rows"), *_combined(metrics, options.sum_means))
-        .where(utc_time(rollup).isNotNull())
-        .withColumn("factor", fan_out_factor())
+    metrics = metric_columns(fed)
+    groups = fed.groupBy(*SERIES_KEY, "utc", "channel").agg(
+        F.count("*").alias("n_rows"), *_combined(metrics, sum_means)
     )
-    totals = [name for name in metrics if options.sum_means or not is_mean(name)]
-    return groups.withColumns({name: F.expr(f"{name} * factor") for name in totals})
+    totals = [name for name in metrics if sum_means or not is_mean(name)]
+    return groups.withColumn("factor", fan_out_factor()).withColumns(
+        {name: F.expr(f"{name} * factor") for name in totals}
+    )
+
+
+def counted_steps(rollup: DataFrame, rules: DataFrame, options: FeatureOptions = STANDARD) -> DataFrame:
+    """``channel_steps`` with the ``n_rows`` behind each. Rows whose time is unreadable count under a null time."""
+    timed = finite_scores(rollup).withColumn("utc", evaluated_once(utc_time(rollup)))
+    channels = F.when(F.col("utc").isNotNull(), F.col("channels")).otherwise(F.array(F.lit(None)))
+    fed = with_channels(timed, rules, options.channels).withColumn("channel", F.explode(channels))
+    rows = _fanned_out(fed, options.sum_means) if options.fan_out else fed.withColumn("n_rows", F.lit(1))
+    steps = rows.withColumn(TIME, F.col("utc")).groupBy("asset", "channel", step(options.period))
+    return steps.agg(*_combined(metric_columns(rollup), options.sum_means), F.sum("n_rows").alias("n_rows"))
 
 
 def channel_steps(rollup: DataFrame, rules: DataFrame, options: FeatureOptions = STANDARD) -> DataFrame:
     """Features in sparse, long form: the metrics of each asset, channel and step that has rows."""
-    if options.fan_out:
-        rows = readable_rows(_fanned_out(rollup, rules, options))
-    else:
-        rows = channel_rows(readable_rows(rollup), rules, options.channels)
-    return resample(rows, options.period, ("asset", "channel"), options.sum_means)
+    return counted_steps(rollup, rules, options).where(F.col(TIME).isNotNull()).drop("n_rows")
 
 
-def build_features(rollup: DataFrame, rules: DataFrame, options: FeatureOptions = STANDARD) -> DataFrame:
-    """The wide feature table of every asset, as one lazy plan over a single scan of ``rollup``.
+def feature_grid(steps: DataFrame, options: FeatureOptions = STANDARD) -> DataFrame:
+    """The wide feature table of stored channel steps, in the order of asset and time.
 
-    An asset's grid runs from its first to its last step with a row that feeds a channel. Anything missing
-    is 0. The rollup's times may be text, and rows whose time is unreadable are left out.
+    The steps are shuffled once, while they are still sparse and narrow. Only interpolation needs more.
     """
-    grid = densify(nest_channels(channel_steps(rollup, rules, options)), options.period)
+    chunked = in_chunk_order(steps.where(F.col(TIME).isNotNull()), options.period)
+    grid = fill_chunks(nest_channels(chunked, ("asset", "chunk", TIME)), options.period)
     wide = unnest_channels(grid, options.channels)
     if options.interpolate_means:
-        means = [name for name in metric_columns(rollup) if is_mean(name)]
+        means = [name for name in metric_columns(steps) if is_mean(name)]
         columns = [feature_name(channel, name) for channel in options.channels for name in means]
-        wide = interpolate(wide, columns, options.period)
+        wide = order_by_time(interpolate(wide, columns, options.period))
     return with_total_volume(fill_zero(wide), options.channels)
 
 
+def build_features(rollup: DataFrame, rules: DataFrame, options: FeatureOptions = STANDARD) -> DataFrame:
+    """The wide feature table of every asset, from a single scan of ``rollup``.
+
+    An asset's grid runs from its first to its last step with a row that feeds a channel. Anything missing
+    is 0. The rollup's times may be text, and rows whose time is unreadable are left out.
+    """
+    return feature_grid(materialize(channel_steps(rollup, rules, options)), options)
+
+
 def observed_features(rollup: DataFrame, rules: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFrame:
     """The channels side by side at their observed instants. A silent channel is null, not 0."""
     rows = channel_rows(readable_rows(rollup), rules, channels)

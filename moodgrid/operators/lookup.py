@@ -1,23 +1,24 @@
 """Apply a table of rules to rows: which labels do a row's terms lead to?"""
 
-from collections import defaultdict
+import json
+import zlib
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from moodgrid.functions.text import text_literal
 from moodgrid.operators.joins import join_summary
 
 INLINE_LIMIT_SETTING = "spark.moodgrid.rules.inlineLimit"
-DEFAULT_INLINE_LIMIT = 2000
+DEFAULT_INLINE_LIMIT = 20_000
 
 
 class RuleIndex:
     """Rule entries ``(column, term, label)``: a row gets the label if that column of it holds the term.
 
-    Up to ``spark.moodgrid.rules.inlineLimit`` entries travel inside the plan as a literal map, so labelling
-    needs no shuffle. Larger rule sets are joined instead, with the same result.
+    Up to ``spark.moodgrid.rules.inlineLimit`` entries travel inside the plan as a hash table, so labelling
+    needs no shuffle. Larger rule sets are joined instead, with the same result. Either way the rows are read once.
     """
 
     def __init__(self, entries: DataFrame):
@@ -26,33 +27,53 @@ class RuleIndex:
         head = self._entries.take(limit + 1)
         self._inline = head if len(head) <= limit else None
 
-    def with_labels(self, rows: DataFrame, column: str, into: str) -> DataFrame:
-        """Add ``into``: the labels of ``column``, a term or a list of terms. It is never null but may repeat."""
-        is_list = isinstance(rows.schema[column].dataType, ArrayType)
+    def with_labels(self, rows: DataFrame, into: Mapping[str, str]) -> DataFrame:
+        """For each column of ``into``, a term or a list of terms, add its list of labels, which may repeat."""
         if self._inline is None:
-            rows, labels = self._join(rows, column, is_list, into), F.col(into)
-        else:
-            labels = self._look_up(column, is_list)
-        return rows.withColumn(into, F.coalesce(labels, F.array().cast("array<string>")))
-
-    def _look_up(self, column: str, is_list: bool) -> Column:
-        labels_by_term = defaultdict(list)
-        for entry_column, term, label in sorted(set(self._inline)):
-            if entry_column == column:
-                labels_by_term[text_literal(term)].append(text_literal(label))
-        if not labels_by_term:
-            return F.lit(None)
-        # A literal map is searched entry by entry, so the many terms without a rule meet a hash set first.
-        known = ", ".join(labels_by_term)
-        table = ", ".join(f"{term}, array({', '.join(labels)})" for term, labels in labels_by_term.items())
-        if is_list:
-            hits = f"filter({column}, term -> term IN ({known}))"
-            return F.expr(f"flatten(transform({hits}, term -> map({table})[term]))")
-        return F.expr(f"if({column} IN ({known}), map({table})[{column}], null)")
-
-    def _join(self, rows: DataFrame, column: str, is_list: bool, into: str) -> DataFrame:
-        """Label each distinct value once and join it back."""
-        entries = self._entries.where(F.col("column") == column)
-        values = rows.select(column).distinct().withColumn("term", F.explode(column) if is_list else F.col(column))
-        labelled = values.join(entries, "term").groupBy(column).agg(F.collect_set("label").alias(into))
-        return join_summary(rows, labelled, column, "left").select(*rows.columns, into)
+            return self._join(rows, into)
+        return rows.withColumns({name: self._look_up(rows, column) for column, name in into.items()})
+
+    def _look_up(self, rows: DataFrame, column: str) -> Column:
+        """A literal map is searched entry by entry, so the terms are spread over many small ones by a checksum."""
+        entries = sorted({(term, label) for entry_column, term, label in self._inline if entry_column == column})
+        buckets = [{} for _ in range(len(entries) + 1)]
+        for term, label in entries:
+            buckets[zlib.crc32(term.encode()) % len(buckets)].setdefault(term, []).append(label)
+        table = F.from_json(F.lit(json.dumps(buckets)), "array<map<string, array<string>>>")
+
+        def labels_of(term: Column) -> Column:
+            return _or_none(table[(F.crc32(term) % len(buckets)).cast("int")][term])
+
+        if _is_list(rows, column):
+            return _or_none(F.flatten(F.transform(column, labels_of)))
+        return labels_of(F.col(column))
+
+    def _join(self, rows: DataFrame, into: Mapping[str, str]) -> DataFrame:
+        """Take each row apart into its terms, join these, and put it together again. Only one part carries the row."""
+
+        def named_terms(column: str) -> Column:
+            terms = _or_none(F.col(column)) if _is_list(rows, column) else F.array(column)
+            return F.transform(terms, lambda term: F.struct(F.lit(column).alias("column"), term.alias("term")))
+
+        numbered = rows.select(
+            F.struct("*").alias("row"),
+            F.monotonically_increasing_id().alias("row_no"),
+            F.concat(*map(named_terms, into)).alias("terms"),
+        )
+        parts = numbered.select("row", "row_no", F.posexplode_outer("terms").alias("place", "held"))
+        parts = parts.select("row_no", "held.*", F.when(F.coalesce("place", F.lit(0)) == 0, F.col("row")).alias("row"))
+        labels = self._entries.groupBy("column", "term").agg(F.collect_set("label").alias("labels"))
+        found = (
+            F.flatten(F.collect_list(F.when(F.col("column") == column, F.col("labels")))).alias(name)
+            for column, name in into.items()
+        )
+        whole = join_summary(parts, labels, ["column", "term"], "left").groupBy("row_no")
+        return whole.agg(F.first("row", ignorenulls=True).alias("row"), *found).select("row.*", *into.values())
+
+
+def _is_list(rows: DataFrame, column: str) -> bool:
+    return isinstance(rows.schema[column].dataType, ArrayType)
+
+
+def _or_none(texts: Column) -> Column:
+    return F.coalesce(texts, F.array().cast("array<string>"))

@@ -67,8 +67,7 @@ def with_assets(
     """
     index = RuleIndex(rule_terms(rules))
     posts = finite_scores(posts if keywords_bypass_cutoff else posts.where(since(cutoff)))
-    posts = index.with_labels(posts, "topics", "topic_assets")
-    posts = index.with_labels(posts, "top_keywords", "keyword_assets")
+    posts = index.with_labels(posts, {"topics": "topic_assets", "top_keywords": "keyword_assets"})
     if keywords_bypass_cutoff:
         posts = posts.withColumn("topic_assets", F.when(since(cutoff), F.col("topic_assets")).otherwise(F.array()))
     return posts.withColumn("assets", F.array_union("topic_assets", "keyword_assets"))

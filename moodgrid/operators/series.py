@@ -73,6 +73,35 @@ def densify(rows: DataFrame, period: timedelta, by: Sequence[str] = ("asset",))
     return copies.withColumn("values", F.when(F.col("offset") == 0, F.col("values"))).select(*by, TIME, "values.*")
 
 
+def in_chunk_order(rows: DataFrame, period: timedelta, by: Sequence[str] = ("asset",)) -> DataFrame:
+    """The rows in ranges of whole ``chunk``s, with a row of nulls added at both ends of each chunk of a series.
+
+    Every chunk can then be filled on its own, with no further shuffle. ``rows`` should be cheap to read again.
+    """
+    length = period * STEPS_PER_CHUNK
+    spans = rows.groupBy(*by).agg(F.min(TIME).alias("first"), F.max(TIME).alias("last"))
+    origin = time_floor("first", length)
+    chunks = spans.withColumn("number", F.explode(F.sequence(F.lit(0), steps_between(origin, "last", length))))
+    start = origin + F.lit(length) * F.col("number")
+    ends = F.array(F.greatest(start, "first"), F.least(start + (length - period), "last"))
+    bounded = rows.unionByName(chunks.select(*by, F.explode(ends).alias(TIME)), allowMissingColumns=True)
+    return bounded.withColumn("chunk", time_floor(TIME, length)).repartitionByRange(*by, "chunk")
+
+
+def fill_chunks(chunked: DataFrame, period: timedelta, by: Sequence[str] = ("asset",)) -> DataFrame:
+    """As ``densify`` and ``order_by_time``, for one row per time as ``in_chunk_order`` arranges them."""
+    values = [name for name in chunked.columns if name not in (*by, "chunk", TIME)]
+    following = F.lead(TIME).over(Window.partitionBy(*by, "chunk").orderBy(TIME))
+    spaced = chunked.withColumn("gap", F.coalesce(steps_between(TIME, following, period) - 1, F.lit(0)))
+    offset = F.col("offset")
+    filled = spaced.withColumn("offset", F.explode(F.sequence(F.lit(0), "gap"))).select(
+        *by,
+        (F.col(TIME) + F.lit(period) * offset).alias(TIME),
+        *(F.when(offset == 0, F.col(quoted(name))).alias(name) for name in values),
+    )
+    return filled.sortWithinPartitions(*by, TIME)
+
+
 def with_known_neighbours(
     rows: DataFrame,
     columns: Sequence[str],

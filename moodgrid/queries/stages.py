@@ -3,7 +3,7 @@
 When a number in a feature file looks wrong, these show what every stage made of the data.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodgrid import schemas
@@ -21,6 +21,7 @@ from moodgrid.plans.features import write_features
 from moodgrid.queries.extraction import extract_asset_rollups
 from moodgrid.queries.inputs import Inputs, new_asset_folder
 from moodgrid.schemas import EMOTION_MEANS_AND_SUMS, EMOTION_SUMS, ROLLUP_KEY, SOURCE, TIME
+from moodgrid.session import materialize
 from moodgrid.sources.responses import decode_responses
 from moodgrid.sources.tables import read_table
 
@@ -227,7 +228,13 @@ def step_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ordered_step_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The step volumes in the order in which they are written: by asset, then by time."""
-    return series.order_by_time(step_volumes(spark, data_dir))
+    ordered = series.order_by_time(step_volumes(spark, data_dir))
+    # Each row's number comes from where it lies, not from its time, and so shows the order itself.
+    placed = materialize(ordered.withColumns({"task": F.spark_partition_id(), "row": F.monotonically_increasing_id()}))
+    runs = placed.groupBy("asset", "task").agg(F.max("row").alias("last_row"), F.count("*").alias("n"))
+    shift = F.sum("n").over(Window.partitionBy("asset").orderBy("task")) - F.col("last_row")
+    numbered = placed.join(runs.select("asset", "task", shift.alias("shift")), ["asset", "task"])
+    return numbered.select(*ordered.columns, (F.col("row") + F.col("shift")).alias("row_no"))
 
 
 def gap_free_series(spark: SparkSession, data_dir: str) -> DataFrame:

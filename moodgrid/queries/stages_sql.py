@@ -112,7 +112,8 @@ STEP_VOLUMES = f"""WITH {SAVED_FEATURES}
 SELECT asset, __time, {side_by_side(["volume"])}, coalesce(sum(volume), 0)::BIGINT AS total_volume
 FROM steps GROUP BY 1, 2"""
 
-ORDERED_STEP_VOLUMES = f"{STEP_VOLUMES} ORDER BY 1, 2"
+ORDERED_STEP_VOLUMES = f"""SELECT *, row_number() OVER (PARTITION BY asset ORDER BY __time) AS row_no
+FROM ({STEP_VOLUMES})"""
 
 GAP_FREE_SERIES = f"""WITH {SAVED_ROLLUP}, steps AS (SELECT {_OVERALL} FROM saved GROUP BY 1, 2)
 SELECT * FROM {grid("steps")} LEFT JOIN steps USING (asset, __time)"""

@@ -14,12 +14,13 @@ from moodgrid.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# No result depends on these. They cut the fixed cost of wide plans and of jobs with many short stages, and keep
-# generated methods small enough for the JVM to compile.
+# No result depends on these. They cut the fixed cost of wide plans, of jobs with many short stages and of listing a
+# few hundred folders, and keep generated methods small enough for the JVM to compile.
 RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
 }
 
 

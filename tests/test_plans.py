@@ -4,8 +4,13 @@ import re
 
 import pytest
 
+from moodgrid.analytics.sentiment import domain_bias
+from moodgrid.operators.features import counted_steps
 from moodgrid.operators.joins import join_summary
+from moodgrid.operators.lookup import DEFAULT_INLINE_LIMIT, INLINE_LIMIT_SETTING
+from moodgrid.plans.extraction import extract_rollups
 from moodgrid.queries import market, quality, signals, stages
+from moodgrid.queries.inputs import Inputs
 
 
 def plan_of(rows) -> str:
@@ -29,9 +34,33 @@ def test_only_the_needed_columns_are_read(spark, awkward_dir):
     assert re.findall(r"(\w+):", read) == ["__time", "domain", "source_type", "topics", "top_keywords"]
 
 
-def test_features_need_one_scan_and_no_join(spark, awkward_dir):
+@pytest.mark.parametrize(
+    ("inline_limit", "exchanges"), [(DEFAULT_INLINE_LIMIT, 1), (100, 6)], ids=["inlined", "joined"]
+)
+def test_thousands_of_rule_terms_need_one_scan_of_the_posts(spark, make, awkward_dir, setting, inline_limit, exchanges):
+    setting(INLINE_LIMIT_SETTING, inline_limit)
+    rules = make.rules(**{f"a{n}": ([str(n)], [f"k{n}"]) for n in range(2_500)})
+    plan = plan_of(extract_rollups(Inputs(spark, awkward_dir).posts, rules))
+    assert plan.count("FileScan") == 1 and plan.count("Exchange") <= exchanges
+
+
+def test_the_channel_steps_need_one_scan_and_one_shuffle(spark, awkward_dir):
+    tables = Inputs(spark, awkward_dir)
+    plan = plan_of(counted_steps(tables.saved_rollups, tables.channel_rules))
+    assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Join")) == (1, 1, 0)
+
+
+def test_the_steps_are_shuffled_once_more_and_never_after_widening(spark, awkward_dir):
     plan = plan_of(stages.wide_features(spark, awkward_dir))
-    assert (plan.count("FileScan"), plan.count("Join")) == (1, 0)
+    assert "saved_rollups" not in plan and "Join" not in plan
+    assert re.findall(r"Exchange (\w+)", plan) == ["rangepartitioning", "hashpartitioning"]
+    assert re.search(r"Exchange hashpartitioning.*\n.*functions=\[partial_min\(__time#\d+\), partial_max", plan)
+    assert plan.rindex("AS microblog_volume") < plan.index("Exchange")
+
+
+def test_the_domain_fit_joins_in_a_way_that_can_be_split(spark, awkward_dir):
+    plan = plan_of(domain_bias(Inputs(spark, awkward_dir).matches, iterations=2))
+    assert plan.count("Join") == plan.count("SortMergeJoin") == plan.count("REBALANCE") == 3
 
 
 def test_the_token_filter_reaches_the_scan(spark, awkward_dir):
