@@ -4,7 +4,7 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodgrid.defaults import CUTOFF, QUARTER_HOUR
@@ -13,8 +13,7 @@ from moodgrid.operators.matching import match_posts, tracked
 from moodgrid.operators.rollup import roll_up
 from moodgrid.operators.series import fill_zero
 from moodgrid.schemas import rollup_schema
-from moodgrid.session import literal_table
-from moodgrid.sources.asset_folders import AssetFolder
+from moodgrid.sources.asset_folders import AssetFolder, asset_table
 
 
 @dataclass(frozen=True)
@@ -49,10 +48,6 @@ def pending_rules(rules: DataFrame, finished: DataFrame) -> DataFrame:
     return tracked(rules).join(finished.select("asset").distinct(), "asset", "left_anti")
 
 
-def _asset_table(spark: SparkSession, assets: Collection[str]) -> DataFrame:
-    return literal_table(spark, zip(assets), "asset string")
-
-
 def run_extraction(
     posts: DataFrame,
     rules: DataFrame,
@@ -63,14 +58,14 @@ def run_extraction(
     """Write the rollup of every tracked asset that has matches, and return the assets that were left alone.
 
     By default an asset that already has complete output is skipped, however stale that output is, so a
-    stopped run can simply be started again. Without ``skip_existing``, every asset that has matches is overwritten.
+    stopped run can simply be started again. Without ``skip_existing``, every tracked asset is replaced.
     """
     finished = output.finished_assets() if skip_existing else set()
     if finished:
-        rules = pending_rules(rules, _asset_table(output.spark, finished))
+        rules = pending_rules(rules, asset_table(output.spark, finished))
         if rules.isEmpty():
             return finished
-    with output.guarded_run(finished):
+    with output.guarded_run(finished), output.replacing(tracked(rules)):
         output.write(extract_rollups(posts, rules, options))
     return finished
 
@@ -85,7 +80,7 @@ def extraction_status(rules: DataFrame, rollups: DataFrame, skipped: Collection[
     assets = tracked(rules).select("asset")
     held = only_assets(rollups, assets).groupBy("asset")
     sizes = held.agg(F.count("*").alias("n_rows"), F.sum("volume").alias("volume"))
-    left_alone = _asset_table(rules.sparkSession, skipped).withColumn("skipped", F.lit(True))
+    left_alone = asset_table(rules.sparkSession, skipped).withColumn("skipped", F.lit(True))
     status = F.when(F.col("skipped"), "skipped").when(F.col("n_rows") > 0, "written").otherwise("empty")
     report = assets.join(sizes, "asset", "left").join(left_alone, "asset", "left")
     return fill_zero(report.select("asset", status.alias("status"), "n_rows", "volume"))

@@ -5,15 +5,18 @@ from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from moodgrid.analytics import profile
 from moodgrid.operators.cells import FeatureCells
-from moodgrid.operators.cleaning import only_assets, unreadable_rows, utc_time
-from moodgrid.operators.features import STANDARD, FeatureOptions, build_features
+from moodgrid.operators.cleaning import only_assets, utc_time
+from moodgrid.operators.features import STANDARD, FeatureOptions, counted_steps, feature_grid
+from moodgrid.operators.matching import tracked
 from moodgrid.plans import extraction
 from moodgrid.schemas import TIME
-from moodgrid.sources.asset_folders import AssetFolder
+from moodgrid.session import materialize
+from moodgrid.sources.asset_folders import AssetFolder, asset_table
 from moodgrid.sources.files import Journal
 
 log = logging.getLogger(__name__)
@@ -21,7 +24,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class FeatureRun:
-    """The output folder's wide ``features`` after a run, and the number of input rows with unreadable times."""
+    """The wide ``features`` as they stand after a run, and the number of input rows with unreadable times."""
 
     features: DataFrame
     unreadable_rows: int
@@ -36,12 +39,17 @@ def write_features(
 ) -> FeatureRun:
     """Overwrite each asset's wide feature table, in ascending time.
 
-    With an allow-list of ``assets``, only these are rebuilt and all other output stays as it is.
+    With an allow-list of ``assets``, only these are rebuilt and returned, and all other output stays as it is. An
+    asset of the list, or else of the rollup, that no longer has features loses its old ones.
     """
-    rollup = only_assets(rollup, assets)
-    features = build_features(rollup, channel_rules, options)
-    output.write(features, in_time_order=True)
-    run = FeatureRun(output.read(features.schema), unreadable_rows(rollup).count())
+    if assets is not None and not isinstance(assets, DataFrame):
+        rollup, assets = only_assets(rollup, assets), asset_table(output.spark, assets)
+    steps = materialize(counted_steps(only_assets(rollup, assets), channel_rules, options))
+    features = feature_grid(steps, options)
+    with output.replacing(rollup if assets is None else assets):
+        output.write_as_arranged(features)
+    n_unreadable = steps.where(F.col(TIME).isNull()).agg(F.sum("n_rows")).first()[0] or 0
+    run = FeatureRun(only_assets(output.read(features.schema), assets), n_unreadable)
     output.reports().add({"unreadable_rows": run.unreadable_rows})
     log.info("Wrote features to %s; left out %d rows with unreadable times", output.path, run.unreadable_rows)
     return run
@@ -85,7 +93,7 @@ def run_posts_to_features(
         stages.add(extracted)
     features = AssetFolder(spark, f"{output_dir}/features")
     run = run_feature_job(
-        rollups, channel_rules, features, feature_options, emotion_means=extraction_options.emotion_means
+        rollups, channel_rules, features, feature_options, tracked(asset_rules), extraction_options.emotion_means
     )
     stages.add({"finished": "features"})
     return run

@@ -1,9 +1,10 @@
 """Jobs that take raw input in: they store what is good and quarantine the rest with a reason.
 
-Each run is one *load* with a name. Rows are stored under that name, so running a load again replaces its
+Each run is one *load* with a name. Rows are stored under that name, so running a load again replaces all its
 own rows and never those of other loads.
 """
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -11,10 +12,12 @@ from pyspark.sql import functions as F
 
 from moodgrid.functions.time import date_of
 from moodgrid.schemas import EMOTION_SCORES, POSTS, TIME
-from moodgrid.sources.exports import parse_export_lines
-from moodgrid.sources.responses import decode_responses, failed_responses
+from moodgrid.session import literal_table
+from moodgrid.sources.csv_files import CsvFiles
+from moodgrid.sources.exports import REJECTED_LINE, parse_export_lines
+from moodgrid.sources.responses import parse_responses, split_responses
 from moodgrid.sources.tables import conform
-from moodgrid.sources.writers import write_partitioned
+from moodgrid.sources.writers import replace_partitions, restore_empty_names, superseding
 
 
 @dataclass(frozen=True)
@@ -25,9 +28,15 @@ class Load:
     quarantined: DataFrame
 
 
-def _store(rows: DataFrame, path: str, by: list[str], load: str) -> DataFrame:
-    stored = write_partitioned(rows.withColumn("load", F.lit(load)), path, [*by, "load"])
-    return stored.where(F.col("load") == load).drop("load")
+def _store(rows: DataFrame, is_good: Column, path: str, by: str, load: str) -> DataFrame:
+    """Write a load in one pass, under ``zone=accepted`` and ``zone=quarantine``. Each zone reads as a table."""
+    zoned = rows.withColumns({"zone": F.when(is_good, "accepted").otherwise("quarantine"), "load": F.lit(load)})
+    own_partitions = f"zone=*/{by}=*/load={re.sub('[^A-Za-z0-9]+', '*', load) or '*'}"
+    spark = rows.sparkSession
+    with superseding(spark, path, own_partitions, literal_table(spark, [(load,)], "load string")):
+        replace_partitions(zoned.hint("rebalance", "zone", by), path, ["zone", by, "load"])
+    stored = restore_empty_names(spark.read.schema(zoned.schema).parquet(path), [by, "load"])
+    return stored.where(F.col("load") == load).select(*rows.columns)
 
 
 def post_verdict() -> Column:
@@ -44,14 +53,11 @@ def post_verdict() -> Column:
 
 
 def ingest_posts(posts: DataFrame, output_dir: str, load: str) -> Load:
-    """Store posts by ``post_date``: good ones under ``zone=accepted`` and the rest under ``zone=quarantine``.
-
-    Each zone reads as a table of its own, and one pass over the posts writes both.
-    """
+    """Store posts by ``post_date``, each with its ``verdict``."""
     judged = conform(posts, POSTS).withColumns({"verdict": post_verdict(), "post_date": date_of()})
-    zone = F.when(F.col("verdict") == "ok", "accepted").otherwise("quarantine")
-    stored = _store(judged.withColumn("zone", zone), output_dir, ["zone", "post_date"], load)
-    return Load(*(stored.where(F.col("zone") == name).drop("zone") for name in ("accepted", "quarantine")))
+    is_good = F.col("verdict") == "ok"
+    stored = _store(judged, is_good, output_dir, "post_date", load)
+    return Load(stored.where(is_good), stored.where(~is_good))
 
 
 def verdict_counts(posts: Load) -> DataFrame:
@@ -63,19 +69,14 @@ def verdict_counts(posts: Load) -> DataFrame:
 
 
 def ingest_responses(responses: DataFrame, output_dir: str, load: str) -> Load:
-    """Store the records of good responses by asset in ``rollups``, and the other responses in ``quarantine``."""
-    return Load(
-        _store(decode_responses(responses), f"{output_dir}/rollups", ["asset"], load),
-        _store(failed_responses(responses), f"{output_dir}/quarantine", [], load),
-    )
+    """Store the records of good responses, and the other responses whole, by asset."""
+    stored = _store(parse_responses(responses), F.col("reason").isNull(), output_dir, "asset", load)
+    return Load(*split_responses(stored))
 
 
-def ingest_exports(files: DataFrame, output_dir: str, load: str) -> Load:
-    """Store the good lines of exported CSV files by asset in ``rollups``, and the other lines in ``quarantine``."""
-    lines = parse_export_lines(files)
-    good = lines.where(F.col("reason").isNull()).drop("line", "reason")
-    bad = lines.where(F.col("reason").isNotNull()).select("file_path", "line_no", "line", "reason")
-    return Load(
-        _store(good, f"{output_dir}/rollups", ["asset"], load),
-        _store(bad, f"{output_dir}/quarantine", [], load),
-    )
+def ingest_exports(files: CsvFiles, output_dir: str, load: str) -> Load:
+    """Store the good lines of exported CSV files as rollup rows, and the other lines as text, by asset."""
+    is_good = F.col("reason").isNull()
+    lines = parse_export_lines(files).withColumn("line", F.when(~is_good, F.col("line")))
+    stored = _store(lines, is_good, output_dir, "asset", load)
+    return Load(stored.where(is_good).drop("line", "reason"), stored.where(~is_good).select(*REJECTED_LINE))

@@ -12,6 +12,7 @@ from moodgrid.plans.extraction import extract_rollups
 from moodgrid.queries.inputs import BATCH_STARTS, Inputs
 from moodgrid.schemas import POSTS, ROLLUP_COLUMNS, TIME
 from moodgrid.session import scratch_dir
+from moodgrid.sources.csv_files import CsvFiles
 from moodgrid.sources.tables import read_table
 from moodgrid.sources.versioned import VersionedTable
 
@@ -33,7 +34,8 @@ def decode_query_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_rollup_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load exported CSV files of both widths into one table, and quarantine their bad lines."""
-    return ingestion.ingest_exports(Inputs(spark, data_dir).rollup_files, scratch_dir(spark, "exports"), _LOAD).accepted
+    files = CsvFiles.of_texts(Inputs(spark, data_dir).rollup_files)
+    return ingestion.ingest_exports(files, scratch_dir(spark, "exports"), _LOAD).accepted
 
 
 def upsert_post_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,14 +47,21 @@ DECODED_RESPONSES = f"WITH {DECODED_RECORDS} SELECT * EXCLUDE (fetched_at) FROM
 _EXPORT_SCORES = ("sentiment", *EMOTION_MEANS_AND_SUMS)
 _CELL = "nullif(cells[list_position(header, '@')], '')"
 _FIELD = """("(?:[^"]|"")*"|[^",][^,]*|),"""
-LOADED_EXPORTS = rf"""WITH lines AS (
-    SELECT file_path, unnest(all_lines) AS line, generate_subscripts(all_lines, 1)::INT AS line_no
-    FROM (SELECT file_path, regexp_split_to_array(csv_text, '\r?\n') AS all_lines FROM rollup_files)
+
+
+def split_lines(files: str) -> str:
+    """The view ``split``: the ``cells`` of each well-quoted line of a table of CSV files."""
+    return rf"""lines AS (
+    SELECT * EXCLUDE (csv_text, texts), unnest(texts) AS line, generate_subscripts(texts, 1)::INT AS line_no
+    FROM (SELECT *, regexp_split_to_array(csv_text, '\r?\n') AS texts FROM {files})
     WHERE file_path LIKE '%.csv'),
 split AS (
-    SELECT file_path, line_no, [if(field[1] = '"', replace(field[2:-2], '""', '"'), field)
+    SELECT * EXCLUDE (line), [if(field[1] = '"', replace(field[2:-2], '""', '"'), field)
         FOR field IN regexp_extract_all(line || ',', '{_FIELD}', 1)] AS cells
-    FROM lines WHERE regexp_full_match(line || ',', '({_FIELD})+')),
+    FROM lines WHERE regexp_full_match(line || ',', '({_FIELD})+'))"""
+
+
+LOADED_EXPORTS = rf"""WITH {split_lines("rollup_files")},
 named AS (
     SELECT file_path, line_no, split_part(file_path, '/', -1)[:-5] AS asset,
         {each(f"{_CELL} AS @", ["__time", "volume", *SOURCE])},

@@ -96,3 +96,5 @@ QUERY_RESPONSES = _struct(
 )
 
 ROLLUP_FILES = _struct({"file_path": StringType(), "csv_text": StringType()})
+
+FEATURE_FILES = _struct({"file_id": LongType(), "file_path": StringType(), "csv_text": StringType()})

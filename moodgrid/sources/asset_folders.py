@@ -1,10 +1,9 @@
 """Folders that hold one table per asset: rollups, features and price bars."""
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from fnmatch import fnmatchcase
 from functools import reduce
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from moodgrid.functions.text import asset_from_path, source_path
 from moodgrid.operators.series import order_by_time
 from moodgrid.session import literal_table
 from moodgrid.sources.files import Folder, Journal
-from moodgrid.sources.writers import replace_partitions, restore_empty_names
+from moodgrid.sources.writers import partition_value, replace_partitions, restore_empty_names, superseding
 
 _PARTITION_PREFIX = "asset="
 
@@ -25,6 +24,11 @@ CSV_WRITE_OPTIONS = _CSV | {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 CSV_READ_OPTIONS = _CSV | {"nullValue": "\0null", "enforceSchema": False, "mode": "FAILFAST"}
 
 
+def asset_table(spark: SparkSession, assets: Collection[str]) -> DataFrame:
+    """Asset names as a table."""
+    return literal_table(spark, zip(assets), "asset string")
+
+
 class AssetFolder:
     """One table per asset, read and written for all assets in a single job.
 
@@ -43,37 +47,52 @@ class AssetFolder:
 
         With ``in_time_order``, an asset's files hold ascending times when taken in the order of their names.
         """
-        arranged = order_by_time(rows) if in_time_order else rows.hint("rebalance", "asset")
+        self.write_as_arranged(order_by_time(rows) if in_time_order else rows.hint("rebalance", "asset"))
+
+    def write_as_arranged(self, rows: DataFrame) -> None:
+        """As ``write``, without a shuffle, for rows that are already in the order of their assets."""
         options = CSV_WRITE_OPTIONS if self.file_format == "csv" else {}
-        replace_partitions(arranged, self.path, ["asset"], self.file_format, options)
+        replace_partitions(rows, self.path, ["asset"], self.file_format, options)
+
+    @contextmanager
+    def replacing(self, assets: DataFrame) -> Iterator[None]:
+        """Let the block replace all the ``assets``: the old table of one that it writes no rows for is set aside."""
+        assets = assets.select("asset")
+        with superseding(self.spark, self.path, f"{_PARTITION_PREFIX}*", assets):
+            yield
+        partitioned, single = self._layout(self._folder.names())
+        if single - partitioned:
+            for (asset,) in asset_table(self.spark, single - partitioned).join(assets, "asset", "semi").collect():
+                self._folder.set_aside(f"{asset}.{self.file_format}")
 
     def read(self, schema: StructType) -> DataFrame:
         """All assets' rows as ``schema``, which includes ``asset``. A missing folder has no rows.
 
         A CSV file with another header or a malformed line is an error; ``sources.exports`` loads such files.
         """
-        partitioned, single = self._layout()
+        names = self._folder.names()
+        partitioned, single = self._layout(names)
         parts = []
         if partitioned:
-            rows = self._load(f"{_PARTITION_PREFIX}*", schema, basePath=self.path, multiLine=True)
+            rows = self._load(names, f"{_PARTITION_PREFIX}*", schema, basePath=self.path, multiLine=True)
             parts.append(restore_empty_names(rows, ["asset"]))
         if single - partitioned:
             in_file = StructType([field for field in schema if field.name != "asset"])
-            rows = self._load(f"*.{self.file_format}", in_file, recursiveFileLookup=True)
+            rows = self._load(names, f"*.{self.file_format}", in_file, recursiveFileLookup=True)
             rows = rows.withColumn("asset", asset_from_path(source_path(), self.file_format))
             parts.append(rows.where(~F.col("asset").isin(sorted(single & partitioned))))
         return reduce(DataFrame.unionByName, parts, literal_table(self.spark, [], schema))
 
     def columns(self) -> list[str]:
         """The column names that the files declare, going by one of them; none if there are no files."""
-        if not any(self._layout()):
+        if not any(self._layout(self._folder.names())):
             return []
         files = self.spark.read.options(header=True, recursiveFileLookup=True, pathGlobFilter=f"*.{self.file_format}")
         return files.load(self.path, self.file_format).columns
 
     def finished_assets(self) -> set[str]:
         """The assets whose output is complete, learned from the folder's listing without reading any rows."""
-        present = set().union(*self._layout())
+        present = set().union(*self._layout(self._folder.names()))
         trusted = self._runs().latest.get("finished_before")
         return present if trusted is None else present & set(trusted)
 
@@ -96,19 +115,15 @@ class AssetFolder:
     def _runs(self) -> Journal:
         return Journal(self.spark, f"{self.path}/_runs")
 
-    def _load(self, pattern: str, schema: StructType, **options) -> DataFrame:
+    def _load(self, names: list[str], pattern: str, schema: StructType, **options) -> DataFrame:
         """Read the entries that match a pattern. Spark warns about patterns, so one is only used if needed."""
-        all_match = all(fnmatchcase(name, pattern) for name in self._folder.names())
+        all_match = all(fnmatchcase(name, pattern) for name in names)
         reader = self.spark.read.options(**options, **(CSV_READ_OPTIONS if self.file_format == "csv" else {}))
         return reader.load(self.path if all_match else f"{self.path}/{pattern}", self.file_format, schema)
 
-    def _layout(self) -> tuple[set[str], set[str]]:
+    def _layout(self, names: list[str]) -> tuple[set[str], set[str]]:
         """The assets that have a folder, and those that have a single file."""
-        partitioned, single = set(), set()
-        for name in self._folder.names():
-            if name.startswith(_PARTITION_PREFIX):
-                asset = unquote(name.removeprefix(_PARTITION_PREFIX))
-                partitioned.add("" if asset == "__HIVE_DEFAULT_PARTITION__" else asset)
-            elif name.endswith(f".{self.file_format}"):
-                single.add(name.removesuffix(f".{self.file_format}"))
-        return partitioned, single
+        extension = f".{self.file_format}"
+        folders = {name for name in names if name.startswith(_PARTITION_PREFIX)}
+        single = {name.removesuffix(extension) for name in set(names) - folders if name.endswith(extension)}
+        return set(map(partition_value, folders)), single

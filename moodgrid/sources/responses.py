@@ -3,73 +3,98 @@
 An answer's body is ``{"columns": [...], "data": [record, ...]}``, and a record is one rollup row.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodgrid.functions.evaluation import evaluated_once
-from moodgrid.functions.numbers import finite
 from moodgrid.functions.time import parse_time
-from moodgrid.schemas import EMOTION_SUMS, SOURCE, TIME
+from moodgrid.operators.cleaning import finite_scores
+from moodgrid.schemas import EMOTION_SUMS, QUERY_RESPONSES, SOURCE, TIME
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 _SCORES = ("sentiment", *EMOTION_SUMS)
+_FAULT_COLUMNS = ("status_code", "body", "reason")
 
-# Records stay text in the envelope and are parsed one by one, so that an odd record spoils no other.
-_ENVELOPE = "struct<columns: array<string>, data: array<string>>"
-# Text fields are read as variants, because a string field would also accept numbers and objects.
-_RECORD = ", ".join(
-    ["volume bigint", *(f"{name} variant" for name in (TIME, *SOURCE)), *(f"{name} double" for name in _SCORES)]
-)
+# Variants keep each value's JSON type. A string field would also accept numbers and objects, and respell them.
+_RECORD = f"struct<{', '.join(f'{name}: variant' for name in (TIME, 'volume', *SOURCE, *_SCORES))}>"
 
 
-def _with_envelope(responses: DataFrame) -> DataFrame:
-    """Add ``envelope``, the parsed body; null unless the body is exactly one JSON object.
+def _envelope(element_type: str) -> Column:
+    """The parsed body; null unless it is exactly one JSON object.
 
-    Spark's parser stops at the end of the first value. Parsing the body as the first element of a list makes
-    it read on, and so notice anything that trails the object.
+    Spark's parser stops at the end of the first value. So the body is parsed as the first element of a list, and must
+    be followed at once by a mark that it cannot know.
     """
-    parsed = F.from_json(F.concat(F.lit("["), "body", F.lit(",{}]")), f"array<{_ENVELOPE}>", _STRICT_JSON)
-    listed = responses.withColumn("envelope", evaluated_once(parsed))
-    return listed.withColumn("envelope", F.when(F.size("envelope") == 2, F.get("envelope", 0)))
-
-
-def _with_fault(responses: DataFrame) -> DataFrame:
-    envelope = F.col("envelope")
+    mark = uuid.uuid4().hex
+    schema = f"array<struct<columns: array<string>, data: array<{element_type}>, `{mark}`: boolean>>"
+    parsed = F.from_json(F.concat(F.lit("["), "body", F.lit(f',{{"{mark}":true}}]')), schema, _JSON_OPTIONS)
+    return F.transform(F.array(parsed), lambda both: F.when(F.get(both, 1)[mark], both[0].dropFields(f"`{mark}`")))[0]
+
+
+def _with_records(responses: DataFrame) -> DataFrame:
+    """Add the ``records`` of each good response, and the ``reason`` why any other has none."""
+    envelope, answered = F.col("envelope"), F.col("status_code") == 200
+    parsed = responses.withColumn("envelope", evaluated_once(F.when(answered, _envelope(_RECORD))))
+    # An element that is no object spoils a list of records. Such a list is read again, with that element as null.
+    lenient = F.when(envelope["columns"].isNotNull(), _envelope("variant")["data"].try_cast(f"array<{_RECORD}>"))
     reason = (
         F.when(F.col("status_code").isNull(), "no_answer")
-        .when(F.col("status_code") != 200, "bad_status")
+        .when(~answered, "bad_status")
         .when(F.col("body").isNull(), "no_body")
         .when(envelope.isNull(), "not_a_json_object")
-        .when(envelope["columns"].isNull() | envelope["data"].isNull(), "not_a_result_set")
+        .when(envelope["columns"].isNull() | F.col("records").isNull(), "not_a_result_set")
+    )
+    listed = parsed.withColumn("records", evaluated_once(F.coalesce(envelope["data"], lenient)))
+    return listed.withColumn("reason", reason).withColumns(
+        {
+            "records": F.when(F.col("reason").isNull(), F.col("records")),
+            "body": F.when(reason.isNotNull(), F.col("body")),
+        }
     )
-    return _with_envelope(responses).withColumn("reason", reason)
 
 
-def _text(name: str) -> Column:
-    return F.when(F.schema_of_variant(name) == "STRING", F.col(name).cast("string"))
+def _typed(name: str, json_types: str, sql_type: str) -> Column:
+    """A field of the record if its JSON type meets a condition, else null."""
+    return F.expr(f"if(schema_of_variant(record.{name}) {json_types}, try_cast(record.{name} AS {sql_type}), null)")
 
 
-def decode_responses(responses: DataFrame) -> DataFrame:
-    """One typed rollup row per record of every good response.
+def parse_responses(responses: DataFrame) -> DataFrame:
+    """One typed rollup row per record of every good response, and one row with a ``reason`` for each other response.
 
-    The rows also carry ``response_id``, ``fetched_at`` and ``record_no``, which counts from 1. Fields are
-    taken by name; missing ones and those of the wrong type are null, and extra ones are ignored.
+    Records carry ``response_id``, ``fetched_at`` and ``record_no``, which counts from 1. Fields are taken by name;
+    missing ones and those of the wrong type are null, and extra ones are ignored. ``split_responses`` parts the two.
     """
-    good = _with_fault(responses.where(F.col("status_code") == 200)).where(F.col("reason").isNull())
-    records = good.select("response_id", "asset", "fetched_at", F.posexplode("envelope.data").alias("place", "json"))
-    fields = records.withColumn("record", evaluated_once(F.from_json("json", _RECORD))).select("*", "record.*")
-    return fields.select(
-        "response_id",
-        (F.col("place") + 1).alias("record_no"),
-        "asset",
-        parse_time(_text(TIME)).alias(TIME),
-        "volume",
-        *(_text(name).alias(name) for name in SOURCE),
-        *(finite(name).alias(name) for name in _SCORES),
-        "fetched_at",
+    rows = _with_records(responses).select("*", F.posexplode_outer("records").alias("place", "record"))
+    texts = {name: _typed(name, "= 'STRING'", "string") for name in (TIME, *SOURCE)}
+    typed = rows.where(F.col("place").isNotNull() | F.col("reason").isNotNull()).withColumns(texts)
+    return finite_scores(
+        typed.select(
+            "response_id",
+            (F.col("place") + 1).alias("record_no"),
+            "asset",
+            parse_time(TIME).alias(TIME),
+            _typed("volume", "= 'BIGINT'", "bigint").alias("volume"),
+            *SOURCE,
+            *(_typed(name, "NOT IN ('STRING', 'BOOLEAN')", "double").alias(name) for name in _SCORES),
+            "fetched_at",
+            *_FAULT_COLUMNS,
+        )
     )
 
 
+def split_responses(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The records and the failed responses among the rows of ``parse_responses``, each with its own columns."""
+    is_good = F.col("reason").isNull()
+    return parsed.where(is_good).drop(*_FAULT_COLUMNS), parsed.where(~is_good).select(*QUERY_RESPONSES.names, "reason")
+
+
+def decode_responses(responses: DataFrame) -> DataFrame:
+    """The records of the good responses."""
+    return split_responses(parse_responses(responses.where(F.col("status_code") == 200)))[0]
+
+
 def failed_responses(responses: DataFrame) -> DataFrame:
     """The responses that cannot be decoded, each with a ``reason``."""
-    return _with_fault(responses).where(F.col("reason").isNotNull()).drop("envelope")
+    return split_responses(parse_responses(responses))[1]

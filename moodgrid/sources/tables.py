@@ -52,6 +52,14 @@ class InputTables:
     def rollup_files(self) -> DataFrame:
         return self._read("rollup_files", schemas.ROLLUP_FILES)
 
+    @property
+    def legacy_rollups(self) -> DataFrame:
+        return self._read("legacy_rollups", schemas.SAVED_ROLLUPS)
+
+    @property
+    def feature_files(self) -> DataFrame:
+        return self._read("feature_files", schemas.FEATURE_FILES)
+
 
 def read_table(spark: SparkSession, source: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
     """Read files, or with the format ``table`` a catalog table, as ``schema``.

@@ -1,8 +1,13 @@
 """Writers for partitioned output."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from moodgrid.session import literal_table
+from moodgrid.sources.files import Folder
 
 
 def replace_partitions(
@@ -13,6 +18,32 @@ def replace_partitions(
     writer.save(path, file_format, mode="overwrite", partitionBy=list(by))
 
 
+@contextmanager
+def superseding(spark: SparkSession, path: str, pattern: str, scope: DataFrame | None = None) -> Iterator[None]:
+    """After the block, set aside the partitions in ``scope`` that it did not write again. Nothing is deleted.
+
+    Spark replaces only the partitions that get new rows, so without this a rerun could leave stale ones in the table.
+    ``pattern`` finds partitions, such as ``run=*/asset=*``, and ``scope`` may narrow them by values of their columns.
+    """
+    folder, files = Folder(spark, path), f"{pattern}/[^._]*"
+    before = folder.glob(files)
+    yield
+    untouched = {file.rpartition("/")[0] for file in before and before & folder.glob(files)}
+    if untouched and scope is not None:
+        columns = ", ".join(f"{level.partition('=')[0]} string" for level in pattern.split("/"))
+        rows = ((name, *map(partition_value, name.split("/"))) for name in untouched)
+        listed = literal_table(spark, rows, f"folder string, {columns}").join(scope.distinct(), scope.columns)
+        untouched = {row.folder for row in listed.collect()}
+    for name in untouched:
+        folder.set_aside(name)
+
+
+def partition_value(folder_name: str) -> str:
+    """The text that a folder such as ``asset=a%2Fb`` stands for."""
+    value = unquote(folder_name.partition("=")[2])
+    return "" if value == "__HIVE_DEFAULT_PARTITION__" else value
+
+
 def write_partitioned(rows: DataFrame, path: str, by: Sequence[str]) -> DataFrame:
     """Store ``rows`` as Parquet laid out by the non-null columns ``by``, and return the stored table.
 
@@ -22,6 +53,13 @@ def write_partitioned(rows: DataFrame, path: str, by: Sequence[str]) -> DataFram
     return restore_empty_names(rows.sparkSession.read.schema(rows.schema).parquet(path), by).select(*rows.columns)
 
 
+def replace_report(rows: DataFrame, path: str, by: str) -> DataFrame:
+    """As ``write_partitioned``, for a table that is to hold nothing but ``rows`` afterwards."""
+    with superseding(rows.sparkSession, path, f"{by}=*"):
+        replace_partitions(rows.hint("rebalance", by), path, [by])
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
 def restore_empty_names(stored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Spark reads a partition that is named by the empty text as null; undo that."""
     return stored.fillna("", list(by))

@@ -148,6 +148,8 @@ def _responses(rng: random.Random) -> list[dict]:
     lists = [[record() for _ in range(15)] for _ in range(12)] + [[mistyped, 5, None, [record()], {}, {"volume": "3"}]]
     bodies = [json.dumps({"data": records, "columns": []}) for records in lists]
     bodies += [bodies[0] + " x", bodies[0] * 2, f"[{bodies[0]}]", bodies[0][:-1], f"\n {bodies[0]} \n", "", "null"]
+    bodies += [bodies[0] + ",{}] trailing junk", json.dumps({"columns": [], "data": [json.dumps(record()), record()]})]
+    bodies += [json.dumps({"columns": [], "data": [_rollup_row(rng) | {"sentiment": NAN, "domain": -INF}]})]
     bodies += [json.dumps({"columns": {}, "data": lists[0]}), json.dumps({"columns": [], "data": lists[0][0]})]
     return [
         {
@@ -187,6 +189,22 @@ def _rollup_files() -> list[dict]:
     return [{"file_path": path, "csv_text": text} for path, text in texts.items()]
 
 
+def _feature_files() -> list[dict]:
+    lines = [
+        "unknown,total_volume,__time,news_sentiment",
+        f"x,1,{TIME_TEXTS[0]},0.5",
+        f'x,"2.0",{TIME_TEXTS[2]},inf',
+        f"x,,{TIME_TEXTS[3]},1e-05",
+        f"x,1,{TIME_TEXTS[4]},0",
+        f"x,1,{TIME_TEXTS[7]},0",
+        "x,1",
+    ]
+    files = [
+        ("a/1e3.csv", "\r\n".join(lines)), ("a/1e3.csv", lines[0]), ("single.csv", None), ("no.csv", "\n".join(lines))
+    ]
+    return [{"file_id": -n, "file_path": path, "csv_text": text} for n, (path, text) in enumerate(files, 1)]
+
+
 def write_awkward_tables(source: Path, target: Path) -> None:
     rng = random.Random(7)
     added = {
@@ -197,6 +215,8 @@ def write_awkward_tables(source: Path, target: Path) -> None:
         "saved_rollups": _saved_rollups(rng),
         "query_responses": _responses(rng),
         "rollup_files": _rollup_files(),
+        "legacy_rollups": _saved_rollups(rng),
+        "feature_files": _feature_files(),
     }
     for name, records in added.items():
         given = pq.read_table(source / f"{name}.parquet")

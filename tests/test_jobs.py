@@ -53,6 +53,15 @@ def test_extraction_skips_finished_assets_unless_told_to_overwrite(spark, make,
     assert values(read_rollups(output), "asset", "volume") == [("a", 2), ("b", 2)]
 
 
+def test_an_overwrite_leaves_nothing_of_an_asset_that_no_longer_matches(spark, make, two_assets, tmp_path):
+    output = AssetFolder(spark, str(tmp_path / "rollups"))
+    run_extraction(make.posts(post()), two_assets, output)
+    (tmp_path / "rollups" / "a.csv").write_text("an older single file")
+    run_extraction(make.posts(post()), make.rules(a=(["9"], None)), output, skip_existing=False)
+    assert values(read_rollups(output), "asset") == ["b"]
+    assert len(csv_files(tmp_path / "rollups" / "_superseded")) == 2
+
+
 def test_an_asset_cut_off_by_a_stop_is_extracted_again(spark, make, two_assets, tmp_path):
     output = AssetFolder(spark, str(tmp_path))
     run_extraction(make.posts(post()), make.rules(), output)
@@ -65,28 +74,34 @@ def test_an_asset_cut_off_by_a_stop_is_extracted_again(spark, make, two_assets,
 
 def test_feature_files_are_wide_and_in_time_order(spark, make, tmp_path, setting):
     setting("spark.sql.adaptive.coalescePartitions.enabled", False)
-    saved = make.saved(("2023-10-19 00:00:00", 1, "a.example"), ("never", 1), ("2023-10-17 00:00:00", 2, "a.example"))
+    saved = make.saved(("2023-11-16 00:00:00", 1, "a.example"), ("never", 1), ("2023-10-17 00:00:00", 2, "a.example"))
     run = features.write_features(saved, make.channel_rules(), AssetFolder(spark, str(tmp_path)))
     assert run.unreadable_rows == 1
     assert AssetFolder(spark, str(tmp_path)).reports().latest == {"unreadable_rows": 1}
     parts = [list(csv.reader(path.read_text().splitlines())) for path in csv_files(tmp_path)]
     assert len(parts) > 1 and all(part[0] == feature_columns() for part in parts)
     times = [line[0] for part in parts for line in part[1:]]
-    assert times == sorted(set(times)) and len(times) == 2 * 96 + 1
+    assert times == sorted(set(times)) and len(times) == 30 * 96 + 1
 
 
 def test_an_allow_list_leaves_other_assets_alone(spark, make, tmp_path):
     output = AssetFolder(spark, str(tmp_path))
 
-    def rebuild(volume, assets):
-        row = ("2023-10-17 00:00:00", volume, "a.example")
+    def rebuild(volume, assets, domain="a.example"):
+        row = ("2023-10-17 00:00:00", volume, domain)
         saved = make.saved(row).union(make.saved(row, asset="b")).select(*ROLLUP_COLUMNS[:6])
         run = features.write_features(saved, make.channel_rules(), output, assets=assets)
         return values(run.features, "asset", "total_volume")
 
     assert rebuild(1, None) == [("a", 1), ("b", 1)]
-    assert rebuild(2, ["b", "without input"]) == [("a", 1), ("b", 2)]
-    assert rebuild(3, []) == [("a", 1), ("b", 2)]
+    unlisted = csv_files(tmp_path / "asset=a")
+    assert rebuild(2, ["b", "without input"]) == [("b", 2)]
+    assert rebuild(3, []) == []
+    assert values(features.read_features(output), "asset", "total_volume") == [("a", 1), ("b", 2)]
+    assert rebuild(4, ["b"], domain="feeds no channel") == []
+    assert values(features.read_features(output), "asset", "total_volume") == [("a", 1)]
+    assert csv_files(tmp_path / "asset=a") == unlisted
+    assert rebuild(5, None, domain="feeds no channel") == []
 
 
 def test_a_missing_rollup_folder_gives_no_features(spark, make, tmp_path):
@@ -148,6 +163,12 @@ def test_a_load_replaces_only_its_own_rows(spark, make, tmp_path):
     assert values(spark.read.parquet(str(tmp_path / "zone=quarantine")), "post_id", "verdict") == [(2, "no_source")]
 
 
+def test_a_repaired_post_leaves_the_quarantine(spark, make, tmp_path):
+    for load, domain in [("day 1", ""), ("day-1", ""), ("day 1", "repaired.example")]:
+        ingestion.ingest_posts(make.posts(post(domain=domain)), str(tmp_path), load)
+    assert values(spark.read.parquet(str(tmp_path)), "load", "zone") == [("day 1", "accepted"), ("day-1", "quarantine")]
+
+
 def test_a_redelivery_may_move_a_post_to_another_day(make, table):
     upserts.apply_deliveries(table, make.posts(post(), post("10-20 00:00", post_id=2)), 0)
     rescored = make.posts(post("10-18 00:00", emotion_joy=0.25))

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from moodgrid import schemas
 from moodgrid.session import materialize, shared_root
 from moodgrid.sources.asset_folders import AssetFolder
-from moodgrid.sources.exports import parse_export_lines, read_export_files
-from moodgrid.sources.responses import failed_responses
+from moodgrid.sources.csv_files import CsvFiles
+from moodgrid.sources.exports import parse_export_lines
+from moodgrid.sources.responses import decode_responses, failed_responses
 from moodgrid.sources.tables import conform, read_table
 from moodgrid.sources.versioned import VersionedTable
 from tests.rows import at, post, values
@@ -87,7 +88,7 @@ def test_each_unfit_export_line_has_its_reason(spark, tmp_path):
     lines = ["volume,__time", "3.0,2023-10-17 00:00:00", "", '"1,x', "1", "1,never", "n/a,2023-10-17 00:00:00"]
     (tmp_path / "run 1").mkdir()
     (tmp_path / "run 1" / "0470.csv").write_text("\n".join(lines))
-    assert values(parse_export_lines(read_export_files(spark, str(tmp_path))), "asset", "line_no", "reason") == [
+    assert values(parse_export_lines(CsvFiles.in_folder(spark, str(tmp_path))), "asset", "line_no", "reason") == [
         ("0470", 2, None),
         ("0470", 4, "bad_quoting"),
         ("0470", 5, "wrong_field_count"),
@@ -96,6 +97,32 @@ def test_each_unfit_export_line_has_its_reason(spark, tmp_path):
     ]
 
 
+def test_a_large_export_is_numbered_and_parsed_by_many_tasks(spark, make, tmp_path, setting):
+    setting("spark.sql.files.maxPartitionBytes", "64k")
+    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+    text = "\r\n".join(["volume,__time", *(f"{n},2023-10-17 00:00:00" for n in range(2, 30_001))])
+    (tmp_path / "a.csv").write_text(text)
+    as_row = make.table(schemas.ROLLUP_FILES, ("a.csv", text))
+    for files in (CsvFiles.in_folder(spark, str(tmp_path)), CsvFiles.of_texts(as_row)):
+        lines = parse_export_lines(files).select("line_no", "volume", F.spark_partition_id().alias("task")).toPandas()
+        assert len(lines) == 29_999 and (lines.line_no == lines.volume).all()
+        assert lines.task.value_counts().max() <= 10_000
+
+
+def test_responses_keep_their_json_types(make):
+    # The odd answers are made up for the test.
+    data = ['[{"volume": 1}]},{}] junk', r'["{\"volume\": 1}"]}', '[{"domain": 1e999, "volume": 2, "sentiment": NaN}]}']
+    data += ['[{"volume": 1, "volume": 3, "domain": "1e999", "sentiment": 0.5}]}']
+    bodies = ((n, "a", at("00:00"), 200, '{"columns": [], "data": ' + text) for n, text in enumerate(data))
+    responses = make.table(schemas.QUERY_RESPONSES, *bodies)
+    assert values(failed_responses(responses), "response_id", "reason") == [(0, "not_a_json_object")]
+    assert values(decode_responses(responses), "response_id", "volume", "domain", "sentiment") == [
+        (1, None, None, None),
+        (2, 2, None, None),
+        (3, 3, "1e999", 0.5),
+    ]
+
+
 def test_each_failed_response_has_its_reason(make):
     # The broken answers are made up for the test.
     empty = '{"columns": [], "data": []}'
@@ -114,13 +141,26 @@ def table(spark, make, tmp_path):
     return table
 
 
-def test_an_upsert_rewrites_only_the_days_it_touches(make, table):
+def test_an_upsert_rewrites_nothing(make, table):
     before, untouched = table.read(), table.read(["2023-10-18"]).inputFiles()
     table.upsert(make.table(EVENTS, (at("00:00"), None, 10), (at("10-19 00:00"), "k", 40)), ["__time", "key"])
     assert values(table.read(), "n") == [2, 3, 10, 40]
     assert values(before, "n") == [1, 2, 3]
     assert table.read(["2023-10-18"]).inputFiles() == untouched
-    assert [Path(folder).name for folder in table.superseded_folders()] == ["stored_day=2023-10-17"]
+    assert table.superseded_folders() == []
+    table.commit(make.table(EVENTS), ["2023-10-18"])
+    assert [Path(folder).name for folder in table.superseded_folders()] == ["stored_day=2023-10-18"]
+
+
+def test_compaction_folds_totals_updates_and_removals(spark, make, table, tmp_path, monkeypatch):
+    monkeypatch.setattr("moodgrid.sources.versioned.MAX_FOLDERS_PER_DAY", 3)
+    totals, key = VersionedTable(spark, str(tmp_path / "totals")), ["__time", "key"]
+    for n in range(1, 5):
+        totals.accumulate(make.table(EVENTS, (at("00:00"), None, n)), key)
+        previous = make.table(EVENTS, (at("00:00"), f"k{n - 1}", 0), (at("00:00"), f"k{n}", 0))
+        table.upsert(make.table(EVENTS, (at("00:00"), f"k{n}", 10 * n)), key, removing=previous)
+        assert (values(totals.read(), "n"), values(table.read(), "n")) == ([n * (n + 1) // 2], [1, 2, 3, 10 * n])
+    assert spark.read.parquet(*totals.read().inputFiles()).count() == 1
 
 
 def test_many_appends_to_a_day_are_compacted(spark, make, table, tmp_path, monkeypatch):
