@@ -3,24 +3,31 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from moodgrid import presets, schemas
 from moodgrid.analytics.reconcile import feature_differences
-from moodgrid.defaults import CHANNELS, CUTOFF, QUARTER_HOUR
-from moodgrid.operators.features import FeatureOptions
-from moodgrid.plans import ingestion, upserts
-from moodgrid.plans.extraction import ExtractionOptions, run_extraction
+from moodgrid.defaults import CUTOFF, QUARTER_HOUR
+from moodgrid.operators.cleaning import finite_scores
+from moodgrid.operators.features import LEGACY, FeatureOptions
+from moodgrid.operators.matching import matches_asset
+from moodgrid.operators.prices import price_series
+from moodgrid.operators.rollup import roll_up
+from moodgrid.plans import exports, ingestion, upserts
+from moodgrid.plans.extraction import ExtractionOptions, read_rollups, run_extraction
 from moodgrid.plans.features import read_features, run_feature_job, run_posts_to_features, write_profiles
 from moodgrid.plans.prices import export_price_bars
 from moodgrid.queries.catalog import QUERIES, describe_queries
 from moodgrid.session import build_session
 from moodgrid.sources.asset_folders import AssetFolder
-from moodgrid.sources.exports import read_export_files
+from moodgrid.sources.csv_files import CsvFiles
+from moodgrid.sources.files import Folder
 from moodgrid.sources.tables import read_table
 from moodgrid.sources.versioned import VersionedTable
 from moodgrid.streaming.closing import ClosedStepStream, SentimentAlertStream
@@ -52,12 +59,15 @@ OPTIONS = {
     "prices": {"required": True, "help": "the observed prices"},
     "input": {"required": True, "help": "the folder to read"},
     "rebuilt": {"required": True, "help": "the folder to compare the input with"},
+    "rollups": {"required": True, "help": "the folder of per-asset rollups behind the input"},
+    "token": {"required": True, "help": "the token whose prices are wanted"},
+    "topics": {"required": True, "nargs": "+", "help": "the topic ids whose posts are wanted"},
     "output": {"required": True, "help": "the folder to write"},
     "input-format": {"default": "parquet", "help": "a Spark format, or 'table' for a catalog table"},
     "folder-format": {"default": "csv", "choices": ["csv", "parquet"], "help": "format of the per-asset folders"},
     "asset-rules": {"help": "a Parquet table of asset rules; the built-in watchlist if left out"},
     "channel-rules": {"help": "a Parquet table of channel rules; the built-in channels if left out"},
-    "channels": {"nargs": "+", "help": "the channels that get columns, in order"},
+    "channels": {"nargs": "+", "help": "the channels that get columns, in order; all of the rules' if left out"},
     "assets": {"nargs": "*", "help": "rebuild only these assets"},
     "cutoff": {"type": datetime.fromisoformat, "default": CUTOFF, "help": "leave out anything older (UTC)"},
     "until": {"type": datetime.fromisoformat, "help": "take only posts that arrived before this (UTC)"},
@@ -91,11 +101,15 @@ def _extraction_options(args: argparse.Namespace, step: timedelta) -> Extraction
     return ExtractionOptions(args.cutoff, step, args.emotion_means, keywords_bypass_cutoff=args.legacy)
 
 
-def _feature_options(args: argparse.Namespace) -> FeatureOptions:
-    channels = args.channels or (CHANNELS if args.channel_rules else presets.WATCHLIST_CHANNELS)
-    return FeatureOptions(
-        args.period, channels, sum_means=args.legacy, fan_out=args.legacy, interpolate_means=args.interpolate
-    )
+def _channels(spark: SparkSession, args: argparse.Namespace) -> list[str]:
+    """The channels that were asked for, or else those of the rules, in the order in which they first appear."""
+    numbered = _channel_rules(spark, args).select("channel", F.monotonically_increasing_id().alias("row")).dropna()
+    firsts = numbered.groupBy("channel").agg(F.min("row").alias("row")).orderBy("row")
+    return args.channels or [first.channel for first in firsts.collect()]
+
+
+def _feature_options(spark: SparkSession, args: argparse.Namespace) -> FeatureOptions:
+    return FeatureOptions(args.period, _channels(spark, args), args.legacy, args.legacy, args.interpolate)
 
 
 def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -110,14 +124,21 @@ def _features(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn a folder of rollups into a folder of gap-free feature tables."""
     rollups, output = (AssetFolder(spark, path, args.folder_format) for path in (args.input, args.output))
     emotion_means = any(name.startswith("avg_") for name in rollups.columns())
-    run_feature_job(rollups, _channel_rules(spark, args), output, _feature_options(args), args.assets, emotion_means)
+    options = _feature_options(spark, args)
+    run_feature_job(rollups, _channel_rules(spark, args), output, options, args.assets, emotion_means)
+
+
+def _export_features(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Turn each exported rollup CSV file below a folder into features, with the emotion columns that it has."""
+    files, root = CsvFiles.in_folder(spark, args.input), Folder(spark, args.input).qualified_path
+    exports.build_export_features(files, _channel_rules(spark, args), args.output, _feature_options(spark, args), root)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Extract and build features in one go."""
     rollup_period = args.period if args.period % QUARTER_HOUR else QUARTER_HOUR
     rules = _asset_rules(spark, args), _channel_rules(spark, args)
-    options = _extraction_options(args, rollup_period), _feature_options(args)
+    options = _extraction_options(args, rollup_period), _feature_options(spark, args)
     run_posts_to_features(_posts(spark, args), *rules, args.output, *options)
 
 
@@ -132,6 +153,25 @@ def _compare(spark: SparkSession, args: argparse.Namespace) -> None:
     AssetFolder(spark, args.output).write(feature_differences(old, new))
 
 
+def _reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the cells in which legacy feature files of any width differ from a rebuild of their rollups."""
+    rollup = read_rollups(AssetFolder(spark, args.rollups, args.folder_format))
+    files, options = CsvFiles.in_folder(spark, args.input), replace(LEGACY, channels=_channels(spark, args))
+    exports.reconcile_feature_files(files, rollup, _channel_rules(spark, args), args.output, options)
+
+
+def _topic_rollup(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Roll up the posts of some topics, with every emotion's mean and sum, into a new Parquet folder."""
+    posts = finite_scores(_posts(spark, args).where(matches_asset(args.topics, cutoff=args.cutoff)))
+    roll_up(posts, args.period, emotion_means=True, by=()).write.parquet(args.output)
+
+
+def _price_series(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write one token's observed prices into a new Parquet folder."""
+    prices = read_table(spark, args.prices, schemas.PRICES, args.input_format)
+    price_series(prices, args.token, args.cutoff).write.parquet(args.output)
+
+
 def _price_bars(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write each asset's prices as bars that line up with its features."""
     prices = read_table(spark, args.prices, schemas.PRICES, args.input_format)
@@ -146,7 +186,7 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _load_exports(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a folder of exported rollup CSV files of any width, quarantining bad lines."""
-    _log_load(ingestion.ingest_exports(read_export_files(spark, args.input), args.output, args.load))
+    _log_load(ingestion.ingest_exports(CsvFiles.in_folder(spark, args.input), args.output, args.load))
 
 
 def _load_responses(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -191,9 +231,14 @@ def build_parser() -> argparse.ArgumentParser:
     features = "channel-rules channels period interpolate legacy"
     command("extract", _extract, f"{extraction} output folder-format period emotion-means legacy overwrite")
     command("features", _features, f"input output folder-format {features} assets")
+    command("export-features", _export_features, f"input output {features}")
     command("run", _run, f"{extraction} output {features} emotion-means")
     command("profile", _profile, "input output folder-format")
     command("compare", _compare, "input rebuilt output folder-format")
+    reconcile = command("reconcile", _reconcile, "input rollups output folder-format channel-rules channels")
+    reconcile.set_defaults(legacy=True)
+    command("topic-rollup", _topic_rollup, "posts input-format topics output cutoff period")
+    command("price-series", _price_series, "prices input-format token output cutoff")
     command("price-bars", _price_bars, "prices input-format asset-rules output folder-format cutoff period")
     command("ingest", _ingest, "posts input-format output load")
     command("load-exports", _load_exports, "input output load")

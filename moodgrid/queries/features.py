@@ -15,10 +15,12 @@ from moodgrid.operators.features import (
     observed_features,
     without_emotions,
 )
+from moodgrid.plans import exports
 from moodgrid.plans.extraction import ExtractionOptions, extract_rollups
 from moodgrid.plans.features import run_feature_job, run_posts_to_features, write_features
 from moodgrid.queries.inputs import Inputs, new_asset_folder
 from moodgrid.session import scratch_dir
+from moodgrid.sources.csv_files import CsvFiles
 
 FOUR_HOURLY = FeatureOptions(period=FOUR_HOURS)
 
@@ -114,3 +116,17 @@ def legacy_feature_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Inputs(spark, data_dir)
     old, new = (build_features(tables.saved_rollups, tables.channel_rules, options) for options in (LEGACY, STANDARD))
     return reconcile.feature_differences(old, new)
+
+
+def build_features_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn every exported rollup file into a feature table with the emotion columns that it holds."""
+    tables, output_dir = Inputs(spark, data_dir), scratch_dir(spark, "export-features")
+    files = CsvFiles.of_texts(tables.rollup_files)
+    return exports.build_export_features(files, tables.channel_rules, output_dir, root="exports")
+
+
+def reconcile_feature_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the cells and steps in which legacy feature files differ from a rebuild of their rollups."""
+    tables, output_dir = Inputs(spark, data_dir), scratch_dir(spark, "reconciliation")
+    files = CsvFiles.of_texts(tables.feature_files)
+    return exports.reconcile_feature_files(files, tables.legacy_rollups, tables.channel_rules, output_dir).differences

@@ -14,16 +14,18 @@ from moodgrid.queries.inputs_sql import (
     each,
     fed,
     grid,
+    readable,
 )
+from moodgrid.queries.storage_sql import LOADED_EXPORTS, split_lines
 from moodgrid.schemas import EMOTION_MEANS_AND_SUMS, EMOTION_SUMS
 
 METRICS = ("volume", "sentiment", *EMOTION_SUMS)
 FULL_METRICS = ("volume", "sentiment", *EMOTION_MEANS_AND_SUMS)
 
 
-def _filled(period: str, metrics: Sequence[str]) -> str:
+def _filled(period: str, metrics: Sequence[str], volume_type: str = "BIGINT") -> str:
     return f"""features AS (
-    SELECT *, sum(volume) OVER (PARTITION BY asset, __time)::BIGINT AS total_volume FROM (
+    SELECT *, sum(volume) OVER (PARTITION BY asset, __time)::{volume_type} AS total_volume FROM (
         SELECT asset, __time, channel, {each("coalesce(@, 0) AS @", metrics)}
         FROM (SELECT * FROM {grid("steps", period)}, {OUTPUT_CHANNELS})
         LEFT JOIN steps USING (asset, __time, channel)))"""
@@ -109,12 +111,12 @@ joined AS (
     SELECT * FROM {each(_CHANNEL_ROWS, CHANNELS[:1])}
     {each(f"FULL JOIN {_CHANNEL_ROWS} USING (asset, time_text, __time)", CHANNELS[1:], " ")}),
 steps AS (
-    SELECT asset, {STEP} AS __time, channel, sum(block.volume)::BIGINT AS volume,
+    SELECT asset, {STEP} AS __time, channel, sum(block.volume)::DOUBLE AS volume,
         {each("sum(block.@) AS @", METRICS[1:])}
     FROM (SELECT asset, __time, unnest({list(CHANNELS)}) AS channel, unnest([{", ".join(CHANNELS)}]) AS block
         FROM joined)
     GROUP BY 1, 2, 3),
-{_filled("15 minutes", METRICS)}
+{_filled("15 minutes", METRICS, "DOUBLE")}
 SELECT * FROM features"""
 
 ALIGNED_CHANNELS = f"""WITH {SAVED_ROLLUP}, {features("saved", "1 microsecond")}
@@ -149,3 +151,32 @@ LEGACY_FEATURE_DIFFERENCES = f"""SELECT asset, column_name, count(*) AS n_steps,
 FROM (WITH features AS ({LEGACY_FEATURE_TABLES}), {cells()} SELECT * FROM cells) legacy
 JOIN (WITH {SAVED_FEATURES}, {cells()} SELECT * FROM cells) rebuilt USING (asset, __time, column_name)
 WHERE abs(rebuilt.value - legacy.value) > 1e-9 * greatest(abs(legacy.value), 1) GROUP BY 1, 2"""
+
+FEATURES_OF_EXPORTS = f"""WITH {split_lines("rollup_files")},
+by_file AS (SELECT * REPLACE (file_path AS asset) FROM ({LOADED_EXPORTS})), {features("by_file", metrics=FULL_METRICS)}
+SELECT file_path, f.* REPLACE (split_part(file_path, '/', -1)[:-5] AS asset,
+    {each("if(list_contains(cells, '@'), @, NULL) AS @", EMOTION_MEANS_AND_SUMS)})
+FROM features f JOIN split ON file_path = f.asset AND line_no = 1"""
+
+FEATURE_FILE_DIFFERENCES = f"""WITH {split_lines("feature_files")},
+files AS (SELECT file_id, split_part(file_path, '/', -1)[:-5] AS asset FROM feature_files WHERE file_path LIKE '%.csv'),
+rebuilt AS (
+    WITH saved_rollups AS (SELECT * FROM legacy_rollups), features AS ({LEGACY_FEATURE_TABLES}), {cells()}
+    SELECT file_id, __time, column_name, value AS rebuilt_value FROM cells JOIN files USING (asset)),
+usable AS (
+    SELECT file_id, cells, header, {readable("time_text")} AS __time
+    FROM (SELECT *, cells[list_position(header, '__time')] AS time_text
+        FROM split JOIN (SELECT file_id, cells AS header FROM split WHERE line_no = 1) USING (file_id))
+    WHERE line_no > 1 AND len(cells) = len(header) AND __time IS NOT NULL
+    QUALIFY line_no = max(line_no) OVER (PARTITION BY file_id, __time)),
+written AS (SELECT file_id, __time, unnest(header) AS column_name, unnest(cells) AS field FROM usable),
+compared AS (
+    SELECT *, try_cast(coalesce(field, '0') AS DOUBLE) AS number, if(isfinite(number), number, NULL) AS file_value
+    FROM rebuilt SEMI JOIN usable USING (file_id, __time) LEFT JOIN written USING (file_id, __time, column_name))
+SELECT * FROM files JOIN (
+    SELECT file_id, __time, column_name, 'changed' AS outcome, file_value, rebuilt_value FROM compared
+    WHERE file_value IS NULL OR abs(file_value - rebuilt_value) > 1e-9 * greatest(1, abs(rebuilt_value))
+    UNION ALL SELECT file_id, __time, '__time', 'only_in_file', NULL, NULL
+    FROM usable ANTI JOIN rebuilt USING (file_id, __time)
+    UNION ALL SELECT DISTINCT file_id, __time, '__time', 'only_rebuilt', NULL, NULL
+    FROM rebuilt ANTI JOIN usable USING (file_id, __time)) USING (file_id)"""

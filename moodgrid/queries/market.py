@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moodgrid.analytics import attention, market
+from moodgrid.analytics import attention, backtest, market
 from moodgrid.defaults import CUTOFF
 from moodgrid.operators.prices import interpolate_prices, price_series
 from moodgrid.plans.prices import export_price_bars
@@ -66,3 +66,11 @@ def sentiment_return_regression(spark: SparkSession, data_dir: str) -> DataFrame
     """Fit, per asset, how the next hour's return depends on sentiment beyond the current return."""
     tables = Inputs(spark, data_dir)
     return market.return_regressions(tables.matches, tables.asset_rules, tables.usable_prices)
+
+
+def backtest_sentiment_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store four-hourly positions that follow sentiment, and give their returns after costs."""
+    tables, output = Inputs(spark, data_dir), new_asset_folder(spark, "positions", "parquet")
+    positions = backtest.sentiment_positions(tables.matches, tables.asset_rules, tables.usable_prices)
+    output.write(positions)
+    return backtest.portfolio_returns(output.read(positions.schema))

@@ -87,3 +87,24 @@ SELECT * EXCLUDE (solvable) FROM (
         avg(y) - sentiment_beta * avg(s) - return_beta * avg(x) AS intercept,
         (sentiment_beta * covar_pop(s, y) + return_beta * covar_pop(x, y)) / var_pop(y) AS r_squared
     FROM residuals GROUP BY 1 HAVING n_hours >= 20)"""
+
+PORTFOLIO_RETURNS = f"""WITH {MATCHES}, {USABLE_PRICES},
+signals AS (
+    SELECT asset, token, {bucket("4 hours")} + INTERVAL 4 HOUR AS __time, avg(sentiment) AS signal
+    FROM matches WHERE sentiment IS NOT NULL AND ingested_at < {bucket("4 hours")} + INTERVAL 4 HOUR GROUP BY 1, 2, 3),
+ranked AS (
+    SELECT *, count(*) OVER (PARTITION BY __time) AS n,
+        row_number() OVER (PARTITION BY __time ORDER BY signal DESC, asset) AS place
+    FROM (SELECT *, {_price(0)} AS entry, {_price(240)} AS later FROM signals r) WHERE entry IS NOT NULL),
+held AS (SELECT *, if(place <= 3, 1, -1) / 6 AS weight FROM ranked WHERE n >= 6 AND (place <= 3 OR place > n - 3)),
+calendar AS (SELECT unnest(generate_series(min(__time), max(__time), INTERVAL 4 HOUR)) AS __time FROM held),
+steps AS (
+    SELECT c.__time, (SELECT count(*) FROM ranked r WHERE r.__time = c.__time)::INT AS n_ranked,
+        coalesce(sum(h.weight * (h.later / h.entry - 1)), 0) AS gross_return,
+        sum(abs(coalesce(h.weight, 0) - coalesce(b.weight, 0))) AS turnover
+    FROM calendar c CROSS JOIN asset_rules a
+    LEFT JOIN held h ON h.asset = a.asset AND h.__time = c.__time
+    LEFT JOIN held b ON b.asset = a.asset AND b.__time = c.__time - INTERVAL 4 HOUR GROUP BY 1)
+SELECT *, gross_return - 0.001 * turnover AS net_return,
+    product(1 + gross_return - 0.001 * turnover) OVER (ORDER BY __time) AS equity
+FROM steps"""

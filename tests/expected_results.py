@@ -39,6 +39,8 @@ EXPECTED_SQL = {
     features.zero_feature_columns: features_sql.ZERO_FEATURE_COLUMNS,
     features.feature_family_coverage: features_sql.FAMILY_COVERAGE,
     features.legacy_feature_differences: features_sql.LEGACY_FEATURE_DIFFERENCES,
+    features.build_features_from_exports: features_sql.FEATURES_OF_EXPORTS,
+    features.reconcile_feature_files: features_sql.FEATURE_FILE_DIFFERENCES,
     storage.ingest_posts: storage_sql.VERDICT_COUNTS,
     storage.decode_query_responses: storage_sql.DECODED_RESPONSES,
     storage.load_rollup_files: storage_sql.LOADED_EXPORTS,
@@ -84,6 +86,7 @@ EXPECTED_SQL = {
     market.spike_price_response: market_sql.SPIKE_RETURNS,
     market.domain_signal_hit_rate: market_sql.DOMAIN_HIT_RATES,
     market.sentiment_return_regression: market_sql.RETURN_REGRESSIONS,
+    market.backtest_sentiment_portfolio: market_sql.PORTFOLIO_RETURNS,
     streams.stream_asset_rollups: extraction_sql.ASSET_ROLLUPS,
     streams.stream_distinct_post_volume: streams_sql.DISTINCT_POST_VOLUME,
     streams.stream_attention_episodes: streams_sql.ATTENTION_EPISODES,

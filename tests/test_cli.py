@@ -5,6 +5,7 @@ import pytest
 
 from moodgrid.cli import build_parser, main
 from moodgrid.defaults import DAY, FOUR_HOURS, QUARTER_HOUR
+from moodgrid.schemas import CHANNEL_RULES
 from moodgrid.sources.versioned import VersionedTable
 from tests.rows import post, values
 
@@ -68,7 +69,7 @@ def test_price_bars_use_the_watchlist_tokens(spark, tmp_path):
 
 def test_responses_are_loaded(spark, awkward_dir, tmp_path):
     run("load-responses", input=f"{awkward_dir}/query_responses.parquet", output=tmp_path, load="first")
-    assert "not_a_json_object" in values(spark.read.parquet(str(tmp_path / "quarantine")), "reason")
+    assert "not_a_json_object" in values(spark.read.parquet(str(tmp_path / "zone=quarantine")), "reason")
 
 
 def test_any_query_can_be_listed_and_run(spark, awkward_dir, tmp_path, capsys):
@@ -89,3 +90,55 @@ def test_compare_treats_missing_steps_and_columns_as_zero(spark, tmp_path):
         (tmp_path / name / "a.csv").write_text(text)
     run("compare", input=tmp_path / "old", rebuilt=tmp_path / "new", output=tmp_path / "report")
     assert read_asset(tmp_path / "report", "a").values.tolist() == [["x", 1, 2.0, "2023-10-17 00:15:00.000000"]]
+
+
+def test_a_custom_channel_table_keeps_its_channels(make, posts, tmp_path):
+    rules = [
+        ("twitter", "domain", "x.example"), ("boards", "domain", "4channel.org"), ("twitter", "domain", "y.example")
+    ]
+    make.table(CHANNEL_RULES, *rules).coalesce(1).write.parquet(str(tmp_path / "rules"))
+    run("run", posts=posts, output=tmp_path, channel_rules=tmp_path / "rules", period="P1D")
+    volumes = read_asset(tmp_path / "features", "2222").filter(like="_volume")
+    assert list(volumes.iloc[0].items()) == [("twitter_volume", 0), ("boards_volume", 2), ("total_volume", 2)]
+
+
+def test_any_token_and_topic_can_be_asked_for(spark, posts, tmp_path):
+    (tmp_path / "prices.csv").write_text(
+        "__time,token,value\n2023-10-17 00:01:00,mine,2\n2023-10-17 00:01:00,other,3\n"
+    )
+    run("price-series", prices=tmp_path / "prices.csv", input_format="csv", token="mine", output=tmp_path / "series")
+    assert values(spark.read.parquet(str(tmp_path / "series")), "value") == [2.0]
+    run("topic-rollup", posts=posts, topics="494", period="P1D", output=tmp_path / "rollup")
+    rollup = spark.read.parquet(str(tmp_path / "rollup"))
+    assert (len(rollup.columns), values(rollup, "volume")) == (53, [2])
+
+
+def test_exports_of_both_widths_become_features_in_one_run(posts, tmp_path):
+    for name, options in {"narrow": "", "wide": "--emotion-means"}.items():
+        run(f"extract {options}", posts=posts, output=tmp_path / name)
+        (tmp_path / "exports" / name).mkdir(parents=True)
+        read_asset(tmp_path / name, "2222").iloc[::-1, ::-1].to_csv(
+            tmp_path / "exports" / name / "2222.csv", index=False
+        )
+    run("export-features", input=tmp_path / "exports", output=tmp_path, period="4h")
+    for name, width in {"narrow": 184, "wide": 352}.items():
+        features = read_asset(tmp_path / "features" / f"run={name}", "2222")
+        assert (features.shape[1], list(features.total_volume)) == (width, [1, 0, 1])
+        assert features["__time"].is_monotonic_increasing
+
+
+def test_reconcile_reports_files_assets_and_unusable_lines(spark, posts, tmp_path):
+    run("extract", posts=posts, output=tmp_path / "raw")
+    run("features --legacy", input=tmp_path / "raw", output=tmp_path / "features")
+    read_asset(tmp_path / "raw", "2222").to_csv(tmp_path / "raw" / "unfiled.csv", index=False)
+    old = read_asset(tmp_path / "features", "2222")
+    for name, text in {"same": old.to_csv(index=False) + "cut off", "edited": old[1:].to_csv(index=False)}.items():
+        (tmp_path / "old" / name).mkdir(parents=True)
+        (tmp_path / "old" / name / "2222.csv").write_text(text)
+    run("reconcile", input=tmp_path / "old", rollups=tmp_path / "raw", output=tmp_path)
+    reports = {"agreement": "status", "differences": "outcome", "quarantine": "reason"}
+    assert [values(spark.read.parquet(str(tmp_path / name)), column) for name, column in reports.items()] == [
+        ["agrees", "differs", "no_file"],
+        ["only_rebuilt"],
+        ["wrong_field_count"],
+    ]
