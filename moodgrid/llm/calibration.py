@@ -56,7 +56,9 @@ def _maximise_likelihood(points: list[tuple[float, int, float]], curve: Calibrat
         h0, h2 = h0 + 1e-9, h2 + 1e-9
         determinant = h0 * h2 - h1 * h1
         slope_step, intercept_step = (h0 * g1 - h1 * g0) / determinant, (h2 * g0 - h1 * g1) / determinant
-        tries = (Calibration(curve.slope - slope_step / 2**k, curve.intercept - intercept_step / 2**k) for k in range(30))
+        tries = (
+            Calibration(curve.slope - slope_step / 2**k, curve.intercept - intercept_step / 2**k) for k in range(30)
+        )
         to_beat = loss(curve) - 1e-9
         better = next((candidate for candidate in tries if loss(candidate) < to_beat), None)
         if better is None:

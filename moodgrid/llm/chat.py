@@ -91,15 +91,19 @@ class ChatFormat:
 
     @cached_property
     def _encoding(self) -> tiktoken.Encoding:
-        return tiktoken.Encoding("chat", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens=self.reserved_ids)
+        return tiktoken.Encoding(
+            "chat", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens=self.reserved_ids
+        )
 
     def assemble(self, turns: list[dict]) -> dict:
         """The ids of turns (role, text), and the mask: a prefix sum of +1 and -1 at the edges of trained segments."""
-        segments, is_trained = zip(*(segment for turn in turns for segment in self._segments(turn["role"], turn["text"])))
+        segments, is_trained = zip(
+            *(segment for turn in turns for segment in self._segments(turn["role"], turn["text"]))
+        )
         edges, trained = bounds_of([len(segment) for segment in segments]), np.flatnonzero(is_trained)
-        steps = np.bincount(edges[trained], minlength=edges[-1] + 1) - np.bincount(edges[trained + 1], minlength=edges[-1] + 1)
+        opening, closing = (np.bincount(edges[at], minlength=edges[-1] + 1) for at in (trained, trained + 1))
         input_ids = np.concatenate([np.array(segment, np.int32) for segment in segments])
-        return {"input_ids": input_ids, "loss_mask": np.cumsum(steps[:-1]) > 0}
+        return {"input_ids": input_ids, "loss_mask": np.cumsum(opening - closing)[:-1] > 0}
 
     def read(self, input_ids: np.ndarray, loss_mask: np.ndarray) -> dict:
         """Undo ``assemble``: the turns, the text under the mask, and the formatted text that the ids spell."""

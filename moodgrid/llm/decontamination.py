@@ -97,7 +97,9 @@ def merge_spans(spans: Column) -> Column:
 
     def edges(side: str) -> Column:
         return F.sort_array(
-            F.transform(spans, lambda span: F.struct(*(span[f"{side}_{unit}"].alias(unit) for unit in ("word", "byte"))))
+            F.transform(
+                spans, lambda span: F.struct(*(span[f"{side}_{unit}"].alias(unit) for unit in ("word", "byte")))
+            )
         )
 
     def fused(starts: Column, ends: Column) -> Column:
@@ -125,7 +127,9 @@ def _search_shard(texts: pa.LargeStringArray, phrases: Phrases) -> dict:
 
     # Equal phrases of different items have the same rows, and are located once.
     found = np.flatnonzero(n_rows)
-    matches, match_of = np.unique(np.stack([first_rows, n_rows, phrases.lengths])[:, found], axis=1, return_inverse=True)
+    matches, match_of = np.unique(
+        np.stack([first_rows, n_rows, phrases.lengths])[:, found], axis=1, return_inverse=True
+    )
     match = np.repeat(np.arange(matches.shape[1]), matches[1])
     positions = index.locate(ranges(matches[0], matches[1]))
     in_order = np.argsort(positions)

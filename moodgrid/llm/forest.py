@@ -93,4 +93,6 @@ def _best_splits(placed: DataFrame, n_tried: int, seed: int) -> list[Row]:
     impurity = sum(F.col(side) * F.col(f"{side}_share") * (1 - F.col(f"{side}_share")) for side in ("low", "high"))
     tried = possible.withColumn("turn", turn).where(F.col("turn") <= n_tried)
     ranked = tried.withColumn("rank", F.row_number().over(node.orderBy(impurity, "turn", "value")))
-    return ranked.where(F.col("rank") == 1).select("tree", "node", "feature", "value", "low_share", "high_share").collect()
+    return ranked.where(F.col("rank") == 1).select(
+        "tree", "node", "feature", "value", "low_share", "high_share"
+    ).collect()

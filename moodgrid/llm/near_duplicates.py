@@ -51,7 +51,8 @@ def find_near_duplicates(
     sets = materialize(full.where(F.col("fingerprint") == F.col("wanted")).select("doc_id", "hashes").distinct())
 
     joined_at_home = _compare(_home_seats(homes), sets, similarity)
-    labelled = homes.join(joined_at_home.selectExpr("tile AS block", "label AS doc_id", "root"), ["block", "doc_id"], "left")
+    roots = joined_at_home.selectExpr("tile AS block", "label AS doc_id", "root")
+    labelled = homes.join(roots, ["block", "doc_id"], "left")
     labelled = labelled.select("doc_id", "n_shingles", "home", "block", F.coalesce("root", "doc_id").alias("label"))
     joined_later = _compare(_remaining_seats(entries, labelled, sets, similarity, block_weight), sets, similarity)
 
@@ -59,7 +60,10 @@ def find_near_duplicates(
     components = connected_components(joined.selectExpr("least(label, root) AS a", "greatest(label, root) AS b"))
     component_id = F.coalesce("component", "original", "doc_id")
     return join_summary(members, components.withColumnRenamed("node", "original"), "original", "left").select(
-        "doc_id", "n_shingles", component_id.alias("component_id"), component_id.eqNullSafe(F.col("doc_id")).alias("kept")
+        "doc_id",
+        "n_shingles",
+        component_id.alias("component_id"),
+        component_id.eqNullSafe(F.col("doc_id")).alias("kept"),
     )
 
 
@@ -94,7 +98,7 @@ def _with_originals(sketches: DataFrame) -> DataFrame:
 
 
 def _list_entries(sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """The inverted lists as rows (value, doc_id, typicality), where typicality adds up how common a sketch's values are.
+    """The inverted lists as rows (value, doc_id, typicality). Typicality adds up how common a sketch's values are.
 
     A sketch of n values shares at least s with each partner, so both have one of these among their n - s + 1 rarest.
     Values that no other sketch has are the rarest of all, and need no list.
@@ -106,7 +110,9 @@ def _list_entries(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     shared = (
         join_summary(postings, lengths, "value")
         .groupBy("doc_id", "needed")
-        .agg(F.sort_array(F.collect_set(F.struct("length", "value"))).alias("lists"), F.sum("length").alias("typicality"))
+        .agg(
+            F.sort_array(F.collect_set(F.struct("length", "value"))).alias("lists"), F.sum("length").alias("typicality")
+        )
     )
     rarest = F.slice("lists.value", 1, F.greatest(F.size("lists") - F.col("needed") + 1, F.lit(0)))
     return shared.select("doc_id", "typicality", F.explode(rarest).alias("value"))
@@ -161,7 +167,9 @@ def _remaining_seats(
     blocks = in_lists.select("value", "block", is_main.alias("is_main")).distinct()
     outside = blocks.where(~F.col("is_main")).select("value", F.col("block").alias("other"))
     pairs = join_shuffled(blocks, outside, "value").select(F.sort_array(F.array("block", "other")).alias("pair"))
-    tiles = pairs.distinct().select(F.xxhash64("pair").alias("tile"), F.explode(F.array_distinct("pair")).alias("block"))
+    tiles = pairs.distinct().select(
+        F.xxhash64("pair").alias("tile"), F.explode(F.array_distinct("pair")).alias("block")
+    )
     return join_shuffled(tiles, blocked, "block").select("tile", "doc_id", "label", F.lit(False).alias("leads"))
 
 

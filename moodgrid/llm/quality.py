@@ -150,6 +150,8 @@ def _sharing_a_key(values: Column, key: Callable[[Column], Column]) -> Column:
     """The values whose key another value has too. Sorting the values must bring equal keys together."""
 
     def of_sorted(ordered: Column) -> Column:
-        return F.filter(ordered, lambda value, at: key(value).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1))))
+        return F.filter(
+            ordered, lambda value, at: key(value).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1)))
+        )
 
     return let(F.sort_array(values), of_sorted)

@@ -86,7 +86,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the curriculum takes from each document, and when it first reads it."""
     plan = curriculum_plan(CorpusTables(spark, data_dir).documents)
-    return plan.select("doc_id", "size", "source_size", "target", "taken", F.get("positions", 0).alias("first_position"))
+    return plan.select(
+        "doc_id", "size", "source_size", "target", "taken", F.get("positions", 0).alias("first_position")
+    )
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 _SPACED_WORDS = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
 _ASCII_LOWER = "translate(coalesce({}, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 _LOWER_TEXT = _ASCII_LOWER.format("text")
+_PLAIN_WORDS = rf"regexp_extract_all({_LOWER_TEXT}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
 
 CONVERSATION_DIGESTS = """
 WITH turns AS (SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations),
@@ -20,7 +21,8 @@ FROM joined
 QUALITY_MEASURES = rf"""
 WITH split AS (
     SELECT doc_id, coalesce(text, '') AS text, {_SPACED_WORDS} AS words,
-           list_filter(string_split(coalesce(text, ''), chr(10)), lambda l: regexp_matches(l, '[^\x20\x09-\x0D]')) AS lines
+           list_filter(string_split(coalesce(text, ''), chr(10)),
+                       lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
     FROM documents
 ),
 placed AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
@@ -37,15 +39,16 @@ FROM split LEFT JOIN covered USING (doc_id)
 """
 
 BENCHMARK_CONTAMINATION = rf"""
-WITH docs AS (SELECT doc_id, regexp_extract_all({_LOWER_TEXT}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words FROM documents),
-items AS (SELECT item_id, regexp_extract_all({_LOWER_TEXT}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words FROM benchmark),
+WITH docs AS (SELECT doc_id, {_PLAIN_WORDS} AS words FROM documents),
+items AS (SELECT item_id, {_PLAIN_WORDS} AS words FROM benchmark),
 phrases AS (
     SELECT DISTINCT item_id::VARCHAR AS item, width, array_to_string(words[place : place + width - 1], ' ') AS phrase
     FROM (SELECT *, least(len(words), 10) AS width, generate_subscripts(words, 1) AS place FROM items)
     WHERE place + width - 1 <= len(words)
 ),
 following AS (
-    SELECT doc_id, place, list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS ahead
+    SELECT doc_id, place,
+           list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS ahead
     FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM docs)
 ),
 stretches AS (
@@ -54,7 +57,8 @@ stretches AS (
 ),
 hits AS (
     SELECT doc_id, count(DISTINCT hit) AS n_hit, list_sort(list_distinct(list(item))) AS found
-    FROM (SELECT doc_id, item, unnest(range(place, place + width)) AS hit FROM stretches JOIN phrases USING (width, phrase))
+    FROM (SELECT doc_id, item, unnest(range(place, place + width)) AS hit
+          FROM stretches JOIN phrases USING (width, phrase))
     GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(found), 0) AS n_items,
@@ -80,7 +84,8 @@ NEAR_DUPLICATE_GROUPS = rf"""
 WITH RECURSIVE split AS (SELECT doc_id, regexp_extract_all({_LOWER_TEXT}, '[^\x20\x09-\x0D]+') AS words FROM documents),
 shingles AS (
     SELECT DISTINCT doc_id,
-           string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS shingle
+           string_agg(word, ' ')
+               OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS shingle
     FROM (SELECT doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split)
     QUALIFY place <= greatest(n - 4, 1)
 ),
@@ -92,12 +97,14 @@ links AS (
     SELECT a, b FROM common JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
     WHERE 100 * common.n >= 85 * (x.n + y.n - common.n)
 ),
-reached(doc_id, other) AS (SELECT doc_id, doc_id FROM documents UNION SELECT doc_id, b FROM reached JOIN links ON a = other)
+reached(doc_id, other) AS (
+    SELECT doc_id, doc_id FROM documents UNION SELECT doc_id, b FROM reached JOIN links ON a = other
+)
 SELECT doc_id, n AS n_shingles, min(other) AS component_id, min(other) = doc_id AS kept
 FROM reached JOIN sizes USING (doc_id) GROUP BY doc_id, n
 """
 
 DOCUMENT_AND_SOURCE_SIZES = f"""
-SELECT doc_id, len({_SPACED_WORDS}) AS size, (sum(len({_SPACED_WORDS})) OVER (PARTITION BY source))::BIGINT AS source_size
+SELECT doc_id, len({_SPACED_WORDS}) AS size, (sum(size) OVER (PARTITION BY source))::BIGINT AS source_size
 FROM documents
 """

@@ -74,12 +74,17 @@ def find_candidates(docs: DataFrame, path: Column) -> DataFrame:
         )
 
     described = found.select(
-        "doc_id", "path", F.xxhash64("text").alias("version"), let(F.split("text", CANDIDATE), with_neighbours).alias("all")
+        "doc_id",
+        "path",
+        F.xxhash64("text").alias("version"),
+        let(F.split("text", CANDIDATE), with_neighbours).alias("all"),
     )
     candidates = described.distinct().select("doc_id", "path", "version", F.inline("all"))
     end = F.sum("advance").over(Window.partitionBy("doc_id", "path", "version").orderBy("number"))
     start = end - F.octet_length("value")
-    return candidates.select("doc_id", "path", start.alias("start_byte"), end.alias("end_byte"), "value", "before", "after")
+    return candidates.select(
+        "doc_id", "path", start.alias("start_byte"), end.alias("end_byte"), "value", "before", "after"
+    )
 
 
 def candidate_features(dictionary: Sequence[str]) -> dict[str, Column]:
@@ -121,7 +126,9 @@ def fit_secret_model(findings: DataFrame, dictionary: Sequence[str], max_finding
     labelled = findings.select(*columns).dropna(subset="is_secret").distinct().withColumn("id", F.xxhash64(*columns))
     features = candidate_features(dictionary)
     chosen = labelled.orderBy("id").limit(max_findings).repartition("id")
-    examples = chosen.select("id", evaluated_once(_as_array(features)).alias("values"), F.col("is_secret").alias("label"))
+    examples = chosen.select(
+        "id", evaluated_once(_as_array(features)).alias("values"), F.col("is_secret").alias("label")
+    )
     return SecretModel(tuple(dictionary), fit_forest(examples, len(features)))
 
 
@@ -131,7 +138,8 @@ def judge_candidates(candidates: DataFrame, model: SecretModel, threshold: float
     def verdict(probability: Column) -> Column:
         return F.struct(probability.alias("probability"), (probability >= threshold).alias("is_secret"))
 
-    return with_fields(candidates, let(let(_as_array(candidate_features(model.dictionary)), model.forest.probability), verdict))
+    features = _as_array(candidate_features(model.dictionary))
+    return with_fields(candidates, let(let(features, model.forest.probability), verdict))
 
 
 def redact_secrets(docs: DataFrame, judged: DataFrame, replacement: str = "[SECRET]") -> DataFrame:

@@ -45,7 +45,9 @@ class UrlModel:
         }
         for length in range(self.order + 1):
             steps = steps.withColumn("context", F.substring("ngram", self.order + 1 - length, length))
-            steps = steps.join(F.broadcast(self.contexts), "context", "left").withColumns(refined).drop("next", "backoff")
+            steps = steps.join(
+                F.broadcast(self.contexts), "context", "left"
+            ).withColumns(refined).drop("next", "backoff")
         return steps.groupBy("url").agg(F.avg(F.log(F.col("rejected") / F.col("accepted"))).alias("log_ratio"))
 
 
@@ -90,7 +92,9 @@ def fit_url_model(
     examples = materialize(examples.select("url", "verdict").dropna().distinct())
     is_set_aside = uniform("url") < calibration_share
     seen = examples.where(~is_set_aside).select("verdict", F.explode(_ngrams(F.col("url"), order)).alias("ngram"))
-    longest = seen.groupBy("ngram").agg(F.count_if(~is_rejected).alias("accepted"), F.count_if(is_rejected).alias("rejected"))
+    longest = seen.groupBy("ngram").agg(
+        F.count_if(~is_rejected).alias("accepted"), F.count_if(is_rejected).alias("rejected")
+    )
     contexts = F.array(*(F.substring("ngram", order + 1 - length, length) for length in range(order + 1)))
     counts = materialize(
         longest.select(F.explode(contexts).alias("context"), F.substring("ngram", -1, 1).alias("character"), *_CLASSES)
