@@ -15,7 +15,7 @@ from moodgrid.llm.columns import text_or_empty
 from moodgrid.llm.frames import join_narrow
 from moodgrid.llm.near_duplicates import find_near_duplicates
 from moodgrid.llm.tables import CorpusTables
-from moodgrid.session import literal_table, materialize
+from moodgrid.session import materialize
 
 URL_RULES = (
     ("net", "/", urls.BLOCK),
@@ -67,7 +67,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed. The model learns from the addresses that the rules decide."""
     pages = CorpusTables(spark, data_dir).pages.select("page_id", "url")
-    ruled = materialize(urls.match_rules(pages, literal_table(spark, URL_RULES, urls.RULES)))
+    ruled = materialize(urls.match_rules(pages, urls.rule_table(spark, URL_RULES)))
     return urls.judge_urls(pages, ruled, urls.fit_url_model(ruled)).drop("url")
 
 

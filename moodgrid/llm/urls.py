@@ -6,19 +6,19 @@ used. Each distinct URL is judged once, and its characters are summed up again b
 """
 
 import string
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodgrid.llm.calibration import Calibration, fit_calibration
-from moodgrid.llm.columns import text_or_empty, uniform
+from moodgrid.llm.columns import constant, text_or_empty, uniform
 from moodgrid.llm.frames import among_strongest, unpack
 from moodgrid.operators.joins import join_summary
 from moodgrid.session import materialize
 
 ALLOW, BLOCK = "allow", "block"
-RULES = "host string, path string, verdict string"
 
 _CLASSES = ("accepted", "rejected")
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
@@ -62,6 +62,12 @@ def url_path(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, 2)
 
 
+def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
+    """A few rules (host, path, verdict) as a table. Long lists can be read from files instead."""
+    listed = spark.range(1).select(F.explode(constant(list(rules), "array<string>")).alias("rule"))
+    return listed.select(*(F.col("rule")[at].alias(name) for at, name in enumerate(("host", "path", "verdict"))))
+
+
 def match_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
     """One row per distinct ``url`` that a rule (host, path, verdict) fits, with that ``rule`` and its ``verdict``.
 

@@ -65,7 +65,7 @@ def test_the_shards_hold_the_curriculum_in_order(spark, results, corpus_dir, set
 
 
 @pytest.mark.parametrize(
-    "rows", [[], [(None, "a b c d e f g h", None), (1, None, None), (2, "c d", "s"), (2, "c d", "s")]]
+    "rows", [[], [(None, "s t u v w x y z", None), (1, None, None), (2, "c d", "s"), (2, "c d", "s")]]
 )
 def test_empty_input_nulls_repeats_and_clashing_columns(spark, make, corpus_dir, rows):
     extra = ["doc", "kept", "position", "predicted", "toxic", "size", "spans"]

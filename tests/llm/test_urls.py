@@ -6,9 +6,10 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from moodgrid.llm.urls import RULES, fit_url_model, judge_urls, match_rules
+from moodgrid.llm.urls import fit_url_model, judge_urls, match_rules
 from tests.rows import values
 
+RULES = "host string, path string, verdict string"
 EXAMPLES = "url string, verdict string"
 WORDS = {"allow": ["library", "museum", "science", "garden"], "block": ["casino", "pills", "jackpot", "xxx"]}
 
