@@ -3,6 +3,8 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,10 +13,10 @@ from moodgrid.llm.frames import join_narrow
 from moodgrid.llm.mixing import apply_mix
 from moodgrid.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from moodgrid.llm.queries import N_SHARDS, curriculum_plan, stored_size
-from moodgrid.llm.sharding import assign_shards
+from moodgrid.llm.sharding import assign_shards, write_shards
 from moodgrid.llm.tables import CorpusTables
 from moodgrid.llm.toxicity import fit_toxicity_model, score_toxicity
-from moodgrid.session import materialize
+from moodgrid.session import build_session, materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,3 +67,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="the folder that holds documents, labels and benchmark as <name>.parquet")
+    parser.add_argument("output", help="a new folder for the shards")
+    args = parser.parse_args()
+    write_shards(run(build_session("corpus-pipeline"), args.corpus), args.output)
+
+
+if __name__ == "__main__":
+    main()
