@@ -16,7 +16,7 @@ DEFAULT_BROADCAST_ROWS = 1_000_000
 
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     """Add each field of the struct ``result`` as a column. The struct is computed once, whatever filters follow."""
-    name = f"result_{uuid.uuid4().hex}"
+    name = _unused_name("result")
     rows = rows.withColumn(name, evaluated_once(result))
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
 
@@ -36,14 +36,35 @@ def join_narrow(rows: DataFrame, narrow: DataFrame, how: str, on: Sequence[str]
     """Join heavy rows, such as texts, to a table of a few numbers per row. Null keys match each other.
 
     ``narrow`` is counted. Up to ``spark.moodgrid.llm.broadcastRows`` rows it is broadcast, so that the heavy rows
-    stay where they are; beyond that both sides are shuffled. Its columns replace those of the same name.
+    stay where they are. Beyond that a bitmap of as many machine words is, and only the rows that may match are
+    shuffled. ``how`` is inner, left, semi or anti, and the columns of ``narrow`` replace those of the same name.
     """
     narrow = materialize(narrow)
     limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-    narrow = narrow.hint("broadcast" if narrow.count() <= limit else "merge")
     rows = rows.drop(*(name for name in narrow.columns if name not in on))
-    joined = rows.join(narrow, [rows[key].eqNullSafe(narrow[key]) for key in on], how)
-    return joined if how in ("semi", "anti") else joined.drop(*(narrow[key] for key in on))
+
+    def joined(left: DataFrame, strategy: str) -> DataFrame:
+        keys = {key: _unused_name(key) for key in on}
+        right = narrow.withColumnsRenamed(keys).hint(strategy)
+        return left.join(right, [F.col(key).eqNullSafe(F.col(keys[key])) for key in on], how).drop(*keys.values())
+
+    if narrow.count() <= limit:
+        return joined(rows, "broadcast")
+    may_match, unmatched = _sift(rows, narrow.select(*on), max(limit, 1))
+    shuffled = joined(may_match, "merge")
+    return shuffled.unionByName(unmatched, allowMissingColumns=True) if how in ("left", "anti") else shuffled
+
+
+def _sift(rows: DataFrame, keys: DataFrame, n_words: int) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key hashes to a bit that one of ``keys`` has set, and the others."""
+    hashed = F.xxhash64(*(F.col(name).cast("string") for name in keys.columns))
+    word, bit = F.pmod(F.shiftright(hashed, 6), F.lit(n_words)), hashed.bitwiseAND(63).cast("int")
+    place, bits = _unused_name("place"), _unused_name("bits")
+    mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    bitmap = keys.groupBy(word.alias(place)).agg(F.bit_or(mask).alias(bits))
+    marked = rows.join(F.broadcast(bitmap), word == F.col(place), "left")
+    is_set = F.bit_get(bits, bit).eqNullSafe(1)
+    return marked.where(is_set).drop(place, bits), marked.where(~is_set).drop(place, bits)
 
 
 def edit_texts(docs: DataFrame, edits: DataFrame, replacement: str) -> DataFrame:
@@ -69,7 +90,7 @@ def with_totals_before(
     The rows are cut into ranges of equal length and each range passes on only its totals, so one group may hold all
     of them. Sampling the ranges reads ``rows`` twice. The ``by`` columns must not be null.
     """
-    piece = f"range_{uuid.uuid4().hex}"
+    piece = _unused_name("range")
     ranged = materialize(rows.repartitionByRange(*by, *order).withColumn(piece, F.spark_partition_id()))
     earlier_ranges = Window.partitionBy(*by).orderBy(piece).rowsBetween(Window.unboundedPreceding, -1)
     earlier_rows = Window.partitionBy(*by, piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
@@ -95,3 +116,7 @@ def among_strongest(rows: DataFrame, strength: Column, limit: int) -> Column:
             break
         condition = (strength > 0) & (band >= number)
     return condition
+
+
+def _unused_name(purpose: str) -> str:
+    return f"{purpose}_{uuid.uuid4().hex}"

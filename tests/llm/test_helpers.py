@@ -54,6 +54,15 @@ def test_only_a_counted_small_side_is_broadcast(make, setting, limit, strategy):
     assert values(joined) == [(None, "b", 20), (1, "a", 10), (3, "c", None)]
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_large_side_gives_the_same_rows(spark, setting, how):
+    docs = spark.range(2_000).selectExpr("nullif(id, 5) AS doc_id", "string(id) AS text")
+    narrow = spark.range(300).selectExpr("int(nullif(id div 2 * 7, 0)) AS doc_id", "id AS mark")
+    expected = values(join_narrow(docs, narrow, how))
+    setting(BROADCAST_SETTING, 8)
+    assert values(join_narrow(docs, narrow, how)) == expected
+
+
 def test_the_strongest_rows_never_exceed_their_limit(make):
     rows = make.table("n int", *zip([0, None, 1, 1, 1, 5, 5, 90]))
     chosen = {limit: values(rows.where(among_strongest(rows, F.col("n"), limit))) for limit in (0, 2, 5, 9)}
