@@ -34,6 +34,9 @@ CLASSES = ("ordinary", "toxic")
 _OWN = tuple(f"own_{name}" for name in CLASSES)
 _STEM_CHARACTERS = 5
 _START_OF_TEXT = 0
+# A word's key is a hash of its stem followed by one of the word, which alone serves as its key as a context.
+_STEM_BITS = _WORD_BITS = 24
+_CONTEXT_MASK = (1 << _WORD_BITS) - 1
 
 
 @dataclass(frozen=True)
@@ -86,9 +89,9 @@ class ToxicityModel:
     def log_likelihoods(self, texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
         """Each text's number of words, and its log-likelihood under both classes."""
         words, keys, previous = _tokenize(texts)
-        lower_order = self.words[keys] + (self.stems[keys >> 32] + self.leftover) * self.pooled[keys]
+        lower_order = self.words[keys] + (self.stems[keys >> _WORD_BITS] + self.leftover) * self.pooled[keys]
         own = self.bigrams[_bigram_keys(keys[previous], keys[words.ids])]
-        logs = np.log(own + self.backoffs[keys][previous] * lower_order[words.ids])
+        logs = np.log(own + self.backoffs[keys & _CONTEXT_MASK][previous] * lower_order[words.ids])
         return words.counts, np.column_stack([np.bincount(words.owners, column, len(texts)) for column in logs.T])
 
 
@@ -103,8 +106,9 @@ def fit_toxicity_model(
     ship_library()
     seen = examples.mapInArrow(_distinct_bigrams, "context bigint, word bigint, is_toxic boolean")
     counts = F.count_if(~F.col("is_toxic")).alias("ordinary"), F.count_if("is_toxic").alias("toxic")
-    bigrams = materialize(seen.groupBy("context", "word").agg(*counts))
-    model = ToxicityModel(*_bigram_tables(bigrams, options), *_backoff_tables(bigrams, options), options.neutral_words)
+    bigrams, contexts, words = _count_tables(seen.groupBy("context", "word").agg(*counts))
+    tables = *_bigram_tables(bigrams, contexts, options), *_backoff_tables(words, options)
+    model = ToxicityModel(*tables, options.neutral_words)
     calibration = fit_calibration(score_toxicity(examples, model), F.col("log_ratio"), F.col("is_toxic"))
     return replace(model, calibration=calibration)
 
@@ -129,13 +133,29 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return compared.withColumns({"score": score, "predicted": (score >= 0.5).cast("int")})
 
 
-def _bigram_tables(bigrams: DataFrame, options: ToxicityOptions) -> tuple[Lookup, Lookup]:
-    """The discounted probabilities of the significant bigrams, and the mass that their contexts have left."""
+def _count_tables(occurrences: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The damped counts of repeated bigrams and of all contexts, and the continuation counts of all words.
+
+    One pass makes all three, so the many bigrams that occur once, and prove nothing alone, are never stored.
+    """
     both = F.col("ordinary") + F.col("toxic")
-    bigrams = bigrams.withColumns({name: F.col(name) * (1 + F.log(both)) / both for name in CLASSES})
+
+    def entry(context: Column, word: Column, total: Column | int) -> Column:
+        shares = ((F.col(name) / both * total).alias(name) for name in CLASSES)
+        return F.struct(context.alias("context"), word.alias("word"), *shares)
+
+    context, word, anything, damped = F.col("context"), F.col("word"), F.lit(None).cast("bigint"), 1 + F.log(both)
+    entries = F.when(both > 1, entry(context, word, damped)), entry(context, anything, damped), entry(anything, word, 1)
+    counts = occurrences.select(F.inline(F.array(*entries))).groupBy("context", "word")
+    counts = materialize(counts.agg(*(F.sum(name).alias(name) for name in CLASSES)))
+    contexts, words = counts.where(word.isNull()).drop("word"), counts.where(context.isNull()).drop("context")
+    return counts.dropna(), contexts.dropna(), words.dropna()
+
+
+def _bigram_tables(bigrams: DataFrame, contexts: DataFrame, options: ToxicityOptions) -> tuple[Lookup, Lookup]:
+    """The discounted probabilities of the significant bigrams, and the mass that their contexts have left."""
     kept = _with_own_counts(bigrams, options).where("is_distinctive").select("context", "word", *_OWN)
-    contexts = bigrams.groupBy("context").agg(*(F.sum(name).alias(name) for name in CLASSES))
-    shares = ((F.col(own) / F.greatest(name, F.lit(1))).alias(name) for name, own in zip(CLASSES, _OWN))
+    shares = ((F.col(own) / F.greatest(name, F.lit(options.discount))).alias(name) for name, own in zip(CLASSES, _OWN))
     probabilities = materialize(contexts.join(F.broadcast(kept), "context").select("context", "word", *shares))
     pairs = probabilities.toArrow()
     left = probabilities.groupBy("context").agg(*((1 - F.sum(name)).alias(name) for name in CLASSES)).toArrow()
@@ -145,13 +165,12 @@ def _bigram_tables(bigrams: DataFrame, options: ToxicityOptions) -> tuple[Lookup
     )
 
 
-def _backoff_tables(bigrams: DataFrame, options: ToxicityOptions) -> tuple[Lookup, Lookup, np.ndarray, Lookup]:
+def _backoff_tables(continuations: DataFrame, options: ToxicityOptions) -> tuple[Lookup, Lookup, np.ndarray, Lookup]:
     """The parts of the lower-order distribution: own words, own stems, the leftover mass and the pooled words."""
     both = F.col("ordinary") + F.col("toxic")
-    continuations = bigrams.groupBy("word").agg(*(F.sum(F.col(name) / both).alias(name) for name in CLASSES))
-    words = _with_own_counts(materialize(continuations), options)
+    words = _with_own_counts(continuations, options)
     given_up = [F.col(name) - F.col(own) for name, own in zip(CLASSES, _OWN)]
-    by_stem = words.groupBy(F.shiftright("word", 32).alias("stem"))
+    by_stem = words.groupBy(F.shiftright("word", _WORD_BITS).alias("stem"))
     stems = _with_own_counts(materialize(by_stem.agg(*(F.sum(n).alias(c) for n, c in zip(given_up, CLASSES)))), options)
 
     # One more count in each total stands for the words that no example has.
@@ -194,20 +213,17 @@ def _sums(rows: DataFrame, *values: Column | str) -> np.ndarray:
 
 
 def _tokenize(texts: pa.LargeStringArray) -> tuple[Words, np.ndarray, np.ndarray]:
-    """The words, a key for each distinct one and for the start of a text, and each word's predecessor among these.
-
-    The upper half of a key is the hash of the word's stem.
-    """
+    """The words, a key for each distinct one and for the start of a text, and each word's predecessor among these."""
     words = Words.of(pc.utf8_lower(texts), ALPHANUMERIC)
     stems = pc.utf8_slice_codeunits(words.vocabulary, 0, _STEM_CHARACTERS)
-    keys = (hash_words(stems) << 32 | hash_words(words.vocabulary) >> 32).view(np.int64)
+    keys = hash_words(stems) >> 64 - _STEM_BITS << _WORD_BITS | hash_words(words.vocabulary) & _CONTEXT_MASK
     previous = np.roll(words.ids, 1)
     previous[words.bounds[:-1][words.counts > 0]] = len(keys)
-    return words, np.append(keys, _START_OF_TEXT), previous
+    return words, np.append(keys.view(np.int64), _START_OF_TEXT), previous
 
 
 def _bigram_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-    return scramble(contexts.view(np.uint64)).view(np.int64) ^ words
+    return scramble((contexts & _CONTEXT_MASK).view(np.uint64)).view(np.int64) ^ words
 
 
 def _distinct_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -216,5 +232,5 @@ def _distinct_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             for texts in slices(batch["text"].filter(pc.equal(batch["is_toxic"], is_toxic))):
                 words, keys, previous = _tokenize(texts)
                 _, firsts = np.unique((words.owners * len(keys) + previous) * len(keys) + words.ids, return_index=True)
-                pairs = {"context": keys[previous[firsts]], "word": keys[words.ids[firsts]]}
+                pairs = {"context": keys[previous[firsts]] & _CONTEXT_MASK, "word": keys[words.ids[firsts]]}
                 yield pa.record_batch(pairs | {"is_toxic": np.full(len(firsts), is_toxic)})
