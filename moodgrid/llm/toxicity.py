@@ -34,6 +34,8 @@ CLASSES = ("ordinary", "toxic")
 _OWN = tuple(f"own_{name}" for name in CLASSES)
 _STEM_CHARACTERS = 5
 _START_OF_TEXT = 0
+# However few the examples, a text that both models find equally likely, such as an empty one, is not toxic.
+_MOST_LOG_ODDS_WITHOUT_EVIDENCE = -1.0
 # A word's key is a hash of its stem followed by one of the word, which alone serves as its key as a context.
 _STEM_BITS = _WORD_BITS = 24
 _CONTEXT_MASK = (1 << _WORD_BITS) - 1
@@ -110,6 +112,8 @@ def fit_toxicity_model(
     tables = *_bigram_tables(bigrams, contexts, options), *_backoff_tables(words, options)
     model = ToxicityModel(*tables, options.neutral_words)
     calibration = fit_calibration(score_toxicity(examples, model), F.col("log_ratio"), F.col("is_toxic"))
+    if calibration.slope > 0:
+        calibration = replace(calibration, intercept=min(calibration.intercept, _MOST_LOG_ODDS_WITHOUT_EVIDENCE))
     return replace(model, calibration=calibration)
 
 
