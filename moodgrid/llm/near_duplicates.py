@@ -158,7 +158,7 @@ def _remaining_seats(
         F.max(F.struct("typicality", "label"))["label"].alias("main_group"),
     )
     unfinished = materialize(join_summary(listed, summaries.where("is_open"), "value"))
-    documents = _linkable(unfinished.select("doc_id", "n_shingles", "home", "label").distinct(), sets, similarity)
+    documents = _linkable(unfinished.select(*labelled.columns).distinct(), sets, similarity)
     documents = documents.withColumn("is_settled", F.col("label") == F.col("home"))
     blocked = materialize(_in_blocks(documents, ["home", "is_settled"], block_weight))
 
@@ -176,10 +176,19 @@ def _remaining_seats(
 def _linkable(documents: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Leave out documents that have too many shingles to themselves to be similar to any of the others.
 
-    This is what keeps the many pages of one template from being compared with each other.
+    This is what keeps the many pages of one template from being compared with each other. The documents of a block
+    are alike, so each block counts its own shingles first and the shared ones become one row.
     """
-    shingles = sets.join(documents, "doc_id", "semi").select("doc_id", F.explode("hashes").alias("hash"))
-    holders = shingles.groupBy("hash").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_holders"))
+
+    def count_holders(block: pa.Table) -> pa.Table:
+        hashes = block["hashes"].combine_chunks()
+        distinct, firsts, counts = np.unique(hashes.flatten().to_numpy(), return_index=True, return_counts=True)
+        first_holders = block["doc_id"].take(hashes.value_parent_indices().take(firsts))
+        return pa.table({"hash": distinct, "doc_id": first_holders, "n_holders": counts})
+
+    blocks = sets.join(documents.select("doc_id", "block"), "doc_id").groupBy("block")
+    in_blocks = blocks.applyInArrow(count_holders, "hash bigint, doc_id bigint, n_holders bigint")
+    holders = in_blocks.groupBy("hash").agg(F.min("doc_id").alias("doc_id"), F.sum("n_holders").alias("n_holders"))
     unshared = holders.where(F.col("n_holders") == 1).groupBy("doc_id").agg(F.count("*").alias("n_unshared"))
     n_shared = F.col("n_shingles") - F.coalesce("n_unshared", F.lit(0))
     counted = documents.join(unshared, "doc_id", "left")
