@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodgrid.functions.text import quoted
+
 
 def join_shuffled(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join without broadcasting either side.
@@ -18,9 +20,12 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: str | Sequence[str], h
     """Join rows to an aggregate that has one row per key, in a way that lets Spark split the hot keys.
 
     Adaptive execution splits a skewed partition only when both sides of the join come straight from a
-    shuffle. An aggregate is already partitioned by its key and would skip that shuffle, unless rebalanced.
+    shuffle. An aggregate is already partitioned by its key and would skip that shuffle, so the key is passed
+    through a generator, which hides where it came from.
     """
-    return join_shuffled(rows, summary.hint("rebalance"), on, how)
+    keys = [on] if isinstance(on, str) else list(on)
+    others = (F.col(quoted(name)) for name in summary.columns if name not in keys)
+    return join_shuffled(rows, summary.select(F.inline(F.array(F.struct(*keys))), *others), keys, how)
 
 
 def with_keys_in(rows: DataFrame, keys: DataFrame) -> DataFrame:

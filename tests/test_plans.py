@@ -60,7 +60,8 @@ def test_the_steps_are_shuffled_once_more_and_never_after_widening(spark, awkwar
 
 def test_the_domain_fit_joins_in_a_way_that_can_be_split(spark, awkward_dir):
     plan = plan_of(domain_bias(Inputs(spark, awkward_dir).matches, iterations=2))
-    assert plan.count("Join") == plan.count("SortMergeJoin") == plan.count("REBALANCE") == 3
+    assert plan.count("Join") == plan.count("SortMergeJoin") == 3
+    assert len(re.findall(r"Sort .*\n.*Exchange hashpartitioning.*ENSURE_REQUIREMENTS", plan)) == 6
 
 
 def test_the_token_filter_reaches_the_scan(spark, awkward_dir):
