@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from moodgrid.llm.columns import constant, let, spaced_words, text_or_empty
 from moodgrid.llm.frames import with_fields
 
-# A run of letters and digits, or a run of ASCII punctuation.
-_TOKEN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+|\p{Punct}+"
+# A run of letters and digits, or one of ASCII punctuation. Java tests listed characters faster than ranges.
+_SEPARATORS = "".join(f"\\x{code:02x}" for code in range(128) if not chr(code).isalnum())
+_TOKEN = rf"[^{_SEPARATORS}]+|\p{{Punct}}+"
 _SYMBOL = "[#*$%&|<>]"
 _WINDOW = 3
 # Weights are whole thousandths of a nat, so that a text's sum is exact.
