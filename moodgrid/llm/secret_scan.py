@@ -4,8 +4,9 @@ Only built-in functions are used. The texts are read once and only the candidate
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,8 +18,8 @@ from moodgrid.llm.frames import edit_texts, with_fields
 
 # A long run of the characters that keys are written in, or a shorter value assigned to a password or the like.
 CANDIDATE = (
-    r"(?<![\w+/-])[\w+/-]{16,}+={0,2}"
-    r"""|(?<=[=:][ "']{0,2})(?<=(?i:password|passwd|pwd|secret|token|key)["']? ?[=:] ?["']?)[^\s"',;]{8,}"""
+    r"(?<![\w+/-])(?=\S{8})(?:[\w+/-]{16,}+={0,2}"
+    r"""|(?<=[=:][ "']{0,2})(?<=(?i:password|passwd|pwd|secret|token|key)["']? ?[=:] ?["']?)[^\s"',;]{8,})"""
 )
 # Words near a candidate, or in its path, that say something about it. The forest learns how much.
 SECRET_CUES = ("auth", "bearer", "credential", "key", "passw", "pwd", "secret", "token")
@@ -152,6 +153,10 @@ def _as_array(features: dict[str, Column]) -> Column:
     return F.array(*(feature.cast("int") for feature in features.values()))
 
 
-def _any_of(words: Sequence[str]) -> str:
-    """A pattern for the longest of ``words`` at a position. Without words it matches nothing."""
-    return "|".join(map(re.escape, sorted(words, key=lambda word: (-len(word), word)))) or "(?!)"
+def _any_of(words: Iterable[str]) -> str:
+    """A pattern for the longest of ``words`` at a position. It branches letter by letter, so many words cost little."""
+    branches = [
+        re.escape(first) + _any_of(word[1:] for word in alike) if first else ""
+        for first, alike in groupby(sorted(set(words), reverse=True), lambda word: word[:1])
+    ]
+    return branches[0] if len(branches) == 1 else f"(?:{'|'.join(branches) or '(?!)'})"
