@@ -80,12 +80,13 @@ def nest_channels(rows: DataFrame, key: Sequence[str] = SERIES_KEY) -> DataFrame
     return rows.groupBy(*key).agg(F.map_from_entries(F.collect_list(block)).alias("blocks"))
 
 
-def unnest_channels(nested: DataFrame, channels: Sequence[str]) -> DataFrame:
-    """Spread ``blocks`` into ``<channel>_<metric>`` columns, null where a channel has no block."""
+def unnest_channels(nested: DataFrame, channels: Sequence[str], zero_filled: bool = False) -> DataFrame:
+    """Spread ``blocks`` into ``<channel>_<metric>`` columns. What is missing is null, or 0 if ``zero_filled``."""
     metrics = nested.schema["blocks"].dataType.valueType.names
     blocks = nested.select(*SERIES_KEY, *(F.col("blocks")[name].alias(f"block_{n}") for n, name in enumerate(channels)))
+    form = "coalesce({}, 0)" if zero_filled else "{}"
     columns = [
-        f"block_{n}.{metric} AS {quoted(feature_name(channel, metric))}"
+        f"{form.format(f'block_{n}.{metric}')} AS {quoted(feature_name(channel, metric))}"
         for n, channel in enumerate(channels)
         for metric in metrics
     ]

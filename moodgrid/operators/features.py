@@ -121,12 +121,12 @@ def feature_grid(steps: DataFrame, options: FeatureOptions = STANDARD) -> DataFr
     """
     chunked = in_chunk_order(steps.where(F.col(TIME).isNotNull()), options.period)
     grid = fill_chunks(nest_channels(chunked, ("asset", "chunk", TIME)), options.period)
-    wide = unnest_channels(grid, options.channels)
+    wide = unnest_channels(grid, options.channels, zero_filled=not options.interpolate_means)
     if options.interpolate_means:
         means = [name for name in metric_columns(steps) if is_mean(name)]
         columns = [feature_name(channel, name) for channel in options.channels for name in means]
-        wide = order_by_time(interpolate(wide, columns, options.period))
-    return with_total_volume(fill_zero(wide), options.channels)
+        wide = fill_zero(order_by_time(interpolate(wide, columns, options.period)))
+    return with_total_volume(wide, options.channels)
 
 
 def build_features(rollup: DataFrame, rules: DataFrame, options: FeatureOptions = STANDARD) -> DataFrame:

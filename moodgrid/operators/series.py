@@ -85,7 +85,9 @@ def in_chunk_order(rows: DataFrame, period: timedelta, by: Sequence[str] = ("ass
     start = origin + F.lit(length) * F.col("number")
     ends = F.array(F.greatest(start, "first"), F.least(start + (length - period), "last"))
     bounded = rows.unionByName(chunks.select(*by, F.explode(ends).alias(TIME)), allowMissingColumns=True)
-    return bounded.withColumn("chunk", time_floor(TIME, length)).repartitionByRange(*by, "chunk")
+    # Filling multiplies the rows, so the ranges must not be merged for looking small now.
+    n_ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return bounded.withColumn("chunk", time_floor(TIME, length)).repartitionByRange(n_ranges, *by, "chunk")
 
 
 def fill_chunks(chunked: DataFrame, period: timedelta, by: Sequence[str] = ("asset",)) -> DataFrame:
