@@ -29,6 +29,11 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 
 
+def digest(name: str) -> Column:
+    """128 bits that stand for a text of any length in joins. Null counts as empty."""
+    return F.unhex(F.substring(F.sha2(text_or_empty(name), 256), 1, 32))
+
+
 def spaced_words(text: Column) -> Column:
     """The runs of characters between ASCII white space. Plain replacing and splitting avoid the regex engine."""
     for character in _LINE_AND_TAB_CHARACTERS:

@@ -2,20 +2,21 @@
 
 The models of accepted and of rejected URLs are Markov chains of variable order: each character is predicted from
 the longest known context, interpolated with the shorter ones by Witten-Bell smoothing. Only built-in functions are
-used. Each distinct URL is judged once, and its characters are summed up again before anything is shuffled.
+used. Each distinct URL is judged once. The frequent contexts are broadcast, and only the characters that follow a
+rare one are shuffled to meet it, so the models keep every n-gram however many there are.
 """
 
 import string
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodgrid.llm.calibration import Calibration, fit_calibration
-from moodgrid.llm.columns import constant, text_or_empty, uniform
+from moodgrid.llm.columns import constant, digest, text_or_empty, uniform
 from moodgrid.llm.frames import among_strongest, unpack
-from moodgrid.operators.joins import join_summary
+from moodgrid.operators.joins import join_shuffled, join_summary
 from moodgrid.session import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -28,7 +29,10 @@ _UNSEEN_CHARACTER = 1 / 256
 
 @dataclass(frozen=True)
 class UrlModel:
-    """``contexts`` has a row per known context, with both classes' ``next`` characters and ``backoff`` weights."""
+    """``contexts`` has a row per known context, with both classes' ``next`` characters and ``backoff`` weights.
+
+    A bounded number of them are marked ``is_frequent``, and with each of these all its shorter forms.
+    """
 
     contexts: DataFrame
     order: int
@@ -36,19 +40,37 @@ class UrlModel:
 
     def log_ratios(self, urls: DataFrame) -> DataFrame:
         """For each of the distinct ``url`` values, the rejected less the accepted log-likelihood per character."""
-        steps = urls.select("url", F.explode(_ngrams(F.col("url"), self.order)).alias("ngram"))
+        steps = self._predicted(urls.select("url", F.explode(_ngrams(F.col("url"), self.order)).alias("ngram")))
+        sums = steps.groupBy("url").agg(F.sum(_log_ratio(F.col)).alias("total"), F.count("*").alias("n_steps"))
+        total, rare = F.col("total"), self.contexts.where(~F.col("is_frequent"))
+        if not rare.isEmpty():
+            sums = join_shuffled(sums.withColumn("key", digest("url")), self._corrections(urls, rare), "key", "left")
+            total += F.coalesce("correction", F.lit(0.0))
+        return sums.select("url", (total / F.col("n_steps")).alias("log_ratio"))
+
+    def _predicted(self, steps: DataFrame) -> DataFrame:
+        """Add each class's probability of the last character of ``ngram``, as far as the frequent contexts tell."""
+        frequent = F.broadcast(self.contexts.where("is_frequent").drop("is_frequent"))
         steps = steps.withColumns(dict.fromkeys(_CLASSES, F.lit(_UNSEEN_CHARACTER)))
-        seen = F.try_element_at("next", F.substring("ngram", -1, 1))
-        refined = {
-            name: F.coalesce(seen[name], F.lit(0.0)) + F.coalesce(F.col("backoff")[name], F.lit(1.0)) * F.col(name)
-            for name in _CLASSES
-        }
-        for length in range(self.order + 1):
-            steps = steps.withColumn("context", F.substring("ngram", self.order + 1 - length, length))
-            steps = steps.join(
-                F.broadcast(self.contexts), "context", "left"
-            ).withColumns(refined).drop("next", "backoff")
-        return steps.groupBy("url").agg(F.avg(F.log(F.col("rejected") / F.col("accepted"))).alias("log_ratio"))
+        refined = {name: _refined(name, F.col(name), _level()) for name in _CLASSES}
+        for context in _contexts(self.order):
+            steps = steps.withColumn("context", context).join(frequent, "context", "left")
+            steps = steps.withColumns(refined).drop("next", "backoff")
+        return steps
+
+    def _corrections(self, urls: DataFrame, rare: DataFrame) -> DataFrame:
+        """What the rare contexts add to the total of each URL, by its digest. Each n-gram is worked out once."""
+        frequent = F.broadcast(self.contexts.where("is_frequent").select("context"))
+        keyed = urls.select(digest("url").alias("key"), "url")
+        steps = keyed.select("key", F.explode(_ngrams(F.col("url"), self.order)).alias("ngram"))
+        steps = steps.join(frequent, _contexts(self.order)[-1] == F.col("context"), "anti")
+        wanted = steps.select("ngram").distinct().withColumn("context", F.explode(F.array(*_contexts(self.order))))
+        found = join_shuffled(wanted.join(frequent, "context", "anti"), rare, "context")
+        by_length = F.sort_array(F.collect_list(F.struct(F.length("context"), _level().alias("level"))))
+        ngrams = self._predicted(found.groupBy("ngram").agg(by_length["level"].alias("levels")))
+        exact = _log_ratio(lambda name: F.aggregate("levels", name, lambda lower, level: _refined(name, lower, level)))
+        corrections = ngrams.select("ngram", (exact - _log_ratio(F.col)).alias("correction"))
+        return join_summary(steps, corrections, "ngram").groupBy("key").agg(F.sum("correction").alias("correction"))
 
 
 def url_host(url: Column) -> Column:
@@ -86,13 +108,13 @@ def match_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def fit_url_model(
-    examples: DataFrame, order: int = 4, max_ngrams: int = 200_000, calibration_share: float = 0.2
+    examples: DataFrame, order: int = 4, broadcast_ngrams: int = 200_000, calibration_share: float = 0.2
 ) -> UrlModel:
     """Learn from rows (url, verdict). A share of the URLs is kept out of the counts to calibrate the ratio.
 
-    Contexts have up to ``order`` characters. All examples are counted; the ``max_ngrams`` most frequent n-grams stay
-    in the broadcast model and the others pass their mass to shorter contexts. Without rejected examples, the model
-    allows everything.
+    Contexts have up to ``order`` characters, and all n-grams of all examples are kept. The contexts that are broadcast
+    have at most ``broadcast_ngrams`` of them, which changes no result. Without rejected examples, the model allows
+    everything.
     """
     is_rejected = F.col("verdict") == BLOCK
     examples = materialize(examples.select("url", "verdict").dropna().distinct())
@@ -101,13 +123,13 @@ def fit_url_model(
     longest = seen.groupBy("ngram").agg(
         F.count_if(~is_rejected).alias("accepted"), F.count_if(is_rejected).alias("rejected")
     )
-    contexts = F.array(*(F.substring("ngram", order + 1 - length, length) for length in range(order + 1)))
+    contexts = F.array(*_contexts(order))
     counts = materialize(
         longest.select(F.explode(contexts).alias("context"), F.substring("ngram", -1, 1).alias("character"), *_CLASSES)
         .groupBy("context", "character")
         .agg(*(F.sum(name).alias(name) for name in _CLASSES))
     )
-    model = UrlModel(materialize(_smoothed(counts, max_ngrams)), order)
+    model = UrlModel(materialize(_smoothed(counts, broadcast_ngrams)), order)
     set_aside = examples.where(is_set_aside)
     scored = set_aside.join(model.log_ratios(set_aside.select("url").distinct()), "url")
     return replace(model, calibration=fit_calibration(scored, F.col("log_ratio"), is_rejected))
@@ -138,13 +160,33 @@ def _ngrams(url: Column, order: int) -> Column:
     return F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{order + 1}}}))."), 1)
 
 
-def _smoothed(counts: DataFrame, max_ngrams: int) -> DataFrame:
+def _contexts(order: int) -> list[Column]:
+    """The contexts of the last character of ``ngram``, from the empty one to the longest."""
+    return [F.substring("ngram", order + 1 - length, length) for length in range(order + 1)]
+
+
+def _level() -> Column:
+    """What a context's row says about the last character of ``ngram``."""
+    return F.struct(F.try_element_at("next", F.substring("ngram", -1, 1)).alias("seen"), "backoff")
+
+
+def _refined(name: str, lower: Column, level: Column) -> Column:
+    """A class's probability after one more context, given ``lower`` from the shorter ones."""
+    return F.coalesce(level["seen"][name], F.lit(0.0)) + F.coalesce(level["backoff"][name], F.lit(1.0)) * lower
+
+
+def _log_ratio(probability: Callable[[str], Column]) -> Column:
+    return F.log(probability("rejected") / probability("accepted"))
+
+
+def _smoothed(counts: DataFrame, broadcast_ngrams: int) -> DataFrame:
     """Witten-Bell: a context sets one count aside for shorter contexts per distinct character that follows it."""
     masses = (F.greatest(F.sum(name) + F.count_if(F.col(name) > 0), F.lit(1)).alias(name) for name in _CLASSES)
-    totals = counts.groupBy("context").agg(F.struct(*masses).alias("mass"))
-    kept = counts.where(among_strongest(counts, F.col("accepted") + F.col("rejected"), max_ngrams))
+    uses = F.sum(F.col("accepted") + F.col("rejected")).alias("uses")
+    counts = join_summary(counts, counts.groupBy("context").agg(F.struct(*masses).alias("mass"), uses), "context")
+    is_frequent = among_strongest(counts, F.col("uses"), broadcast_ngrams).alias("is_frequent")
     shares = F.struct(*((F.col(name) / F.col("mass")[name]).alias(name) for name in _CLASSES))
     backoff = F.struct(*((1 - F.sum(name) / F.col("mass")[name]).alias(name) for name in _CLASSES))
     following = F.map_from_entries(F.collect_list(F.struct("character", shares)))
-    by_context = join_summary(kept, totals, "context").groupBy("context", "mass")
+    by_context = counts.groupBy("context", "mass", is_frequent)
     return by_context.agg(following.alias("next"), backoff.alias("backoff")).drop("mass")

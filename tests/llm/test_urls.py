@@ -41,19 +41,20 @@ def witten_bell(urls: list[str], url: str, order: int) -> float:
     return total / (len(url) + 1)
 
 
-def test_ratios_agree_with_brute_force(make):
+@pytest.mark.parametrize("limit", [200_000, 100, 0])
+def test_ratios_agree_with_brute_force_however_little_is_broadcast(make, limit):
     examples = addresses(0, 15)
-    model = fit_url_model(make.table(EXAMPLES, *examples), order=3, calibration_share=0)
+    model = fit_url_model(make.table(EXAMPLES, *examples), order=3, broadcast_ngrams=limit, calibration_share=0)
     accepted, rejected = ([url for url, verdict in examples if verdict == wanted] for wanted in WORDS)
-    urls = ["", "https://casino.example/1", "\U0001f680\n漢", examples[0][0]]
+    urls = ["", "https://casino.example/1", "\U0001f680\n漢", examples[0][0], "pills-garden/" * 200]
     expected = {url: witten_bell(rejected, url, 3) - witten_bell(accepted, url, 3) for url in urls}
     assert dict(model.log_ratios(make.table("url string", *zip(urls))).collect()) == pytest.approx(expected)
 
 
-@pytest.mark.parametrize("max_ngrams", [200_000, 400])
-def test_new_addresses_are_judged_and_rules_come_first(make, max_ngrams):
-    model = fit_url_model(make.table(EXAMPLES, *addresses(0, 100)), max_ngrams=max_ngrams)
-    assert sum(len(row.next) for row in model.contexts.collect()) <= max_ngrams
+@pytest.mark.parametrize("limit", [200_000, 400])
+def test_new_addresses_are_judged_and_rules_come_first(make, limit):
+    model = fit_url_model(make.table(EXAMPLES, *addresses(0, 100)), broadcast_ngrams=limit)
+    assert sum(len(row.next) for row in model.contexts.where("is_frequent").collect()) <= limit
     pages = make.table("url string, expected string", *addresses(1, 50), ("https://casino-pills.test/", "allow"))
     judged = judge_urls(pages, match_rules(pages, make.table(RULES, ("test", "/", "allow"))), model).collect()
     assert len(judged) == 101 and all(row.verdict == row.expected for row in judged)
