@@ -16,7 +16,7 @@ DEFAULT_BROADCAST_ROWS = 1_000_000
 
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     """Add each field of the struct ``result`` as a column. The struct is computed once, whatever filters follow."""
-    name = _unused_name("result")
+    name = unused_name("result")
     rows = rows.withColumn(name, evaluated_once(result))
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
 
@@ -44,7 +44,7 @@ def join_narrow(rows: DataFrame, narrow: DataFrame, how: str, on: Sequence[str]
     rows = rows.drop(*(name for name in narrow.columns if name not in on))
 
     def joined(left: DataFrame, strategy: str) -> DataFrame:
-        keys = {key: _unused_name(key) for key in on}
+        keys = {key: unused_name(key) for key in on}
         right = narrow.withColumnsRenamed(keys).hint(strategy)
         return left.join(right, [F.col(key).eqNullSafe(F.col(keys[key])) for key in on], how).drop(*keys.values())
 
@@ -59,7 +59,7 @@ def _sift(rows: DataFrame, keys: DataFrame, n_words: int) -> tuple[DataFrame, Da
     """The rows whose key hashes to a bit that one of ``keys`` has set, and the others."""
     hashed = F.xxhash64(*(F.col(name).cast("string") for name in keys.columns))
     word, bit = F.pmod(F.shiftright(hashed, 6), F.lit(n_words)), hashed.bitwiseAND(63).cast("int")
-    place, bits = _unused_name("place"), _unused_name("bits")
+    place, bits = unused_name("place"), unused_name("bits")
     mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
     bitmap = keys.groupBy(word.alias(place)).agg(F.bit_or(mask).alias(bits))
     marked = rows.join(F.broadcast(bitmap), word == F.col(place), "left")
@@ -90,7 +90,7 @@ def with_totals_before(
     The rows are cut into ranges of equal length and each range passes on only its totals, so one group may hold all
     of them. Sampling the ranges reads ``rows`` twice. The ``by`` columns must not be null.
     """
-    piece = _unused_name("range")
+    piece = unused_name("range")
     ranged = materialize(rows.repartitionByRange(*by, *order).withColumn(piece, F.spark_partition_id()))
     earlier_ranges = Window.partitionBy(*by).orderBy(piece).rowsBetween(Window.unboundedPreceding, -1)
     earlier_rows = Window.partitionBy(*by, piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
@@ -118,5 +118,6 @@ def among_strongest(rows: DataFrame, strength: Column, limit: int) -> Column:
     return condition
 
 
-def _unused_name(purpose: str) -> str:
+def unused_name(purpose: str) -> str:
+    """A name for a working column that no input column has."""
     return f"{purpose}_{uuid.uuid4().hex}"

@@ -11,22 +11,29 @@ would drown the handful of words that matter. The models therefore share what th
 3. What words give up goes to their stem, the first five characters, which helps unseen forms of known words.
 4. What stems give up is spread over all words by the pooled counts of both classes.
 
-Every count covers all examples. Arrays of two columns hold the ordinary class first and the toxic one second.
+Every count covers all examples, and the models keep all that they learn in a table of any size. Arrays of two columns
+hold the ordinary class first and the toxic one second.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodgrid.functions.evaluation import evaluated_once
 from moodgrid.llm.batches import ALPHANUMERIC, Words, hash_words, scramble, slices, text_function
 from moodgrid.llm.calibration import Calibration, fit_calibration
-from moodgrid.llm.frames import among_strongest, with_fields
+from moodgrid.llm.columns import digest
+from moodgrid.llm.frames import join_narrow, unused_name, with_fields
 from moodgrid.llm.shipping import ship_library
+from moodgrid.operators.joins import join_summary
 from moodgrid.session import materialize
 
 CLASSES = ("ordinary", "toxic")
@@ -48,27 +55,27 @@ class ToxicityOptions:
     The classes differ on an expression if its G statistic reaches ``min_evidence`` (10.83 is p = 0.001) and one uses
     it ``min_contrast`` times as often as the other. Lesser contrasts mostly reflect the examples' topics or languages.
     ``neutral_words`` are added to each text's length, so that one odd word does not decide a very short text.
-    ``max_entries`` bounds each table that is broadcast; what does not fit backs off like any rare expression.
+    Weights are broadcast in blocks of about ``block_entries``, one per pass over the texts, which changes no result.
     """
 
     discount: float = 0.75
     min_evidence: float = 10.83
     min_contrast: float = 4.0
     neutral_words: int = 50
-    max_entries: int = 500_000
+    block_entries: int = 500_000
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """Rows of numbers by 64-bit key. The last row of ``values`` answers for unknown keys."""
+    """Rows of numbers by 64-bit key. The last row of ``values`` holds zeros and answers for unknown keys."""
 
     keys: np.ndarray
     values: np.ndarray
 
     @classmethod
-    def of(cls, keys: np.ndarray, columns: pa.Table, default: float) -> "Lookup":
+    def of(cls, keys: np.ndarray, columns: pa.Table) -> "Lookup":
         order = np.argsort(keys)
-        return cls(keys[order], np.column_stack([np.append(column.to_numpy()[order], default) for column in columns]))
+        return cls(keys[order], np.column_stack([np.append(column.to_numpy()[order], 0.0) for column in columns]))
 
     def __getitem__(self, wanted: np.ndarray) -> np.ndarray:
         places = np.searchsorted(self.keys, wanted)
@@ -76,27 +83,57 @@ class Lookup:
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
-    """``P(word | context) = bigrams + backoffs * (words + (stems + leftover) * pooled)``, for both classes."""
+class WeightBlock:
+    """Some of a model's weights, as a task looks them up."""
 
-    bigrams: Lookup
-    backoffs: Lookup
-    words: Lookup
+    unseen: np.ndarray
     stems: Lookup
-    leftover: np.ndarray
-    pooled: Lookup
-    neutral_words: int
-    calibration: Calibration = Calibration(1.0, 0.0)
+    words: Lookup
+    contexts: Lookup
+    bigrams: Lookup
+
+    @classmethod
+    def of(cls, weights: pa.Table, unseen: np.ndarray) -> "WeightBlock":
+        def lookup(kind: str) -> Lookup:
+            rows = weights.filter(pc.field("kind") == kind)
+            keys = rows["key"].to_numpy()
+            keys = _bigram_keys(rows["context"].to_numpy(), keys) if kind == "bigram" else keys
+            return Lookup.of(keys, rows.select(CLASSES))
+
+        return cls(unseen, *map(lookup, ("stem", "word", "context", "bigram")))
 
     def log_likelihoods(self, texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's number of words, and its log-likelihood under both classes."""
+        """Each text's number of words, and this block's part of its log-likelihood under both classes."""
         words, keys, previous = _tokenize(texts)
-        lower_order = self.words[keys] + (self.stems[keys >> _WORD_BITS] + self.leftover) * self.pooled[keys]
-        own = self.bigrams[_bigram_keys(keys[previous], keys[words.ids])]
-        logs = np.log(own + self.backoffs[keys & _CONTEXT_MASK][previous] * lower_order[words.ids])
+        lower_order = self.unseen + self.stems[keys >> _WORD_BITS] + self.words[keys]
+        backed_off = self.contexts[keys & _CONTEXT_MASK][previous] + lower_order[words.ids]
+        logs = backed_off + self.bigrams[_bigram_keys(keys[previous], keys[words.ids])]
         return words.counts, np.column_stack([np.bincount(words.owners, column, len(texts)) for column in logs.T])
 
 
+@dataclass(frozen=True)
+class ToxicityModel:
+    """``log P(word | context)`` is ``unseen`` plus the weights of the stem, the word, the context and the bigram.
+
+    Weights are rows (kind, context, key, ordinary, toxic). ``shared`` holds those that are equal in both classes,
+    which is most of the vocabulary, and ``distinctive`` the others. As weights add up, they can be applied in blocks.
+    """
+
+    unseen: np.ndarray
+    distinctive: DataFrame
+    shared: DataFrame
+    options: ToxicityOptions
+    calibration: Calibration = Calibration(1.0, 0.0)
+
+    def blocks(self, with_shared: bool) -> Iterator[WeightBlock]:
+        """The weights, counted and then fetched one bounded block at a time. The first block carries ``unseen``."""
+        weights = self.distinctive.union(self.shared) if with_shared else self.distinctive
+        n_blocks = max(math.ceil(weights.count() / self.options.block_entries), 1)
+        for number in range(n_blocks):
+            chosen = weights.where(F.pmod(F.xxhash64("kind", "context", "key"), F.lit(n_blocks)) == number)
+            yield WeightBlock.of(chosen.toArrow(), np.zeros(len(CLASSES)) if number else self.unseen)
+
+
 def fit_toxicity_model(
     examples: DataFrame, is_toxic: Column, options: ToxicityOptions = ToxicityOptions()
 ) -> ToxicityModel:
@@ -104,37 +141,84 @@ def fit_toxicity_model(
 
     A bigram counts once per row. With one class only, every text is given to it; without examples none is toxic.
     """
-    examples = examples.select("text", is_toxic.alias("is_toxic")).where(F.col("is_toxic").isNotNull())
-    ship_library()
-    seen = examples.mapInArrow(_distinct_bigrams, "context bigint, word bigint, is_toxic boolean")
-    counts = F.count_if(~F.col("is_toxic")).alias("ordinary"), F.count_if("is_toxic").alias("toxic")
-    bigrams, contexts, words = _count_tables(seen.groupBy("context", "word").agg(*counts))
-    tables = *_bigram_tables(bigrams, contexts, options), *_backoff_tables(words, options)
-    model = ToxicityModel(*tables, options.neutral_words)
-    calibration = fit_calibration(score_toxicity(examples, model), F.col("log_ratio"), F.col("is_toxic"))
-    if calibration.slope > 0:
-        calibration = replace(calibration, intercept=min(calibration.intercept, _MOST_LOG_ODDS_WITHOUT_EVIDENCE))
-    return replace(model, calibration=calibration)
+    examples = examples.select("text", is_toxic.alias("is_toxic")).dropna(subset="is_toxic")
+    model = _uncalibrated(examples, options)
+    return _calibrated(model, score_toxicity(examples, model))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: ToxicityModel, likelihoods: bool = False) -> DataFrame:
     """Add the judgement of each whole text. Case and ASCII punctuation play no part.
 
-    ``ordinary_log_likelihood`` and ``toxic_log_likelihood`` are divided by the length, and ``log_ratio`` is their
-    difference. ``score`` is the calibrated probability of being toxic, and ``predicted`` is 1 from 0.5 on, else 0.
-    A null or empty text has a ratio of 0. Each row is judged alone.
+    ``log_ratio`` is the toxic less the ordinary log-likelihood, divided by the length. ``score`` is the calibrated
+    probability of being toxic, and ``predicted`` is 1 from 0.5 on, else 0. A null or empty text has a ratio of 0.
+    Each row is judged alone. Shared weights cancel out in the ratio, so they are only read if ``likelihoods`` asks
+    for its two terms, ``ordinary_log_likelihood`` and ``toxic_log_likelihood``.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    name = unused_name("totals")
+    totals = F.col(name)
+    length = F.greatest(totals["n_words"] + model.options.neutral_words, F.lit(1))
+    ordinary, toxic = (totals[of_class] / length for of_class in CLASSES)
+    score = model.calibration.probability(toxic - ordinary)
+    results = {"ordinary_log_likelihood": ordinary, "toxic_log_likelihood": toxic} if likelihoods else {}
+    results |= {"log_ratio": toxic - ordinary, "score": score, "predicted": (score >= 0.5).cast("int")}
+    return _with_totals(docs, name, model.blocks(likelihoods)).withColumns(results).drop(name)
+
 
-    def compare(texts: pa.LargeStringArray) -> dict:
-        n_words, totals = shared.value.log_likelihoods(texts)
-        ordinary, toxic = totals.T / np.maximum(n_words + shared.value.neutral_words, 1)
-        return {"ordinary_log_likelihood": ordinary, "toxic_log_likelihood": toxic, "log_ratio": toxic - ordinary}
+def _with_totals(docs: DataFrame, name: str, blocks: Iterator[WeightBlock]) -> DataFrame:
+    """Add the struct ``name`` of each text's ``n_words`` and its sums of weights, by class.
 
-    fields = "ordinary_log_likelihood double, toxic_log_likelihood double, log_ratio double"
-    score = model.calibration.probability(F.col("log_ratio"))
-    compared = with_fields(docs, text_function(compare, fields)("text"))
-    return compared.withColumns({"score": score, "predicted": (score >= 0.5).cast("int")})
+    The first block is applied where the rows lie. Each further one stores its sums by the digest of the text and is
+    then released, so that no machine ever holds all blocks.
+    """
+    broadcasts = map(docs.sparkSession.sparkContext.broadcast, blocks)
+    scored = docs.withColumn(name, evaluated_once(_sum_weights(next(broadcasts))))
+    key, further, passes = unused_name("digest"), unused_name("further"), []
+    for block in broadcasts:
+        sums = with_fields(docs.select(digest("text").alias(key), "text"), _sum_weights(block))
+        passes.append(materialize(sums.select(key, *CLASSES).dropDuplicates([key])))
+        block.destroy()
+    if not passes:
+        return scored
+    summed = F.struct(*(F.sum(of_class).alias(of_class) for of_class in CLASSES))
+    sums = reduce(DataFrame.union, passes).groupBy(key).agg(summed.alias(further))
+    added = ((F.col(name)[of_class] + F.col(further)[of_class]).alias(of_class) for of_class in CLASSES)
+    joined = join_summary(scored.withColumn(key, digest("text")), sums, key)
+    return joined.withColumn(name, F.struct(F.col(name)["n_words"].alias("n_words"), *added)).drop(key, further)
+
+
+def _sum_weights(block: Broadcast) -> Column:
+    def sum_up(texts: pa.LargeStringArray) -> dict:
+        n_words, totals = block.value.log_likelihoods(texts)
+        return {"n_words": n_words} | dict(zip(CLASSES, totals.T.astype(np.float64)))
+
+    return text_function(sum_up, "n_words bigint, ordinary double, toxic double")("text")
+
+
+def _uncalibrated(examples: DataFrame, options: ToxicityOptions) -> ToxicityModel:
+    ship_library()
+    schema = "context bigint, word bigint, is_toxic boolean"
+    seen = examples.select("text", "is_toxic").mapInArrow(_distinct_bigrams, schema)
+    counts = F.count_if(~F.col("is_toxic")).alias("ordinary"), F.count_if("is_toxic").alias("toxic")
+    bigrams, contexts, continuations = _count_tables(seen.groupBy("context", "word").agg(*counts))
+    unseen, stems, words = _lower_order(continuations, options)
+
+    def word_weight(name: str) -> Column:
+        return F.log(F.col(f"lower_{name}") / F.col(f"unseen_{name}"))
+
+    parts = (
+        _weights(stems, "stem", "stem", lambda name: F.log(F.col(f"unseen_{name}") / unseen[name])),
+        _weights(words.where("is_distinctive"), "word", "word", word_weight),
+        _higher_order(bigrams, contexts, words, options),
+    )
+    shared = _weights(words.where(~F.col("is_distinctive")), "word", "word", word_weight)
+    return ToxicityModel(np.log(list(unseen.values())), materialize(reduce(DataFrame.union, parts)), shared, options)
+
+
+def _calibrated(model: ToxicityModel, scored: DataFrame) -> ToxicityModel:
+    calibration = fit_calibration(scored, F.col("log_ratio"), F.col("is_toxic"))
+    if calibration.slope > 0:
+        calibration = replace(calibration, intercept=min(calibration.intercept, _MOST_LOG_ODDS_WITHOUT_EVIDENCE))
+    return replace(model, calibration=calibration)
 
 
 def _count_tables(occurrences: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -156,44 +240,50 @@ def _count_tables(occurrences: DataFrame) -> tuple[DataFrame, DataFrame, DataFra
     return counts.dropna(), contexts.dropna(), words.dropna()
 
 
-def _bigram_tables(bigrams: DataFrame, contexts: DataFrame, options: ToxicityOptions) -> tuple[Lookup, Lookup]:
-    """The discounted probabilities of the significant bigrams, and the mass that their contexts have left."""
+def _higher_order(bigrams: DataFrame, contexts: DataFrame, words: DataFrame, options: ToxicityOptions) -> DataFrame:
+    """The weights of contexts, for the mass they have left, and of significant bigrams, for what they add to it."""
     kept = _with_own_counts(bigrams, options).where("is_distinctive").select("context", "word", *_OWN)
-    shares = ((F.col(own) / F.greatest(name, F.lit(options.discount))).alias(name) for name, own in zip(CLASSES, _OWN))
-    probabilities = materialize(contexts.join(F.broadcast(kept), "context").select("context", "word", *shares))
-    pairs = probabilities.toArrow()
-    left = probabilities.groupBy("context").agg(*((1 - F.sum(name)).alias(name) for name in CLASSES)).toArrow()
-    return (
-        Lookup.of(_bigram_keys(pairs["context"].to_numpy(), pairs["word"].to_numpy()), pairs.select(CLASSES), 0.0),
-        Lookup.of(left["context"].to_numpy(), left.select(CLASSES), 1.0),
-    )
+    kept = join_narrow(words.select("word", *(f"lower_{name}" for name in CLASSES)), kept, "inner", ["word"])
+    shares = {name: F.col(own) / F.greatest(name, F.lit(options.discount)) for name, own in zip(CLASSES, _OWN)}
+    kept = materialize(join_narrow(contexts, kept, "inner", ["context"]).withColumns(shares))
+    left = kept.groupBy("context").agg(*((1 - F.sum(name)).alias(f"left_{name}") for name in CLASSES))
+
+    def gain(name: str) -> Column:
+        return F.log1p(F.col(name) / (F.col(f"left_{name}") * F.col(f"lower_{name}")))
+
+    backoffs = _weights(left, "context", "context", lambda name: F.log(f"left_{name}"))
+    return backoffs.union(_weights(join_summary(kept, left, "context"), "bigram", "word", gain))
 
 
-def _backoff_tables(continuations: DataFrame, options: ToxicityOptions) -> tuple[Lookup, Lookup, np.ndarray, Lookup]:
-    """The parts of the lower-order distribution: own words, own stems, the leftover mass and the pooled words."""
+def _lower_order(continuations: DataFrame, options: ToxicityOptions) -> tuple[dict[str, float], DataFrame, DataFrame]:
+    """By class, the probability of a word that no example has; then the significant stems, and all words.
+
+    ``unseen_<class>`` is the probability of an unknown word with the row's stem, and ``lower_<class>`` the word's own.
+    """
     both = F.col("ordinary") + F.col("toxic")
-    words = _with_own_counts(continuations, options)
+    words = _with_own_counts(continuations, options).withColumn("stem", F.shiftright("word", _WORD_BITS))
     given_up = [F.col(name) - F.col(own) for name, own in zip(CLASSES, _OWN)]
-    by_stem = words.groupBy(F.shiftright("word", _WORD_BITS).alias("stem"))
-    stems = _with_own_counts(materialize(by_stem.agg(*(F.sum(n).alias(c) for n, c in zip(given_up, CLASSES)))), options)
+    by_stem = words.groupBy("stem").agg(*(F.sum(count).alias(name) for count, name in zip(given_up, CLASSES)))
+    stems = _with_own_counts(materialize(by_stem), options)
 
     # One more count in each total stands for the words that no example has.
-    totals = _sums(words, *CLASSES) + 1
-    n_pooled = float(_sums(stems, both)[0]) + 1
+    totals = (_sums(words, *CLASSES) + 1).tolist()
+    n_pooled, *leftovers = (_sums(stems, both, *given_up) + 1).tolist()
+    unseen = {name: leftover / total / n_pooled for name, leftover, total in zip(CLASSES, leftovers, totals)}
+    own_shares = {name: F.col(own) / total for name, own, total in zip(CLASSES, _OWN, totals)}
+
+    of_stem = ((own_shares[name] / both + unseen[name]).alias(f"unseen_{name}") for name in CLASSES)
+    stems = stems.where("is_distinctive").select("stem", *of_stem)
+    words = join_narrow(words, stems, "left", ["stem"]).fillna({f"unseen_{name}": unseen[name] for name in CLASSES})
+    pooled = given_up[0] + given_up[1]
+    lower = {f"lower_{name}": own_shares[name] + pooled * F.col(f"unseen_{name}") for name in CLASSES}
+    return unseen, stems, words.withColumns(lower)
 
-    def table(rows: DataFrame, key: str, values: list[Column], default: float) -> Lookup:
-        found = rows.select(key, *(value.alias(f"value_{at}") for at, value in enumerate(values))).toArrow()
-        return Lookup.of(found[key].to_numpy(), found.drop_columns(key), default)
 
-    own_shares = [F.col(own) / float(total) for own, total in zip(_OWN, totals)]
-    pooled = given_up[0] + given_up[1]
-    listed = words.where(F.col("is_distinctive") | among_strongest(words, pooled, options.max_entries))
-    return (
-        table(words.where("is_distinctive"), "word", own_shares, 0.0),
-        table(stems.where("is_distinctive"), "stem", [share * n_pooled / both for share in own_shares], 0.0),
-        (_sums(stems, *given_up) + 1) / totals,
-        table(listed, "word", [pooled / n_pooled], 1 / n_pooled),
-    )
+def _weights(rows: DataFrame, kind: str, key: str, weight: Callable[[str], Column]) -> DataFrame:
+    context = F.col("context") if kind == "bigram" else F.lit(0).cast("bigint")
+    weights = (weight(name).alias(name) for name in CLASSES)
+    return rows.select(F.lit(kind).alias("kind"), context.alias("context"), F.col(key).alias("key"), *weights)
 
 
 def _with_own_counts(counts: DataFrame, options: ToxicityOptions) -> DataFrame:
@@ -205,8 +295,8 @@ def _with_own_counts(counts: DataFrame, options: ToxicityOptions) -> DataFrame:
         expected = both * float(total / max(totals.sum(), 1e-9))
         evidence += F.when(F.col(name) > 0, 2 * F.col(name) * F.log(F.col(name) / expected)).otherwise(0.0)
     rates = [F.col(name) / float(max(total, 1e-9)) for name, total in zip(CLASSES, totals)]
-    significant = (F.greatest(*rates) >= options.min_contrast * F.least(*rates)) & (evidence >= options.min_evidence)
-    is_distinctive = significant & among_strongest(counts.where(significant), evidence, options.max_entries)
+    contrasts = F.greatest(*rates) >= options.min_contrast * F.least(*rates)
+    is_distinctive = contrasts & (evidence >= options.min_evidence)
     own = (F.when(is_distinctive, F.greatest(F.col(name) - options.discount, F.lit(0.0))) for name in CLASSES)
     columns = {name: count.otherwise(0.0) for name, count in zip(_OWN, own)}
     return counts.withColumns(columns | {"is_distinctive": is_distinctive})

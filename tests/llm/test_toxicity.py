@@ -1,6 +1,7 @@
 """The Kneser-Ney models on a made-up language whose insults all start with ``grawl``."""
 
 import random
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -36,11 +37,17 @@ def model(examples):
     return fit_toxicity_model(examples, F.col("toxic"))
 
 
+@pytest.fixture(scope="module")
+def all_weights(model):
+    (block,) = model.blocks(with_shared=True)
+    return block
+
+
 @pytest.mark.parametrize("context", ["", "w1", "w7", "grawlix", "unknown"])
-def test_each_model_is_a_distribution_after_any_context(model, context):
+def test_each_model_is_a_distribution_after_any_context(all_weights, context):
     vocabulary = [*INSULTS, *(f"w{n}" for n in range(VOCABULARY)), "other"]
     texts = pa.array([context, *(f"{context} {word}" for word in vocabulary)], pa.large_string())
-    _, totals = model.log_likelihoods(texts)
+    _, totals = all_weights.log_likelihoods(texts)
     np.testing.assert_allclose(np.exp(totals[1:] - totals[0]).sum(axis=0), 1)
 
 
@@ -57,9 +64,19 @@ def test_phrases_and_unseen_forms_count(documents, model):
     assert plain < 0 < min(phrase, form)
 
 
-def test_the_tables_keep_their_bound(examples):
-    small = fit_toxicity_model(examples, F.col("toxic"), ToxicityOptions(max_entries=3))
-    assert max(len(table.keys) for table in (small.bigrams, small.words, small.stems)) <= 3
+def test_small_blocks_lose_no_weight(documents, model, all_weights):
+    texts = ["", "w2 w3 grawly", insulting(7), insulting(7), prose(8, 100, 2 * VOCABULARY)]
+    n_words, totals = all_weights.log_likelihoods(pa.array(texts, pa.large_string()))
+    ordinary, toxic = totals.T / (n_words + model.options.neutral_words)
+    in_blocks = replace(model, options=ToxicityOptions(block_entries=150))
+    tables = [(block.stems, block.words, block.contexts, block.bigrams) for block in in_blocks.blocks(with_shared=True)]
+    assert len(tables) > 2 and max(sum(len(table.keys) for table in block) for block in tables) <= 150
+
+    scored = score_toxicity(documents(None, *texts[1:]), in_blocks, likelihoods=True)
+    found = values(scored, "doc_id", "ordinary_log_likelihood", "toxic_log_likelihood")
+    np.testing.assert_allclose(np.array(found)[:, 1:].T, [ordinary, toxic])
+    without_shared = values(score_toxicity(documents(*texts), model), "doc_id", "log_ratio")
+    np.testing.assert_allclose(np.array(without_shared)[:, 1], toxic - ordinary)
 
 
 def test_nulls_repeats_and_clashing_columns(make, model):
