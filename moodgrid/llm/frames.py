@@ -32,15 +32,16 @@ def unpack(rows: DataFrame, name: str, results: Mapping[str, Column]) -> DataFra
     return rows.select(whole.alias(name)).select(f"{name}.*")
 
 
-def join_narrow(rows: DataFrame, narrow: DataFrame, how: str, on: Sequence[str] = ("doc_id",)) -> DataFrame:
+def join_narrow(
+    rows: DataFrame, narrow: DataFrame, how: str, on: Sequence[str] = ("doc_id",), fixed_width: bool = True
+) -> DataFrame:
     """Join heavy rows, such as texts, to a table of a few numbers per row. Null keys match each other.
 
     ``narrow`` is counted. Up to ``spark.moodgrid.llm.broadcastRows`` rows it is broadcast, so that the heavy rows
-    stay where they are. Beyond that a bitmap of as many machine words is, and only the rows that may match are
+    stay where they are. Beyond that, or if its rows have no ``fixed_width``, only the rows that may match are
     shuffled. ``how`` is inner, left, semi or anti, and the columns of ``narrow`` replace those of the same name.
     """
     narrow = materialize(narrow)
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_ROWS)))
     rows = rows.drop(*(name for name in narrow.columns if name not in on))
 
     def joined(left: DataFrame, strategy: str) -> DataFrame:
@@ -48,15 +49,19 @@ def join_narrow(rows: DataFrame, narrow: DataFrame, how: str, on: Sequence[str]
         right = narrow.withColumnsRenamed(keys).hint(strategy)
         return left.join(right, [F.col(key).eqNullSafe(F.col(keys[key])) for key in on], how).drop(*keys.values())
 
-    if narrow.count() <= limit:
+    if fixed_width and narrow.count() <= _broadcast_rows(rows):
         return joined(rows, "broadcast")
-    may_match, unmatched = _sift(rows, narrow.select(*on), max(limit, 1))
+    may_match, unmatched = sift(rows, narrow.select(*on))
     shuffled = joined(may_match, "merge")
     return shuffled.unionByName(unmatched, allowMissingColumns=True) if how in ("left", "anti") else shuffled
 
 
-def _sift(rows: DataFrame, keys: DataFrame, n_words: int) -> tuple[DataFrame, DataFrame]:
-    """The rows whose key hashes to a bit that one of ``keys`` has set, and the others."""
+def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key hashes to a bit that one of ``keys`` has set, and the others. The rows are not shuffled.
+
+    The bitmap that is broadcast has at most ``spark.moodgrid.llm.broadcastRows`` machine words.
+    """
+    n_words = max(_broadcast_rows(rows), 1)
     hashed = F.xxhash64(*(F.col(name).cast("string") for name in keys.columns))
     word, bit = F.pmod(F.shiftright(hashed, 6), F.lit(n_words)), hashed.bitwiseAND(63).cast("int")
     place, bits = unused_name("place"), unused_name("bits")
@@ -68,8 +73,14 @@ def _sift(rows: DataFrame, keys: DataFrame, n_words: int) -> tuple[DataFrame, Da
 
 
 def edit_texts(docs: DataFrame, edits: DataFrame, replacement: str) -> DataFrame:
-    """Put ``replacement`` in place of the sorted, disjoint ``spans`` of bytes that ``edits`` lists by ``doc_id``."""
-    rows, edits = docs.select(F.struct("*").alias("doc")), edits.select("doc_id", "spans")
+    """Put ``replacement`` in place of the sorted, disjoint ``spans`` of bytes that ``edits`` lists by ``doc_id``.
+
+    If ``edits`` has a ``text_hash``, each applies only to the text with that ``xxhash64``, not to others of the same
+    id. Only the texts that may have an edit are shuffled.
+    """
+    keys = [name for name in ("doc_id", "text_hash") if name in edits.columns]
+    rows = docs.select(F.struct("*").alias("doc"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    joined = join_narrow(rows, edits.select(*keys, "spans"), "left", keys, fixed_width=False)
     text = F.col("doc.text")
 
     def edited(data: Column) -> Column:
@@ -79,7 +90,7 @@ def edit_texts(docs: DataFrame, edits: DataFrame, replacement: str) -> DataFrame
         return F.concat_ws(replacement, kept)
 
     result = F.when(F.col("spans").isNull() | text.isNull(), text).otherwise(let(text.cast("binary"), edited))
-    return unpack(rows.join(edits, F.col("doc.doc_id").eqNullSafe(F.col("doc_id")), "left"), "doc", {"text": result})
+    return unpack(joined, "doc", {"text": result})
 
 
 def with_totals_before(
@@ -118,6 +129,10 @@ def among_strongest(rows: DataFrame, strength: Column, limit: int) -> Column:
     return condition
 
 
+def _broadcast_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+
+
 def unused_name(purpose: str) -> str:
     """A name for a working column that no input column has."""
     return f"{purpose}_{uuid.uuid4().hex}"

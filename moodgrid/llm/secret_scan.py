@@ -50,8 +50,9 @@ def common_words(docs: DataFrame, n_words: int = 2_000) -> tuple[str, ...]:
 def find_candidates(docs: DataFrame, path: Column) -> DataFrame:
     """One row per candidate: ``doc_id``, ``path``, ``start_byte``, ``end_byte``, ``value``, ``before``, ``after``.
 
-    The last two hold the neighbouring text on the same line, up to the next candidate. Null and empty texts have no
-    candidates, a null path is empty, and repeated rows are reported once.
+    The last two hold the neighbouring text on the same line, up to the next candidate. ``text_hash`` tells apart
+    texts that share a ``doc_id``. Null and empty texts have no candidates, a null path is empty, and repeated rows
+    are reported once.
     """
     text = text_or_empty()
     found = docs.select(
@@ -77,14 +78,14 @@ def find_candidates(docs: DataFrame, path: Column) -> DataFrame:
     described = found.select(
         "doc_id",
         "path",
-        F.xxhash64("text").alias("version"),
+        F.xxhash64("text").alias("text_hash"),
         let(F.split("text", CANDIDATE), with_neighbours).alias("all"),
     )
-    candidates = described.distinct().select("doc_id", "path", "version", F.inline("all"))
-    end = F.sum("advance").over(Window.partitionBy("doc_id", "path", "version").orderBy("number"))
+    candidates = described.distinct().select("doc_id", "path", "text_hash", F.inline("all"))
+    end = F.sum("advance").over(Window.partitionBy("doc_id", "path", "text_hash").orderBy("number"))
     start = end - F.octet_length("value")
     return candidates.select(
-        "doc_id", "path", start.alias("start_byte"), end.alias("end_byte"), "value", "before", "after"
+        "doc_id", "path", start.alias("start_byte"), end.alias("end_byte"), "value", "before", "after", "text_hash"
     )
 
 
@@ -144,9 +145,9 @@ def judge_candidates(candidates: DataFrame, model: SecretModel, threshold: float
 
 
 def redact_secrets(docs: DataFrame, judged: DataFrame, replacement: str = "[SECRET]") -> DataFrame:
-    """All rows of ``docs``, with the secrets that were found under their ``doc_id`` replaced in ``text``."""
+    """All rows of ``docs``, each with the secrets of its own ``text`` replaced, even if ids are null or repeated."""
     spans = F.sort_array(F.collect_set(F.struct("start_byte", "end_byte"))).alias("spans")
-    return edit_texts(docs, judged.where("is_secret").groupBy("doc_id").agg(spans), replacement)
+    return edit_texts(docs, judged.where("is_secret").groupBy("doc_id", "text_hash").agg(spans), replacement)
 
 
 def _as_array(features: dict[str, Column]) -> Column:

@@ -98,6 +98,15 @@ def test_secrets_are_redacted_in_odd_rows(make, model):
     assert values(secret_scan.redact_secrets(docs, judged)) == expected
 
 
+def test_texts_that_share_an_id_lose_only_their_own_secrets(make, model):
+    line = f'token = "{KEY}"'
+    rows = [(doc_id, text) for doc_id in (None, 1) for text in (line, f"and {line}", "é plain words " * 9)]
+    docs = make.table("doc_id bigint, text string", *rows)
+    judged = secret_scan.judge_candidates(secret_scan.find_candidates(docs, F.lit("")), model)
+    expected = [(doc_id, text.replace(KEY, "[SECRET]")) for doc_id, text in rows]
+    assert sorted(values(secret_scan.redact_secrets(docs, judged)), key=str) == sorted(expected, key=str)
+
+
 def test_the_dictionary_holds_the_commonest_plain_words(documents):
     assert secret_scan.common_words(
         documents("the the cat dog Dog Dog a a a x1y x1y", None, "the"), 2
