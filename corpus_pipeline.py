@@ -9,20 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodgrid.llm.decontamination import drop_contaminated, find_contamination
-from moodgrid.llm.frames import join_narrow
 from moodgrid.llm.mixing import apply_mix
 from moodgrid.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from moodgrid.llm.queries import N_SHARDS, curriculum_plan, stored_size
 from moodgrid.llm.sharding import assign_shards, write_shards
 from moodgrid.llm.tables import CorpusTables
-from moodgrid.llm.toxicity import fit_toxicity_model, score_toxicity
+from moodgrid.llm.toxicity import fit_toxicity_on_labels, score_toxicity
 from moodgrid.session import build_session, materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn from the labelled documents, and drop every document that the model takes for toxic."""
-    labels = CorpusTables(spark, sf_dir).labels.select("doc_id", "toxic")
-    model = fit_toxicity_model(join_narrow(docs.select("doc_id", "text"), labels, "inner"), F.col("toxic") == 1)
+    model = fit_toxicity_on_labels(docs, CorpusTables(spark, sf_dir).labels, F.col("toxic") == 1)
     scored = score_toxicity(docs.select(F.struct("*").alias("doc"), "text"), model)
     return scored.where(F.col("predicted") == 0).select("doc.*")
 

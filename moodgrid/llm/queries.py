@@ -95,8 +95,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that each document is toxic."""
     tables = CorpusTables(spark, data_dir)
     docs = tables.documents.select("doc_id", "text")
-    examples = join_narrow(docs, tables.labels.where(~held_out()).select("doc_id", "toxic"), "inner")
-    model = toxicity.fit_toxicity_model(examples, F.col("toxic") == 1)
+    model = toxicity.fit_toxicity_on_labels(docs, tables.labels.where(~held_out()), F.col("toxic") == 1)
     return toxicity.score_toxicity(docs, model).select("doc_id", held_out(), "score", "predicted", "log_ratio")
 
 

@@ -31,7 +31,7 @@ from moodgrid.functions.evaluation import evaluated_once
 from moodgrid.llm.batches import ALPHANUMERIC, Words, hash_words, scramble, slices, text_function
 from moodgrid.llm.calibration import Calibration, fit_calibration
 from moodgrid.llm.columns import digest
-from moodgrid.llm.frames import join_narrow, unused_name, with_fields
+from moodgrid.llm.frames import join_narrow, sift, unused_name, with_fields
 from moodgrid.llm.shipping import ship_library
 from moodgrid.operators.joins import join_summary
 from moodgrid.session import materialize
@@ -146,6 +146,21 @@ def fit_toxicity_model(
     return _calibrated(model, score_toxicity(examples, model))
 
 
+def fit_toxicity_on_labels(
+    docs: DataFrame, labels: DataFrame, is_toxic: Column, options: ToxicityOptions = ToxicityOptions()
+) -> ToxicityModel:
+    """As ``fit_toxicity_model``, for ``labels`` in a table of their own. Each label of a ``doc_id`` is an example.
+
+    The texts meet the labels once, to be counted. To calibrate, they are scored where they lie and only scores move.
+    """
+    docs = docs.select("doc_id", "text")
+    labels = labels.select("doc_id", is_toxic.alias("is_toxic")).dropna(subset="is_toxic")
+    model = _uncalibrated(join_narrow(docs, labels, "inner"), options)
+    may_be_labelled, _ = sift(docs, labels.select("doc_id"))
+    scores = score_toxicity(may_be_labelled, model).select("doc_id", "log_ratio")
+    return _calibrated(model, join_narrow(scores, labels, "inner"))
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel, likelihoods: bool = False) -> DataFrame:
     """Add the judgement of each whole text. Case and ASCII punctuation play no part.
 

@@ -8,7 +8,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from moodgrid.llm.toxicity import ToxicityOptions, fit_toxicity_model, score_toxicity
+from moodgrid.llm.frames import BROADCAST_SETTING
+from moodgrid.llm.toxicity import ToxicityOptions, fit_toxicity_model, fit_toxicity_on_labels, score_toxicity
 from tests.llm.texts import prose, words
 from tests.rows import values
 
@@ -79,6 +80,15 @@ def test_small_blocks_lose_no_weight(documents, model, all_weights):
     np.testing.assert_allclose(np.array(without_shared)[:, 1], toxic - ordinary)
 
 
+def test_labels_too_many_to_broadcast_give_the_same_model(make, documents, setting, examples, model):
+    setting(BROADCAST_SETTING, 4)
+    texts, marks = zip(*examples.collect())
+    docs = documents(*texts, *map(insulting, range(3_000, 3_020)))
+    from_labels = fit_toxicity_on_labels(docs, make.table("doc_id int, mark boolean", *enumerate(marks)), F.col("mark"))
+    found, expected = (values(score_toxicity(docs, fitted), "doc_id", "score") for fitted in (from_labels, model))
+    np.testing.assert_allclose(found, expected)
+
+
 def test_nulls_repeats_and_clashing_columns(make, model):
     docs = make.table("text string, score string", (None, "old"), (None, "old"), ("", "old"), ("?!", "old"))
     (found,) = set(values(score_toxicity(docs, model), "log_ratio", "predicted", "score"))
