@@ -3,10 +3,18 @@
 Each post is taken to draw its keywords from one theme, and a keyword may be likely under several. This mixture is
 fitted by expectation-maximisation on a table with a row per keyword, so the vocabulary can be of any size. Themes
 that end up with the same keywords are merged. Posts with equal keywords are handled once.
+
+The sets of keywords are dealt into blocks of bounded size. A block is sent the rows of its own keywords and answers
+with one row for each, so no iteration shuffles a row per mention.
 """
 
+from collections.abc import Callable
+from math import ceil
+
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodgrid.functions.numbers import share_within
@@ -21,6 +29,10 @@ from moodgrid.session import materialize
 _PRIOR_MENTIONS = 5.0
 # Themes whose keywords' memberships correlate this well are one.
 _SAME_THEME = 0.5
+# A block holds about this many mentions at most, and down to a tenth of them if cores would be idle.
+MENTIONS_PER_BLOCK = 2_000_000
+# The sets of a keyword are brought together only if a block has no more of them than this, so blocks stay even.
+_RARE = 100
 
 
 def keyword_sets(matches: DataFrame, rules: DataFrame) -> DataFrame:
@@ -41,9 +53,10 @@ def train_themes(
     """
     if store.declines(sets):
         return
-    distinct = materialize(sets.groupBy("keywords").agg(F.sum("n").alias("n")))
+    blocks = _packed(_by_rarest_keyword(materialize(sets.groupBy("keywords").agg(F.sum("n").alias("n")))))
     first_theme = F.pmod(F.xxhash64("keyword", F.lit(seed)), F.lit(k))
-    mentions = _mentions(distinct, [(first_theme == theme).cast("double") for theme in range(k)])
+    at_first = F.array(*(F.col("total") * (first_theme == theme).cast("double") for theme in range(k)))
+    mentions = _summed(blocks.select("block", F.inline("vocabulary")).withColumn("mentions", at_first), k)
     spread, converged, iterations = 0.0, False, 0
     while not converged and iterations < max_iterations:
         shares, covariance = _moments(mentions, k)
@@ -55,8 +68,7 @@ def train_themes(
         elif settled:
             converged = True
         else:
-            weighed = _with_theme_weights(distinct, mentions, shares)
-            mentions, iterations = _mentions(weighed, [F.col("weights")[theme] for theme in range(k)]), iterations + 1
+            mentions, iterations = _summed(_recounted(blocks, mentions, shares), k), iterations + 1
     members = mentions.select("keyword", "total", F.posexplode("mentions").alias("theme_id", "mentions"))
     report = {"shares": _moments(mentions, k)[0].tolist(), "iterations": iterations, "converged": converged}
     store.save(members.withColumn("membership", F.col("mentions") / F.col("total")).drop("total"), report)
@@ -72,43 +84,119 @@ def theme_shares(sets: DataFrame, store: ModelStore) -> DataFrame:
         return sets.limit(0).selectExpr("asset", "post_date", *columns)
     members = store.spark.read.parquet(store.location)
     in_order = F.sort_array(F.collect_list(F.struct("theme_id", "mentions")))["mentions"]
-    mentions = members.groupBy("keyword").agg(F.sum("mentions").alias("total"), in_order.alias("mentions"))
-    weighed = _with_theme_weights(sets, mentions, np.array(store.report["shares"]))
-    split = weighed.select("*", F.posexplode("weights").alias("theme_id", "weight"))
-    days = split.groupBy("asset", "post_date", "theme_id").agg(
-        F.sum(F.col("n") * F.size("keywords") * F.col("weight")).alias("mentions")
-    )
+    mentions = members.groupBy("keyword").agg(in_order.alias("mentions"))
+    by_block = _daily_mentions(_dealt(sets, _n_blocks(sets)), mentions, np.array(store.report["shares"]))
+    split = by_block.select("asset", "post_date", F.posexplode("mentions").alias("theme_id", "mentions"))
+    days = split.groupBy("asset", "post_date", "theme_id").agg(F.sum("mentions").alias("mentions"))
     shared = days.withColumn("theme_share", share_within("mentions", "asset", "post_date"))
     named = join_shuffled(shared, _theme_names(members), "theme_id")
     return named.select("asset", "post_date", "theme_id", "theme_keywords", "mentions", "theme_share")
 
 
-def _mentions(sets: DataFrame, weights: list[Column]) -> DataFrame:
-    """The maximisation step: each keyword's ``total``, and its ``mentions`` under each theme."""
-    held = sets.withColumn("keyword", F.explode("keywords")).groupBy("keyword")
-    by_theme = F.array(*(F.sum(F.col("n") * weight) for weight in weights))
-    return materialize(held.agg(F.sum("n").alias("total"), by_theme.alias("mentions")))
-
-
-def _with_theme_weights(sets: DataFrame, mentions: DataFrame, shares: np.ndarray) -> DataFrame:
-    """The expectation step: add the probability of each theme, given a set's keywords, as ``weights``."""
-    shares = np.maximum(shares, 1e-12).tolist()
-    # A keyword's lift towards each theme, up to a factor that all themes share. An unknown keyword lifts none.
-    lifts = (F.log1p(F.col("mentions")[theme] / (_PRIOR_MENTIONS * share)) for theme, share in enumerate(shares))
-    others = [name for name in sets.columns if name != "keywords"]
-    held = sets.select(*others, F.xxhash64("keywords").alias("set_id"), "keywords")
-    held = held.select(*others, "set_id", F.explode("keywords").alias("keyword"))
-    evidence = join_summary(held, mentions.select("keyword", F.array(*lifts).alias("lifts")), "keyword", "left")
-    scores = (
-        F.coalesce(F.sum(F.col("lifts")[theme]), F.lit(0.0)) + np.log(share) for theme, share in enumerate(shares)
-    )
-    scored = evidence.groupBy(*others, "set_id").agg(
-        F.collect_list("keyword").alias("keywords"), F.array(*scores).alias("scores")
-    )
-    odds = F.array(*(F.exp(F.col("scores")[theme] - F.array_max("scores")) for theme in range(len(shares))))
-    total = sum(F.col("odds")[theme] for theme in range(len(shares)))
-    weights = F.array(*(F.col("odds")[theme] / total for theme in range(len(shares))))
-    return scored.withColumn("odds", odds).select(*sets.columns, weights.alias("weights"))
+def _n_blocks(sets: DataFrame) -> int:
+    size = (sets.agg(F.sum(F.size("keywords"))).first()[0] or 1) / MENTIONS_PER_BLOCK
+    return max(ceil(size), min(ceil(10 * size), sets.sparkSession.sparkContext.defaultParallelism))
+
+
+def _dealt(sets: DataFrame, n_blocks: int) -> DataFrame:
+    """Give each set a ``block`` by a hash."""
+    return sets.where(F.size("keywords") > 0).withColumn("block", F.pmod(F.xxhash64(*sets.columns), F.lit(n_blocks)))
+
+
+def _by_rarest_keyword(sets: DataFrame) -> DataFrame:
+    """Give each set the ``block`` of its rarest keyword, so that few blocks need the rows of the long tail."""
+
+    def anchor(block: pa.Table) -> pa.Table:
+        held, sizes = pc.list_flatten(block["keywords"]), pc.list_value_length(block["keywords"]).to_numpy()
+        places = pc.index_in(held, pc.unique(held)).to_numpy()
+        ranks = np.bincount(places)[places] * len(places) + np.arange(len(places))
+        counts, rarest = np.divmod(np.minimum.reduceat(ranks, np.cumsum(sizes) - sizes), len(places))
+        return block.append_column("rarest", held.take(pa.array(rarest, mask=counts > _RARE)))
+
+    n_blocks, schema = _n_blocks(sets), "keywords array<string>, n long, block long, rarest string"
+    anchored = _dealt(sets, n_blocks).groupBy("block").applyInArrow(anchor, schema)
+    moved = F.when(F.col("rarest").isNotNull(), F.pmod(F.xxhash64("rarest"), F.lit(n_blocks)))
+    return anchored.select("keywords", "n", F.coalesce(moved, "block").alias("block"))
+
+
+def _packed(sets: DataFrame) -> DataFrame:
+    """One row per block: its sorted ``vocabulary``, its mentions' ``places`` in that, and each set's size and ``n``."""
+
+    def pack(block: pa.Table) -> pa.Table:
+        held, sizes = pc.list_flatten(block["keywords"]), pc.list_value_length(block["keywords"]).to_numpy()
+        keywords, n = pc.unique(held).sort(), block["n"].to_numpy()
+        places = pc.index_in(held, keywords).to_numpy()
+        totals = np.bincount(places, np.repeat(n, sizes)).astype(np.int64)
+        vocabulary = pa.StructArray.from_arrays([keywords, pa.array(totals)], ["keyword", "total"])
+        lists = {"vocabulary": vocabulary, "places": pa.array(places), "sizes": pa.array(sizes), "n": pa.array(n)}
+        in_one_row = {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in lists.items()}
+        return pa.table({"block": block["block"][:1]} | in_one_row)
+
+    schema = "block long, vocabulary array<struct<keyword string, total long>>, places array<int>, sizes array<int>"
+    return materialize(sets.groupBy("block").applyInArrow(pack, f"{schema}, n array<long>"))
+
+
+def _summed(by_block: DataFrame, k: int) -> DataFrame:
+    """The maximisation step: each keyword's ``total``, its ``mentions`` under each theme, and its ``blocks``."""
+    by_theme = F.array(*(F.sum(F.col("mentions")[theme]) for theme in range(k))).alias("mentions")
+    total, blocks = F.sum("total").alias("total"), F.collect_list("block").alias("blocks")
+    return materialize(by_block.groupBy("keyword").agg(total, by_theme, blocks))
+
+
+def _expectation(shares: np.ndarray) -> Callable[[pa.Table, np.ndarray, np.ndarray], np.ndarray]:
+    """The expectation step: the probability of each theme (row), given each set's keywords (column).
+
+    An inner function reaches executors that lack this library.
+    """
+    shares = np.maximum(shares, 1e-12)
+
+    def weigh(known: pa.Table, places: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        mentions = pc.list_flatten(known["mentions"]).to_numpy().reshape(-1, len(shares))
+        # A keyword's lift towards each theme, up to a factor that all themes share. Place -1, unknown, lifts none.
+        lifts = np.pad(np.log1p(mentions / (_PRIOR_MENTIONS * shares)), [(0, 1), (0, 0)]).T.copy()
+        owners = np.repeat(np.arange(len(sizes)), sizes)
+        scores = np.array([np.bincount(owners, lift[places]) + np.log(share) for lift, share in zip(lifts, shares)])
+        odds = np.exp(scores - scores.max(axis=0))
+        return odds / odds.sum(axis=0)
+
+    return weigh
+
+
+def _recounted(blocks: DataFrame, mentions: DataFrame, shares: np.ndarray) -> DataFrame:
+    """Each packed block's part of its keywords' ``total``, and of the ``mentions`` expected under each theme."""
+    weigh = _expectation(shares)
+
+    def recount(block: pa.Table, known: pa.Table) -> pa.Table:
+        places, sizes, n = (pc.list_flatten(block[name]).to_numpy().astype(int) for name in ("places", "sizes", "n"))
+        known = known.sort_by("keyword")
+        counts = np.array([np.bincount(places, np.repeat(n * own, sizes)) for own in weigh(known, places, sizes)])
+        by_theme = pa.ListArray.from_arrays(np.arange(len(known) + 1) * len(counts), counts.T.ravel())
+        total = np.bincount(places, np.repeat(n, sizes)).astype(np.int64)
+        return pa.table({"block": known["block"], "keyword": known["keyword"], "total": total, "mentions": by_theme})
+
+    sent = mentions.select(F.explode("blocks").alias("block"), "keyword", "mentions")
+    paired = blocks.drop("vocabulary").groupBy("block").cogroup(sent.groupBy("block"))
+    return paired.applyInArrow(recount, "block long, keyword string, total long, mentions array<double>")
+
+
+def _daily_mentions(sets: DataFrame, mentions: DataFrame, shares: np.ndarray) -> DataFrame:
+    """Each block's part of the ``mentions`` expected under each theme, per asset and date."""
+    weigh, day = _expectation(shares), ["asset", "post_date"]
+
+    def count(block: pa.Table, known: pa.Table) -> pa.Table:
+        held, sizes = pc.list_flatten(block["keywords"]), pc.list_value_length(block["keywords"]).to_numpy()
+        places = pc.index_in(held, known["keyword"].combine_chunks()).fill_null(-1).to_numpy()
+        counts = weigh(known, places, sizes) * (block["n"].to_numpy() * sizes)
+        themes = list(map(str, range(len(counts))))
+        split = pa.table([*block.select(day).columns, *counts], [*day, *themes])
+        days = split.group_by(day, use_threads=False).aggregate([(theme, "sum") for theme in themes])
+        sums = np.column_stack([days[f"{theme}_sum"].to_numpy() for theme in themes])
+        by_theme = pa.ListArray.from_arrays(np.arange(len(days) + 1) * len(themes), sums.ravel())
+        return days.select(day).append_column("mentions", by_theme)
+
+    wanted = sets.select(F.col("block").alias("wanted_in"), F.explode("keywords").alias("keyword")).distinct()
+    paired = sets.groupBy("block").cogroup(join_summary(wanted, mentions, "keyword").groupBy("wanted_in"))
+    return paired.applyInArrow(count, "asset string, post_date date, mentions array<double>")
 
 
 def _moments(mentions: DataFrame, k: int) -> tuple[np.ndarray, np.ndarray]:
