@@ -1,6 +1,7 @@
 """Models on the 24 emotion scores of a post: its sentiment, its profile and the main directions."""
 
 from datetime import datetime
+from math import ceil
 
 import numpy as np
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -15,6 +16,9 @@ from moodgrid.models.store import ModelStore
 from moodgrid.schemas import EMOTION_SCORES, EMOTIONS, TIME
 from moodgrid.session import literal_table
 
+# k-means caches each task's posts as one block of objects, several times their size in a file.
+POSTS_PER_TASK = 200_000
+
 
 def fully_scored(posts: DataFrame) -> DataFrame:
     """The posts whose 24 emotions all lie within 0 to 1. The other functions here expect these."""
@@ -56,13 +60,23 @@ def impute_sentiment(posts: DataFrame, store: ModelStore) -> DataFrame:
     return posts.select("post_id", TIME, _valid_sentiment().alias("sentiment"), predicted.alias("predicted_sentiment"))
 
 
+def _in_bounded_tasks(posts: DataFrame) -> DataFrame:
+    """The posts, dealt out again if a task would hold more than ``POSTS_PER_TASK``."""
+    sizes = posts.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    n_posts, most = sizes.agg(F.sum("count"), F.max("count")).first()
+    if most <= POSTS_PER_TASK:
+        return posts
+    n_tasks = max(ceil(n_posts / POSTS_PER_TASK), posts.sparkSession.sparkContext.defaultParallelism)
+    return posts.repartition(n_tasks, *(name for name in ("post_id", TIME, *EMOTION_SCORES) if name in posts.columns))
+
+
 def train_profiles(posts: DataFrame, store: ModelStore, k: int = 6, seed: int = 1) -> None:
     """Find ``k`` emotional profiles by k-means, and save them with each one's centre and size."""
     examples = posts.select(_emotion_vector())
     if store.declines(examples):
         return
     # The block solver fails on fewer than k distinct posts, and choosing a solver costs a pass over them.
-    model = KMeans(k=k, seed=seed, tol=1e-3, solver="row").fit(examples)
+    model = KMeans(k=k, seed=seed, tol=1e-3, solver="row").fit(_in_bounded_tasks(posts).select(_emotion_vector()))
     profiles = [
         {"cluster_id": number, "n_rows": size, "centre": dict(zip(EMOTIONS, centre.tolist()))}
         for number, (centre, size) in enumerate(zip(model.clusterCenters(), model.summary.clusterSizes))

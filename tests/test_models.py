@@ -95,6 +95,18 @@ def test_posts_belong_to_their_nearest_profile(spark, medium_dir, scored, store)
     assert (found.distance**2).sum() <= 0.45 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
+def test_profiles_are_fitted_on_all_posts_in_tasks_of_bounded_size(make, store, monkeypatch):
+    sizes, fit = [], emotions.KMeans.fit
+    monkeypatch.setattr(emotions, "POSTS_PER_TASK", 50, raising=False)
+    monkeypatch.setattr(
+        emotions.KMeans, "fit", lambda own, rows: sizes.extend(rows.rdd.glom().map(len).collect()) or fit(own, rows)
+    )
+    posts = make.posts(*(post(post_id=n, **dict.fromkeys(SCORES, n % 6 / 6)) for n in range(600)))
+    emotions.train_profiles(posts.coalesce(1), store)
+    assert sum(sizes) == 600 and max(sizes) <= 75
+    assert [profile["n_rows"] for profile in store.report["profiles"]] == [100] * 6
+
+
 def test_principal_components_agree_with_a_singular_value_decomposition(spark, medium_dir, scored):
     found = models.emotion_principal_components(spark, medium_dir).toPandas().set_index(["component", "emotion"])
     _, spreads, directions = np.linalg.svd(scored[SCORES] - scored[SCORES].mean(), full_matrices=False)
