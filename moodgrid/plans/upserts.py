@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from moodgrid.defaults import CUTOFF, QUARTER_HOUR
 from moodgrid.functions.time import MICROSECOND, within
 from moodgrid.operators.cleaning import finite_scores, readable_rows, unreadable_rows
-from moodgrid.operators.joins import with_keys_in
+from moodgrid.operators.joins import split_by_bitmap, with_keys_in
 from moodgrid.operators.matching import match_posts
 from moodgrid.operators.ranking import greatest_row
 from moodgrid.operators.rollup import rollup_totals, step, with_mean_sentiment
 from moodgrid.schemas import EMOTION_SUMS, POSTS, ROLLUP_COLUMNS, ROLLUP_KEY, SOURCE, TIME
-from moodgrid.session import cached
+from moodgrid.session import cached, materialize
 from moodgrid.sources.responses import decode_responses
 from moodgrid.sources.versioned import VersionedTable
 from moodgrid.sources.writers import write_partitioned
@@ -32,11 +32,16 @@ def _current_posts(deliveries: DataFrame) -> DataFrame:
     return current.select("*", "current.*").select(*deliveries.columns)
 
 
+def _repeated(ids: DataFrame) -> DataFrame:
+    return materialize(ids.groupBy("post_id").count().where(F.col("count") > 1).select("post_id"))
+
+
 def apply_deliveries(table: VersionedTable, posts: DataFrame, batch_no: int) -> None:
     """Fold a batch of deliveries into a table with one row per post: the latest, with a count of them all.
 
     Number batches upwards; one whose number the table has already seen is ignored. Only the posts of the batch are
     aggregated and written. Their stored rows may lie in any day, so files are skipped by the range of their ids.
+    The ids alone tell which posts have several rows, and the other posts' rows are neither sorted nor shuffled by id.
     """
     if table.has_batch(batch_no):
         return
@@ -45,11 +50,19 @@ def apply_deliveries(table: VersionedTable, posts: DataFrame, batch_no: int) ->
     )
     key, progress = ["post_id", table.time_column], {"batch": batch_no}
     if not table.days:
-        table.upsert(_current_posts(deliveries), key, progress)
+        contested, single = split_by_bitmap(deliveries, _repeated(posts.select("post_id")))
+        table.upsert(_current_posts(contested).unionByName(single), key, progress)
         return
     in_range = F.col("post_id").between(*posts.select(F.min("post_id"), F.max("post_id")).first())
-    with cached(table.read(only=lambda rows: with_keys_in(rows.where(in_range), posts.select("post_id")))) as known:
-        table.upsert(_current_posts(known.unionByName(deliveries)), key, progress, removing=known)
+    stored = table.read(only=lambda rows: rows.where(in_range))
+    repeated = _repeated(posts.select("post_id").union(stored.select("post_id")))
+    contested, single = split_by_bitmap(deliveries, repeated)
+
+    def redelivered(rows: DataFrame) -> DataFrame:
+        return with_keys_in(split_by_bitmap(rows.where(in_range), repeated)[0], repeated)
+
+    with cached(table.read(only=redelivered)) as known:
+        table.upsert(_current_posts(known.unionByName(contested)).unionByName(single), key, progress, removing=known)
 
 
 def apply_responses(table: VersionedTable, responses: DataFrame) -> None:

@@ -83,6 +83,14 @@ def test_redeliveries(spark, make, history, tmp_path, rows_given_to):
     assert values(table.read(), "n_deliveries") == [1] * (N_HOURS - 1) + [2]
 
 
+def test_posts_that_come_once_are_stored_without_being_aggregated(spark, make, history, tmp_path, rows_given_to):
+    table, aggregated = VersionedTable(spark, str(tmp_path)), rows_given_to(upserts, "_current_posts")
+    upserts.apply_deliveries(table, history.where("post_id < 100").union(make.posts(LATE)), 0)
+    upserts.apply_deliveries(table, history.where("post_id >= 100").union(make.posts(LATE)), 1)
+    assert aggregated == [2, 2]
+    assert values(table.read(), "n_deliveries") == [1] * (N_HOURS - 1) + [3]
+
+
 def test_restatements(spark, make, history, tmp_path, rows_given_to):
     table, posts = VersionedTable(spark, str(tmp_path)), history.union(make.posts(LATE))
     rows = channel_rows(match_posts(posts, make.rules()), make.channel_rules())
