@@ -5,12 +5,16 @@ import re
 import pytest
 
 from moodgrid.analytics.sentiment import domain_bias
+from moodgrid.defaults import HOUR, MINUTE
+from moodgrid.operators import rollup
 from moodgrid.operators.features import counted_steps
 from moodgrid.operators.joins import join_summary
 from moodgrid.operators.lookup import DEFAULT_INLINE_LIMIT, INLINE_LIMIT_SETTING
+from moodgrid.operators.matching import match_posts
 from moodgrid.plans.extraction import extract_rollups
 from moodgrid.queries import market, quality, signals, stages
 from moodgrid.queries.inputs import Inputs
+from tests.rows import at, post, values
 
 
 def plan_of(rows) -> str:
@@ -58,6 +62,14 @@ def test_the_steps_are_shuffled_once_more_and_never_after_widening(spark, awkwar
     assert plan.rindex("AS microblog_volume") < plan.index("Exchange")
 
 
+def test_periods_are_added_up_in_tasks_of_bounded_size(make, monkeypatch):
+    monkeypatch.setattr(rollup, "TOTALS_PER_TASK", 50, raising=False)
+    matches = match_posts(make.posts(*(post(at("00:00") + n * MINUTE) for n in range(600))), make.rules())
+    totals = rollup.roll_up_periods(matches, {"minute": MINUTE, "hour": HOUR})
+    assert max(values(totals.selectExpr("spark_partition_id() AS task").groupBy("task").count(), "count")) <= 50
+    assert values(totals, "volume") == [1] * 600 + [60] * 10
+
+
 def test_the_domain_fit_joins_in_a_way_that_can_be_split(spark, awkward_dir):
     plan = plan_of(domain_bias(Inputs(spark, awkward_dir).matches, iterations=2))
     assert plan.count("Join") == plan.count("SortMergeJoin") == 3
